@@ -41,13 +41,12 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Floating-point values may differ in their last digits."""
     result, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (result, expected))
-    assert _column_types(result) == _column_types(expected), f"{_column_types(result)} != {_column_types(expected)}"
+    assert _column_types(result) == _column_types(expected)
     result_rows, expected_rows = rows_of(result), rows_of(expected)
     if len(result_rows) != len(expected_rows) or not all(map(_close, result_rows, expected_rows)):
-        surplus, lacking = Counter(result_rows) - Counter(expected_rows), Counter(expected_rows) - Counter(result_rows)
-        raise AssertionError(
-            f"{len(result_rows)} rows for {len(expected_rows)}; surplus {list(surplus)[:3]}; lacking {list(lacking)[:3]}"
-        )
+        surplus = list(Counter(result_rows) - Counter(expected_rows))[:3]
+        lacking = list(Counter(expected_rows) - Counter(result_rows))[:3]
+        raise AssertionError(f"{len(result_rows)} rows for {len(expected_rows)}; {surplus=}; {lacking=}")
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:

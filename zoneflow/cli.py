@@ -1,0 +1,241 @@
+"""The jobs as commands that a scheduler can submit. Any of them can be run again after a failure."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zoneflow.functions.times import as_utc
+from zoneflow.industry import loads as industry_loads
+from zoneflow.industry.service import ConsumptionService
+from zoneflow.meters import loads as meter_loads
+from zoneflow.meters.service import MeterService, TokenFolder
+from zoneflow.people.export import convert_export
+from zoneflow.plans.calendar import STEPS
+from zoneflow.plans.window_load import LoadReport, WindowService
+from zoneflow.session import RECOMMENDED_SETTINGS, small_frame
+from zoneflow.sources.http import HttpClient
+from zoneflow.sources.recorded import RecordedService
+from zoneflow.sources.text_lines import read_lines
+from zoneflow.streaming.trades import load_drops
+from zoneflow.tables import catalog, compaction
+from zoneflow.tables.table import Table
+from zoneflow.trades import bronze, flow, landing, silver
+from zoneflow.zones import Zones
+
+SOME_SOURCE_FAILED = 1
+SHOWN_ROWS = 100
+
+Job = Callable[[SparkSession, Namespace], DataFrame | LoadReport | None]
+
+_INDUSTRY_LOADS = {
+    "stage": industry_loads.stage_replies,
+    "append": industry_loads.append_records,
+    "upsert": industry_loads.upsert_records,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return its exit status, which is 1 if a load left a source behind a failed window."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("zoneflow").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"zoneflow {options.command}").config(map=RECOMMENDED_SETTINGS)
+    result = options.job(SparkSession.getActiveSession() or builder.getOrCreate(), options)
+
+    status = 0
+    if isinstance(result, LoadReport):
+        result = result.windows.where(F.col("outcome") != "waiting")
+        status = 0 if result.where(F.col("outcome") == "failed").isEmpty() else SOME_SOURCE_FAILED
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(SHOWN_ROWS, truncate=False)
+    return status
+
+
+def trades_bronze(spark: SparkSession, options: Namespace) -> None:
+    """Load the CSV drops dated after the cursor into bronze."""
+    bronze.load_bronze(spark, _zones(options), options.clock, options.full_load, options.step, options.origin)
+
+
+def trades_stream(spark: SparkSession, options: Namespace) -> None:
+    """Load the CSV drops not seen before into bronze, whatever their date."""
+    zones = _zones(options)
+    load_drops(bronze.drops(spark, zones).stream(options.files_per_batch), zones)
+
+
+def trades_backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the drops that arrived behind the cursor of the daily load to bronze."""
+    zones = _zones(options)
+    lines = read_lines(spark, zones.landing, bronze.DROP_FOLDER)
+    missed = landing.missed_files(lines, options.origin.date(), options.run_hour)
+    bronze.backfill(lines, missed, bronze.bronze_table(spark, zones), options.clock)
+    return missed
+
+
+def trades_silver(spark: SparkSession, options: Namespace) -> None:
+    """Carry the changes of bronze into silver."""
+    zones = _zones(options)
+    load = silver.reload_silver if options.full_load else silver.load_silver_changes
+    load(spark, bronze.bronze_table(spark, zones).changes.between, zones, options.clock)
+
+
+def trades_yearly_totals(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load bronze, rebuild silver, and report the transactions per year."""
+    return flow.landing_to_yearly_totals(spark, _zones(options), options.clock)
+
+
+def industry(spark: SparkSession, options: Namespace) -> LoadReport:
+    """Load the due days of the consumption service's datasets."""
+    service, datasets = _service(spark, options, "dataset", lambda client: ConsumptionService(options.url, client))
+    return _INDUSTRY_LOADS[options.mode](service, datasets, _zones(options), options.clock)
+
+
+def meters_landing(spark: SparkSession, options: Namespace) -> LoadReport:
+    """Land the due time series of the meter service's accounts."""
+    tokens = TokenFolder(options.token_folder)
+    service, accounts = _service(spark, options, "account", lambda client: MeterService(options.url, tokens, client))
+    return meter_loads.land_time_series(service, accounts, _zones(options), options.clock, options.step_days)
+
+
+def meters_daily(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the tables of meter readings and of daily consumption from what has landed."""
+    zones = _zones(options)
+    meter_loads.build_daily_table(meter_loads.landed_table(spark, zones).read(), zones)
+
+
+def persons(spark: SparkSession, options: Namespace) -> None:
+    """Convert a JSON-lines export of persons to Parquet, replacing the target."""
+    convert_export(spark, options.source, options.target, options.files or None)
+
+
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files of a table."""
+    table = Table(spark, options.table)
+    compaction.compact(table, options.file_bytes, options.files_per_partition)
+    return compaction.file_counts(table)
+
+
+def rewind(spark: SparkSession, options: Namespace) -> None:
+    """Set the cursors of a layer back, so that its jobs load again from there."""
+    _zones(options).cursors(spark).rewind(options.layer, options.to)
+
+
+def sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a query over registered tables."""
+    _register(spark, options.register)
+    return catalog.run_query(spark, options.query)
+
+
+def profile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Profile every table in the schemas whose name matches a pattern."""
+    _register(spark, options.register)
+    return catalog.profile_tables(spark, catalog.find_tables(spark, options.schema_pattern))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="zoneflow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(job: Job, *option_groups: Callable[[ArgumentParser], None]) -> Callable[..., argparse.Action]:
+        sub = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        sub.set_defaults(job=job)
+        for add_options in option_groups:
+            add_options(sub)
+        return sub.add_argument
+
+    origin = {"type": as_utc, "default": bronze.ORIGIN, "help": "loading starts with the day after this one"}
+    add = command(trades_bronze, _lake_options)
+    add("--full-load", action="store_true", help="ignore the cursor and replace the table")
+    add("--step", choices=STEPS, default="day", help="load only whole periods of this length")
+    add("--origin", **origin)
+    command(trades_stream, _lake_options)("--files-per-batch", type=int, help="default: all new files at once")
+    add = command(trades_backfill, _lake_options, _output_option)
+    add("--run-hour", type=int, default=23, help="the UTC hour at which the daily load runs")
+    add("--origin", **origin)
+    command(trades_silver, _lake_options)("--full-load", action="store_true", help="rebuild from all changes")
+    command(trades_yearly_totals, _lake_options, _output_option)
+
+    command(industry, _lake_options, _service_options, _output_option)("mode", choices=list(_INDUSTRY_LOADS))
+    add = command(meters_landing, _lake_options, _service_options, _output_option)
+    add("--token-folder", default="tokens", help="a folder on every executor with one token file per account")
+    add("--step-days", type=int, default=1, help="the length of a window")
+    command(meters_daily, _lake_options)
+
+    add = command(persons)
+    add("source", help="the folder of the export")
+    add("target", help="the folder to replace")
+    add("--files", type=int, default=1, help="the number of files to write; 0 lets Spark size them")
+    add = command(compact, _output_option)
+    add("table", help="the folder of a table")
+    add("--file-bytes", type=int, default=compaction.DEFAULT_FILE_BYTES, help="the wanted file size")
+    add("--files-per-partition", type=int, help="the wanted number of files, instead of a size")
+    add = command(rewind, _lake_options)
+    add("layer")
+    add("to", type=as_utc)
+    command(sql, _register_option, _output_option)("query")
+    command(profile, _register_option, _output_option)("schema_pattern", help="a regular expression")
+    return parser
+
+
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="the folder that holds the zones")
+    for zone in fields(Zones):
+        parser.add_argument(f"--{zone.name}", metavar="FOLDER", help=f"default: LAKE/{zone.name}")
+    parser.add_argument("--clock", type=as_utc, default=datetime.now(UTC), help="the time of the run; default: now")
+
+
+def _service_options(parser: ArgumentParser) -> None:
+    service = parser.add_mutually_exclusive_group(required=True)
+    service.add_argument("--url", help="the base URL of the live service")
+    service.add_argument("--recorded", metavar="PARQUET", help="recorded replies to answer from instead")
+    sources = parser.add_mutually_exclusive_group()
+    sources.add_argument("--source", action="append", help="a dataset or account; default: all that are recorded")
+    sources.add_argument("--sources-file", help="a text file with one dataset or account per line")
+    parser.add_argument("--max-parallel", type=int, default=HttpClient.max_parallel, help="requests at a time")
+    parser.add_argument("--requests-per-second", type=float, help="a limit for all executors together")
+
+
+def _register_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--register", nargs=3, action="append", default=[], metavar=("SCHEMA", "NAME", "TABLE_FOLDER"))
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help=f"a new folder for the whole result; default: print {SHOWN_ROWS} rows")
+
+
+def _zones(options: Namespace) -> Zones:
+    elsewhere = {zone.name: folder for zone in fields(Zones) if (folder := getattr(options, zone.name))}
+    return replace(Zones.under(options.lake), **elsewhere)
+
+
+def _service(
+    spark: SparkSession, options: Namespace, source_column: str, live: Callable[[HttpClient], WindowService]
+) -> tuple[WindowService, DataFrame]:
+    """The service that the options name, and the sources to load from it."""
+    if options.recorded:
+        service = RecordedService(spark.read.parquet(options.recorded), source_column)
+    else:
+        service = live(HttpClient(max_parallel=options.max_parallel, requests_per_second=options.requests_per_second))
+    if options.source:
+        return service, small_frame(spark, [(name,) for name in options.source], "source string")
+    if options.sources_file:
+        return service, spark.read.text(options.sources_file).toDF("source").where(F.col("source") != "")
+    if options.recorded:
+        return service, service.sources()
+    raise SystemExit("a live service needs --source or --sources-file")
+
+
+def _register(spark: SparkSession, tables: Sequence[Sequence[str]]) -> None:
+    for schema_name, table_name, folder in tables:
+        table = Table(spark, folder)
+        catalog.create_schema(spark, schema_name, f"{table.path}/..")
+        catalog.register_table(table, schema_name, table_name)

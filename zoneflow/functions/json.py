@@ -93,8 +93,7 @@ def as_integer(value: ColumnOrName) -> Column:
 
 def as_number(value: ColumnOrName) -> Column:
     """A variant as ``DOUBLE`` if it is a JSON number, else null. Digits in quotes are no number."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, column(value).try_cast("double"))
+    return F.to_json(value).try_cast("double")
 
 
 def _envelope(text: ColumnOrName) -> Column:

@@ -56,5 +56,7 @@ def surrogate_key(name: ColumnOrName) -> Column:
 
 def spelling_key(name: ColumnOrName) -> Column:
     """The form shared by names that differ only in case, runs of spaces or Unicode composition."""
-    compose = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.regexp_replace(F.lower(compose(column(name))), " +", " ")
+    name = column(name)
+    # Spark has no function for the normal form NFC, but it ships ICU, which keeps the work in the JVM.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    return F.when(name.isNotNull(), F.regexp_replace(F.lower(composed), " +", " "))

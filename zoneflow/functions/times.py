@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zoneflow.functions.expressions import ColumnOrName, column, quote_name
+from zoneflow.functions.expressions import ColumnOrName, column
 
 DANISH_TIME = "Europe/Copenhagen"
 
@@ -76,15 +76,15 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_seconds(F.timestamp_micros(micros))
 
 
-def wall_time_sql(name: str, zone: str = "UTC") -> str:
-    """SQL for the ``TIMESTAMP_NTZ`` that clocks in ``zone`` show at the instant in column ``name``."""
-    micros = f"unix_micros(from_utc_timestamp({quote_name(name)}, '{zone}'))"
+def wall_time_sql(instant: str, zone: str = "UTC") -> str:
+    """SQL for the ``TIMESTAMP_NTZ`` that clocks in ``zone`` show at an instant, which is given in SQL too."""
+    micros = f"unix_micros(from_utc_timestamp({instant}, '{zone}'))"
     return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
-def utc_date_sql(name: str) -> str:
+def utc_date_sql(instant: str) -> str:
     """:func:`utc_date` as SQL, for the rule of a generated column."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({quote_name(name)}) / {DAY_SECONDS}) AS INT))"
+    return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / {DAY_SECONDS}) AS INT))"
 
 
 def format_wall_time(value: ColumnOrName, pattern: str) -> Column:

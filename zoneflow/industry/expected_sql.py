@@ -16,7 +16,8 @@ COMPLETE_KEY = "(hour_utc IS NOT NULL AND dk19_code IS NOT NULL AND dk36_code IS
 
 def _time(field: str) -> str:
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
-    return f"CASE WHEN regexp_full_match(record ->> '{field}', '{shape}') THEN TRY_CAST(record ->> '{field}' AS TIMESTAMP) END"
+    text = f"record ->> '{field}'"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
 _TYPED_RECORD = f"""

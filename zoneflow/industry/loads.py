@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow import scratch
 from zoneflow.functions.paths import window_file_name
 from zoneflow.functions.times import DANISH_TIME, as_utc, utc_date_sql, utc_midnight, wall_time_sql
 from zoneflow.industry.replies import DAY, PAGE, parse_records, typed_records
@@ -33,17 +34,17 @@ DANISH_CALENDAR = (
 
 def staged_table(spark: SparkSession, zones: Zones) -> KeyedTable:
     """The service's replies as they came, one row per dataset, day and page."""
-    return KeyedTable(spark, f"{zones.landing}/industry_consumption", DAY, ["window_day"])
+    return KeyedTable(spark, f"{zones.landing}/industry_consumption", DAY, "window_day")
 
 
 def appended_table(spark: SparkSession, zones: Zones) -> KeyedTable:
     """Every record of every loaded day, revisions next to what they revise."""
-    return KeyedTable(spark, f"{zones.bronze}/industry_consumption", DAY, ["window_day"])
+    return KeyedTable(spark, f"{zones.bronze}/industry_consumption", DAY, "window_day")
 
 
 def upserted_table(spark: SparkSession, zones: Zones, name: str = "industry_consumption_current") -> KeyedTable:
     """The latest record of each dataset, hour and industry."""
-    return KeyedTable(spark, f"{zones.bronze}/{name}", RECORD_KEY, [UTC_DAY.name], [UTC_DAY])
+    return KeyedTable(spark, f"{zones.bronze}/{name}", RECORD_KEY, UTC_DAY)
 
 
 def stage_replies(service: WindowService, datasets: DataFrame, zones: Zones, clock: datetime) -> LoadReport:
@@ -77,9 +78,9 @@ def upsert_records(service: WindowService, datasets: DataFrame, zones: Zones, cl
     spark = datasets.sparkSession
 
     def write(pages: DataFrame) -> None:
-        records = typed_records(pages.withColumnRenamed("source", "dataset"), PAGE)
         order_by = ["window_day", "page_offset", "record_no"]
-        upserted_table(spark, zones).upsert(records, order_by, load_id=f"run-{as_utc(clock):%Y%m%dT%H%M%S}")
+        with scratch.staged(typed_records(pages.withColumnRenamed("source", "dataset"), PAGE), "records") as records:
+            upserted_table(spark, zones).upsert(records, order_by, load_id=f"run-{as_utc(clock):%Y%m%dT%H%M%S}")
 
     return UPSERT_LOAD.run(service, datasets, zones.cursors(spark), clock, write)
 

@@ -55,7 +55,10 @@ def paging_outcomes(replies: DataFrame) -> DataFrame:
     """
     parsed = parse_object(accepted_payload(), "total VARIANT, records ARRAY<STRUCT<HourUTC: STRING>>")
     sizes = replies.withColumn("parsed", once(parsed)).select(
-        *PAGE, *REPLY_ORDER, F.array_size("parsed.records").alias("size"), as_integer(F.col("parsed.total")).alias("total")
+        *PAGE,
+        *REPLY_ORDER,
+        F.array_size("parsed.records").alias("size"),
+        as_integer(F.col("parsed.total")).alias("total"),
     )
     good = F.col("size").isNotNull()
     days = (

@@ -22,6 +22,7 @@ from zoneflow.meters.loads import LANDING_LOAD
 from zoneflow.operators.metadata import export_schema, import_schema
 from zoneflow.operators.profile import approximate_profile, frequent_values
 from zoneflow.plans.calendar import with_request_bounds
+from zoneflow.session import small_frame
 from zoneflow.tables import catalog
 from zoneflow.tables.cursors import CURSOR_KEY
 
@@ -148,16 +149,19 @@ def schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export two schemas with the unit of their measured column, and list what the exports say."""
     columns = []
     for name, measured, unit in (("meter_readings", "quantity", "kWh"), ("industry_records", "consumption_mwh", "MWh")):
-        exported = export_schema(spark.read.parquet(dataset_path(data_dir, name)).withMetadata(measured, {"unit": unit}))
+        rows = spark.read.parquet(dataset_path(data_dir, name))
+        exported = export_schema(rows.withMetadata(measured, {"unit": unit}))
         columns += [
             (name, field.name, ordinal, field.dataType.simpleString(), field.metadata.get("unit"), exported)
             for ordinal, field in enumerate(import_schema(exported), start=1)
         ]
     schema = "table_name string, column_name string, ordinal int, data_type string, unit string, schema_json string"
-    return spark.createDataFrame(columns, schema)
+    return small_frame(spark, columns, schema)
 
 
-def register_datasets(spark: SparkSession, data_dir: str, layout: Mapping[str, Sequence[str]]) -> list[catalog.TableName]:
+def register_datasets(
+    spark: SparkSession, data_dir: str, layout: Mapping[str, Sequence[str]]
+) -> list[catalog.TableName]:
     """Create the schemas that ``layout`` names, if absent, and register its datasets in each."""
     _create_schemas(spark, layout)
     return [
@@ -176,7 +180,9 @@ def _create_schemas(spark: SparkSession, names: Iterable[str]) -> None:
 def _per_dataset(
     spark: SparkSession, data_dir: str, names: Sequence[str], describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    described = (describe(read_dataset(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names)
+    described = (
+        describe(read_dataset(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in names
+    )
     return reduce(DataFrame.unionByName, described)
 
 

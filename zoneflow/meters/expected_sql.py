@@ -26,7 +26,9 @@ _POINTS = r"""documents AS (
     FROM (SELECT response_id, place, json_extract(item, '$.TimeSeries[*]') AS items FROM documents)
 ), periods AS (
     SELECT response_id, meter_id, unnest(items) AS item, place || [generate_subscripts(items, 1)] AS place
-    FROM (SELECT response_id, place, item ->> 'mRID' AS meter_id, json_extract(item, '$.Period[*]') AS items FROM series)
+    FROM (
+        SELECT response_id, place, item ->> 'mRID' AS meter_id, json_extract(item, '$.Period[*]') AS items FROM series
+    )
 ), raw_points AS (
     SELECT response_id, meter_id, resolution, period_start, unnest(items) AS item,
         place || [generate_subscripts(items, 1)] AS place

@@ -29,7 +29,7 @@ LANDING_LOAD = WindowLoad(
 
 def landed_table(spark: SparkSession, zones: Zones) -> KeyedTable:
     """The replies as they came, a row each. A file each would be millions of small files."""
-    return KeyedTable(spark, f"{zones.landing}/meter_timeseries", REQUEST, ["window_day"])
+    return KeyedTable(spark, f"{zones.landing}/meter_timeseries", REQUEST, "window_day")
 
 
 def land_time_series(
@@ -75,7 +75,8 @@ def _judged_points(answers: DataFrame) -> DataFrame:
     defaults = {"http_status": F.lit(OK), "page_offset": F.lit(0)}
     answers = answers.withColumns({name: value for name, value in defaults.items() if name not in answers.columns})
     failure = failure_of(F.col("points").isNotNull())
-    judged = with_points(answers).withColumns({"reason": failure, "payload": F.when(failure.isNotNull(), F.col("payload"))})
+    unusable_payload = F.when(failure.isNotNull(), F.col("payload"))
+    judged = with_points(answers).withColumns({"reason": failure, "payload": unusable_payload})
     points = typed_points(judged, [*REQUEST, "page_offset", "reason", "payload"], outer=True)
     unplaced = F.when(F.col("meter_id").isNull(), "no_meter").when(F.col("reading_ts").isNull(), "no_time")
     not_merely_empty = F.col("reason").isNotNull() | F.col("point_no").isNotNull()

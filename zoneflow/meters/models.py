@@ -51,13 +51,11 @@ def forecast_week(readings: DataFrame, start: datetime) -> DataFrame:
         F.sum("n_hours").alias("n_hours"),
         F.try_divide(F.sum(kwh).cast("double"), F.sum("n_hours")).alias("baseline_kwh"),
     )
-    first_second = int(start.timestamp())
-    seconds = F.sequence(F.lit(first_second), F.lit(first_second + (HOURS_PER_WEEK - 1) * HOUR_SECONDS), F.lit(HOUR_SECONDS))
     usual = F.coalesce(F.try_element_at("usual", _slot(hour_start)), "baseline_kwh")
     return (
         meters.where(F.col("n_hours") >= HOURS_PER_WEEK)
-        .withColumn("second", F.explode(seconds))
-        .withColumn("hour_start", F.timestamp_seconds("second"))
+        .withColumn("hour_no", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOURS_PER_WEEK - 1))))
+        .withColumn("hour_start", F.timestamp_seconds(F.unix_seconds(F.lit(start)) + F.col("hour_no") * HOUR_SECONDS))
         .select(
             "meter_id",
             hour_start,
@@ -98,7 +96,8 @@ def shape_clusters(readings: DataFrame, n_clusters: int = 4) -> DataFrame:
     shapes = scratch.checkpoint(daily_shapes(readings))
     n_meters = shapes.count()
     if n_meters > n_clusters:
-        arranged = shapes.repartition(math.ceil(n_meters / METERS_PER_TASK), "meter_id").sortWithinPartitions("meter_id")
+        n_tasks = math.ceil(n_meters / METERS_PER_TASK)
+        arranged = shapes.repartition(n_tasks, "meter_id").sortWithinPartitions("meter_id")
         points = scratch.checkpoint(arranged.withColumn("features", array_to_vector("shape")))
         fits = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(points) for seed in SEEDS]
         assigned = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}")).transform(points)

@@ -28,8 +28,8 @@ def gaps(readings: DataFrame) -> DataFrame:
     after_gaps = with_previous(
         covered, ["meter_id"], utc_date("reading_ts"), ["reading_ts"], ["ends_at"], keep=gap_end > gap_start
     )
-    minutes = F.floor(seconds_between(gap_start, gap_end) / 60)
-    return after_gaps.select("meter_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"), minutes.alias("gap_minutes"))
+    stretches = after_gaps.select("meter_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
+    return stretches.withColumn("gap_minutes", F.floor(seconds_between("gap_start", "gap_end") / 60))
 
 
 def outliers(readings: DataFrame, percentile: int = 95, spike_factor: int = 5) -> DataFrame:

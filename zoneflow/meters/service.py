@@ -7,6 +7,8 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ TIME_SERIES_PATH = "/api/meterdata/gettimeseries"
 TOKEN_RENEWAL_SECONDS = 23 * 3600
 
 
+@dataclass(frozen=True)
+class TokenFolder:
+    """Long-lived tokens in a folder that every executor has, such as a mounted secret: a file per account."""
+
+    folder: str
+
+    def __call__(self, account: str) -> str:
+        return Path(self.folder, quote(account, safe="")).read_text(encoding="utf-8").strip()
+
+
 @dataclass
 class _Login:
     """What a task knows about the account that it is working on."""

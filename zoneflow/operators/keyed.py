@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,16 +16,20 @@ def latest_per_key(
 ) -> DataFrame:
     """The whole row with the greatest ``order_by`` values for each key, nulls included.
 
-    End ``order_by`` with a column that breaks every tie. ``count_as`` adds the number of rows that the
-    key had. This is an aggregation, so each task sends on one row per key however hot the key is.
-    Spark cannot prune columns inside it: select those you need first.
+    Ties are broken by the other columns, so the result never depends on the order of reading. That is
+    not possible with a map or variant among them; then ``order_by`` itself must have no ties.
+    ``count_as`` adds the number of rows that the key had.
+
+    This is an aggregation, so each task sends on one row per key however hot the key is. Spark cannot
+    prune columns inside it: select those you need first.
     """
-    values = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*map(column, values)), F.struct(*map(column, order_by))).alias("_latest")
-    counts = [F.count("*").alias(count_as)] if count_as else []
+    ranked = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in key]
+    row = F.struct(*map(column, ranked))
+    unordered = any(re.search(r"\b(map<|variant\b)", data_type) for _, data_type in rows.dtypes)
+    latest = F.max_by(row, F.struct(*map(column, order_by))) if unordered else F.max(row)
+    counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
     restored = [column(name) if name in key else F.col("_latest")[name].alias(name) for name in rows.columns]
-    winners = rows.groupBy(*map(column, key)).agg(latest, *counts)
-    return winners.select(*restored, *([count_as] if count_as else []))
+    return rows.groupBy(*map(column, key)).agg(latest.alias("_latest"), *counts.values()).select(*restored, *counts)
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -114,8 +114,9 @@ def _exact_statistics(field: T.StructField) -> dict[str, Column]:
     # With few values, the margin would be less than the one row that parts the two middle values.
     few = F.count(number) < 4 * QUANTILE_ACCURACY
 
-    def as_text(extreme: Callable[[Column], Column]) -> Column:
-        text = (F.lit(None) if numeric else extreme(column(field.name))).cast("string")
+    def as_text(aggregate: str) -> Column:
+        extreme = "NULL" if numeric else f"{aggregate}({quote_name(field.name)})"
+        text = F.expr(wall_time_sql(extreme) if isinstance(field.dataType, T.TimestampType) else extreme).cast("string")
         return F.substring_index(text, ".", 1) if isinstance(field.dataType, _TIMESTAMPS) else text
 
     return {
@@ -126,8 +127,8 @@ def _exact_statistics(field: T.StructField) -> dict[str, Column]:
         "mean_value": F.avg(number),
         "stddev_value": F.stddev_samp(number),
         "middle": F.when(~few, around_middle).when(F.count(number) > 0, F.array(F.min(number), F.max(number))),
-        "min_text": as_text(F.min),
-        "max_text": as_text(F.max),
+        "min_text": as_text("min"),
+        "max_text": as_text("max"),
     }
 
 
@@ -147,6 +148,8 @@ def _identity(field: T.StructField) -> Column:
         slots["whole"] = value.cast("long")
     elif isinstance(data_type, T.DateType):
         slots["whole"] = F.unix_date(value).cast("long")
+    elif isinstance(data_type, T.TimestampType):
+        slots["whole"] = F.unix_micros(value)
     elif isinstance(data_type, T.FloatType | T.DoubleType):
         slots["real"] = value.cast("double")
     else:
@@ -155,14 +158,9 @@ def _identity(field: T.StructField) -> Column:
 
 
 def _comparable(rows: DataFrame) -> DataFrame:
-    """Instants as UTC wall times and nested values as JSON, so that every column sorts and prints."""
-
-    def comparable(field: T.StructField) -> Column:
-        if isinstance(field.dataType, T.TimestampType):
-            return F.expr(wall_time_sql(field.name))
-        return F.to_json(column(field.name)) if isinstance(field.dataType, _NESTED) else column(field.name)
-
-    return rows.select(*(comparable(field).alias(field.name) for field in rows.schema))
+    """Nested values as JSON text, so that every column can be sorted and hashed."""
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED)]
+    return rows.withColumns({name: F.to_json(column(name)) for name in nested})
 
 
 def _aggregate_columns(

@@ -26,8 +26,8 @@ class WindowService(Protocol):
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Answer each ``source``, ``window_day`` and ``window_end``.
 
-        The result has one row per page: ``source``, ``window_day``, ``page_offset``, ``http_status`` and
-        ``payload``. A window may have no row.
+        The result has one row per page: ``source``, ``window_day``, ``page_offset``, ``http_status``,
+        ``payload``, and the ``error`` of a request that got no reply. A window may have no row.
         """
 
 
@@ -110,7 +110,7 @@ class WindowLoad:
             "page_offset",
             "payload" if self.raw else "items",
             F.array_size("items").alias("n_items"),
-            failure_of(F.col("items").isNotNull()).alias("failure"),
+            F.coalesce("error", failure_of(F.col("items").isNotNull())).alias("failure"),
         )
 
     def _judge_windows(self, due: DataFrame, pages: DataFrame) -> DataFrame:

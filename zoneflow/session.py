@@ -1,14 +1,18 @@
-"""Preparing a Spark session. The library works with any session and changes none of its SQL settings."""
+"""Helpers around the Spark session. The library works with any session and changes none of its SQL settings."""
 
 from __future__ import annotations
 
 import io
 import weakref
 import zipfile
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from zoneflow import scratch, storage
 
@@ -23,6 +27,13 @@ RECOMMENDED_SETTINGS = {
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few rows as a frame. Going through Arrow makes them part of the plan, which needs no Python worker."""
+    columns = DataType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it already came as a zip with ``--py-files``."""
     package = Path(__file__).parent

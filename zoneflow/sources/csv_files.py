@@ -35,17 +35,16 @@ class CsvFormat:
         return {"sep": self.separator, "header": str(self.header).lower(), "escape": '"', "mode": "PERMISSIVE"}
 
     def split(self, line: ColumnOrName) -> Column:
-        """All fields of a line as an array, empty ones included, for lines whose width is not known."""
-        separator = re.escape(self.separator)
-        fields = F.regexp_extract_all(
-            F.concat(column(line), F.lit(self.separator)), F.lit(rf'(?s)((?:"[^"]*+")++|.*?){separator}')
-        )
+        """All fields of a line whose width is not known, as an array. Empty fields are empty text here."""
+        line, separator = column(line), re.escape(self.separator)
+        field_pattern = rf'((?:"[^"]*+")++|[^{separator}]*+){separator}'
+        fields = F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field_pattern))
 
         def unquoted(field: Column) -> Column:
             inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-            return F.nullif(F.when(field.like('"%"'), inner).otherwise(field), F.lit(""))
+            return F.when(field.like('"%"'), inner).otherwise(field)
 
-        return F.transform(fields, unquoted)
+        return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, separator))
 
 
 @dataclass(frozen=True)
@@ -65,17 +64,25 @@ class CsvDrops:
 
     def read_all(self) -> DataFrame:
         """The rows of every folder of that form, also of those that name no real date."""
-        return self._read(self._list(_DATED_FOLDERS))
+        return self.read(self._list(_DATED_FOLDERS))
 
     def read_partition(self, values: Mapping[str, str]) -> DataFrame:
         """The rows of one year, month or day, such as ``{"year": "2023", "month": "12"}``."""
-        return self._read(self._list("/".join(f"{name}={values.get(name, '*')}" for name in FOLDER_COLUMNS)))
+        return self.read(self._list("/".join(f"{name}={values.get(name, '*')}" for name in FOLDER_COLUMNS)))
 
-    def read_days(self, after: date, through: date) -> DataFrame:
-        """The rows of a span of days, in one scan. Files of other days are not even listed."""
+    def folders_between(self, after: date, through: date) -> list[str]:
+        """The folders that exist for a span of days."""
         years = ",".join(f"{year:04}" for year in range(after.year, through.year + 1))
         folders = self._list(f"year={{{years}}}/month=*/day=*")
-        return self._read([folder for folder in folders if (day := _date_of(folder)) and after < day <= through])
+        return [folder for folder in folders if (day := _date_of(folder)) and after < day <= through]
+
+    def read(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some days' folders, in one scan. Files of other days are not even listed."""
+        by_root: dict[str, list[str]] = {}
+        for folder in folders:
+            by_root.setdefault(folder.rsplit("/", len(FOLDER_COLUMNS))[0], []).append(folder)
+        scans = [self._scan(paths, basePath=root) for root, paths in by_root.items()]
+        return reduce(DataFrame.unionByName, scans or [self._scan([])])
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of all dated folders as a stream. It follows files, so it also finds late ones."""
@@ -90,13 +97,6 @@ class CsvDrops:
     def _list(self, pattern: str) -> list[str]:
         return storage.list_folders(self.spark, f"{self.zone}/{self.folder}/{pattern}")
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        by_root: dict[str, list[str]] = {}
-        for folder in folders:
-            by_root.setdefault(folder.rsplit("/", len(FOLDER_COLUMNS))[0], []).append(folder)
-        scans = [self._scan(paths, basePath=root) for root, paths in by_root.items()]
-        return reduce(DataFrame.unionByName, scans or [self._scan([])])
-
     def _scan(self, folders: list[str], **options: str) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} INT" for name in FOLDER_COLUMNS)])
         rows = self.spark.read.schema(schema).options(**self.csv_format.options, **options).csv(folders)
@@ -114,7 +114,7 @@ def read_by_header(
     """
     csv_format, path = CsvFormat(separator), f"{zone}/{folder}"
     headers = scratch.keep(_read_headers(spark, path, csv_format), "csv-headers")
-    names = headers.select(F.posexplode("names").alias("position", "name")).where(F.col("name").isNotNull())
+    names = headers.select(F.posexplode("names").alias("position", "name")).where(F.col("name") != "")
     if columns is not None:
         names = names.where(F.col("name").isin(list(columns)))
     places = names.groupBy("name").agg(F.min("position").alias("first"), F.max("position").alias("last")).collect()

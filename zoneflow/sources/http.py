@@ -74,7 +74,8 @@ class RetryPolicy:
 
     def waits(self) -> list[float]:
         """The seconds to wait before the second attempt and each later one."""
-        return [min(self.first_wait_seconds * 2**retry, self.max_wait_seconds) for retry in range(self.max_attempts - 1)]
+        doubling = (self.first_wait_seconds * 2**retry for retry in range(self.max_attempts - 1))
+        return [min(wait, self.max_wait_seconds) for wait in doubling]
 
 
 def send_over_network(request: Request) -> Response:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.functions.expressions import once
+from zoneflow.functions.expressions import column, once
 from zoneflow.functions.json import as_integer, as_number, parse_value
 
 CORRUPT_RECORD = "corrupt_record"
@@ -33,15 +33,11 @@ def read_json_lines(spark: SparkSession, path: str, pinned: Mapping[str, str] |
 
     (described,) = parsed.agg(F.schema_of_variant_agg("object")).first()
     inferred = [field for field in _struct_of(described) if field.name not in pinned]
-    fields = [T.StructField(name, T.VariantType()) for name in pinned] + inferred
-    record = F.col("record")
-    values = [_PINNED_TYPES[data_type](record[name]) for name, data_type in pinned.items()]
-    values += [record[field.name].cast(_with_distinct_names(field.dataType)) for field in inferred]
-    _, *names = _distinct_names([CORRUPT_RECORD, *(field.name for field in fields)])
-    return parsed.withColumn("record", once(F.col("object").try_cast(T.StructType(fields)))).select(
-        *(value.alias(name) for value, name in zip(values, names, strict=True)),
-        F.when(F.col("object").isNull(), text).alias(CORRUPT_RECORD),
-    )
+    schema = T.StructType([T.StructField(name, T.VariantType()) for name in pinned] + inferred)
+    record = F.col("object").try_cast(schema).cast(_with_distinct_names(schema))
+    unreadable = F.when(F.col("object").isNull(), text).alias(CORRUPT_RECORD)
+    records = parsed.withColumn("record", once(record)).select("record.*", unreadable)
+    return records.withColumns({name: _PINNED_TYPES[data_type](column(name)) for name, data_type in pinned.items()})
 
 
 def _struct_of(variant_schema: str) -> T.StructType:
@@ -80,7 +76,7 @@ def _with_distinct_names(data_type: T.DataType) -> T.DataType:
 def _distinct_names(names: list[str]) -> list[str]:
     taken: dict[str, str] = {}
     for name in names:
-        while name.lower() in taken:
+        while name.lower() in taken or name.lower() == CORRUPT_RECORD:
             name += "_"
         taken[name.lower()] = name
     return list(taken.values())

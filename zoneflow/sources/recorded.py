@@ -67,4 +67,5 @@ class RecordedService:
             replies = replies.withColumn("page_offset", F.lit(0))
         days = windows.where(F.datediff("window_end", "window_day") == 1).select("source", "window_day")
         latest = latest_replies(replies, ["source", "window_day", "page_offset"], days)
-        return latest.select("source", "window_day", "page_offset", "http_status", "payload")
+        no_error = F.lit(None).cast("string").alias("error")
+        return latest.select("source", "window_day", "page_offset", "http_status", "payload", no_error)

@@ -28,6 +28,7 @@ def read_lines(spark: SparkSession, zone: str, folder: str = "") -> DataFrame:
     )
     splits = lines.groupBy("file_uri", "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split"))
-    shifts = scratch.keep(splits.select("file_uri", "split", (last_line_no - F.col("last_place")).alias("shift")), "splits")
+    shift = (last_line_no - F.col("last_place")).alias("shift")
+    shifts = scratch.keep(splits.select("file_uri", "split", shift), "splits")
     line_no = (F.col("place") + F.col("shift")).cast("int").alias("line_no")
     return lines.join(shifts, ["file_uri", "split"]).select("file_uri", line_no, "arrived_at", "line_text")

@@ -35,8 +35,8 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern, sorted. The files in them are not listed."""
     file_system, location = resolve(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return sorted(match.getPath().toString() for match in matches if match.isDirectory())
+    folders = [match for match in file_system.globStatus(location) or [] if match.isDirectory()]
+    return sorted(folder.getPath().toString() for folder in folders)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

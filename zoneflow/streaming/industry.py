@@ -23,7 +23,8 @@ def upsert_replies(replies: DataFrame, zones: Zones) -> KeyedTable:
     """
     spark, keep = replies.sparkSession, ["dataset", *REPLY_ORDER]
     failure = failure_of(F.col("items").isNotNull())
-    parsed = with_items(replies).withColumns({"failure": failure, "payload": F.when(failure.isNotNull(), F.col("payload"))})
+    unusable_payload = F.when(failure.isNotNull(), F.col("payload"))
+    parsed = with_items(replies).withColumns({"failure": failure, "payload": unusable_payload})
     table = upserted_table(spark, zones, "industry_consumption_live")
     table.create_if_absent(typed_records(parsed, keep).schema)
     bad_replies = LoadTable(spark, f"{table.path}/bad_replies")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from zoneflow import scratch
-from zoneflow.functions.times import utc_date, utc_date_sql, utc_midnight
+from zoneflow.functions.times import utc_date_sql, utc_midnight
 from zoneflow.meters.loads import LANDING_LOAD
 from zoneflow.meters.readings import DELIVERY_ORDER, READING_KEY, hourly_totals
 from zoneflow.meters.replies import parse_result
@@ -32,10 +32,9 @@ def append_new_readings(readings: DataFrame, zones: Zones) -> LoadTable:
     table.create_if_absent(readings.schema)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        with scratch.cached(batch):
-            days = [day for (day,) in batch.select(utc_date("reading_ts")).distinct().collect()]
-            seen = table.read().where(F.col(READING_DAY.name).isin(days) & (F.col(LOAD_ID) != load_id))
-            table.write_load(batch.distinct().join(seen, "reading_id", "left_anti"), load_id)
+        days = {str(day) for (day,) in batch.select(READING_DAY.computed()).distinct().collect()}
+        seen = table.read_partitions(READING_DAY.name, days).where(F.col(LOAD_ID) != load_id)
+        table.write_load(batch.distinct().join(seen, "reading_id", "left_anti"), load_id)
 
     process_available(readings, zones.stream_checkpoint("meter_readings"), append)
     return table
@@ -47,15 +46,14 @@ def track_hourly_totals(readings: DataFrame, zones: Zones) -> Table:
     A batch updates a table of current readings, and the totals of the days it touched are summed anew.
     """
     spark, day = readings.sparkSession, READING_DAY.name
-    current = KeyedTable(spark, f"{zones.bronze}/meter_readings_current", READING_KEY, [day], [READING_DAY])
+    current = KeyedTable(spark, f"{zones.bronze}/meter_readings_current", READING_KEY, READING_DAY)
     current.create_if_absent(readings.schema)
     totals = Table(spark, f"{zones.silver}/account_hourly_consumption", [day])
     totals.create_if_absent(hourly_totals(current.read(), "account", day).schema)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with scratch.cached(batch):
-            touched = current.upsert(batch, DELIVERY_ORDER, load_id, keep_newer=True)
-        totals.replace_partitions(hourly_totals(current.read().where(touched), "account", day))
+        touched = current.upsert(batch, DELIVERY_ORDER, load_id, keep_newer=True)
+        totals.replace_partitions(hourly_totals(current.read_partitions(day, touched), "account", day))
 
     process_available(readings, zones.stream_checkpoint("account_hourly_consumption"), update)
     return totals
@@ -76,13 +74,13 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
         done_day = F.when(parse_result(accepted_payload()).isNotNull(), F.col("window_day"))
         with scratch.staged(batch.groupBy("account").agg(F.collect_set(done_day).alias("done_days")), "days") as done:
             progress.merge(done, update, insert=_advanced(first_day, new_days))
-        reached = progress.read().select(F.col("account").alias("source"), utc_midnight("cursor_date").alias("delta_state"))
+        reached = progress.read().withColumns({"source": F.col("account"), "delta_state": utc_midnight("cursor_date")})
         zones.cursors(spark).advance(LANDING_LOAD.cursor_keys(reached))
 
     process_available(replies, zones.stream_checkpoint("meter_landing_progress"), advance)
     n_waiting = F.size("waiting_days").cast("long")
-    n_done = F.datediff("cursor_date", first_day) + n_waiting
-    return progress.read().select("account", "cursor_date", n_done.alias("n_days_done"), n_waiting.alias("n_days_waiting"))
+    counts = {"n_days_done": F.datediff("cursor_date", first_day) + n_waiting, "n_days_waiting": n_waiting}
+    return progress.read().withColumns(counts).drop("waiting_days")
 
 
 def _advanced(cursor: Column, done_days: Column) -> dict[str, Column]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zoneflow import scratch
 from zoneflow.people.updates import UPDATE_ORDER, people_table
 from zoneflow.streaming.runner import process_available
 from zoneflow.tables.keyed import KeyedTable
@@ -19,12 +18,11 @@ def follow_updates(updates: DataFrame, people: DataFrame, zones: Zones) -> Keyed
     """
     table = people_table(updates.sparkSession, zones, "people_live")
     table.create_if_absent(updates.schema)
-    if not table.read().inputFiles():
+    if not table.partition_values(table.partition):
         table.replace_partitions(people.to(updates.schema.toNullable()))
 
     def merge(batch: DataFrame, load_id: str) -> None:
-        with scratch.cached(batch):
-            table.upsert(batch, UPDATE_ORDER, load_id, keep_newer=True)
+        table.upsert(batch, UPDATE_ORDER, load_id, keep_newer=True)
 
     process_available(updates, zones.stream_checkpoint("people"), merge)
     return table

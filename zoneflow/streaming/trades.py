@@ -49,12 +49,12 @@ def track_instrument_totals(changes: DataFrame, zones: Zones) -> DataFrame:
             F.sum(weight() * F.zeroifnull("total")).cast(MONEY).alias("total"),
         )
     )
-    table = KeyedTable(changes.sparkSession, f"{zones.silver}/instrument_totals", ["instrument_name", "year"], ["year"])
+    table = KeyedTable(changes.sparkSession, f"{zones.silver}/instrument_totals", ["instrument_name", "year"], "year")
     table.create_if_absent(totals.schema)
 
-    def store(changed: DataFrame, _load_id: str) -> None:
+    def store(changed: DataFrame, load_id: str) -> None:
         with scratch.cached(changed):
-            table.replace(changed)
+            table.upsert(changed, order_by=[], load_id=load_id)
 
     process_available(totals, zones.stream_checkpoint("instrument_totals"), store, output_mode="update")
     return table.read().where(F.col("n_transactions") > 0)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zoneflow import storage
 from zoneflow.functions.expressions import quote_name
 from zoneflow.operators.profile import profile
+from zoneflow.session import small_frame
 from zoneflow.tables.table import Table
 
 
@@ -29,7 +31,7 @@ class TableName(NamedTuple):
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create a schema at a storage location, unless one of that name exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION {_quote_text(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION {_location(spark, location)}")
 
 
 def register_files(
@@ -52,7 +54,7 @@ def register_files(
         spark.sql(f"DROP TABLE {name}")
     declared = f"({columns.toDDL()})" if columns else ""
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if columns and partition_by else ""
-    spark.sql(f"CREATE TABLE {name} {declared} USING parquet {partitioning} LOCATION {_quote_text(location)}")
+    spark.sql(f"CREATE TABLE {name} {declared} USING parquet {partitioning} LOCATION {_location(spark, location)}")
     if partitioning or (not columns and any(it.isPartition for it in spark.catalog.listColumns(str(name)))):
         spark.catalog.recoverPartitions(str(name))
     return name
@@ -97,7 +99,7 @@ def find_tables(spark: SparkSession, schema_pattern: str, table_pattern: str = "
 
 def schema_summary(spark: SparkSession, schema_pattern: str = ".*") -> DataFrame:
     """Each matching schema with its catalog, its number of tables and the number of rows in them."""
-    schemas = spark.createDataFrame(find_schemas(spark, schema_pattern), "catalog_name string, schema_name string")
+    schemas = small_frame(spark, find_schemas(spark, schema_pattern), "catalog_name string, schema_name string")
     sizes = [
         spark.table(str(name)).agg(
             F.lit(name.catalog_name).alias("catalog_name"),
@@ -149,5 +151,6 @@ def _for_each_table(
     return reduce(DataFrame.unionByName, described)
 
 
-def _quote_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """A path as a SQL literal, in full, since the catalog would take a relative one from its warehouse."""
+    return "'" + storage.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

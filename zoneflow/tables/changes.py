@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow import storage
+from zoneflow import scratch
 from zoneflow.functions.times import as_utc, utc_date_sql
 from zoneflow.operators.changes import (
     CHANGE_COLUMNS,
@@ -23,7 +23,7 @@ from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.keyed import latest_per_key
 from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
-from zoneflow.tables.table import Table
+from zoneflow.tables.table import PartitionValue, Table
 
 _COMMIT_DAY = GeneratedColumn("commit_day", "date", utc_date_sql("commit_timestamp"))
 
@@ -45,17 +45,21 @@ class ChangeFeed:
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The changes committed after ``start`` and up to and including ``end``; there may be none."""
-        in_range = F.col(_COMMIT_DAY.name).between(as_utc(start).date(), as_utc(end).date())
-        return changes_between(self._stored.read().where(in_range), start, end).drop(_COMMIT_DAY.name)
+        first, last = str(as_utc(start).date()), str(as_utc(end).date())
+        days = {day for day in self._stored.partition_values(_COMMIT_DAY.name) if first <= day <= last}
+        return changes_between(self.read_partitions(_COMMIT_DAY.name, days), start, end)
 
     def versions(self, first: int, last: int) -> DataFrame:
         """The changes of the commits from ``first`` through ``last``."""
-        return self.read().where(F.col("commit_version").between(first, last))
+        return self.read_partitions("commit_version", {str(it) for it in self._versions() if first <= it <= last})
+
+    def read_partitions(self, name: str, values: Container[PartitionValue]) -> DataFrame:
+        """The changes with these values in one of the feed's partition columns."""
+        return self._stored.read_partitions(name, values).drop(_COMMIT_DAY.name)
 
     def last_version(self) -> int:
         """The version of the latest commit, or 0 before the first."""
-        folders = storage.list_folders(self._stored.spark, f"{self._stored.data_path}/commit_day=*/commit_version=*")
-        return max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+        return max(self._versions(), default=0)
 
     def record(self, changes: DataFrame) -> None:
         """Store whole commits, already numbered and timed. Recording one again replaces it."""
@@ -69,9 +73,12 @@ class ChangeFeed:
             values = (F.lit(version).cast("long"), F.lit(as_utc(clock)), F.lit(change_type))
             return rows.select(*(value.alias(name) for name, value in zip(CHANGE_COLUMNS, values, strict=True)), "*")
 
-        self.record(tagged(added, INSERT).unionByName(tagged(removed, DELETE)))
+        self._stored.replace_partitions(tagged(added, INSERT).unionByName(tagged(removed, DELETE)), rebalance=False)
         return version
 
+    def _versions(self) -> set[int]:
+        return set(map(int, self._stored.partition_values("commit_version")))
+
 
 class TrackedTable(LoadTable):
     """A load table with a change feed, ``changes``.
@@ -109,8 +116,7 @@ class TrackedTable(LoadTable):
         """The rows that the feed adds up to, for one load or for all."""
         if not self.changes.exists():
             return self.read().limit(0)
-        changes = self.changes.read()
-        return live_rows(changes if load_id is None else changes.where(F.col(LOAD_ID) == load_id))
+        return live_rows(self.changes.read_partitions(LOAD_ID, {load_id}) if load_id else self.changes.read())
 
 
 def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
@@ -119,11 +125,11 @@ def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
     ``commits`` is as for :func:`~zoneflow.operators.changes.keyed_changes`, and numbered after those
     already applied. The feed is written first, so repeating a call that stopped records the same changes.
     """
-    rows = commits.drop("commit_timestamp")
-    final = latest_per_key(rows, table.key, ["commit_version"]).drop("commit_version")
-    table.create_if_absent(final.schema)
     feed = ChangeFeed(table)
-    affected = table.read().select(*final.columns).join(commits, list(table.key), "left_semi")
-    feed.record(keyed_changes(affected, commits, table.key))
-    table.replace(final)
+    with scratch.staged(commits, "commits") as staged:
+        final = latest_per_key(staged.drop("commit_timestamp"), table.key, ["commit_version"]).drop("commit_version")
+        table.create_if_absent(final.schema)
+        affected = table.read().select(*final.columns).join(staged, table.key, "left_semi")
+        feed.record(keyed_changes(affected, staged, table.key))
+        table.replace(final)
     return feed

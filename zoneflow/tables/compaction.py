@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow import scratch, storage
+from zoneflow import scratch
 from zoneflow.operators.joins import attach
 from zoneflow.tables.table import Table
 
@@ -24,16 +24,11 @@ def write_compact(rows: DataFrame, folder: str, n_files: int | None = 1) -> None
 
 
 def file_counts(table: Table) -> DataFrame:
-    """Each partition's ``n_files`` and ``n_bytes``, from the file listing alone."""
-    partition_fields = [table.definition.schema[name] for name in table.definition.partition_by]
-    reader = table.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-    schema = reader.load([]).schema
-    for field in partition_fields:
-        schema = schema.add(field)
-    files = reader.schema(schema).load([table.data_path] if storage.exists(table.spark, table.data_path) else [])
-    return files.groupBy(*table.definition.partition_by).agg(
-        F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
-    )
+    """Each partition's ``n_files`` and ``n_bytes``, without reading any stored column."""
+    partition_by = table.definition.partition_by
+    files = table.read().select(*partition_by, "_metadata.file_size")
+    first_rows = files.where(F.col("_metadata.row_index") == 0)
+    return first_rows.groupBy(*partition_by).agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
 
 
 def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES, files_per_partition: int | None = None) -> None:
@@ -47,18 +42,21 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES, files_per_partit
         raise ValueError("the wanted file size and count must be at least 1")
     partition_by = list(table.definition.partition_by)
     needed = F.lit(files_per_partition) if files_per_partition else F.ceil(F.col("n_bytes") / file_bytes)
-    counts = file_counts(table).withColumn("_needed", needed)
-    crowded = scratch.keep(counts.where(F.col("n_files") > needed).select(*partition_by, "_needed"), "compaction-plan")
-    (n_new_files,) = crowded.agg(F.sum("_needed")).first()
+    crowded = file_counts(table).where(F.col("n_files") > needed).select(*partition_by, needed.alias("_needed"))
+    # One row per partition. Each gets its own stretch of the numbers of the new files.
+    end_no = F.sum("_needed").over(Window.orderBy(*partition_by, "_needed"))
+    plan = scratch.keep(crowded.withColumn("_first_no", end_no - F.col("_needed")), "compaction-plan")
+    (n_new_files,) = plan.agg(F.sum("_needed")).first()
     if not n_new_files:
         return
 
     # Dealing rows out by their place in the old files fills the new ones evenly, even with identical rows.
     place = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
-    rows = attach(table.read().withColumn("_place", place), crowded, partition_by)
-    dealt = rows.withColumn("_file_no", F.pmod("_place", "_needed")).drop("_place", "_needed")
+    rows = attach(table.read().withColumn("_place", place), plan, partition_by)
+    file_no = (F.col("_first_no") + F.pmod("_place", "_needed")).cast("int")
+    dealt = rows.withColumn("_file_no", file_no).drop("_place", "_needed", "_first_no")
     with scratch.staged(dealt, "compaction") as copy:
-        files = copy.repartitionByRange(n_new_files, *partition_by, "_file_no").drop("_file_no")
+        files = copy.repartitionById(n_new_files, "_file_no").drop("_file_no")
         if partition_by:
             table.replace_partitions(files, rebalance=False)
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -56,7 +57,8 @@ class CursorStore:
 
     def import_log(self, log: DataFrame) -> None:
         """Take over the writes of another store, with their own ``written_at``."""
-        self._table.write_load(log.select(*_LOG_SCHEMA.names), uuid.uuid4().hex)
+        (last_write,) = log.agg(F.max(F.unix_micros("written_at"))).first()
+        self._table.write_load(log.select(*_LOG_SCHEMA.names), _load_id(last_write or 0))
 
     def current(self) -> DataFrame:
         """The key and ``delta_state`` of every cursor."""
@@ -64,9 +66,9 @@ class CursorStore:
 
     def set(self, cursors: DataFrame) -> None:
         """Store a ``delta_state`` for each given key, as a write later than all stored ones."""
-        last_write = self.log().agg(F.max("written_at")).scalar()
-        written_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.unix_micros(last_write) + 1))
-        self.import_log(cursors.withColumn("written_at", written_at).hint("rebalance"))
+        written_at = max(time.time_ns() // 1000, self._last_write() + 1)
+        writes = cursors.select(*CURSOR_KEY, "delta_state", F.timestamp_micros(F.lit(written_at)).alias("written_at"))
+        self._table.write_load(writes, _load_id(written_at))
 
     def get_or_init(self, wanted: DataFrame) -> DataFrame:
         """The cursors of the distinct keys in ``wanted``, storing its ``default_state`` for those without.
@@ -100,7 +102,10 @@ class CursorStore:
 
     def consolidate(self) -> None:
         """Gather the many small writes into one, keeping them all. No job may be running meanwhile."""
-        self._table.rewrite(self.log().withColumn(LOAD_ID, F.lit(uuid.uuid4().hex)))
+        self._table.rewrite(self.log().withColumn(LOAD_ID, F.lit(_load_id(self._last_write()))))
+
+    def _last_write(self) -> int:
+        return max((int(load_id.partition("_")[0]) for load_id in self._table.partition_values(LOAD_ID)), default=0)
 
 
 @dataclass(frozen=True)
@@ -116,7 +121,8 @@ class Cursor:
         writes = self.store.log()
         for name, value in self.key._asdict().items():
             writes = writes.where(F.col(name) == value)
-        stored = writes.orderBy(F.desc("written_at"), F.desc("delta_state")).select(F.unix_micros("delta_state")).first()
+        latest_first = writes.orderBy(F.desc("written_at"), F.desc("delta_state"))
+        stored = latest_first.select(F.unix_micros("delta_state")).first()
         if stored is None:
             self.set(self.default)
             return as_utc(self.default)
@@ -127,3 +133,8 @@ class Cursor:
         values = {**self.key._asdict(), "delta_state": as_utc(state)}
         one_row = self.store.spark.range(1, numPartitions=1)
         self.store.set(one_row.select(*(F.lit(value).alias(name) for name, value in values.items())))
+
+
+def _load_id(last_write: int) -> str:
+    """A folder's name tells the microsecond of its last write, so that finding the latest takes no scan."""
+    return f"{last_write}_{uuid.uuid4().hex}"

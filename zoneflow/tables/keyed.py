@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,31 +11,28 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import all_present, column, quote_name
 from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.operators.keyed import latest_per_key, replace_by_key, upsert
+from zoneflow.operators.keyed import replace_by_key, upsert
 from zoneflow.operators.merge import Expression, merge_into
 from zoneflow.tables.loads import LoadTable
-from zoneflow.tables.table import Table
+from zoneflow.tables.table import PartitionValue, Table
 
 BUCKET = "key_bucket"
 
 
 class KeyedTable(Table):
-    """A table that rewrites the partitions a write touches, and reads no others.
+    """A table that rewrites the partitions a write touches, and neither reads nor lists any others.
 
-    Its partition columns must follow from the key, like the day of a timestamp in it, so that a row
-    never moves. A write that fails leaves the table as it was.
+    Its one ``partition`` column must follow from the key, like the day of a timestamp in it, so that a
+    row never moves. A write that fails leaves the table as it was.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        partition_by: Sequence[str],
-        generated: Sequence[GeneratedColumn] = (),
+        self, spark: SparkSession, path: str, key: Sequence[str], partition: str | GeneratedColumn
     ) -> None:
-        super().__init__(spark, path, partition_by, generated)
-        self.key = tuple(key)
+        generated = [partition] if isinstance(partition, GeneratedColumn) else []
+        self.partition = partition.name if generated else partition
+        super().__init__(spark, path, [self.partition], generated)
+        self.key = list(key)
         self.rejected = LoadTable(spark, f"{self.path}/rejected")
 
     @classmethod
@@ -45,28 +40,25 @@ class KeyedTable(Table):
         """A table for keys without a natural partition: by default, one hash bucket for each core."""
         n_buckets = n_buckets or spark.sparkContext.defaultParallelism
         rule = f"pmod(xxhash64({', '.join(map(quote_name, key))}), {n_buckets})"
-        return cls(spark, path, key, [BUCKET], [GeneratedColumn(BUCKET, "int", rule)])
+        return cls(spark, path, key, GeneratedColumn(BUCKET, "int", rule))
 
     def upsert(
         self, batch: DataFrame, order_by: Sequence[str], load_id: str | None = None, keep_newer: bool = False
-    ) -> Column:
-        """Apply :func:`~zoneflow.operators.keyed.upsert`, and return a filter for the rewritten partitions.
+    ) -> set[PartitionValue]:
+        """Apply :func:`~zoneflow.operators.keyed.upsert`, and return the partitions that it rewrote.
 
         Rows with a null in the key go to ``rejected`` as ``load_id``, which a repeated call replaces.
+        The batch is read several times, so cache or stage one that is costly to compute.
         """
-        batch = self.conform(batch)
-        complete = all_present(self.key)
-        partitions = self._partitions_of(batch, complete)
-        if None in partitions:
-            self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
-        else:
+        batch, complete = self.conform(batch), all_present(self.key)
+        found = batch.select(complete, self._partition_value()).distinct().collect()
+        if all(is_complete for is_complete, _ in found):
             self.rejected.create_if_absent(batch.schema)
-        touched = self._partition_name().isin([name for name in partitions if name])
-        stored, accepted = self.read(), batch.where(complete)
-        if stored.inputFiles():
-            self.replace_partitions(upsert(stored.where(touched), accepted, self.key, order_by, keep_newer))
         else:
-            self.replace_partitions(latest_per_key(accepted, self.key, order_by))
+            self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
+        touched = {value for is_complete, value in found if is_complete}
+        stored = self.read_partitions(self.partition, touched)
+        self.replace_partitions(upsert(stored, batch.where(complete), self.key, order_by, keep_newer))
         return touched
 
     def replace(self, batch: DataFrame) -> None:
@@ -76,13 +68,21 @@ class KeyedTable(Table):
         none of the batch's keys, as is usual, are only appended to.
         """
         batch = self.conform(batch)
-        stored, clashes = self.read(), []
-        if stored.inputFiles():
-            clashes = self._partitions_of(self._beside(stored, batch).join(batch, list(self.key), "left_semi"))
-        clashing = self._partition_name().isin(clashes)
+        existing = self.partition_values(self.partition)
+        touched = self._partitions_of(batch) if existing else set()
+        clashes = touched & existing
         if clashes:
-            self.replace_partitions(replace_by_key(stored.where(clashing), batch.where(clashing), self.key))
-        self.append(batch.where(~clashing) if clashes else batch)
+            neighbours = self.read_partitions(self.partition, clashes)
+            clashes = self._partitions_of(neighbours.join(batch, self.key, "left_semi"))
+        if not clashes:
+            self.append(batch)
+            return
+        value = self._partition_value()
+        clashing = F.when(value.isNull(), None in clashes).otherwise(value.isin(list(clashes - {None})))
+        stored = self.read_partitions(self.partition, clashes)
+        self.replace_partitions(replace_by_key(stored, batch.where(clashing), self.key))
+        if touched != clashes:
+            self.append(batch.where(~clashing))
 
     def merge(
         self,
@@ -96,26 +96,21 @@ class KeyedTable(Table):
         Without ``condition``, rows match and are inserted on the source's key columns, and only their
         partitions are rewritten. With one, any row may match, so all are.
         """
-        if moved := sorted(set(update) & {*self.key, *self.definition.partition_by}):
+        if moved := sorted(set(update) & {*self.key, self.partition}):
             raise ValueError(f"a merge cannot update the key or partition columns {moved}")
-        target = self.read()
         if condition is None:
-            names = {name: quote_name(name) for name in self.key}
-            condition = reduce(operator.and_, (F.expr(f"target.{it} = source.{it}") for it in names.values()))
-            insert = {**insert, **{name: f"source.{quoted}" for name, quoted in names.items()}}
-            target = self._beside(target, self.conform(source.select(*names.values()).to(self.definition.schema)))
+            quoted = {name: quote_name(name) for name in self.key}
+            condition = " AND ".join(f"target.{name} = source.{name}" for name in quoted.values())
+            insert = {**insert, **{name: f"source.{quoted[name]}" for name in self.key}}
+            keys = self.conform(source.select(*quoted.values()).to(self.definition.schema))
+            target = self.read_partitions(self.partition, self._partitions_of(keys))
+        else:
+            target = self.read()
         target = target.drop(*(rule.name for rule in self.definition.generated))
         self.replace_partitions(merge_into(target, source, condition, update, insert))
 
-    def _beside(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that a conformed batch falls in."""
-        return stored.where(self._partition_name().isin(self._partitions_of(batch)))
-
-    def _partitions_of(self, rows: DataFrame, accepted: Column | bool = True) -> list[str | None]:
-        """The partitions that accepted rows fall in, and ``None`` if any row is not accepted."""
-        names = rows.select(F.when(F.lit(accepted), self._partition_name())).distinct()
-        return [name for (name,) in names.collect()]
+    def _partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
+        return {value for (value,) in rows.select(self._partition_value()).distinct().collect()}
 
-    def _partition_name(self) -> Column:
-        """Text that identifies a partition. Spark prunes by it, as it uses partition columns only."""
-        return F.to_json(F.struct(*map(column, self.definition.partition_by)))
+    def _partition_value(self) -> Column:
+        return column(self.partition).cast("string")

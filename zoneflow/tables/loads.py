@@ -66,7 +66,7 @@ class LoadTable(Table):
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load, without listing the files of any other."""
-        return self._read_folder(self._load_folder(load_id))
+        return self._read_folders(storage.list_folders(self.spark, self._load_folder(load_id)))
 
     def _load_folder(self, load_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):

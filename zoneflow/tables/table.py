@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from zoneflow import scratch, storage
-from zoneflow.functions.expressions import column
+from zoneflow.functions.expressions import quote_name
 from zoneflow.operators.columns import GeneratedColumn, with_generated
 
+# The text of a partition column's value, as in the name of its folder, or None for null.
+PartitionValue = str | None
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SchemaMismatchError(ValueError):
     """Rows do not have the columns of the table that they were offered to."""
@@ -105,7 +111,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the declared types and column order, also while there are no files."""
-        return self._read_folder(self.data_path)
+        return self._read_folders([self.data_path] if storage.exists(self.spark, self.data_path) else [])
+
+    def partition_values(self, name: str) -> set[PartitionValue]:
+        """The values that a partition column has, from the names of the folders."""
+        return {value for value, _ in self._partition_folders(name)} if self.exists() else set()
+
+    def read_partitions(self, name: str, values: Container[PartitionValue]) -> DataFrame:
+        """The rows with these values in a partition column. Unlike a filter, this lists no other files."""
+        return self._read_folders([folder for value, folder in self._partition_folders(name) if value in values])
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` as the table would store them. Creates the table, or checks the rows against it."""
@@ -150,12 +164,17 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.partitionBy(partition_by)
 
-    def _read_folder(self, folder: str) -> DataFrame:
-        folders = [folder] if storage.exists(self.spark, folder) else []
+    def _partition_folders(self, name: str) -> list[tuple[PartitionValue, str]]:
+        depth = self.definition.partition_by.index(name) + 1
+        folders = storage.list_folders(self.spark, self.data_path + "/*=*" * depth)
+        texts = (unquote(folder.rpartition("=")[2]) for folder in folders)
+        return [(None if text == _NULL_FOLDER else text, folder) for text, folder in zip(texts, folders, strict=True)]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.definition.schema)
-        if folders:
-            reader = reader.option("basePath", self.data_path)
-        return self._in_column_order(reader.parquet(*folders))
+        # The limit tells Spark that there are no rows, so that it leaves out joins and unions with them.
+        rows = reader.option("basePath", self.data_path).parquet(*folders) if folders else reader.parquet().limit(0)
+        return self._in_column_order(rows)
 
     def _in_column_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(column, self.definition.schema.names))
+        return rows.select(*map(quote_name, self.definition.schema.names))

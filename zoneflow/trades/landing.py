@@ -29,9 +29,10 @@ STORAGE_HOST = ".dfs.example"
 def data_lines(lines: DataFrame, host: str = STORAGE_HOST) -> DataFrame:
     """The lines after the header that are not blank, with their six fields by position and ``n_fields``."""
     split = lines.where(_is_data_line()).withColumn("fields", once(export.CSV_FORMAT.split("line_text")))
+    places = enumerate(export.COLUMNS.values())
     return split.select(
         *lines.columns,
-        *(F.get("fields", position).alias(name) for position, name in enumerate(export.COLUMNS.values())),
+        *(F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in places),
         F.size("fields").alias("n_fields"),
         path_after_host("file_uri", host).alias(SOURCE_FILE),
     )
