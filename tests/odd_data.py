@@ -239,7 +239,7 @@ def _cursor_log(pick: random.Random) -> list[tuple]:
     loops = ["ab", "bc", "ca", "cd", "de", "ed", "ef", "Za", "fg", "gh", "hi", "if", "xx", "ad"]
     keys = [(*pair, pick.choice(["silver", "gold"])) for pair in [*chain, *loops, *loops[:3], ("f", chain[0][0])]]
     states = list(map(as_utc, ["2023-10-28T23:59:59", "2023-11-01", "2023-11-01T00:00:00.000001", "2023-11-09"]))
-    times = [as_utc("2023-11-10") + timedelta(minutes=40 * step) for step in range(5)]
+    times = [as_utc("2023-11-09T22:00") + timedelta(minutes=40 * step) for step in range(5)]
     rows = [(*key, pick.choice(states), pick.choice(times)) for key in keys for _ in range(pick.randrange(1, 8))]
     loads = [
         ("steady", "steady", "bronze", "2023-10-28T23:30"),

@@ -40,6 +40,14 @@ def test_registering_again_shows_new_partitions_and_touches_no_file(spark, schem
     assert spark.table(str(catalog.register_files(spark, schema, "inferred", table.data_path))).count() == 2
 
 
+def test_registering_follows_an_overwrite_and_a_move(spark, schema, frame, tmp_path):
+    for folder, part in (("a b", "old"), ("a b", "new"), ("elsewhere", "moved")):
+        table = Table(spark, str(tmp_path / folder), ["part"])
+        table.overwrite(frame([(1, part)], "n int, part string"))
+        assert_rows(spark.table(str(catalog.register_table(table, schema, "numbers"))), [(1, part)])
+    assert_rows(Table(spark, str(tmp_path / "a b")).read(), [(1, "new")])
+
+
 def test_a_managed_table_is_never_replaced(spark, schema, tmp_path):
     spark.range(3).write.saveAsTable(f"{schema}.managed")
     with pytest.raises(ValueError, match="not an external table"):

@@ -65,3 +65,5 @@ def test_persons_become_one_file_that_replaces_the_target(spark, tmp_path):
     assert len(list(target.glob("*.parquet"))) == 1
     assert_rows(read_converted(spark, str(target)).select("id", "first_name"), [(2, None)])
     assert_rows(spark.read.parquet(str(target)).select("address.town"), [("Ry",)])
+    with pytest.raises(ValueError, match="source lies in the target"):
+        main(["persons", str(source), str(tmp_path)])

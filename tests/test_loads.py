@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 import pytest
@@ -135,14 +135,15 @@ def test_silver_follows_the_bronze_feed_and_appends_nothing_twice(spark, zones,
     drop(zones, "2023-12-02", "first")
     load("2023-12-02")
     with stopped_at(CursorStore, "set", call_no=2):
-        run(as_utc("2023-12-02"))
+        run(datetime.now(UTC))
     drop(zones, "2023-12-03", "second")
     load("2023-12-03")
-    run(as_utc("2023-12-03"))
-    changes = run(as_utc("2023-12-09")).read()
+    restarted_at = datetime.now(UTC)
+    run(restarted_at)
+    changes = run(datetime.now(UTC)).read()
     assert_rows(changes.select("instrument_name", "label"), [("first", "x"), ("second", "x")])
     cursor = zones.cursors(spark).current().where("to_layer = 'silver'").select("delta_state")
-    assert_rows(cursor, [(as_utc("2023-12-03"),)])
+    assert_rows(cursor, [(restarted_at,)])
 
 
 def test_a_replayed_merge_counts_nothing_twice_even_if_it_reaches_further(spark, odd_dir, zones):

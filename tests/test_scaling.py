@@ -50,8 +50,10 @@ def test_a_join_to_a_summary_splits_a_hot_key(one_hot_key, setting):
     assert largest_partition(attach(one_hot_key, one_hot_key.groupBy("key").count(), ["key"])) < N_ROWS / 4
 
 
-def test_the_copies_of_one_row_are_made_by_many_tasks(one_hot_key):
-    assert largest_partition(repeat_rows(one_hot_key.groupBy("key").count(), "count", chunk=100)) < N_ROWS / 4
+def test_the_copies_of_one_row_are_made_by_all_cores(spark, one_hot_key, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    copies = repeat_rows(one_hot_key.groupBy("key").count(), "count", chunk=100)
+    assert largest_partition(copies) < 1.5 * N_ROWS / spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("query", [trades.top_instruments_by_month, meters.meter_fetch_with_retries])

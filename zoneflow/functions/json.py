@@ -44,24 +44,28 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
 
 def parse_value(text: ColumnOrName) -> Column:
-    """A text that is exactly one JSON value as a variant, or null for other text."""
+    """A text that is exactly one JSON value as a variant, or null. A variant cannot hold a key twice."""
     parsed = F.try_parse_json(_envelope(text)).try_cast("STRUCT<body ARRAY<VARIANT>, closed BOOLEAN>")
     return bind(parsed, _only_value)
 
 
 def kind_of(value: ColumnOrName) -> Column:
     """The :class:`Kind` of a variant. Numbers are integers if written without fraction or exponent."""
-    name = F.schema_of_variant(value)
-    return (
-        F.when(name == "STRING", Kind.STRING.value)
-        .when(name == "BIGINT", Kind.INTEGER.value)
-        .when(name.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), Kind.INTEGER.value)
-        .when(name.startswith("DECIMAL") | (name == "DOUBLE"), Kind.FRACTION.value)
-        .when(name == "BOOLEAN", Kind.BOOLEAN.value)
-        .when(name.startswith("OBJECT"), Kind.OBJECT.value)
-        .when(name.startswith("ARRAY"), Kind.ARRAY.value)
-        .otherwise(Kind.NULL.value)
-    )
+
+    def of_type(name: Column) -> Column:
+        # Integers too large for BIGINT are the only numbers that give so many digits and no decimals.
+        huge_integer = name.rlike(r"^DECIMAL\((19|[23][0-9]),0\)")
+        return (
+            F.when(name == "STRING", Kind.STRING.value)
+            .when((name == "BIGINT") | huge_integer, Kind.INTEGER.value)
+            .when(name.startswith("DECIMAL") | (name == "DOUBLE"), Kind.FRACTION.value)
+            .when(name == "BOOLEAN", Kind.BOOLEAN.value)
+            .when(name.startswith("OBJECT"), Kind.OBJECT.value)
+            .when(name.startswith("ARRAY"), Kind.ARRAY.value)
+            .otherwise(Kind.NULL.value)
+        )
+
+    return bind(F.schema_of_variant(value), of_type)
 
 
 def implied_type(kinds: ColumnOrName) -> Column:

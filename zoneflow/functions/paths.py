@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from zoneflow.functions.expressions import ColumnOrName
 from zoneflow.functions.times import format_wall_time
 
-IN_DATED_FOLDER = r"(?:\A|/)(year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2})/[^/]+\z"
-
 
 def date_partition_path(day: ColumnOrName) -> Column:
     """The folder of a date, such as ``year=2023/month=12/day=05``."""
     return format_wall_time(day, "year=yyyy/month=MM/day=dd")
 
 
+def in_dated_folder(file_path: ColumnOrName) -> Column:
+    """Whether a file lies directly in a folder of that form, be it a real date or not."""
+    return F.substring_index(file_path, "/", -4).rlike(r"\Ayear=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/")
+
+
 def folder_date(file_path: ColumnOrName) -> Column:
     """The date of the folder that a file lies directly in; null if it has none or it is no real date."""
-    folder = F.regexp_extract(file_path, IN_DATED_FOLDER, 1)
-    year, month, day = folder.substr(6, 4), folder.substr(17, 2), folder.substr(24, 2)
-    return F.when(year > "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+    tail = F.substring_index(file_path, "/", -4)
+    year, month, day = tail.substr(6, 4), tail.substr(17, 2), tail.substr(24, 2)
+    return F.when(in_dated_folder(file_path) & (year != "0000"), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def path_after_host(uri: ColumnOrName, host_suffix: str) -> Column:

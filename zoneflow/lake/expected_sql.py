@@ -57,6 +57,18 @@ SELECT {_KEY}, delta_state AS state_before,
     count(*) FILTER (fell) AS n_earlier_rewinds
 FROM cursors JOIN steps USING ({_KEY}) GROUP BY {_KEY}, delta_state"""
 
+STALLED_CURSORS = f"""
+WITH {CURRENT_CURSORS}, steps AS (
+    SELECT {_KEY}, written_at, max(delta_state) AS state,
+        lag(max(delta_state)) OVER (PARTITION BY {_KEY} ORDER BY written_at) AS former
+    FROM cursor_log GROUP BY {_KEY}, written_at
+)
+SELECT {_KEY}, delta_state, max(written_at) FILTER (state IS DISTINCT FROM former) AS moved_at,
+    count(*) FILTER (state < former) AS n_rewinds,
+    CAST(DATE '2023-11-13' - {utc_date("delta_state")} AS INTEGER) AS days_behind
+FROM cursors JOIN steps USING ({_KEY}) GROUP BY {_KEY}, delta_state
+HAVING moved_at < TIMESTAMPTZ '2023-11-10 00:00:00+00'"""
+
 PLAN_LOAD_WINDOWS = f"""
 WITH {CURRENT_CURSORS}, spans AS (
     SELECT {_KEY}, {utc_date("delta_state")} AS first_day,

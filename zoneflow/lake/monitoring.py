@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import HOUR_SECONDS, floor_instant
+from zoneflow.functions.times import HOUR_SECONDS, as_utc, floor_instant, utc_date
 from zoneflow.operators.ordered import with_previous, with_running_total
 from zoneflow.plans.calendar import lag_cutoff, plan_windows
 from zoneflow.sources.http import OK, TOO_MANY_REQUESTS, UNAVAILABLE
@@ -24,13 +24,33 @@ def due_windows(cursor_log: DataFrame, clock: datetime, lag_days_by_layer: Mappi
     return plan_windows(cursors, lag_cutoff(clock, lag_days))
 
 
-def rewind_counts(cursor_log: DataFrame) -> DataFrame:
-    """Each cursor that was ever set back, with the number of times as ``n_rewinds``."""
+def cursor_moves(cursor_log: DataFrame) -> DataFrame:
+    """The writes that gave a cursor a new ``delta_state``, each with the ``former_state``, null at first."""
     writes = cursor_log.groupBy(*CURSOR_KEY, "written_at").agg(F.max("delta_state").alias("delta_state"))
-    fell = F.col("delta_state") < F.col("previous.delta_state")
-    hour = floor_instant("written_at", HOUR_SECONDS)
-    rewinds = with_previous(writes, CURSOR_KEY, hour, ["written_at"], ["delta_state"], keep=fell)
-    return rewinds.groupBy(*CURSOR_KEY).agg(F.count("*").alias("n_rewinds"))
+    former_state, hour = F.col("previous.delta_state"), floor_instant("written_at", HOUR_SECONDS)
+    moved = ~F.col("delta_state").eqNullSafe(former_state)
+    moves = with_previous(writes, CURSOR_KEY, hour, ["written_at"], ["delta_state"], keep=moved)
+    return moves.withColumn("former_state", former_state).drop("previous")
+
+
+def cursor_histories(cursor_log: DataFrame) -> DataFrame:
+    """Each cursor's present ``delta_state``, when it was ``moved_at`` last, and its ``n_rewinds`` so far."""
+    fell = F.col("delta_state") < F.col("former_state")
+    return (
+        cursor_moves(cursor_log)
+        .groupBy(*CURSOR_KEY)
+        .agg(
+            F.max_by("delta_state", "written_at").alias("delta_state"),
+            F.max("written_at").alias("moved_at"),
+            F.count_if(fell).alias("n_rewinds"),
+        )
+    )
+
+
+def stalled(cursor_log: DataFrame, clock: datetime, patience: timedelta) -> DataFrame:
+    """The cursors that have not moved for longer than ``patience``, and the ``days_behind`` the clock of each."""
+    idle = cursor_histories(cursor_log).where(F.col("moved_at") < F.lit(as_utc(clock) - patience))
+    return idle.withColumn("days_behind", F.datediff(F.lit(as_utc(clock).date()), utc_date("delta_state")))
 
 
 def outages(replies: DataFrame, source: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ they lie, in the session's current catalog.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,16 @@ def cursor_get_or_init(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_set_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the silver layer back to 2023-11-01, and show each cursor before and after."""
     store = lake_with_cursors(spark, data_dir).cursors(spark)
-    rewinds = monitoring.rewind_counts(store.log()).withColumnRenamed("n_rewinds", "n_earlier_rewinds")
-    before = scratch.checkpoint(store.current().join(rewinds, CURSOR_KEY, "left").fillna(0))
+    before = scratch.checkpoint(monitoring.cursor_histories(store.log()))
     store.rewind("silver", as_utc("2023-11-01"))
     after = store.current().withColumnRenamed("delta_state", "state_after")
     compared = before.withColumnRenamed("delta_state", "state_before").join(after, CURSOR_KEY)
-    return compared.select(*CURSOR_KEY, "state_before", "state_after", "n_earlier_rewinds")
+    return compared.select(*CURSOR_KEY, "state_before", "state_after", F.col("n_rewinds").alias("n_earlier_rewinds"))
+
+
+def stalled_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs to look into on 2023-11-13, because their cursor has stood still for over three days."""
+    return monitoring.stalled(_cursor_log(spark, data_dir), as_utc("2023-11-13"), timedelta(days=3))
 
 
 def plan_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries on meters must return, in DuckDB's SQL."""
 
-from zoneflow.expected_sql import CURRENT_CURSORS, danish_date, dates, floored, reply_array, utc_date
+from zoneflow.expected_sql import CURRENT_CURSORS, danish_date, danish_midnight, dates, floored, reply_array, utc_date
 
 KWH = "CAST(sum(quantity) AS DECIMAL(28,3))"
 HOUR_START = floored("reading_ts", 3600)
@@ -183,6 +183,19 @@ FROM (
     FROM current_readings WHERE quantity IS NOT NULL AND resolution IN ('PT15M', 'PT1H')
 ) WHERE gap_end > gap_start"""
 
+METER_REFETCH_WINDOWS = f"""
+WITH {CURRENT_READINGS}, gaps AS ({METER_READING_GAPS}), days AS (
+    SELECT account, meter_id, gap_start, gap_end,
+        {dates(danish_date("gap_start"), danish_date("gap_end"))} AS window_day
+    FROM gaps JOIN current_readings USING (meter_id) WHERE reading_ts = gap_end
+), parts AS (
+    SELECT *, epoch_us(least(gap_end, {danish_midnight("window_day + 1")}))
+        - epoch_us(greatest(gap_start, {danish_midnight("window_day")})) AS micros
+    FROM days
+)
+SELECT account, window_day, count(DISTINCT meter_id) AS n_meters, CAST(sum(micros // 1000000) AS BIGINT) AS gap_seconds
+FROM parts WHERE micros > 0 GROUP BY ALL"""
+
 METER_OUTLIER_READINGS = f"""
 WITH {CURRENT_READINGS}, ranked AS (
     SELECT *, 100 * count(*) OVER (of_meter ORDER BY quantity) >= 95 * count(*) OVER of_meter AS is_high

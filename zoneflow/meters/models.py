@@ -39,7 +39,7 @@ def forecast_week(readings: DataFrame, start: datetime) -> DataFrame:
         hourly_totals(current_readings(in_scope).where(F.col("quantity").isNotNull()), "meter_id")
         .groupBy("meter_id", _slot(hour_start).alias("slot"))
         .agg(
-            F.coalesce(F.median(recent), F.median(known)).alias("usual"),
+            F.coalesce(F.median(recent.cast("double")), F.median(known.cast("double"))).alias("usual"),
             F.sum(known).alias("kwh"),
             F.count(known).alias("n_hours"),
             F.collect_list(F.when(hour_start >= F.lit(start), F.struct(hour_start, kwh))).alias("actuals"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
-from zoneflow.functions.times import seconds_between, utc_date
+from zoneflow.functions.times import DANISH_TIME, local_date, local_midnight, seconds_between, utc_date
 from zoneflow.meters.readings import READING_KEY, current_readings
 from zoneflow.meters.replies import step_seconds
 from zoneflow.operators.joins import attach
@@ -16,22 +16,39 @@ from zoneflow.operators.profile import QUANTILE_ACCURACY
 LAG_PERCENTILES = (50, 95, 99)
 
 
-def gaps(readings: DataFrame) -> DataFrame:
-    """The stretches between a meter's quarter-hourly and hourly values that none of them covers."""
+def gaps(readings: DataFrame, *columns: str) -> DataFrame:
+    """The stretches between a meter's quarter-hourly and hourly values that none of them covers.
+
+    Further ``columns`` are taken from the reading that ends a gap.
+    """
     length = step_seconds(F.col("resolution"), known=("PT15M", "PT1H")).cast("long")
     covered = (
-        current_readings(readings, "resolution")
+        current_readings(readings, "resolution", *columns)
         .where(F.col("quantity").isNotNull() & length.isNotNull())
-        .select(*READING_KEY, F.timestamp_micros(F.unix_micros("reading_ts") + length * 10**6).alias("ends_at"))
+        .withColumn("ends_at", F.timestamp_micros(F.unix_micros("reading_ts") + length * 10**6))
     )
     gap_start, gap_end = F.col("previous.ends_at"), F.col("reading_ts")
     after_gaps = with_previous(
         covered, ["meter_id"], utc_date("reading_ts"), ["reading_ts"], ["ends_at"], keep=gap_end > gap_start
     )
-    stretches = after_gaps.select("meter_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
+    stretches = after_gaps.select(*columns, "meter_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
     return stretches.withColumn("gap_minutes", F.floor(seconds_between("gap_start", "gap_end") / 60))
 
 
+def windows_to_refetch(readings: DataFrame) -> DataFrame:
+    """The requests, by account and Danish day, that would fill the gaps, and how much each would fill."""
+    last_moment = F.timestamp_micros(F.unix_micros("gap_end") - 1)
+    days = F.sequence(local_date("gap_start", DANISH_TIME), local_date(last_moment, DANISH_TIME))
+    start = F.greatest("gap_start", local_midnight("window_day", DANISH_TIME))
+    end = F.least("gap_end", local_midnight(F.date_add("window_day", 1), DANISH_TIME))
+    return (
+        gaps(readings, "account")
+        .withColumn("window_day", F.explode(days))
+        .groupBy("account", "window_day")
+        .agg(F.count_distinct("meter_id").alias("n_meters"), F.sum(seconds_between(start, end)).alias("gap_seconds"))
+    )
+
+
 def outliers(readings: DataFrame, percentile: int = 95, spike_factor: int = 5) -> DataFrame:
     """The readings that are ``negative``, or a ``spike`` of over ``spike_factor`` times the ``usual_high``.
 

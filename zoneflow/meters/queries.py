@@ -90,6 +90,11 @@ def meter_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gaps(_readings(spark, data_dir))
 
 
+def meter_refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily requests to send again for each account, to fill the gaps in its meters' readings."""
+    return quality.windows_to_refetch(_readings(spark, data_dir))
+
+
 def meter_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative readings, and those over five times a meter's 95th percentile."""
     return quality.outliers(_readings(spark, data_dir))

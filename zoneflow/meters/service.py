@@ -13,6 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow import scratch
 from zoneflow.meters.replies import DETAILS, METER_LIST, TOKEN
 from zoneflow.meters.rollups import GRAINS
 from zoneflow.sources.calls import Page, call_per_row, fetch_pages
@@ -80,7 +81,8 @@ class MeterService:
         accounts = accounts.select("account").distinct()
         replies = call_per_row(accounts, self._numbered_account_replies, returns, self.client.max_parallel)
         response_id = F.xxhash64("account", "fetched_at", "reply_no").alias("response_id")
-        return replies.fillna(METER_LIST, "endpoint").select(response_id, "*").drop("reply_no")
+        identified = replies.fillna(METER_LIST, "endpoint").select(response_id, "*").drop("reply_no")
+        return scratch.keep(identified, "account-replies")
 
     def data_token(self, account: str) -> str:
         """A valid data token, for which the stored token is traded only when needed."""

@@ -65,7 +65,7 @@ def repeat_rows(rows: DataFrame, count_column: str, chunk: int = COPIES_PER_CHUN
     chunks = (
         rows.where(count > chunk)
         .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk))))
-        .repartition("_done", count_column)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn(count_column, F.least(count - F.col("_done"), F.lit(chunk)))
         .drop("_done")
     )
@@ -121,5 +121,24 @@ def commit_summary(changes: DataFrame, file_column: str) -> DataFrame:
     return with_running_total(commits, [], block, ["commit_version"], "growth", "n_rows_after").drop("growth")
 
 
+def commit_faults(changes: DataFrame) -> DataFrame:
+    """Per commit, the signs that a feed has lost rows, which would make every table built from it wrong.
+
+    ``n_unbacked`` counts the removals of rows that the feed had not added by then, and ``n_unpaired`` is
+    the number of before images less that of after images. Both are 0 in a sound feed.
+    """
+    row, change_type = _row_columns(changes), F.col("change_type")
+    steps = changes.groupBy("commit_version", *row).agg(
+        F.count("*").alias("n_changes"),
+        F.sum(weight()).alias("growth"),
+        (F.count_if(change_type == PREIMAGE) - F.count_if(change_type == POSTIMAGE)).alias("n_unpaired"),
+    )
+    # However many copies a row has, it has one step per commit here.
+    copies_after = F.sum("growth").over(Window.partitionBy(*row).orderBy("commit_version"))
+    judged = steps.withColumn("n_unbacked", F.greatest(F.least(-F.col("growth"), -copies_after), F.lit(0)))
+    counts = (F.sum(name).alias(name) for name in ("n_changes", "n_unbacked", "n_unpaired"))
+    return judged.groupBy("commit_version").agg(*counts)
+
+
 def _row_columns(changes: DataFrame) -> list[Column]:
     return [column(name) for name in changes.columns if name not in CHANGE_COLUMNS]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow import storage
 from zoneflow.sources.json_lines import CORRUPT_RECORD, read_json_lines
 from zoneflow.tables.compaction import write_compact
 
@@ -25,6 +26,8 @@ def convert_export(spark: SparkSession, source: str, target: str, n_files: int |
 
     Pass ``None`` for ``n_files`` if the export is too large for one task to write.
     """
+    if f"{storage.qualified(spark, source)}/".startswith(f"{storage.qualified(spark, target).rstrip('/')}/"):
+        raise ValueError("the source lies in the target, and would be lost when that is replaced")
     pinned = {field: data_type for field, (_, data_type) in FIELDS.items()}
     write_compact(read_json_lines(spark, source, pinned), target, n_files)
 

@@ -28,6 +28,7 @@ class WindowService(Protocol):
 
         The result has one row per page: ``source``, ``window_day``, ``page_offset``, ``http_status``,
         ``payload``, and the ``error`` of a request that got no reply. A window may have no row.
+        A load evaluates the result only once.
         """
 
 

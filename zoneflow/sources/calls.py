@@ -17,7 +17,7 @@ from zoneflow import scratch
 from zoneflow.operators.chain import check_arguments
 from zoneflow.session import ship_package
 
-ROWS_PER_BATCH = 256
+CALLS_PER_BATCH = 32
 
 
 def call_per_row(
@@ -31,8 +31,8 @@ def call_per_row(
 
     It returns the columns declared in ``returns`` (DDL): one value, a tuple, or a list of tuples for
     several rows. The result has the arguments, those columns, and the ``error`` of a call that raised,
-    which affects no other. It is stored, so reading it again makes no new call. A lost task repeats its
-    calls, so they should only read.
+    which affects no other. Every action on it makes the calls anew, and so does a task that is run again,
+    so they should only read.
 
     At most ``max_parallel`` calls run at a time. Each task gets a sorted stretch of the arguments, and
     one copy of ``function`` that may keep sessions or tokens between its calls.
@@ -55,13 +55,13 @@ def call_per_row(
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-                rows = [row for given in batch.slice(start, ROWS_PER_BATCH).to_pylist() for row in call(given)]
+            for start in range(0, batch.num_rows, CALLS_PER_BATCH):
+                rows = [row for given in batch.slice(start, CALLS_PER_BATCH).to_pylist() for row in call(given)]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     ship_package(arguments.sparkSession)
     spread = arguments.repartitionByRange(max_parallel, *arguments.columns).sortWithinPartitions(*arguments.columns)
-    return scratch.keep(spread.mapInArrow(call_all, schema), "calls")
+    return spread.mapInArrow(call_all, schema)
 
 
 class IntervalFunction:
@@ -98,6 +98,10 @@ class IntervalFunction:
         return cls(getattr(instance, method_name), returns, **options)
 
     def scan(self, windows: DataFrame, max_parallel: int) -> DataFrame:
+        """Make the :meth:`calls` now and store their results, so that reading them makes no new call."""
+        return scratch.keep(self.calls(windows, max_parallel), "calls")
+
+    def calls(self, windows: DataFrame, max_parallel: int) -> DataFrame:
         """Apply :func:`call_per_row` to each ``window_start`` and ``window_end``, as wall times."""
         bounds = {"start": "window_start", "end": "window_end"}
         wall_times = (windows[name].cast("timestamp_ntz").alias(parameter) for parameter, name in bounds.items())
@@ -120,6 +124,6 @@ def fetch_pages(get_pages: Callable[..., list[Page]], windows: DataFrame, max_pa
     A call that raised gives one page without a status, and with the ``error``.
     """
     function = IntervalFunction(get_pages, "page_offset INT, http_status INT, payload STRING", per_window=["source"])
-    pages = function.scan(windows.withColumnRenamed("window_day", "window_start"), max_parallel)
+    pages = function.calls(windows.withColumnRenamed("window_day", "window_start"), max_parallel)
     window_day = F.col("window_start").cast("date").alias("window_day")
     return pages.fillna(0, "page_offset").select("source", window_day, *Page._fields, "error")

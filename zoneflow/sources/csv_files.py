@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zoneflow import scratch, storage
 from zoneflow.functions.expressions import ColumnOrName, column, quote_name
-from zoneflow.functions.paths import IN_DATED_FOLDER, folder_date
+from zoneflow.functions.paths import folder_date, in_dated_folder
 from zoneflow.operators.columns import SOURCE_FILE, with_source_file
 
 FOLDER_COLUMNS = ("year", "month", "day")
@@ -37,14 +37,11 @@ class CsvFormat:
     def split(self, line: ColumnOrName) -> Column:
         """All fields of a line whose width is not known, as an array. Empty fields are empty text here."""
         line, separator = column(line), re.escape(self.separator)
-        field_pattern = rf'((?:"[^"]*+")++|[^{separator}]*+){separator}'
-        fields = F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field_pattern))
-
-        def unquoted(field: Column) -> Column:
-            inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-            return F.when(field.like('"%"'), inner).otherwise(field)
-
-        return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, separator))
+        field = rf'"((?:[^"]++|"")*+)"{separator}|([^{separator}]*+){separator}'
+        # A line holds no line break, so that can end each field while its quotes are taken off.
+        ended = F.regexp_replace(F.concat(line, F.lit(self.separator)), field, "$1$2\n")
+        unquoted = F.replace(F.regexp_replace(ended, r"\n\z", ""), F.lit('""'), F.lit('"'))
+        return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, separator))
 
 
 @dataclass(frozen=True)
@@ -100,7 +97,7 @@ class CsvDrops:
     def _scan(self, folders: list[str], **options: str) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} INT" for name in FOLDER_COLUMNS)])
         rows = self.spark.read.schema(schema).options(**self.csv_format.options, **options).csv(folders)
-        return with_source_file(rows.where(F.col(_FILE_PATH).rlike(IN_DATED_FOLDER)), self.zone)
+        return with_source_file(rows.where(in_dated_folder(_FILE_PATH)), self.zone)
 
 
 def read_by_header(

@@ -80,7 +80,7 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
     process_available(replies, zones.stream_checkpoint("meter_landing_progress"), advance)
     n_waiting = F.size("waiting_days").cast("long")
     counts = {"n_days_done": F.datediff("cursor_date", first_day) + n_waiting, "n_days_waiting": n_waiting}
-    return progress.read().withColumns(counts).drop("waiting_days")
+    return progress.read().withColumns(counts).select("account", "cursor_date", *counts)
 
 
 def _advanced(cursor: Column, done_days: Column) -> dict[str, Column]:

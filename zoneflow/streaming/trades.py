@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +25,7 @@ def load_drops(landed: DataFrame, zones: Zones) -> TrackedTable:
     table.create_if_absent(to_bronze(landed).schema)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        clock = datetime.now(UTC)
-        table.commit_load(to_bronze(batch, clock), load_id, clock)
+        table.commit_load(to_bronze(batch), load_id)
 
     process_available(landed, zones.stream_checkpoint("stock_transactions"), append)
     return table

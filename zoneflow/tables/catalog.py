@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,19 +46,24 @@ def register_files(
 ) -> TableName:
     """Name existing Parquet files as an external table. No file is copied, moved or deleted.
 
-    Without ``columns``, they and the partitioning are inferred. Registering a name again points it at
-    ``location`` and makes new partitions visible. A name held by a managed table or a view is refused.
+    Without ``columns``, they and the partitioning are inferred. Registering the same files again brings
+    the table's partitions up to date, and registering others points the name at those. A name held by a
+    managed table or a view is refused.
     """
     name = TableName(spark.catalog.currentCatalog(), schema_name, table_name)
     if spark.catalog.tableExists(str(name)):
-        if spark.catalog.getTable(str(name)).tableType != "EXTERNAL":
+        details = _details(spark, name)
+        if details["type"] != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, so replacing it could lose data")
-        spark.sql(f"DROP TABLE {name}")
+        if storage.qualified(spark, unquote(details["location"])) != storage.qualified(spark, location):
+            spark.sql(f"DROP TABLE {name}")
     declared = f"({columns.toDDL()})" if columns else ""
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if columns and partition_by else ""
-    spark.sql(f"CREATE TABLE {name} {declared} USING parquet {partitioning} LOCATION {_location(spark, location)}")
-    if partitioning or (not columns and any(it.isPartition for it in spark.catalog.listColumns(str(name)))):
-        spark.catalog.recoverPartitions(str(name))
+    stored_as = f"USING parquet {partitioning} LOCATION {_location(spark, location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {declared} {stored_as}")
+    if "partition_columns" in _details(spark, name) and storage.exists(spark, location):
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(str(name))
     return name
 
 
@@ -125,6 +132,10 @@ def profile_tables(spark: SparkSession, names: Sequence[TableName]) -> DataFrame
     return _for_each_table(spark, names, profile)
 
 
+def _details(spark: SparkSession, name: TableName) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
 def _describe_columns(rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(

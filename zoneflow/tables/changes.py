@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Container, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from zoneflow import scratch
 from zoneflow.functions.times import as_utc, utc_date_sql
@@ -25,6 +26,7 @@ from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
 from zoneflow.tables.table import PartitionValue, Table
 
+_CHANGE_SCHEMA = "commit_version BIGINT, commit_timestamp TIMESTAMP, change_type STRING"
 _COMMIT_DAY = GeneratedColumn("commit_day", "date", utc_date_sql("commit_timestamp"))
 
 
@@ -33,11 +35,11 @@ class ChangeFeed:
 
     def __init__(self, table: Table, partition_by: Sequence[str] = ()) -> None:
         partition_by = (_COMMIT_DAY.name, "commit_version", *partition_by)
-        self._stored = Table(table.spark, f"{table.path}/changes", partition_by, [_COMMIT_DAY])
+        self._stored = Table(table.spark, f"{table.path}/changes", partition_by, [_COMMIT_DAY], rebalance=False)
 
-    def exists(self) -> bool:
-        """Whether anything has been written to the table."""
-        return self._stored.exists()
+    def create_if_absent(self, row_schema: StructType) -> None:
+        """Create an empty feed for rows with these columns, so that consumers can read it at once."""
+        self._stored.create_if_absent(StructType([*DataType.fromDDL(_CHANGE_SCHEMA), *row_schema]))
 
     def read(self) -> DataFrame:
         """All changes."""
@@ -63,17 +65,21 @@ class ChangeFeed:
 
     def record(self, changes: DataFrame) -> None:
         """Store whole commits, already numbered and timed. Recording one again replaces it."""
-        self._stored.replace_partitions(changes)
+        self._stored.replace_partitions(changes.hint("rebalance", "commit_version"))
 
-    def commit(self, removed: DataFrame, added: DataFrame, clock: datetime) -> int:
-        """Record deletes and inserts as the next commit, and return its version."""
-        version = self.last_version() + 1
-
-        def tagged(rows: DataFrame, change_type: str) -> DataFrame:
-            values = (F.lit(version).cast("long"), F.lit(as_utc(clock)), F.lit(change_type))
-            return rows.select(*(value.alias(name) for name, value in zip(CHANGE_COLUMNS, values, strict=True)), "*")
+    def commit(self, removed: DataFrame, added: DataFrame, committed_at: datetime | None = None) -> int:
+        """Record deletes and inserts as the next commit, and return its version.
 
-        self._stored.replace_partitions(tagged(added, INSERT).unionByName(tagged(removed, DELETE)), rebalance=False)
+        It is timed now by default. A consumer whose cursor has passed ``committed_at`` will not see it.
+        """
+        version = self.last_version() + 1
+        inserts = added.withColumn("change_type", F.lit(INSERT))
+        deletes = removed.withColumn("change_type", F.lit(DELETE))
+        commit = {
+            "commit_version": F.lit(version).cast("long"),
+            "commit_timestamp": F.lit(as_utc(committed_at or datetime.now(UTC))),
+        }
+        self._stored.replace_partitions(inserts.unionByName(deletes).withColumns(commit))
         return version
 
     def _versions(self) -> set[int]:
@@ -81,7 +87,7 @@ class ChangeFeed:
 
 
 class TrackedTable(LoadTable):
-    """A load table with a change feed, ``changes``.
+    """A load table with a change feed, ``changes``. Only the two ``commit`` methods record their writes.
 
     What a write deletes is taken from the feed, not from the table. So even if a job stopped between
     writing the two, its repetition makes the feed add up to the table again, and commits that a
@@ -94,30 +100,32 @@ class TrackedTable(LoadTable):
         path: str,
         partition_by: Sequence[str] = (),
         generated: Sequence[GeneratedColumn] = (),
+        rebalance: bool = True,
     ) -> None:
-        super().__init__(spark, path, partition_by, generated)
+        super().__init__(spark, path, partition_by, generated, rebalance)
         self.changes = ChangeFeed(self, [LOAD_ID])
 
-    def commit_load(self, rows: DataFrame, load_id: str, clock: datetime) -> None:
+    def create_if_absent(self, schema: StructType) -> bool:
+        """Create an empty table together with its feed."""
+        created = super().create_if_absent(schema)
+        self.changes.create_if_absent(self.definition.schema)
+        return created
+
+    def commit_load(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Write a load and record its rows as inserts, and those of an earlier attempt as deletes."""
         self.write_load(rows, load_id)
-        self.changes.commit(self._recorded_rows(load_id), self.read_load(load_id), clock)
+        earlier_attempt = live_rows(self.changes.read_partitions(LOAD_ID, {load_id}))
+        self.changes.commit(earlier_attempt, self.read_load(load_id), committed_at)
 
-    def commit_overwrite(self, rows: DataFrame, load_id: str, clock: datetime) -> None:
+    def commit_overwrite(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Make one load the whole table, recording the old rows as deletes and the new as inserts.
 
         The feed is written first and so stages the new rows: if they fail, the table is untouched.
         """
         added = self.conform(rows.withColumn(LOAD_ID, F.lit(load_id)))
-        version = self.changes.commit(self._recorded_rows(), added, clock)
+        version = self.changes.commit(live_rows(self.changes.read()), added, committed_at)
         self.overwrite(self.changes.versions(version, version).where(is_addition()).drop(*CHANGE_COLUMNS))
 
-    def _recorded_rows(self, load_id: str | None = None) -> DataFrame:
-        """The rows that the feed adds up to, for one load or for all."""
-        if not self.changes.exists():
-            return self.read().limit(0)
-        return live_rows(self.changes.read_partitions(LOAD_ID, {load_id}) if load_id else self.changes.read())
-
 
 def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
     """Apply a series of upserts to a keyed table at once, and record what each one changed.

@@ -40,8 +40,9 @@ class LoadTable(Table):
         path: str,
         partition_by: Sequence[str] = (),
         generated: Sequence[GeneratedColumn] = (),
+        rebalance: bool = True,
     ) -> None:
-        super().__init__(spark, path, (LOAD_ID, *partition_by), generated)
+        super().__init__(spark, path, (LOAD_ID, *partition_by), generated, rebalance)
 
     def create_if_absent(self, schema: StructType) -> bool:
         """Create an empty table with these columns, the generated ones and ``load_id``."""

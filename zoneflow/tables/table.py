@@ -64,6 +64,9 @@ class Table:
     """A table at ``path``. Its rows are in ``path/data``, which any Parquet reader can open.
 
     ``partition_by`` and ``generated`` apply when the table is created; an existing table keeps its own.
+
+    With ``rebalance``, rows are shuffled before writing, so that each partition gets few files and a
+    very large one is still written in parallel. Turn it off where a task's rows fall in few partitions.
     """
 
     def __init__(
@@ -72,6 +75,7 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         generated: Sequence[GeneratedColumn] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -79,6 +83,7 @@ class Table:
         self._definition_path = f"{self.path}/definition.json"
         self._partition_by = tuple(partition_by)
         self._generated = tuple(generated)
+        self._rebalance = rebalance
         self._definition: Definition | None = None
 
     def exists(self) -> bool:
@@ -145,22 +150,21 @@ class Table:
         with scratch.staged(self.conform(rows), "rewrite") as staged:
             self.overwrite(staged)
 
-    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others alone.
 
         Spark swaps them in only after every task has succeeded. So ``rows`` may be read from this table,
-        and a failed job leaves it as it was. Turn ``rebalance`` off to keep the rows' own partitioning.
+        and a failed job leaves it as it was.
         """
         rows = self.conform(rows)
         if not self.definition.partition_by:
             raise ValueError(f"the table at {self.path} has no partitions to replace")
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.data_path)
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        """Rebalancing gives each partition few files, while a very large one is still written in parallel."""
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition_by = [name for name in self.definition.partition_by if name in rows.columns]
-        if partition_by and rebalance:
+        if partition_by and self._rebalance:
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.partitionBy(partition_by)
 

@@ -35,8 +35,11 @@ def drops(spark: SparkSession, zones: Zones, folder: str = DROP_FOLDER) -> CsvDr
 
 
 def bronze_table(spark: SparkSession, zones: Zones) -> TrackedTable:
-    """The table, partitioned by the year in which a transaction was last updated."""
-    return TrackedTable(spark, f"{zones.bronze}/{TABLE_NAME}", [YEAR.name], [YEAR])
+    """The table, partitioned by the year in which a transaction was last updated.
+
+    There are few years, so a load goes from CSV to Parquet without a shuffle.
+    """
+    return TrackedTable(spark, f"{zones.bronze}/{TABLE_NAME}", [YEAR.name], [YEAR], rebalance=False)
 
 
 def bronze_cursor(spark: SparkSession, zones: Zones, origin: datetime = ORIGIN) -> Cursor:
@@ -70,14 +73,16 @@ def backfill(lines: DataFrame, files: DataFrame, table: TrackedTable, clock: dat
     ``files`` has ``file_uri`` and ``arrived_at``, like :func:`~zoneflow.trades.landing.missed_files`. No
     cursor moves. The load is named after its earliest arrival, which a restart finds again.
     """
-    files = files.select("file_uri", "arrived_at", path_after_host("file_uri", STORAGE_HOST).alias(SOURCE_FILE))
-    if table.changes.exists():
-        held = table.changes.read().groupBy(SOURCE_FILE).agg(F.sum(weight()).alias("n_rows"))
-        files = files.join(held.where(F.col("n_rows") > 0), SOURCE_FILE, "left_anti")
-    with scratch.staged(files, "backfill") as lacking:
+
+    def bronze_rows(wanted: DataFrame) -> DataFrame:
+        rows = data_lines(lines.join(wanted, "file_uri", "left_semi"))
+        return with_load_time(rows.select(*export.COLUMNS.values(), SOURCE_FILE), clock)
+
+    table.create_if_absent(bronze_rows(files).schema)
+    held = table.changes.read().groupBy(SOURCE_FILE).agg(F.sum(weight()).alias("n_rows")).where(F.col("n_rows") > 0)
+    named = files.select("file_uri", "arrived_at", path_after_host("file_uri", STORAGE_HOST).alias(SOURCE_FILE))
+    with scratch.staged(named.join(held, SOURCE_FILE, "left_anti"), "backfill") as lacking:
         n_files, earliest = lacking.agg(F.count("*"), F.unix_micros(F.min("arrived_at"))).first()
         if n_files:
-            rows = data_lines(lines.join(lacking, "file_uri", "left_semi"))
-            rows = with_load_time(rows.select(*export.COLUMNS.values(), SOURCE_FILE), clock)
-            table.commit_load(rows, f"late-{earliest}", clock)
+            table.commit_load(bronze_rows(lacking), f"late-{earliest}")
     return n_files

@@ -134,6 +134,18 @@ SELECT commit_version, max(commit_timestamp) AS commit_timestamp,
     CAST(sum(sum({WEIGHT})) OVER (ORDER BY commit_version) AS BIGINT) AS n_rows_after
 FROM trade_changes GROUP BY commit_version"""
 
+CHANGE_FEED_INTEGRITY = f"""
+WITH steps AS (
+    SELECT commit_version, count(*) AS n_rows, sum({WEIGHT}) AS growth,
+        sum(CASE change_type WHEN 'update_preimage' THEN 1 WHEN 'update_postimage' THEN -1 ELSE 0 END) AS surplus,
+        sum(sum({WEIGHT})) OVER (PARTITION BY {_BRONZE_COLUMNS} ORDER BY commit_version) AS copies
+    FROM trade_changes GROUP BY commit_version, {_BRONZE_COLUMNS}
+)
+SELECT commit_version, CAST(sum(n_rows) AS BIGINT) AS n_changes,
+    CAST(sum(greatest(0, least(0, copies - growth) - least(0, copies))) AS BIGINT) AS n_unbacked,
+    CAST(sum(surplus) AS BIGINT) AS n_unpaired
+FROM steps GROUP BY commit_version"""
+
 TRADES_SNAPSHOT_AS_OF = f"""
 SELECT {_BRONZE_COLUMNS},
     CAST(greatest(0, sum({WEIGHT}) FILTER (commit_timestamp <= TIMESTAMPTZ '2024-01-01 00:00:00+00')) AS BIGINT)

@@ -73,6 +73,11 @@ def commit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.commit_summary(_changes(spark, data_dir), SOURCE_FILE)
 
 
+def change_feed_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each commit removes only rows that were there, and has both images of each update."""
+    return changes.commit_faults(_changes(spark, data_dir))
+
+
 def trades_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore bronze as it stood at the start of 2024, and compare each row's copies with today's."""
     compared = changes.copies_then_and_now(_changes(spark, data_dir), as_utc("2024-01-01"))
