@@ -101,7 +101,7 @@ def test_redelivered_readings(dataset, stream_with_stop):
 
 def test_hourly_totals(dataset, stream_with_stop):
     readings = dataset("meter_readings")
-    totals = stream_with_stop(readings, meters.track_hourly_totals, Table, "replace_partitions", 3)
+    totals = stream_with_stop(readings, meters.track_hourly_totals, LoadTable, "write_load", 2)
     expected = hourly_totals(current_readings(readings, "account"), "account")
     assert rows_of(totals.read().select(*expected.columns)) == rows_of(expected)
 

@@ -14,7 +14,7 @@ from zoneflow.tables.changes import ChangeFeed, TrackedTable, upsert_with_change
 from zoneflow.tables.compaction import compact, file_counts, write_compact
 from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LoadTable, VersionedTable
-from zoneflow.tables.table import SchemaMismatchError, Table
+from zoneflow.tables.table import InterruptedWriteError, SchemaMismatchError, Table
 
 DECADE = GeneratedColumn("decade", "bigint", "id div 10")
 MONDAY, TUESDAY = as_utc("2024-01-01"), as_utc("2024-01-02")
@@ -93,7 +93,9 @@ def test_append_once_ignores_a_completed_load_but_not_a_failed_one(spark, path,
     assert_rows(table.read().select("id"), [(1,), (2,)])
 
 
-def test_rewriting_and_versioned_upserts_agree(spark, tmp_path, rows):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_rewriting_and_versioned_upserts_agree(spark, tmp_path, rows, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr("zoneflow.tables.keyed.MAX_BROADCAST_KEYS", max_broadcast_keys)
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], DECADE)
     versioned = VersionedTable(spark, str(tmp_path / "versioned"), ["id"])
     batches = [rows((1, "b"), (1, "a"), (2, "a"), (11, "a")), rows(), rows((1, None), (21, "c"))]
@@ -132,6 +134,13 @@ def test_failed_upserts_and_merges_leave_the_table_as_it_was(spark, path, rows):
     assert_rows(table.read().select("id", "value"), [(1, "a")])
 
 
+def test_a_table_refuses_writes_after_a_crash_in_the_swap_of_its_partitions(spark, path, rows):
+    table = KeyedTable(spark, path, ["id"], DECADE)
+    table.conform(rows((1, "stranded"))).write.partitionBy("decade").parquet(f"{table.data_path}/.spark-staging-1")
+    with pytest.raises(InterruptedWriteError, match="spark-staging-1"):
+        table.upsert(rows((2, "a")), ["value"])
+
+
 def test_replace_swaps_whole_groups_and_appends_where_it_can(spark, path, rows):
     table = KeyedTable(spark, path, ["id"], DECADE)
     table.replace(rows((1, "a"), (1, "b"), (2, "a"), (11, "a")))

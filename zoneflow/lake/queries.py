@@ -129,7 +129,7 @@ def bronze_catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every column of three registered bronze tables."""
-    layout = {"bronze": ["trade_changes", "industry_records"], "bronze_hr": ["people"]}
+    layout = {"bronze": ["trade_changes", "industry_records", "people"]}
     return catalog.profile_tables(spark, register_datasets(spark, data_dir, layout)).drop("schema_name")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
-from zoneflow.operators.joins import attach
+from zoneflow.operators.joins import attach, broadcast_if_few
 
 HOPS_PER_PASS = 5
 
@@ -48,18 +48,18 @@ def least_upstream(
     reachable pairs is quadratic.
     """
     stays = labels.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    between_labelled = links.select("src", "dst").join(stays, "dst", "left_semi")
-    routes = scratch.keep(stays.unionByName(between_labelled), "routes")
+    routes = scratch.checkpoint(stays.unionByName(attach(links.select("src", "dst"), stays.select("dst"), ["dst"])))
+    routes = broadcast_if_few(routes, routes.count())
     own, label = F.col("src") == F.col("dst"), F.col("label")
+    least = F.min(F.when(own, label).otherwise(carry(label))).alias("label")
+    former = F.min(F.when(own, label)).alias("former")
+    # Compared as structs for the same reason as in attach: so that the links of a hub can be split.
+    leaves_node, reached = F.struct("src") == F.struct("node"), F.col("dst").alias("node")
     while True:
         for _ in range(HOPS_PER_PASS):
-            offers = attach(routes, labels.select(F.col("node").alias("src"), "label"), ["src"])
-            labels = offers.groupBy(F.col("dst").alias("node")).agg(
-                F.min(F.when(own, label).otherwise(carry(label))).alias("label"),
-                F.min(F.when(own, label)).alias("former"),
-            )
+            labels = routes.join(labels, leaves_node).groupBy(reached).agg(least, former)
         labels = scratch.checkpoint(labels)
-        if labels.where(label != F.col("former")).isEmpty():
+        if labels.where("label != former").isEmpty():
             return labels.drop("former")
 
 
@@ -70,7 +70,8 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     nodes that disagree is on no loop. Such links are dropped until both are the same node everywhere.
     """
     settled = nodes.select("node", F.col("node").alias("component"))
-    while not (links := scratch.checkpoint(_without_dead_ends(links))).isEmpty():
+    # A checkpoint would keep Spark's size estimate, which multiplies with each join until planning stalls.
+    while not (links := scratch.keep(_without_dead_ends(links), "links")).isEmpty():
         ends = _least_ancestor_and_descendant(links)
         closed = F.col("ends.ancestor") == F.col("ends.descendant")
         settled = settled.unionByName(ends.where(closed).select("node", F.col("ends.ancestor").alias("component")))
@@ -88,9 +89,9 @@ def depths(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
     """The links that another link leads to and another follows, as any link on a loop does."""
-    entered = links.select(F.col("dst").alias("src"))
-    left = links.select(F.col("src").alias("dst"))
-    return links.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst")
+    entered = links.select(F.col("dst").alias("src")).distinct()
+    left = links.select(F.col("src").alias("dst")).distinct()
+    return attach(attach(links, entered, ["src"]), left, ["dst"])
 
 
 def _least_ancestor_and_descendant(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining rows to a summary of their own group."""
+"""Joins that stay spread over the cluster."""
 
 from __future__ import annotations
 
@@ -7,12 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.expressions import quote_name
+
+# This many rows of a few key columns take some tens of megabytes.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
     """Inner join in which null keys match and a hot key does not end up in one task.
 
     Adaptive execution splits a skewed join only if both sides are shuffled for it, and a summary that
-    was just grouped by the key is not. Joining on the key as one struct gives it that shuffle.
+    was just grouped by the key is not. Joining on the key as one struct gives it that shuffle, and the
+    struct's hash gives the sort something quick to compare.
     """
-    packed = F.struct(*key)
-    return rows.withColumn("_key", packed).join(summary.withColumn("_key", packed).drop(*key), "_key").drop("_key")
+    packed = f"struct({', '.join(map(quote_name, key))})"
+    keyed = ("*", f"xxhash64({packed}) AS _hash", f"{packed} AS _key")
+    left, right = rows.selectExpr(*keyed), summary.selectExpr(*keyed).drop(*key)
+    return left.join(right, ["_hash", "_key"]).drop("_hash", "_key")
+
+
+def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast narrow rows that were counted, unless there are too many; then the join shuffles."""
+    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys

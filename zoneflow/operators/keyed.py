@@ -34,7 +34,7 @@ def latest_per_key(
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of the batch's keys replaced by the batch's rows."""
-    return stored.join(batch, list(key), "left_anti").unionByName(batch)
+    return stored.join(distinct_keys(batch, key), list(key), "left_anti").unionByName(batch)
 
 
 def upsert(
@@ -43,8 +43,12 @@ def upsert(
     """``stored`` after the batch's latest row of each key has replaced the stored one or been added.
 
     By default the batch always wins. With ``keep_newer`` the stored row competes on ``order_by`` too,
-    so that batches may come in any order, or twice. Stored rows of other keys are only passed through.
+    so that batches may come in any order, or twice. Both sides go through one shuffle.
     """
-    untouched = stored.join(batch, list(key), "left_anti")
-    candidates = batch.unionByName(stored.join(batch, list(key), "left_semi")) if keep_newer else batch
-    return untouched.unionByName(latest_per_key(candidates, key, order_by))
+    candidates = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    return latest_per_key(candidates, key, order_by if keep_newer else ["_new", *order_by]).drop("_new")
+
+
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once. Spark cannot split a hot key on the right of a semi or anti join, so reduce it first."""
+    return rows.select(*map(column, key)).distinct()

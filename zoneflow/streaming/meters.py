@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from zoneflow import scratch
 from zoneflow.functions.times import utc_date_sql, utc_midnight
 from zoneflow.meters.loads import LANDING_LOAD
-from zoneflow.meters.readings import DELIVERY_ORDER, READING_KEY, hourly_totals
+from zoneflow.meters.readings import current_readings, hourly_totals
 from zoneflow.meters.replies import parse_result
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.sources.http import accepted_payload
@@ -24,6 +24,7 @@ from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
 
 READING_DAY = GeneratedColumn("reading_day", "date", utc_date_sql("reading_ts"))
+_HOUR_DAY = GeneratedColumn(READING_DAY.name, "date", utc_date_sql("hour_start"))
 
 
 def append_new_readings(readings: DataFrame, zones: Zones) -> LoadTable:
@@ -32,8 +33,7 @@ def append_new_readings(readings: DataFrame, zones: Zones) -> LoadTable:
     table.create_if_absent(readings.schema)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        days = {str(day) for (day,) in batch.select(READING_DAY.computed()).distinct().collect()}
-        seen = table.read_partitions(READING_DAY.name, days).where(F.col(LOAD_ID) != load_id)
+        seen = table.read_partitions(READING_DAY.name, _days_of(batch)).where(F.col(LOAD_ID) != load_id)
         table.write_load(batch.distinct().join(seen, "reading_id", "left_anti"), load_id)
 
     process_available(readings, zones.stream_checkpoint("meter_readings"), append)
@@ -43,18 +43,22 @@ def append_new_readings(readings: DataFrame, zones: Zones) -> LoadTable:
 def track_hourly_totals(readings: DataFrame, zones: Zones) -> Table:
     """Keep each account's hourly totals current under corrections and redeliveries.
 
-    A batch updates a table of current readings, and the totals of the days it touched are summed anew.
+    A batch is added to a table of all deliveries, and the totals of the days it touched are summed anew
+    from there. So a late correction costs the reading of its day, but no reading is written twice.
     """
     spark, day = readings.sparkSession, READING_DAY.name
-    current = KeyedTable(spark, f"{zones.bronze}/meter_readings_current", READING_KEY, READING_DAY)
-    current.create_if_absent(readings.schema)
-    totals = Table(spark, f"{zones.silver}/account_hourly_consumption", [day])
-    totals.create_if_absent(hourly_totals(current.read(), "account", day).schema)
+    deliveries = LoadTable(spark, f"{zones.bronze}/meter_deliveries", [day], [READING_DAY])
+    deliveries.create_if_absent(readings.schema)
+    totals = Table(spark, f"{zones.silver}/account_hourly_consumption", [day], [_HOUR_DAY])
+
+    def totals_of(days: set[str]) -> DataFrame:
+        return hourly_totals(current_readings(deliveries.read_partitions(day, days), "account"), "account")
 
     def update(batch: DataFrame, load_id: str) -> None:
-        touched = current.upsert(batch, DELIVERY_ORDER, load_id, keep_newer=True)
-        totals.replace_partitions(hourly_totals(current.read_partitions(day, touched), "account", day))
+        deliveries.write_load(batch, load_id)
+        totals.replace_partitions(totals_of(_days_of(batch)))
 
+    totals.create_if_absent(totals_of(set()).schema)
     process_available(readings, zones.stream_checkpoint("account_hourly_consumption"), update)
     return totals
 
@@ -74,8 +78,9 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
         done_day = F.when(parse_result(accepted_payload()).isNotNull(), F.col("window_day"))
         with scratch.staged(batch.groupBy("account").agg(F.collect_set(done_day).alias("done_days")), "days") as done:
             progress.merge(done, update, insert=_advanced(first_day, new_days))
-        reached = progress.read().withColumns({"source": F.col("account"), "delta_state": utc_midnight("cursor_date")})
-        zones.cursors(spark).advance(LANDING_LOAD.cursor_keys(reached))
+            reached = progress.read().join(done, "account", "left_semi").withColumnRenamed("account", "source")
+            cursors = LANDING_LOAD.cursor_keys(reached).withColumn("delta_state", utc_midnight("cursor_date"))
+            zones.cursors(spark).advance(cursors)
 
     process_available(replies, zones.stream_checkpoint("meter_landing_progress"), advance)
     n_waiting = F.size("waiting_days").cast("long")
@@ -83,6 +88,10 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
     return progress.read().withColumns(counts).select("account", "cursor_date", *counts)
 
 
+def _days_of(readings: DataFrame) -> set[str]:
+    return {str(day) for (day,) in readings.select(READING_DAY.computed()).distinct().collect()}
+
+
 def _advanced(cursor: Column, done_days: Column) -> dict[str, Column]:
     """The cursor after the unbroken run of done days that starts at it, and the done days beyond that."""
     ahead = F.array_sort(F.filter(done_days, lambda day: day >= cursor))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import all_present, column, quote_name
 from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.operators.keyed import replace_by_key, upsert
+from zoneflow.operators.joins import MAX_BROADCAST_KEYS
+from zoneflow.operators.keyed import distinct_keys, replace_by_key, upsert
 from zoneflow.operators.merge import Expression, merge_into
 from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import PartitionValue, Table
@@ -51,15 +52,22 @@ class KeyedTable(Table):
         The batch is read several times, so cache or stage one that is costly to compute.
         """
         batch, complete = self.conform(batch), all_present(self.key)
-        found = batch.select(complete, self._partition_value()).distinct().collect()
-        if all(is_complete for is_complete, _ in found):
+        counts = batch.groupBy(complete, self._partition_value()).count().collect()
+        touched = {value: n_rows for is_complete, value, n_rows in counts if is_complete}
+        if len(touched) == len(counts):
             self.rejected.create_if_absent(batch.schema)
         else:
             self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
-        touched = {value for is_complete, value in found if is_complete}
-        stored = self.read_partitions(self.partition, touched)
-        self.replace_partitions(upsert(stored, batch.where(complete), self.key, order_by, keep_newer))
-        return touched
+
+        batch, stored = batch.where(complete), self.read_partitions(self.partition, touched)
+        if sum(touched.values()) > MAX_BROADCAST_KEYS:
+            self.replace_partitions(upsert(stored, batch, self.key, order_by, keep_newer))
+        else:
+            # With so few keys, the stored rows of all others can be told apart without shuffling them.
+            keys = F.broadcast(batch.select(*map(column, self.key)))
+            winners = upsert(stored.join(keys, self.key, "left_semi"), batch, self.key, order_by, keep_newer)
+            self.replace_partitions(stored.join(keys, self.key, "left_anti").unionByName(winners))
+        return set(touched)
 
     def replace(self, batch: DataFrame) -> None:
         """Put the batch's rows in place of all stored rows with the same keys, choosing none over another.
@@ -72,8 +80,8 @@ class KeyedTable(Table):
         touched = self._partitions_of(batch) if existing else set()
         clashes = touched & existing
         if clashes:
-            neighbours = self.read_partitions(self.partition, clashes)
-            clashes = self._partitions_of(neighbours.join(batch, self.key, "left_semi"))
+            held = distinct_keys(self.read_partitions(self.partition, clashes), sorted({*self.key, self.partition}))
+            clashes = self._partitions_of(held.join(distinct_keys(batch, self.key), self.key, "left_semi"))
         if not clashes:
             self.append(batch)
             return

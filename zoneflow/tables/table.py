@@ -25,6 +25,10 @@ class SchemaMismatchError(ValueError):
     """Rows do not have the columns of the table that they were offered to."""
 
 
+class InterruptedWriteError(RuntimeError):
+    """A table is missing rows that a finished write had not moved in yet."""
+
+
 @dataclass(frozen=True)
 class Definition:
     """What a table remembers about itself, since Parquet folders enforce nothing."""
@@ -130,6 +134,7 @@ class Table:
         """``rows`` as the table would store them. Creates the table, or checks the rows against it."""
         self.create_if_absent(rows.schema)
         self.definition.check(rows.schema)
+        self._require_no_interrupted_swap()
         return self._in_column_order(with_generated(rows, self.definition.generated))
 
     def append(self, rows: DataFrame) -> None:
@@ -162,6 +167,14 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.data_path)
 
+    def _require_no_interrupted_swap(self) -> None:
+        """Writing on would make the loss of a partition permanent that was taken out but not yet put in."""
+        for folder in storage.list_folders(self.spark, f"{self.data_path}/.spark-staging-*"):
+            if storage.exists(self.spark, f"{folder}/_SUCCESS"):
+                raise InterruptedWriteError(
+                    f"a job died while replacing partitions: move those in {folder} into the table and remove it"
+                )
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition_by = [name for name in self.definition.partition_by if name in rows.columns]
         if partition_by and self._rebalance:
