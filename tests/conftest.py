@@ -17,7 +17,7 @@ from zoneflow.zones import Zones
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a time zone that no job uses, so that relying on the session's zone shows."""
+    """A session in a time zone that no job uses, so that relying on it shows. As on a cluster, tasks are retried."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

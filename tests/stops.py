@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,14 @@ def failing(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` with a column that fails the task that computes it."""
     error = F.when(F.spark_partition_id() >= 0, F.raise_error(F.lit(STOPPED)))
     return rows.repartition(2).withColumn(name, error.otherwise(F.col(name)))
+
+
+def lost_once(rows: DataFrame) -> DataFrame:
+    """``rows``, but each task that computes them dies after passing them all on, and succeeds when retried."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError(STOPPED)
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from tests.comparison import assert_rows
 from zoneflow.functions.times import as_utc
 from zoneflow.operators import sketches
-from zoneflow.operators.profile import approximate_profile, frequent_values, profile
+from zoneflow.operators.profile import profile, profile_all
+from zoneflow.operators.sketches import approximate_profile, frequent_values
 from zoneflow.tables import catalog
 from zoneflow.tables.table import Table
 
@@ -99,6 +100,15 @@ def test_a_profile_covers_columns_of_any_type(frame):
     assert_rows(frequent_values(rows.selectExpr("CAST(nothing AS STRING)")), [])
 
 
+def test_tables_are_profiled_together_even_if_empty_or_with_endless_values(frame):
+    endless = float("inf")
+    tables = [frame([], "n int"), frame([("x",)], "n string"), frame([(-endless,), (2.0,), (endless,)], "n double")]
+    assert_rows(
+        profile_all(tables).select("table_no", "column_name", "n_rows", "n_distinct", "median_value", "max_text"),
+        [(0, "n", 0, 0, None, None), (1, "n", 1, 1, None, "x"), (2, "n", 3, 3, 2.0, None)],
+    )
+
+
 def test_medians_of_large_columns_are_exact(frame):
     pick = random.Random(1)
     columns = {

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.drops import drop
 from zoneflow.cli import SOME_SOURCE_FAILED, main
-from zoneflow.datasets import dataset_path
+from zoneflow.datasets import dataset_path, read_dataset
 from zoneflow.functions.times import as_utc
 from zoneflow.people.export import read_converted
+from zoneflow.ready_made import QUERIES
 from zoneflow.tables.table import Table
 from zoneflow.trades.bronze import bronze_table
 
@@ -52,6 +53,49 @@ def test_the_exit_status_tells_a_scheduler_that_a_source_failed(spark, zones, ru
     assert run("meters-daily") == 0
 
 
+def test_drops_and_cursors_can_be_examined(zones, run, capsys):
+    drop(zones, "2023-12-05", "a", " ")
+    drop(zones, "2023-12-07", " ", "a", name="again.csv")
+    run("trades-bronze")
+    run("consolidate-cursors")
+    for arguments, shown in [
+        (["trades-check", "resent"], "again.csv"),
+        (["trades-check", "days"], "missing"),
+        (["trades-check", "bad-lines", "--folder", "year=2023/month=12/day=05"], "no_instrument"),
+        (["cursors", "status"], "broker/stock_transactions"),
+    ]:
+        assert run(*arguments) == 0
+        assert shown in capsys.readouterr().out
+
+
+def test_meters_and_their_readings_reach_bronze(spark, zones, run, odd_dir, tmp_path):
+    run("meters-list", "--recorded", dataset_path(odd_dir, "account_responses"))
+    listed = Table(spark, f"{zones.bronze}/meters").read().drop("key_bucket")
+    assert rows_of(listed) == rows_of(QUERIES["meter_details_lookup"](spark, odd_dir))
+
+    readings = read_dataset(spark, odd_dir, "meter_readings").orderBy("reading_id").limit(5)
+    readings.union(readings).write.parquet(str(tmp_path / "inbox"))
+    run("stream", "meter-readings", str(tmp_path / "inbox"))
+    assert Table(spark, f"{zones.bronze}/meter_readings").read().count() == readings.distinct().count()
+
+
+@pytest.mark.parametrize(("command", "name"), [("people-merge", "people"), ("people-stream", "people_live")])
+def test_updates_reach_a_people_table_that_starts_empty(spark, zones, run, odd_dir, tmp_path, command, name):
+    updates = read_dataset(spark, odd_dir, "people_updates")
+    updates.write.parquet(str(tmp_path / "inbox"))
+    run(command, str(tmp_path / "inbox"))
+    stored = Table(spark, f"{zones.silver}/{name}").read()
+    assert rows_of(stored.select("id").dropna()) == rows_of(updates.select("id").dropna().distinct())
+
+
+def test_ready_made_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert QUERIES.keys() <= set(capsys.readouterr().out.splitlines())
+    main(["query", "commit_row_counts", odd_dir, "--output", str(tmp_path / "commits")])
+    assert not spark.read.parquet(str(tmp_path / "commits")).isEmpty()
+
+
 def test_a_live_service_needs_its_sources(run):
     with pytest.raises(SystemExit, match="--source"):
         run("industry", "append", "--url", "https://use.example")

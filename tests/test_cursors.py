@@ -6,7 +6,7 @@ import pytest
 from tests.comparison import assert_rows, rows_of
 from zoneflow.datasets import SCHEMAS
 from zoneflow.functions.times import as_utc
-from zoneflow.tables.cursors import Cursor, CursorKey
+from zoneflow.tables.cursors import Cursor, CursorKey, Position
 
 EARLY, LATE = as_utc("2023-12-01"), as_utc("2024-01-01T00:00:00.000001")
 BRONZE, SILVER = CursorKey("from", "to", "bronze"), CursorKey("from", "to", "silver")
@@ -31,6 +31,16 @@ def test_the_last_write_wins_even_over_one_from_a_clock_that_runs_ahead(store, f
     assert cursor.get() == EARLY
 
 
+@pytest.mark.parametrize(
+    ("state", "starts", "reopened"),
+    [(9, [1, 5], []), (6, [1, 5], [(5, 9)]), (5, [1, 5, 9], [(5, 9)]), (1, [5, 2], [(1, 2), (2, 5), (5, 9)])],
+)
+def test_a_rewind_reopens_the_loads_that_reach_beyond_it(state, starts, reopened):
+    position = Position(EARLY.replace(day=state), furthest=EARLY.replace(day=9))
+    spans = position.reopened(EARLY.replace(day=day) for day in starts)
+    assert [(start.day, end.day) for start, end in spans] == reopened
+
+
 def test_a_second_get_or_init_creates_nothing(store, frame):
     wanted = frame([(*BRONZE, EARLY), (*BRONZE, EARLY)], f"{KEY_COLUMNS}, default_state timestamp")
     first, second = store.get_or_init(wanted), store.get_or_init(wanted)

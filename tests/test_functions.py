@@ -92,6 +92,7 @@ def test_zone_paths_are_decoded_and_relative(check):
     inside = ["file:/lake/a%20b+c.csv", "file:///lake/a%20b+c.csv", "abfss://landing@host/lake/a%20b+c.csv"]
     outside = "file:/lakeside/a.csv"
     check(paths.zone_relative_path("value", "/lake"), dict.fromkeys(inside, "a b+c.csv") | {outside: outside})
+    check(paths.zone_relative_path("value", "/lake"), {"file:/lake/%C3%A6+%20%2520.csv": "æ+ %20.csv"})
 
 
 def test_window_file_name(check):

@@ -10,6 +10,7 @@ from tests.stops import stopped_at
 from zoneflow.datasets import read_dataset
 from zoneflow.functions.times import as_utc
 from zoneflow.industry import loads as industry
+from zoneflow.meters import loads as meters
 from zoneflow.operators.chain import Step
 from zoneflow.operators.changes import changes_between, live_rows
 from zoneflow.plans import calendar
@@ -126,6 +127,46 @@ def test_a_backfill_adds_each_missed_file_once_even_after_a_stop(spark, odd_dir,
     assert zones.cursors(spark).log().isEmpty()
 
 
+def test_late_files_are_found_by_name_and_added_once(spark, zones, load, table):
+    def backfill():
+        return [name.rpartition("day=")[2] for (name,) in bronze.load_late_drops(spark, zones, clock).collect()]
+
+    clock = as_utc("2023-12-09")
+    drop(zones, "2023-12-05", "on time")
+    load("2023-12-05")
+    assert backfill() == []
+    drop(zones, "2023-12-03", "late")
+    drop(zones, "2023-12-04", name="only a header.csv")
+    drop(zones, "2023-12-06", "not passed yet")
+    with stopped_at(ChangeFeed, "commit"):
+        backfill()
+    drop(zones, "2023-12-05", "later", name="100% more.csv")
+    assert sorted(backfill()) == ["03/export 1.csv", "05/100% more.csv"]
+    assert backfill() == []
+    assert instruments_in(table) == ["late", "later", "on time"]
+    assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
+
+
+def test_after_a_rewind_the_passed_days_are_read_again_and_nothing_is_doubled(spark, zones, load, table):
+    drop(zones, "2023-12-02", "before the rewind")
+    drop(zones, "2023-12-04", "wrong", year=2019)
+    load("2023-12-04")
+    drop(zones, "2023-12-06", "twice", "twice")
+    load("2023-12-06")
+    drop(zones, "2023-12-05", "backfilled")
+    bronze.load_late_drops(spark, zones, as_utc("2023-12-07"))
+
+    drop(zones, "2023-12-02", "not to be read again")
+    drop(zones, "2023-12-04", "corrected")
+    drop(zones, "2023-12-07", "new")
+    zones.cursors(spark).rewind("bronze", as_utc("2023-12-03"))
+    with stopped_at(ChangeFeed, "commit"):
+        load("2023-12-07")
+    assert load("2023-12-07").cursor_after == date(2023, 12, 7)
+    assert instruments_in(table) == ["backfilled", "before the rewind", "corrected", "new", "twice", "twice"]
+    assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
+
+
 def labelled(rows, label):
     return rows.withColumn("label", F.lit(label))
 
@@ -146,13 +187,31 @@ def test_silver_follows_the_bronze_feed_and_appends_nothing_twice(spark, zones,
     assert_rows(cursor, [(restarted_at,)])
 
 
+def test_after_a_rewind_silver_replaces_the_loads_that_it_reopens(spark, odd_dir, zones):
+    changes = read_dataset(spark, odd_dir, "trade_changes")
+
+    def run(clock, label):
+        read, steps = partial(changes_between, changes), [Step(labelled, label=label)]
+        return silver.load_silver_changes(spark, read, zones, as_utc(clock), steps).read()
+
+    run("2024-01-01", "old")
+    run("2025-01-01", "old")
+    zones.cursors(spark).rewind("silver", as_utc("2024-01-02"))
+    label = F.when(F.col("commit_timestamp") <= F.lit(as_utc("2024-01-01")), "old").otherwise("new")
+    expected = rows_of(changes_between(changes, silver.ORIGIN, as_utc("2025-01-01")).select("commit_version", label))
+    assert {label for _, label in expected} == {"old", "new"}
+    assert rows_of(run("2025-01-01", "new").select("commit_version", "label")) == expected
+
+
 def test_a_replayed_merge_counts_nothing_twice_even_if_it_reaches_further(spark, odd_dir, zones):
     changes = read_dataset(spark, odd_dir, "trade_changes")
     run = partial(silver.merge_instrument_activity, spark, partial(changes_between, changes), zones)
     run(as_utc("2023-12-01"), run_no=1)
     with stopped_at(CursorStore, "set"):
         run(as_utc("2024-01-01"), run_no=2)
-    merged = run(as_utc("2025-01-01"), run_no=2).read()
+    run(as_utc("2025-01-01"), run_no=2)
+    zones.cursors(spark).rewind("silver", as_utc("2023-11-01"))
+    merged = run(as_utc("2025-01-01"), run_no=3).read()
     additions = silver.typed_transactions(changes.where("change_type IN ('insert', 'update_postimage')"))
     expected = silver.instruments(additions).drop("instrument_key")
     assert rows_of(merged.select("instrument_name", "first_seen", "last_seen", "n_changes")) == rows_of(expected)
@@ -180,6 +239,21 @@ def test_service_loads_that_stop_before_their_cursors_end_like_one_clean_run(spa
     assert rows_of(zones.cursors(spark).current()) == rows_of(clean.cursors(spark).current())
 
 
+def test_daily_meter_totals_follow_the_landing_zone_and_end_like_one_build(spark, odd_dir, zones):
+    service = RecordedService(read_dataset(spark, odd_dir, "meter_responses"), "account")
+
+    def run(clock, accounts):
+        meters.land_time_series(service, accounts, zones, as_utc(clock))
+        return meters.update_daily_table(spark, zones, as_utc(clock))
+
+    assert not run("2023-10-25", service.sources().where("source = 'steady'")).read().isEmpty()
+    daily = run("2023-11-06", service.sources())
+    files = daily.read().inputFiles()
+    assert meters.update_daily_table(spark, zones, as_utc("2023-11-07")).read().inputFiles() == files
+    at_once = meters.build_daily_table(meters.landed_table(spark, zones).read(), Zones.temporary(spark))
+    assert rows_of(daily.read()) == rows_of(at_once.read())
+
+
 def test_the_report_names_the_day_that_stopped_each_source(spark, odd_dir, zones):
     service = RecordedService(read_dataset(spark, odd_dir, "industry_responses"), "dataset")
     report = industry.append_records(service, service.sources(), zones, as_utc("2023-10-13"))

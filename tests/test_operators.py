@@ -1,17 +1,20 @@
 import itertools
 import math
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, assert_same_rows, rows_of
+from zoneflow import scratch
 from zoneflow.functions.times import as_utc
 from zoneflow.operators import changes, graph, metadata, ordered
 from zoneflow.operators.chain import Step, apply_steps
 from zoneflow.operators.columns import GeneratedColumn, conform, judge_generated, with_generated
+from zoneflow.operators.history import version_history
 from zoneflow.operators.keyed import latest_per_key, upsert
 from zoneflow.operators.merge import AmbiguousMergeError, merge_into
 
@@ -49,22 +52,24 @@ def test_an_older_batch_wins_unless_newer_rows_are_kept(frame, keep_newer, winne
     assert_rows(upsert(stored, batch, ["key"], ["version"], keep_newer), [winner, ("b", 5), ("c", 1)])
 
 
-def test_merge_updates_inserts_and_never_matches_nulls(frame):
+@pytest.mark.parametrize("on", [["id"], "target.id = source.id"])
+def test_merge_updates_inserts_and_never_matches_nulls(frame, on):
     target = frame([(1, 10, "kept"), (2, 20, "kept"), (None, 30, "kept")], "id int, n int, note string")
     source = frame([(1, 5), (3, 6), (3, 7), (None, 8)], "id int, n int")
     update, insert = {"n": "target.n + source.n"}, {"id": "source.id", "n": F.col("source.n")}
-    merged = merge_into(target, source, "target.id = source.id", update, insert)
+    merged = merge_into(target, source, on, update, insert)
     existing = [(1, 15, "kept"), (2, 20, "kept"), (None, 30, "kept")]
     assert_rows(merged, [*existing, (3, 6, None), (3, 7, None), (None, 8, None)])
 
 
-def test_merge_refuses_ambiguous_matches_and_unknown_columns(frame):
+@pytest.mark.parametrize("on", [["id"], "target.id = source.id"])
+def test_merge_refuses_ambiguous_matches_and_unknown_columns(frame, on):
     target, source = frame([(1,)], "id int"), frame([(1,), (1,)], "id int")
     with pytest.raises(AmbiguousMergeError):
-        merge_into(target, source, "target.id = source.id", {}, {})
+        merge_into(target, source, on, {}, {})
     with pytest.raises(ValueError, match="colour"):
-        merge_into(target, target, "target.id = source.id", {"colour": "1"}, {})
-    assert_rows(merge_into(source, target, "target.id = source.id", {}, {}), [(1,), (1,)])
+        merge_into(target, target, on, {"colour": "1"}, {})
+    assert_rows(merge_into(source, target, on, {}, {}), [(1,), (1,)])
 
 
 def test_rows_are_repeated_exactly_across_chunks(frame):
@@ -138,6 +143,37 @@ def test_depth_follows_the_longest_path(frame):
     assert_rows(graph.depths(nodes, links), [(node, node % 8) for node in range(9)])
 
 
+def test_a_long_chain_with_a_shared_input_takes_few_passes(spark):
+    nodes = spark.range(400).toDF("node")
+    chain = nodes.where("node > 1").selectExpr("node - 1 AS src", "node AS dst")
+    links = chain.union(nodes.where("node > 0").selectExpr("0L", "node"))
+    with mock.patch.object(scratch, "keep_and_count", wraps=scratch.keep_and_count) as passes:
+        assert_rows(graph.depths(nodes, links), [(node, node) for node in range(400)])
+    assert passes.call_count <= 12
+
+
+def test_a_graph_may_be_empty(frame):
+    nodes, links = frame([], "node int"), frame([], "src int, dst int")
+    assert graph.depths(nodes, links).isEmpty()
+    assert graph.strong_components(nodes, links).isEmpty()
+
+
+@pytest.mark.parametrize("max_rows_per_key", [100, 1000])
+def test_version_histories_equal_those_of_a_sorted_list_whether_or_not_a_key_is_hot(frame, max_rows_per_key):
+    pick, times = random.Random(2), [None, *(as_utc("2024-01-01") + timedelta(seconds=20 * n) for n in range(90))]
+    keys, values = ["hot"] * 4 + ["a", None], [None, 1]
+    entries = [(pick.choice(keys), pick.choice(times), arrival, pick.choice(values)) for arrival in range(300)]
+    expected = []
+    for key in ("hot", "a", None):
+        counted = {time: value for other, time, _, value in entries if other == key}
+        runs = itertools.groupby(sorted(counted, key=times.index), counted.get)
+        starts = [next(run) for _, run in runs]
+        spans = enumerate(itertools.pairwise([*starts, None]), start=1)
+        expected += [(key, version_no, counted[start], start, end) for version_no, (start, end) in spans]
+    rows = frame(entries, "key string, valid_from timestamp, arrival int, value int")
+    assert_rows(version_history(rows, ["key"], ["value"], "arrival", max_rows_per_key), expected)
+
+
 def test_conform_renames_drops_and_stamps(frame):
     conformed = conform(frame([(1, 2)], "`a b` int, day int"), {"a b": "a_b"}, ["day"], datetime(2024, 1, 1))
     assert conformed.columns == ["a_b", "dwh_updated_timestamp"]

@@ -1,11 +1,14 @@
 """Every ready-made query with an exact result, against its expected SQL, on sample data and on awkward rows."""
 
 import importlib
-import inspect
 
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from zoneflow.datasets import read_dataset
+from zoneflow.meters.expected_sql import METER_OUTLIER_READINGS
+from zoneflow.meters.quality import outliers
+from zoneflow.ready_made import QUERIES
 
 # These are estimates or have open columns, and are tested in test_estimates.py.
 WITHOUT_EXACT_RESULT = {
@@ -21,13 +24,10 @@ WITHOUT_EXACT_RESULT = {
 
 
 def exact_queries():
-    for package in ("trades", "industry", "meters", "people", "lake"):
-        queries, sql = (importlib.import_module(f"zoneflow.{package}.{name}") for name in ("queries", "expected_sql"))
-        for name, function in inspect.getmembers(queries, inspect.isfunction):
-            is_public = function.__module__ == queries.__name__ and not name.startswith("_")
-            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-            if is_public and is_query and name not in WITHOUT_EXACT_RESULT:
-                yield pytest.param(function, getattr(sql, name.upper()), id=name)
+    for name, query in QUERIES.items():
+        if name not in WITHOUT_EXACT_RESULT:
+            sql = importlib.import_module("..expected_sql", query.__module__)
+            yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(exact_queries()))
@@ -35,3 +35,8 @@ def test_query_returns_what_its_sql_states(spark, data_dir, query, sql):
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
     assert_same_rows(query(spark, data_dir), expected)
+
+
+def test_outliers_are_the_same_when_meters_are_too_large_for_one_task(spark, data_dir):
+    found = outliers(read_dataset(spark, data_dir, "meter_readings"), max_rows_per_key=10)
+    assert_same_rows(found, run_sql(METER_OUTLIER_READINGS, data_dir))

@@ -6,6 +6,7 @@ import sys
 import time
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -19,7 +20,7 @@ from zoneflow.meters import loads as meter_loads
 from zoneflow.meters import replies
 from zoneflow.meters.service import MeterService, TokenFolder
 from zoneflow.sources import http
-from zoneflow.sources.calls import IntervalFunction
+from zoneflow.sources.calls import IntervalFunction, Page, fetch_pages
 from zoneflow.sources.http import HttpClient, Request, Response, RetryPolicy
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,6 +90,13 @@ def test_only_rate_limits_and_outages_are_retried_with_growing_waits(sleeps, scr
     assert sleeps == waits
 
 
+def test_a_broken_connection_is_retried_and_its_last_error_raised(sleeps):
+    assert HttpClient(mock.Mock(side_effect=[TimeoutError, Response(200, "")])).send(Request("x")).status == 200
+    with pytest.raises(ConnectionResetError):
+        HttpClient(mock.Mock(side_effect=ConnectionResetError)).send(Request("x"))
+    assert sleeps == [12, 12, 24]
+
+
 def test_waits_stop_growing_at_their_limit():
     assert RetryPolicy(max_attempts=5, first_wait_seconds=1, max_wait_seconds=3).waits() == [1, 2, 3, 3]
 
@@ -162,7 +170,7 @@ def test_pages_are_followed_until_the_total_is_reached_or_one_is_unusable(second
 
 
 def test_a_live_load_pages_on_the_executors_and_survives_an_unreachable_dataset(spark, zones, frame):
-    service = ConsumptionService("https://use.example", HttpClient(consumption_transport))
+    service = ConsumptionService("https://use.example", HttpClient(consumption_transport, NO_WAITS))
     datasets = frame([("fine",), ("unreachable",)], "source string")
     report = industry_loads.append_records(service, datasets, zones, as_utc("2023-09-26"))
     progress = [("fine", date(2023, 9, 17), 6, "caught_up"), ("unreachable", date(2023, 9, 15), 0, "failed")]
@@ -171,6 +179,15 @@ def test_a_live_load_pages_on_the_executors_and_survives_an_unreachable_dataset(
     assert industry_loads.appended_table(spark, zones).read().distinct().count() == 6
 
 
+def test_the_windows_behind_a_failed_one_are_not_requested(frame):
+    def get_pages(start, end, source):
+        return [Page(0, 500 if (source, start.day) == ("a", 2) else 200, f"until {end}")]
+
+    due = [(source, date(2023, 1, day), date(2023, 1, day + 1)) for source in "ab" for day in (1, 2, 3)]
+    pages = fetch_pages(get_pages, frame(due, "source string, window_day date, window_end date"), max_parallel=1)
+    assert_rows(pages.selectExpr("source", "day(window_day)"), [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)])
+
+
 def test_live_meter_replies_land_and_become_daily_totals_without_any_token(spark, zones, frame):
     service = meter_service(meter_transport, meters_per_request=1)
     accounts = frame([("open",), ("locked",)], "source string")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
-from tests.stops import STOPPED, failing, stopped_at
+from tests.stops import STOPPED, failing, lost_once, stopped_at
 from zoneflow.functions.times import as_utc
 from zoneflow.operators.changes import live_rows
 from zoneflow.operators.columns import GeneratedColumn
@@ -134,11 +134,43 @@ def test_failed_upserts_and_merges_leave_the_table_as_it_was(spark, path, rows):
     assert_rows(table.read().select("id", "value"), [(1, "a")])
 
 
-def test_a_table_refuses_writes_after_a_crash_in_the_swap_of_its_partitions(spark, path, rows):
+def test_tasks_that_die_and_are_retried_neither_lose_nor_double_rows(spark, tmp_path, rows):
+    batch = rows((1, "a"), (11, "b"), (21, None)).repartition(2)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], DECADE)
+    tracked = TrackedTable(spark, str(tmp_path / "tracked"), rebalance=False)
+    keyed.upsert(lost_once(batch), ["value"])
+    tracked.commit_load(lost_once(batch), "first")
+    for stored in (keyed.read(), tracked.read(), tracked.changes.read()):
+        assert rows_of(stored.select("id", "value")) == rows_of(batch)
+
+
+@pytest.fixture
+def half_swapped(spark, path, rows):
+    """A table as a crash leaves it: one partition taken out, another still old, and both new ones staged."""
     table = KeyedTable(spark, path, ["id"], DECADE)
-    table.conform(rows((1, "stranded"))).write.partitionBy("decade").parquet(f"{table.data_path}/.spark-staging-1")
-    with pytest.raises(InterruptedWriteError, match="spark-staging-1"):
-        table.upsert(rows((2, "a")), ["value"])
+    table.upsert(rows((11, "old")), ["value"])
+    staged = table.conform(rows((1, "stranded"), (11, "stranded")))
+    staged.write.partitionBy("decade").parquet(f"{table.data_path}/.spark-staging-1")
+    return table
+
+
+def test_a_table_cannot_be_read_after_a_crash_in_the_swap_of_its_partitions(half_swapped):
+    with pytest.raises(InterruptedWriteError, match="half done"):
+        half_swapped.read()
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda table, batch: table.upsert(batch, ["value"]),
+        lambda table, batch: table.merge(batch, {"value": "source.value"}, {"value": "source.value"}),
+        KeyedTable.replace,
+    ],
+)
+def test_the_next_write_finishes_an_interrupted_swap_once(half_swapped, rows, write):
+    write(half_swapped, rows((2, "next")))
+    write(half_swapped, rows((21, "later")))
+    assert_rows(half_swapped.read().drop("decade"), [(1, "stranded"), (2, "next"), (11, "stranded"), (21, "later")])
 
 
 def test_replace_swaps_whole_groups_and_appends_where_it_can(spark, path, rows):
@@ -176,6 +208,17 @@ def test_the_feed_adds_up_to_the_table_after_a_stop_between_the_two(spark, path,
     assert_rows(table.read_load("second").select("value"), [("repeat",)])
 
 
+def test_a_consumer_does_not_pass_a_commit_that_is_still_being_written(spark, path, rows):
+    table, wednesday = TrackedTable(spark, path), TUESDAY + timedelta(days=1)
+    table.create_if_absent(rows().schema)
+    assert table.changes.settled_until(wednesday) < MONDAY
+    table.commit_load(rows((1, "seen")), "first", MONDAY)
+    cursor = table.changes.settled_until(wednesday)
+    table.commit_load(rows((2, "started earlier, but appears only now")), "second", TUESDAY)
+    assert_rows(table.changes.between(cursor, wednesday).select("id"), [(2,)])
+    assert table.changes.settled_until(MONDAY) == MONDAY
+
+
 def test_a_failed_tracked_overwrite_changes_nothing(spark, path, rows):
     table = TrackedTable(spark, path)
     table.commit_load(rows((1, "a")), "first", MONDAY)
@@ -185,16 +228,26 @@ def test_a_failed_tracked_overwrite_changes_nothing(spark, path, rows):
     assert table.changes.last_version() == 1
 
 
-def test_later_upserts_are_recorded_against_the_stored_rows(spark, path, rows):
+@pytest.mark.parametrize("n_calls", [1, 2])
+def test_later_upserts_are_recorded_against_the_stored_rows_however_often_repeated(spark, path, rows, n_calls):
     table = KeyedTable(spark, path, ["id"], DECADE)
     for version, batch in enumerate([rows((1, "a"), (2, "a")), rows((1, None), (2, "a"), (3, "a"))], start=1):
         commit = {"commit_version": F.lit(version).cast("long"), "commit_timestamp": F.lit(MONDAY)}
-        feed = upsert_with_changes(table, batch.withColumns(commit))
+        for _ in range(n_calls):
+            feed = upsert_with_changes(table, batch.withColumns(commit))
     expected = [("update_preimage", 1, "a"), ("update_postimage", 1, None), ("insert", 3, "a")]
     assert_rows(feed.versions(2, 2).select("change_type", "id", "value"), expected)
     assert rows_of(live_rows(feed.read())) == rows_of(table.read().drop("decade"))
 
 
+def test_repeating_a_series_of_upserts_does_not_alter_its_recorded_changes(spark, path, frame):
+    table = KeyedTable(spark, path, ["id"], DECADE)
+    versions = [(1, MONDAY, 1, "a"), (2, TUESDAY, 1, "b")]
+    commits = frame(versions, "commit_version bigint, commit_timestamp timestamp, id int, value string")
+    recorded = rows_of(upsert_with_changes(table, commits).read())
+    assert rows_of(upsert_with_changes(table, commits).read()) == recorded
+
+
 @pytest.fixture
 def scattered(spark, path):
     """A table with four files in each of two partitions, one of them null, and one file in a third."""

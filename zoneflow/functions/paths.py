@@ -38,7 +38,9 @@ def zone_relative_path(encoded_uri: ColumnOrName, zone_path: str) -> Column:
 
     ``encoded_uri`` is percent-encoded, as Spark reports it. ``zone_path`` has no scheme or host.
     """
-    uri = F.url_decode(F.replace(encoded_uri, F.lit("+"), F.lit("%2B")))
+    # This runs for every row of a load, and few names need more decoding than that of their spaces.
+    spaced = F.replace(encoded_uri, F.lit("%20"), F.lit(" "))
+    uri = F.when(spaced.contains("%"), F.url_decode(F.replace(spaced, F.lit("+"), F.lit("%2B")))).otherwise(spaced)
     return F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?{re.escape(zone_path.rstrip('/'))}/", "")
 
 

@@ -26,7 +26,8 @@ def day_first_date_sql(name: str) -> str:
     """SQL for the date in column ``name`` if that is a real date written exactly ``dd-MM-yyyy``."""
     text = quote_name(name)
     shape = "^[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}$"
-    return f"CASE WHEN {text} RLIKE '{shape}' THEN try_to_date({text}, 'dd-MM-yyyy') END"
+    year_first = f"concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2))"
+    return f"CASE WHEN {text} RLIKE '{shape}' THEN try_cast({year_first} AS DATE) END"
 
 
 def day_first_date(name: str) -> Column:

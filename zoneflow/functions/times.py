@@ -6,7 +6,7 @@ their zone, so a job gives the same answer under any session setting.
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def as_utc(moment: datetime | date | str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def from_micros(micros: int) -> datetime:
+    """A collected ``unix_micros`` as an aware time. A collected timestamp would be in the machine's own zone."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
@@ -87,6 +92,11 @@ def utc_date_sql(instant: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / {DAY_SECONDS}) AS INT))"
 
 
+def local_date_sql(instant: str, zone: str) -> str:
+    """:func:`local_date` as SQL, for the rule of a generated column."""
+    return utc_date_sql(f"from_utc_timestamp({instant}, '{zone}')")
+
+
 def format_wall_time(value: ColumnOrName, pattern: str) -> Column:
     """A date or ``TIMESTAMP_NTZ`` as text. ``pattern`` may hold yyyy, MM, dd, HH, mm and ss.
 

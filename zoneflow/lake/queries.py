@@ -21,7 +21,7 @@ from zoneflow.industry.loads import APPEND_LOAD, STAGE_LOAD
 from zoneflow.lake import lineage, monitoring
 from zoneflow.meters.loads import LANDING_LOAD
 from zoneflow.operators.metadata import export_schema, import_schema
-from zoneflow.operators.profile import approximate_profile, frequent_values
+from zoneflow.operators.sketches import approximate_profile, frequent_values
 from zoneflow.plans.calendar import with_request_bounds
 from zoneflow.session import small_frame
 from zoneflow.tables import catalog

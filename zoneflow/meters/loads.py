@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.functions.paths import window_file_name
-from zoneflow.functions.times import DANISH_TIME, local_date
+from zoneflow.functions.times import DANISH_TIME, as_utc, local_date_sql, utc_date, utc_midnight
 from zoneflow.meters.readings import total_kwh
-from zoneflow.meters.replies import REQUEST, parse_result, typed_points, with_points
-from zoneflow.operators.keyed import latest_per_key
+from zoneflow.meters.replies import REQUEST, listed_meters_with_details, parse_result, typed_points, with_points
+from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.plans.window_load import LoadReport, WindowLoad, WindowService
 from zoneflow.sources.http import OK, failure_of
 from zoneflow.tables.keyed import KeyedTable
+from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
 
 FILE_PREFIX = "electricity_consumption_timeseries"
+POINTS = "meter_points"
+
+LOCAL_DAY = GeneratedColumn("local_day", "date", local_date_sql("reading_ts", DANISH_TIME))
 
 LANDING_LOAD = WindowLoad(
     "landing", date(2023, 10, 20), lag_days=1, parse=parse_result, raw=True, target="meter_timeseries"
@@ -46,25 +50,52 @@ def land_time_series(
     return replace(LANDING_LOAD, step_days=step_days).run(service, accounts, zones.cursors(spark), clock, write)
 
 
-def build_daily_table(answers: DataFrame, zones: Zones) -> Table:
-    """Replace the table of readings and that of daily consumption, and return the latter.
+def update_meters(account_replies: DataFrame, zones: Zones) -> KeyedTable:
+    """Keep a table of every meter that an account has listed. Details stay until newer ones are received."""
+    table = KeyedTable.bucketed(account_replies.sparkSession, f"{zones.bronze}/meters", ["account", "meter_id"])
+    with scratch.staged(listed_meters_with_details(account_replies), "meters") as meters:
+        table.upsert(meters, ["details_at"], keep_newer=True)
+    return table
+
+
+def update_daily_table(spark: SparkSession, zones: Zones, clock: datetime) -> Table:
+    """Apply :func:`build_daily_table` to the windows that have landed since its last run for each account."""
+    store, landed = zones.cursors(spark), landed_table(spark, zones)
+    landing = (F.col("to_dataset_name") == LANDING_LOAD.target) & (F.col("to_layer") == LANDING_LOAD.layer)
+    own = (F.col("to_dataset_name") == POINTS) & (F.col("to_layer") == "bronze")
+    spans = store.current().groupBy(F.col("from_dataset_name").alias("account")).agg(
+        F.coalesce(F.max(F.when(own, utc_date("delta_state"))), F.lit(date(1970, 1, 1))).alias("first_day"),
+        F.max(F.when(landing, utc_date("delta_state"))).alias("end_day"),
+    )
+    with scratch.staged(spans.where(F.col("first_day") < F.col("end_day")), "spans") as due:
+        first_day, end_day = due.agg(F.min("first_day").cast("string"), F.max("end_day").cast("string")).first()
+        days = {day for day in landed.partition_values("window_day") if first_day and first_day <= day < end_day}
+        in_span = (F.col("window_day") >= F.col("first_day")) & (F.col("window_day") < F.col("end_day"))
+        answers = landed.read_partitions("window_day", days).join(due, "account").where(in_span)
+        daily = build_daily_table(answers, zones, f"run-{as_utc(clock):%Y%m%dT%H%M%S}")
+        key = F.col("account").alias("from_dataset_name"), F.lit(POINTS).alias("to_dataset_name")
+        store.set(due.select(*key, F.lit("bronze").alias("to_layer"), utc_midnight("end_day").alias("delta_state")))
+    return daily
+
+
+def build_daily_table(answers: DataFrame, zones: Zones, load_id: str = "all") -> Table:
+    """Upsert replies into the table of readings, sum the days they touch anew, and return the daily table.
 
     ``answers`` holds the one reply that counts for each account, window and page, as the landed table
-    does. Where windows overlap, the later one wins. Unusable replies, and points without a meter or a
-    time, are set aside with a ``reason``.
+    does. Where windows overlap, the later one wins, in whatever order they are loaded. Unusable replies,
+    and points without a meter or a time, are set aside as ``load_id`` with a ``reason``.
     """
     spark = answers.sparkSession
-    readings = Table(spark, f"{zones.bronze}/meter_points")
-    order_by = ["window_day", "page_offset", "point_no"]
+    readings = KeyedTable(spark, f"{zones.bronze}/{POINTS}", ["account", "meter_id", "reading_ts"], LOCAL_DAY)
     with scratch.staged(_judged_points(answers), "points") as points:
-        Table(spark, f"{readings.path}/rejected").overwrite(points.where(F.col("reason").isNotNull()))
+        LoadTable(spark, f"{readings.path}/unusable").write_load(points.where(F.col("reason").isNotNull()), load_id)
         placed = points.where(F.col("reason").isNull()).drop("reason", "payload", "point_position")
-        readings.overwrite(latest_per_key(placed, ["account", "meter_id", "reading_ts"], order_by))
+        touched = readings.upsert(placed, ["window_day", "page_offset", "point_no"], keep_newer=True)
 
-    daily = Table(spark, f"{zones.silver}/meter_daily_consumption")
-    daily.overwrite(
-        readings.read()
-        .groupBy("account", "meter_id", local_date("reading_ts", DANISH_TIME).alias("local_day"))
+    daily = Table(spark, f"{zones.silver}/meter_daily_consumption", [LOCAL_DAY.name])
+    daily.replace_partitions(
+        readings.read_partitions(LOCAL_DAY.name, touched)
+        .groupBy("account", "meter_id", LOCAL_DAY.name)
         .agg(F.count("*").alias("n_points"), F.count_if(F.col("quantity").isNull()).alias("n_missing"), total_kwh())
     )
     return daily

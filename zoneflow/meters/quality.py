@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.functions.times import DANISH_TIME, local_date, local_midnight, seconds_between, utc_date
 from zoneflow.meters.readings import READING_KEY, current_readings
 from zoneflow.meters.replies import step_seconds
+from zoneflow.operators.hot_keys import MAX_ROWS_PER_KEY, by_key_size
 from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import magnitude_block, values_at_ranks, with_previous
-from zoneflow.operators.profile import QUANTILE_ACCURACY
+from zoneflow.operators.sketches import QUANTILE_ACCURACY
 
 LAG_PERCENTILES = (50, 95, 99)
 
@@ -49,18 +50,35 @@ def windows_to_refetch(readings: DataFrame) -> DataFrame:
     )
 
 
-def outliers(readings: DataFrame, percentile: int = 95, spike_factor: int = 5) -> DataFrame:
+def outliers(
+    readings: DataFrame, percentile: int = 95, spike_factor: int = 5, max_rows_per_key: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
     """The readings that are ``negative``, or a ``spike`` of over ``spike_factor`` times the ``usual_high``.
 
     That is the exact percentile of the meter's readings of the same resolution.
     """
+    if not 0 < percentile <= 100 or spike_factor < 1:
+        raise ValueError("the percentile must be from 1 to 100, and the spike factor at least 1")
     group, quantity, usual_high = ["meter_id", "resolution"], F.col("quantity"), F.col("usual_high")
-    measured = scratch.keep(current_readings(readings, "resolution").where(quantity.isNotNull()), "readings")
-    ranks = {"usual_high": lambda n: F.ceil(n * percentile / 100)}
-    levels = scratch.keep(values_at_ranks(measured, group, magnitude_block(quantity), "quantity", ranks), "levels")
+
+    def measured(deliveries: DataFrame) -> DataFrame:
+        return current_readings(deliveries, "resolution").where(quantity.isNotNull())
+
+    def in_one_sort(deliveries: DataFrame) -> DataFrame:
+        of_group = Window.partitionBy(*group)
+        is_high = F.cume_dist().over(of_group.orderBy(quantity)) >= percentile / 100
+        candidates = measured(deliveries).withColumn("high", is_high).where(F.col("high") | (quantity < 0))
+        return candidates.withColumn("usual_high", F.min(F.when(F.col("high"), quantity)).over(of_group)).drop("high")
+
+    def in_blocks(deliveries: DataFrame) -> DataFrame:
+        values = scratch.keep(measured(deliveries), "readings")
+        ranks = {"usual_high": lambda n: F.ceil(n * percentile / 100)}
+        levels = scratch.keep(values_at_ranks(values, group, magnitude_block(quantity), "quantity", ranks), "levels")
+        return attach(values, levels, group)
+
     reason = F.when(quantity < 0, "negative").when((usual_high > 0) & (quantity > usual_high * spike_factor), "spike")
-    judged = attach(measured, levels, group).select(*READING_KEY, quantity, usual_high, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    compared = by_key_size(readings, ["meter_id"], in_one_sort, in_blocks, max_rows_per_key)
+    return compared.select(*READING_KEY, quantity, usual_high, reason.alias("reason")).dropna(subset="reason")
 
 
 def delivery_lags(readings: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import DANISH_TIME, HOUR_SECONDS, QUARTER_SECONDS, floor_instant, local_date
-from zoneflow.meters.readings import current_readings, hourly_totals, total_kwh
+from zoneflow.meters.readings import KWH, current_readings, hourly_totals, total_kwh
 
 # The grains that the meter service offers. A quarter is 15 minutes.
 INTRADAY_GRAINS = ("Actual", "Quarter", "Hour")
@@ -19,21 +19,35 @@ GRAINS = INTRADAY_GRAINS + CALENDAR_GRAINS
 def intraday_rollup(readings: DataFrame, grains: Sequence[str] = INTRADAY_GRAINS) -> DataFrame:
     """Each meter's use per ``grain`` and UTC ``bucket_start``. A reading belongs to the bucket it starts in.
 
-    Every bucket lies within one hour, so a single shuffle by meter and hour serves all grains.
+    Every bucket lies within one hour, so a single sort of each meter's hour serves all grains: the first
+    reading of a bucket reports its totals. Most buckets hold one reading, and grouping would gain nothing.
     """
-    starts = {
-        "Actual": F.col("reading_ts"),
-        "Quarter": floor_instant("reading_ts", QUARTER_SECONDS),
-        "Hour": F.col("hour"),
+    quarter = F.col("quarter")
+    in_hour = Window.partitionBy("meter_id", "hour").orderBy(quarter)
+
+    def bucket(is_first: Column, start: str, n_readings: Column, kwh: Column) -> list[Column]:
+        totals = [n_readings.cast("long").alias("n_readings"), kwh.cast(KWH).alias("kwh")]
+        return [is_first.alias("is_first"), F.col(start).alias("bucket_start"), *totals]
+
+    def totals_over(frame: WindowSpec) -> tuple[Column, Column]:
+        return F.count("*").over(frame), F.sum("quantity").over(frame)
+
+    previous = F.col("previous_quarter")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    buckets = {
+        "Actual": bucket(F.lit(True), "reading_ts", F.lit(1), F.col("quantity")),
+        "Quarter": bucket(~quarter.eqNullSafe(previous), "quarter", *totals_over(in_hour.rangeBetween(0, 0))),
+        "Hour": bucket(previous.isNull(), "hour", *totals_over(whole_hour)),
     }
     return (
         current_readings(readings)
         .withColumn("hour", floor_instant("reading_ts", HOUR_SECONDS))
-        .repartition("meter_id", "hour")
-        .select("meter_id", "hour", "quantity", _one_row_per_grain(grains, starts, "bucket_start"))
-        .groupBy("grain", "meter_id", "hour", "bucket_start")
-        .agg(F.count("*").alias("n_readings"), total_kwh())
-        .drop("hour")
+        .withColumn("quarter", floor_instant("reading_ts", QUARTER_SECONDS))
+        .withColumn("previous_quarter", F.lag(quarter).over(in_hour))
+        .withColumn("buckets", _per_grain(grains, buckets))
+        .select("meter_id", F.inline("buckets"))
+        .where("is_first")
+        .select("grain", "meter_id", "bucket_start", "n_readings", "kwh")
     )
 
 
@@ -49,9 +63,10 @@ def daily_totals(readings: DataFrame, zone: str = DANISH_TIME) -> DataFrame:
 def calendar_rollup(readings: DataFrame, grains: Sequence[str] = CALENDAR_GRAINS, zone: str = DANISH_TIME) -> DataFrame:
     """Each meter's use per ``grain`` and ``period_start`` in ``zone``, summed up from its days."""
     starts = {"Day": F.col("local_day"), "Month": F.trunc("local_day", "month"), "Year": F.trunc("local_day", "year")}
+    periods = _per_grain(grains, {grain: [start.alias("period_start")] for grain, start in starts.items()})
     return (
         daily_totals(readings, zone)
-        .select("*", _one_row_per_grain(grains, starts, "period_start"))
+        .select("*", F.inline(periods))
         .groupBy("grain", "meter_id", "period_start")
         .agg(F.sum("n_readings").alias("n_readings"), F.sum("n_missing").alias("n_missing"), total_kwh("kwh"))
     )
@@ -81,8 +96,8 @@ def monthly_peaks(readings: DataFrame) -> DataFrame:
     return months.withColumn("load_factor", F.when(peak > 0, F.col("kwh").cast("double") / (F.col("n_hours") * peak)))
 
 
-def _one_row_per_grain(grains: Sequence[str], starts: Mapping[str, Column], start_name: str) -> Column:
-    if not grains or not set(grains) <= set(starts):
-        raise ValueError(f"the grains must be among {list(starts)}, unlike {list(grains)}")
-    wanted = (name for name in starts if name in grains)
-    return F.inline(F.array(*(F.struct(F.lit(name).alias("grain"), starts[name].alias(start_name)) for name in wanted)))
+def _per_grain(grains: Sequence[str], fields: Mapping[str, Sequence[Column]]) -> Column:
+    """An array with a struct of the ``grain`` and its fields for each wanted grain."""
+    if not grains or not set(grains) <= set(fields):
+        raise ValueError(f"the grains must be among {list(fields)}, unlike {list(grains)}")
+    return F.array(*(F.struct(F.lit(name).alias("grain"), *fields[name]) for name in fields if name in grains))

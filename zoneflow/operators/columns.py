@@ -1,4 +1,4 @@
-"""Audit columns and generated columns."""
+"""Audit columns, generated columns, and other changes to the columns of a frame."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from zoneflow import storage
 from zoneflow.functions.expressions import column
@@ -53,6 +54,13 @@ def conform(
     return with_load_time(rows.withColumnsRenamed(dict(rename)).drop(*drop), clock)
 
 
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """Turn nested values into JSON text, so that every column can be sorted and hashed."""
+    nested_types = ArrayType | MapType | StructType | VariantType
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, nested_types)]
+    return rows.withColumns({name: F.to_json(column(name)) for name in nested})
+
+
 def with_generated(rows: DataFrame, generated: Sequence[GeneratedColumn]) -> DataFrame:
     """Compute generated columns in order, so that a rule may use those before it.
 

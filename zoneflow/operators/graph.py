@@ -1,20 +1,23 @@
 """Reachability in a directed graph of any depth, given as distinct ``(src, dst)`` links.
 
-Loops are allowed, but no link may lead from a node to itself. Every operator checkpoints between its
-passes and stops when a pass changes nothing.
+Loops are allowed, but no link may lead from a node to itself. Every operator stores its state in the
+shared folder between its passes, and stops when a pass changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
-from zoneflow.operators.joins import attach, broadcast_if_few
+from zoneflow.operators.joins import attach
 
-HOPS_PER_PASS = 5
+HOPS_PER_PASS = 4
+
+# Walks around a loop have no longest, so their length stops growing here.
+_ENDLESS = 2**61
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -38,29 +41,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     return paths
 
 
-def least_upstream(
-    labels: DataFrame, links: DataFrame, carry: Callable[[Column], Column] = lambda label: label
-) -> DataFrame:
+def least_upstream(labels: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``(node, label)``, the least label of the node and of all nodes leading to it.
 
-    Nodes without a label are left out of the graph. ``carry`` changes a label each time that it follows
-    a link. A hop is one join of links and labels, so the work stays linear even where the number of
-    reachable pairs is quadratic.
+    Nodes without a label are left out of the graph.
     """
-    stays = labels.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    routes = scratch.checkpoint(stays.unionByName(attach(links.select("src", "dst"), stays.select("dst"), ["dst"])))
-    routes = broadcast_if_few(routes, routes.count())
-    own, label = F.col("src") == F.col("dst"), F.col("label")
-    least = F.min(F.when(own, label).otherwise(carry(label))).alias("label")
-    former = F.min(F.when(own, label)).alias("former")
-    # Compared as structs for the same reason as in attach: so that the links of a hub can be split.
-    leaves_node, reached = F.struct("src") == F.struct("node"), F.col("dst").alias("node")
-    while True:
-        for _ in range(HOPS_PER_PASS):
-            labels = routes.join(labels, leaves_node).groupBy(reached).agg(least, former)
-        labels = scratch.checkpoint(labels)
-        if labels.where("label != former").isEmpty():
-            return labels.drop("former")
+    return _spread(labels, links, until_steady="label").select("node", "label")
 
 
 def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -72,19 +58,59 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     settled = nodes.select("node", F.col("node").alias("component"))
     # A checkpoint would keep Spark's size estimate, which multiplies with each join until planning stalls.
     while not (links := scratch.keep(_without_dead_ends(links), "links")).isEmpty():
-        ends = _least_ancestor_and_descendant(links)
+        ends = scratch.keep(_least_ancestor_and_descendant(links), "ends")
         closed = F.col("ends.ancestor") == F.col("ends.descendant")
         settled = settled.unionByName(ends.where(closed).select("node", F.col("ends.ancestor").alias("component")))
         unsettled = ends.where(~closed)
-        links = attach(links, unsettled.withColumnRenamed("node", "src"), ["src"])
-        links = attach(links, unsettled.withColumnRenamed("node", "dst"), ["dst", "ends"]).select("src", "dst")
+        links = links.join(unsettled.withColumnRenamed("node", "src"), "src")
+        links = links.join(unsettled.withColumnRenamed("node", "dst"), ["dst", "ends"]).select("src", "dst")
+        links = scratch.keep(links, "links")
     return settled.groupBy("node").agg(F.min("component").alias("component"))
 
 
 def depths(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``depth``: the length of the longest path to it. The graph must have no loop."""
-    deepest = least_upstream(nodes.select("node", F.lit(0).alias("label")), links, lambda label: label - 1)
-    return deepest.select("node", (-F.col("label")).alias("depth"))
+    walks = _spread(nodes.select("node", F.lit(0).alias("label")), links, until_steady="length")
+    return walks.select("node", F.col("length").cast("int").alias("depth"))
+
+
+def _spread(labels: DataFrame, links: DataFrame, until_steady: str) -> DataFrame:
+    """Pass the least ``label`` and the ``length`` of the longest walk on along the links, hop by hop.
+
+    Each node also keeps a ``landmark``, a node that its walk passed at some ``distance``, and hears from it
+    in the first hop of a pass. It then takes over the landmark's landmark, so the shortcut doubles and a
+    chain of 1,000 takes about ten passes. A node has only one, so the work stays linear even where the
+    number of reachable pairs is quadratic.
+    """
+    stays = labels.selectExpr("node AS src", "node AS dst", "0L AS hops")
+    routes = scratch.keep(stays.unionByName(links.selectExpr("src", "dst", "1L AS hops")), "routes")
+    length, distance = (f"least({name} + hops, {_ENDLESS}) AS {name}" for name in ("length", "distance"))
+    continued = f"struct({length}, {distance}, landmark)"
+    # A shortcut that has reached a dead end is given up, and the node starts over from a neighbour.
+    restarted = f"struct({length}, hops AS distance, src AS landmark)"
+    first_walk = f"CASE WHEN hops <= 1 THEN {restarted} WHEN distance > 0 THEN {continued} END"
+    former = F.expr(f"min({until_steady}) FILTER (WHERE hops = 0) AS former")
+
+    def hop(state: DataFrame, along: DataFrame, walk: str) -> DataFrame:
+        # Compared as structs for the same reason as in attach: so that the links of a hub can be split.
+        return (
+            along.join(state, F.expr("struct(src) = struct(node)"))
+            .groupBy("dst")
+            .agg(F.min("label").alias("label"), F.expr(f"max({walk}) AS walk"), former)
+            .where("former IS NOT NULL")
+            .selectExpr("dst AS node", "label", "walk.*", "former")
+        )
+
+    state = labels.selectExpr("node", "label", "0L AS length", "0L AS distance", "node AS landmark")
+    first_routes = routes
+    while True:
+        state = hop(state, first_routes, first_walk)
+        for _ in range(1, HOPS_PER_PASS):
+            state = hop(state, routes, continued)
+        state, n_changed = scratch.keep_and_count(state, "graph-pass", F.col(until_steady) != F.col("former"))
+        if not n_changed:
+            return state
+        first_routes = routes.union(state.where("distance > 1").select("landmark", "node", "distance"))
 
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:

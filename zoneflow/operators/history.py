@@ -4,28 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import HOUR_SECONDS, floor_instant
+from zoneflow import scratch
+from zoneflow.functions.times import floor_instant
+from zoneflow.operators.hot_keys import MAX_ROWS_PER_KEY, by_key_size
+from zoneflow.operators.keyed import latest_per_key
 from zoneflow.operators.ordered import with_previous, with_running_total
 
+BLOCK_SECONDS = 60
 
-def version_history(entries: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+
+def version_history(
+    entries: DataFrame,
+    key: Sequence[str],
+    fields: Sequence[str],
+    arrival: str,
+    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
     """Number the versions of each key as ``version_no``, and close each with a ``valid_to``.
 
-    ``entries`` has at most one row per key and ``valid_from``, where null means "from the start". An
-    entry whose ``fields`` equal those of the entry before it is no new version.
+    Each entry has a ``valid_from``, where null means "from the start". Of a key's entries with the same one,
+    that with the greatest ``arrival`` counts. An entry whose ``fields`` equal those of the entry before it
+    is no new version.
     """
-    hour = floor_instant("valid_from", HOUR_SECONDS)
-    differs = ~F.struct(*fields).eqNullSafe(F.col("previous"))
-    versions = with_previous(entries, key, hour, ["valid_from"], fields, keep=differs).drop("previous")
-    numbered = with_running_total(versions, key, hour, ["valid_from"], F.lit(1), "version_no")
-    newest_first = with_previous(numbered, key, hour, [F.desc_nulls_last("valid_from")], ["valid_from"])
-    return newest_first.select(
-        *key,
-        F.col("version_no").cast("int"),
-        *fields,
-        "valid_from",
-        F.col("previous.valid_from").alias("valid_to"),
-    )
+    values = F.struct(*fields)
+    differs = ~values.eqNullSafe(F.col("previous"))
+
+    def in_one_sort(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*key).orderBy("valid_from", arrival)
+        time = F.struct("valid_from")
+        counted = rows.withColumn("_superseded", time.eqNullSafe(F.lead(time).over(in_order))).where("NOT _superseded")
+        versions = counted.withColumn("previous", F.lag(values).over(in_order)).where(differs)
+        added = {"version_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+        return as_history(versions.withColumns(added))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = floor_instant("valid_from", BLOCK_SECONDS)
+        counted = latest_per_key(rows, [*key, "valid_from"], [arrival])
+        versions = with_previous(counted, key, block, ["valid_from"], fields, keep=differs).drop("previous")
+        versions = scratch.keep(versions, "versions")
+        numbered = with_running_total(versions, key, block, ["valid_from"], F.lit(1), "version_no")
+        newest_first = with_previous(numbered, key, block, [F.desc_nulls_last("valid_from")], ["valid_from"])
+        return as_history(newest_first.withColumn("valid_to", F.col("previous.valid_from")))
+
+    def as_history(versions: DataFrame) -> DataFrame:
+        return versions.select(*key, F.col("version_no").cast("int"), *fields, "valid_from", "valid_to")
+
+    return by_key_size(entries, key, in_one_sort, in_blocks, max_rows_per_key)

@@ -5,13 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import quote_name
 
-# This many rows of a few key columns take some tens of megabytes.
-MAX_BROADCAST_KEYS = 250_000
-
 
 def attach(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
     """Inner join in which null keys match and a hot key does not end up in one task.
@@ -24,8 +20,3 @@ def attach(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame
     keyed = ("*", f"xxhash64({packed}) AS _hash", f"{packed} AS _key")
     left, right = rows.selectExpr(*keyed), summary.selectExpr(*keyed).drop(*key)
     return left.join(right, ["_hash", "_key"]).drop("_hash", "_key")
-
-
-def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast narrow rows that were counted, unless there are too many; then the join shuffles."""
-    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys

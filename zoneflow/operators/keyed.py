@@ -42,11 +42,11 @@ def upsert(
 ) -> DataFrame:
     """``stored`` after the batch's latest row of each key has replaced the stored one or been added.
 
-    By default the batch always wins. With ``keep_newer`` the stored row competes on ``order_by`` too,
-    so that batches may come in any order, or twice. Both sides go through one shuffle.
+    By default the batch always wins. With ``keep_newer`` a stored row with greater ``order_by`` values
+    stays, so that batches may come in any order, or twice. Both sides go through one shuffle.
     """
     candidates = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
-    return latest_per_key(candidates, key, order_by if keep_newer else ["_new", *order_by]).drop("_new")
+    return latest_per_key(candidates, key, [*order_by, "_new"] if keep_newer else ["_new", *order_by]).drop("_new")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.expressions import quote_name
+from zoneflow.functions.expressions import all_present, column, quote_name
 
 Expression = Column | str
 
@@ -19,16 +19,17 @@ class AmbiguousMergeError(ValueError):
 def merge_into(
     target: DataFrame,
     source: DataFrame,
-    condition: Expression,
+    on: list[str] | Expression,
     update: Mapping[str, Expression],
     insert: Mapping[str, Expression],
 ) -> DataFrame:
     """The target after updating its matched rows and inserting the source's unmatched ones.
 
-    ``condition`` and the values of both maps are columns or SQL over the aliases ``target`` and
-    ``source``. The condition should hold an equality, which Spark can partition by. Columns missing
-    from ``update`` keep their value, and those missing from ``insert`` are null. As in SQL, null keys
-    never match, and an ambiguous match raises :class:`AmbiguousMergeError` before anything is returned.
+    ``on`` is a list of key columns, or a condition that holds an equality for Spark to partition by. A
+    condition and the values of both maps are columns or SQL over the aliases ``target`` and ``source``.
+    Columns missing from ``update`` keep their value, and those missing from ``insert`` are null. As in
+    SQL, null keys never match, and an ambiguous match raises :class:`AmbiguousMergeError` before anything
+    is returned. With key columns, a source that repeats no key passes that check without reading the target.
 
     A left join and an anti join stand in for one full outer join, which Spark could neither broadcast
     for a small source nor split for a hot key such as null.
@@ -36,9 +37,14 @@ def merge_into(
     unknown = sorted({*update, *insert} - set(target.columns))
     if unknown:
         raise ValueError(f"the target has no columns {unknown}")
-    matches = _expression(condition)
-    source = source.withColumn("_matched", F.lit(True)).alias("source")
-    _require_single_matches(target, source, matches)
+    if isinstance(on, list):
+        matches = F.expr(" AND ".join(f"target.{name} = source.{name}" for name in map(quote_name, on)))
+        n_ambiguous = _count_ambiguous_by_key(target, source, on)
+    else:
+        matches = _expression(on)
+        n_ambiguous = _count_ambiguous(target, source, matches)
+    if n_ambiguous:
+        raise AmbiguousMergeError(f"{n_ambiguous} target rows are matched by more than one source row")
 
     updated, inserted = [], []
     for field in target.schema:
@@ -49,17 +55,21 @@ def merge_into(
         updated.append(value.alias(field.name, metadata=field.metadata))
         inserted.append(_expression(insert.get(field.name, "NULL")).cast(field.dataType).alias(field.name))
 
-    target = target.alias("target")
+    target, source = target.alias("target"), source.withColumn("_matched", F.lit(True)).alias("source")
     existing = target.join(source, matches, "left").select(*updated)
     return existing.unionByName(source.join(target, matches, "left_anti").select(*inserted))
 
 
-def _require_single_matches(target: DataFrame, source: DataFrame, matches: Column) -> None:
+def _count_ambiguous_by_key(target: DataFrame, source: DataFrame, key: list[str]) -> int:
+    keys = source.where(all_present(key)).groupBy(*map(column, key)).agg(F.count("*").alias("_n_rows"))
+    repeated = keys.where(F.col("_n_rows") > 1)
+    return 0 if repeated.isEmpty() else target.join(repeated, key, "left_semi").count()
+
+
+def _count_ambiguous(target: DataFrame, source: DataFrame, matches: Column) -> int:
     numbered = target.withColumn("_target_row", F.monotonically_increasing_id()).alias("target")
-    match_counts = numbered.join(source, matches).groupBy("_target_row").count()
-    n_ambiguous = match_counts.where(F.col("count") > 1).count()
-    if n_ambiguous:
-        raise AmbiguousMergeError(f"{n_ambiguous} target rows are matched by more than one source row")
+    match_counts = numbered.join(source.alias("source"), matches).groupBy("_target_row").count()
+    return match_counts.where(F.col("count") > 1).count()
 
 
 def _expression(value: Expression) -> Column:

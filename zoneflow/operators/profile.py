@@ -1,27 +1,38 @@
-"""Column statistics for a data catalog: exact, or from sketches of fixed size."""
+"""Exact column statistics for a data catalog."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow import scratch
-from zoneflow.functions.expressions import column, quote_name
+from zoneflow.functions.expressions import column
 from zoneflow.functions.times import wall_time_sql
+from zoneflow.operators.columns import nested_as_json
 from zoneflow.operators.ordered import values_at_ranks
+from zoneflow.operators.sketches import QUANTILE_ACCURACY
+from zoneflow.session import small_frame
 
-# 2^14 registers: distinct counts have a standard error below 1 percent.
-SKETCH_BITS = 14
-# Approximate quantiles are off by at most one in this many rows.
-QUANTILE_ACCURACY = 1000
 MEDIAN_BLOCKS = 4096
 
-_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
-_TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
+_STATISTICS = {
+    **dict.fromkeys(["n_rows", "n_nulls", "n_distinct"], "bigint"),
+    **dict.fromkeys(["min_value", "max_value", "mean_value", "median_value", "stddev_value"], "double"),
+    **dict.fromkeys(["min_text", "max_text"], "string"),
+}
+
+
+class _Place(NamedTuple):
+    """A column, numbered across all tables."""
+
+    column_no: int
+    table_no: int
+    column_name: str
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -31,152 +42,90 @@ def profile(rows: DataFrame) -> DataFrame:
     mean and median value and their sample standard deviation. The others get their least and greatest
     value as text, with instants in UTC and timestamps cut to seconds.
     """
-    rows = _comparable(rows)
-    numeric = [field for field in rows.schema if isinstance(field.dataType, T.NumericType)]
-    summary = scratch.checkpoint(_aggregate_columns(rows, rows.schema.fields, _exact_statistics))
-    distinct = (
-        _unpivot(rows, {field.name: _identity(field) for field in rows.schema})
-        .groupBy("column_name")
-        .agg(F.count_distinct("value").alias("n_distinct"))
-    )
-    result = summary.join(distinct, "column_name", "left").fillna(0, "n_distinct")
-    if numeric:
-        result = result.join(_medians(rows, summary), "column_name", "left")
-    else:
-        result = result.withColumn("median_value", F.lit(None).cast("double"))
-    return result.select(
-        "column_name",
-        *("n_rows", "n_nulls", "n_distinct"),
-        *("min_value", "max_value", "mean_value", "median_value", "stddev_value"),
-        *("min_text", "max_text"),
-    )
+    return profile_all([rows]).drop("table_no")
 
 
-def approximate_profile(rows: DataFrame) -> DataFrame:
-    """Exact row and null counts, with estimated distinct counts and medians, from one scan."""
+def profile_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The :func:`profile` of several tables, told apart by ``table_no`` from 0.
 
-    def statistics(field: T.StructField) -> dict[str, Column]:
-        value = column(field.name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        median = F.percentile_approx(_number(field), 0.5, QUANTILE_ACCURACY)
-        return {**_counts(field), "approx_distinct": F.hll_sketch_estimate(sketch), "approx_median": median}
+    All columns of one type are counted together, so the number of Spark jobs does not grow with the tables.
+    """
+    tables = [nested_as_json(table) for table in tables]
+    places: list[_Place] = []
+    by_type: dict[T.DataType, list[_Place]] = defaultdict(list)
+    for table_no, table in enumerate(tables):
+        for field in table.schema:
+            places.append(_Place(len(places), table_no, field.name))
+            by_type[field.dataType].append(places[-1])
+
+    parts = [_counts(_values(tables, alike, data_type), data_type) for data_type, alike in by_type.items()]
+    numeric = [place for data_type, alike in by_type.items() if isinstance(data_type, T.NumericType) for place in alike]
+    if numeric:
+        parts += _numeric_statistics(_values(tables, numeric, T.DoubleType()).where(F.col("value").isNotNull()))
 
-    rows = _comparable(rows)
-    return _aggregate_columns(rows, rows.schema.fields, statistics)
+    names = small_frame(tables[0].sparkSession, places, "column_no int, table_no int, column_name string")
+    blank = names.withColumns({name: F.lit(None).cast(data_type) for name, data_type in _STATISTICS.items()})
+    stacked = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, blank)
+    combined = stacked.groupBy("column_no").agg(*(F.max(name).alias(name) for name in blank.columns[1:]))
+    return combined.drop("column_no").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
 
 
-def frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """The values that dominate each text column, with an ``approx_count``, from one scan.
+def _values(tables: Sequence[DataFrame], places: Sequence[_Place], data_type: T.DataType) -> DataFrame:
+    """The given columns one below the other, as ``column_no`` and ``value``."""
+    by_table = defaultdict(list)
+    for place in places:
+        by_table[place.table_no].append(column(place.column_name).cast(data_type).alias(str(place.column_no)))
+    stacked = (tables[no].select(values).unpivot([], None, "column_no", "value") for no, values in by_table.items())
+    return reduce(DataFrame.union, stacked).withColumn("column_no", F.col("column_no").cast("int"))
 
-    Every value that makes up ``share`` of a column's ``n_values`` is returned, and none below half of it.
-    """
-    fields = [field for field in rows.schema if isinstance(field.dataType, T.StringType)]
-    if not fields:
-        raise ValueError("there is no text column")
-    # The sketch's counts are off by less than 3.5 / tracked of the values, here under a quarter of the share.
-    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
 
-    def statistics(field: T.StructField) -> dict[str, Column]:
-        name = quote_name(field.name)
-        top = F.expr(f"approx_top_k({name}, {reported}, {tracked}) FILTER (WHERE {name} IS NOT NULL)")
-        return {"top": top, "n_values": F.count(column(field.name))}
+def _counts(values: DataFrame, data_type: T.DataType) -> DataFrame:
+    """Each column's counts and its extremes as text, from how often each of its values occurs."""
+
+    def as_text(aggregate: str) -> Column:
+        extreme = "NULL" if isinstance(data_type, T.NumericType) else f"{aggregate}(value)"
+        text = F.expr(wall_time_sql(extreme) if isinstance(data_type, T.TimestampType) else extreme).cast("string")
+        return F.substring_index(text, ".", 1) if isinstance(data_type, T.TimestampType | T.TimestampNTZType) else text
 
     return (
-        _aggregate_columns(rows, fields, statistics)
-        .select("column_name", F.inline("top").alias("frequent_value", "approx_count"), "n_values")
-        .where(F.col("approx_count") >= 0.75 * share * F.col("n_values"))
+        values.groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_nulls"),
+            F.count("value").alias("n_distinct"),
+            as_text("min").alias("min_text"),
+            as_text("max").alias("max_text"),
+        )
     )
 
 
-def _medians(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Exact medians of the numeric columns, without sorting a whole column.
+def _numeric_statistics(numbers: DataFrame) -> list[DataFrame]:
+    """The moments and extremes of each column, and its exact median without sorting the whole of it.
 
-    ``summary`` has a narrow range for each that is known to hold the middle values. Moving all other
-    values to the ends of that range leaves the median where it is, and few distinct values to rank.
+    A sketch gives a narrow range that is known to hold the middle values. Moving all other values to the
+    ends of that range leaves the median where it is, and few distinct values to rank.
     """
-    values, block = {}, F.lit(0)
-    for name, middle in summary.where("numeric").select("column_name", "middle").collect():
-        low, high = middle or (0.0, 0.0)
-        value = column(name).cast("double")
-        values[name] = F.when(value.isNotNull(), F.greatest(F.lit(low), F.least(value, F.lit(high))))
-        bucket = F.width_bucket("value", F.lit(low), F.lit(high), F.lit(MEDIAN_BLOCKS))
-        block = F.when(F.col("column_name") == name, bucket).otherwise(block)
-    ranks = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
-    middles = values_at_ranks(_unpivot(rows, values), ["column_name"], block, "value", ranks)
-    return middles.select("column_name", (F.col("lower") / 2 + F.col("upper") / 2).alias("median_value"))
-
-
-def _exact_statistics(field: T.StructField) -> dict[str, Column]:
-    numeric = isinstance(field.dataType, T.NumericType)
-    number = _number(field)
-    margin = 2 / QUANTILE_ACCURACY
-    around_middle = F.percentile_approx(number, [0.5 - margin, 0.5 + margin], QUANTILE_ACCURACY)
+    value, margin = F.col("value"), 2 / QUANTILE_ACCURACY
+    around_middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], QUANTILE_ACCURACY)
     # With few values, the margin would be less than the one row that parts the two middle values.
-    few = F.count(number) < 4 * QUANTILE_ACCURACY
-
-    def as_text(aggregate: str) -> Column:
-        extreme = "NULL" if numeric else f"{aggregate}({quote_name(field.name)})"
-        text = F.expr(wall_time_sql(extreme) if isinstance(field.dataType, T.TimestampType) else extreme).cast("string")
-        return F.substring_index(text, ".", 1) if isinstance(field.dataType, _TIMESTAMPS) else text
-
-    return {
-        **_counts(field),
-        "numeric": F.lit(numeric),
-        "min_value": F.min(number),
-        "max_value": F.max(number),
-        "mean_value": F.avg(number),
-        "stddev_value": F.stddev_samp(number),
-        "middle": F.when(~few, around_middle).when(F.count(number) > 0, F.array(F.min(number), F.max(number))),
-        "min_text": as_text("min"),
-        "max_text": as_text("max"),
-    }
-
-
-def _counts(field: T.StructField) -> dict[str, Column]:
-    return {"n_rows": F.count("*"), "n_nulls": F.count("*") - F.count(column(field.name))}
-
-
-def _number(field: T.StructField) -> Column:
-    return (column(field.name) if isinstance(field.dataType, T.NumericType) else F.lit(None)).cast("double")
-
-
-def _identity(field: T.StructField) -> Column:
-    """A value of one common type that is equal exactly where the column's values are."""
-    value, data_type = column(field.name), field.dataType
-    slots = {"whole": F.lit(None).cast("long"), "real": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
-    if isinstance(data_type, T.IntegralType | T.BooleanType):
-        slots["whole"] = value.cast("long")
-    elif isinstance(data_type, T.DateType):
-        slots["whole"] = F.unix_date(value).cast("long")
-    elif isinstance(data_type, T.TimestampType):
-        slots["whole"] = F.unix_micros(value)
-    elif isinstance(data_type, T.FloatType | T.DoubleType):
-        slots["real"] = value.cast("double")
-    else:
-        slots["text"] = value.cast("string")
-    return F.when(value.isNotNull(), F.struct(*(slot.alias(name) for name, slot in slots.items())))
-
-
-def _comparable(rows: DataFrame) -> DataFrame:
-    """Nested values as JSON text, so that every column can be sorted and hashed."""
-    nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED)]
-    return rows.withColumns({name: F.to_json(column(name)) for name in nested})
-
-
-def _aggregate_columns(
-    rows: DataFrame, fields: Sequence[T.StructField], statistics: Callable[[T.StructField], Mapping[str, Column]]
-) -> DataFrame:
-    """Compute the statistics of all fields in one aggregation, and give each field a row."""
-    structs = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(value.alias(name) for name, value in statistics(field).items()),
-        )
-        for field in fields
+    few = F.count("*") < 4 * QUANTILE_ACCURACY
+    summarised = numbers.groupBy("column_no").agg(
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_samp(value).alias("stddev_value"),
+        F.when(few, F.min(value)).otherwise(around_middle[0]).alias("low"),
+        F.when(few, F.max(value)).otherwise(around_middle[1]).alias("high"),
     )
-    return rows.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))
+    # One row per column, so it is safe to collect and to broadcast.
+    summary = small_frame(numbers.sparkSession, summarised.collect(), summarised.schema.toDDL())
 
-
-def _unpivot(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    named = rows.select(*(value.alias(name) for name, value in values.items()))
-    return named.unpivot([], None, "column_name", "value").where(F.col("value").isNotNull())
+    ranges = F.broadcast(summary.select("column_no", "low", "high"))
+    squeezed = numbers.join(ranges, "column_no").withColumn("value", F.greatest("low", F.least(value, "high")))
+    block = F.width_bucket("value", "low", "high", MEDIAN_BLOCKS)
+    ranks = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
+    middles = values_at_ranks(squeezed, ranges.columns, block, "value", ranks)
+    medians = middles.select("column_no", (F.col("lower") / 2 + F.col("upper") / 2).alias("median_value"))
+    return [summary.drop("low", "high"), medians]

@@ -1,13 +1,64 @@
-"""Daily summaries of fixed size, from which distinct counts over any span of days can be estimated."""
+"""Estimates from summaries of fixed size: profiles, frequent values, and distinct counts over spans of days."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from zoneflow.operators.profile import SKETCH_BITS
+from zoneflow.functions.expressions import column, quote_name
+from zoneflow.operators.columns import nested_as_json
+
+# 2^14 registers: distinct counts have a standard error below 1 percent.
+SKETCH_BITS = 14
+# Approximate quantiles are off by at most one in this many rows.
+QUANTILE_ACCURACY = 1000
+
+
+def approximate_profile(rows: DataFrame) -> DataFrame:
+    """Exact row and null counts, with estimated distinct counts and medians, from one scan."""
+
+    def statistics(field: StructField) -> dict[str, Column]:
+        value = column(field.name)
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        numeric = isinstance(field.dataType, NumericType)
+        median = F.percentile_approx(value.cast("double"), 0.5, QUANTILE_ACCURACY) if numeric else F.lit(None)
+        return {
+            "n_rows": F.count("*"),
+            "n_nulls": F.count("*") - F.count(value),
+            "approx_distinct": F.hll_sketch_estimate(sketch),
+            "approx_median": median.cast("double"),
+        }
+
+    rows = nested_as_json(rows)
+    return _aggregate_columns(rows, rows.schema.fields, statistics)
+
+
+def frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
+    """The values that dominate each text column, with an ``approx_count``, from one scan.
+
+    Every value that makes up ``share`` of a column's ``n_values`` is returned, and none below half of it.
+    """
+    fields = [field for field in rows.schema if isinstance(field.dataType, StringType)]
+    if not fields:
+        raise ValueError("there is no text column")
+    # The sketch's counts are off by less than 3.5 / tracked of the values, here under a quarter of the share.
+    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+
+    def statistics(field: StructField) -> dict[str, Column]:
+        name = quote_name(field.name)
+        top = F.expr(f"approx_top_k({name}, {reported}, {tracked}) FILTER (WHERE {name} IS NOT NULL)")
+        return {"top": top, "n_values": F.count(column(field.name))}
+
+    return (
+        _aggregate_columns(rows, fields, statistics)
+        .select("column_name", F.inline("top").alias("frequent_value", "approx_count"), "n_values")
+        .where(F.col("approx_count") >= 0.75 * share * F.col("n_values"))
+    )
 
 
 def daily_sketches(rows: DataFrame, day: Column, value: Column) -> DataFrame:
@@ -39,3 +90,17 @@ def running_distinct(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(merged.over(by_day.rangeBetween(-6, 0))).alias("approx_week"),
         F.hll_sketch_estimate(merged.over(by_day)).alias("approx_to_date"),
     )
+
+
+def _aggregate_columns(
+    rows: DataFrame, fields: Sequence[StructField], statistics: Callable[[StructField], Mapping[str, Column]]
+) -> DataFrame:
+    """Compute the statistics of all fields in one aggregation, and give each field a row."""
+    structs = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            *(value.alias(name) for name, value in statistics(field).items()),
+        )
+        for field in fields
+    )
+    return rows.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))

@@ -48,12 +48,7 @@ def merge_updates(updates: DataFrame, table: KeyedTable) -> None:
     latest = latest_updates(updates).unionByName(updates.where(F.col("id").isNull()))
     fields = {name: f"source.{name}" for name in PERSON_FIELDS}
     with scratch.staged(latest, "updates") as source:
-        table.merge(
-            source,
-            condition="target.id = source.id",
-            update={**fields, "merge_action": "'updated'"},
-            insert={"id": "source.id", **fields, "merge_action": "'inserted'"},
-        )
+        table.merge(source, {**fields, "merge_action": "'updated'"}, {**fields, "merge_action": "'inserted'"})
 
 
 def daily_conflicts(people: DataFrame, updates: DataFrame) -> DataFrame:
@@ -84,6 +79,5 @@ def daily_conflicts(people: DataFrame, updates: DataFrame) -> DataFrame:
 
 def person_history(people: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each person in the order of ``changed_at``, starting from their stored row if any."""
-    timed = latest_per_key(updates.where(F.col("id").isNotNull()), ["id", "changed_at"], ["update_id"])
-    entries = timed.select("id", *PERSON_FIELDS, F.col("changed_at").alias("valid_from"))
-    return version_history(entries.unionByName(people, allowMissingColumns=True), ["id"], PERSON_FIELDS)
+    timed = updates.where(F.col("id").isNotNull()).withColumnRenamed("changed_at", "valid_from")
+    return version_history(timed.unionByName(people, allowMissingColumns=True), ["id"], PERSON_FIELDS, "update_id")

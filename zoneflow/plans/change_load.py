@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from zoneflow.functions.times import as_utc
 from zoneflow.operators.chain import Step, apply_steps
 from zoneflow.tables.cursors import Cursor
+from zoneflow.tables.loads import load_id_after
 
 log = logging.getLogger(__name__)
 
@@ -25,20 +26,32 @@ def load_changes(
     cursor: Cursor,
     clock: datetime,
     full_load: bool = False,
+    load_starts: Iterable[datetime] = (),
 ) -> bool:
-    """Transform and write the changes from the cursor to the clock, and tell whether anything was written.
+    """Transform and write the changes from the cursor to the clock, and tell whether there were new ones.
 
     ``read`` gives the changes of an interval, like :meth:`~zoneflow.tables.changes.ChangeFeed.between`.
     ``write`` gets the rows and a load id, and must replace an earlier write with that id: it is the same
     when a run that stopped before storing its cursor is started again. A run without changes leaves the
     cursor alone. A full load starts from the cursor's default and always writes.
+
+    After a rewind, the changes since then are written again. Where ``write`` appends, pass the table's
+    :meth:`~zoneflow.tables.loads.LoadTable.load_starts`, so that they replace the loads that held them.
     """
-    start = as_utc(cursor.default) if full_load else cursor.get()
+    start = as_utc(cursor.default)
+    if not full_load:
+        position = cursor.position()
+        for load_start, load_end in position.reopened(load_starts):
+            write(apply_steps(read(load_start, load_end), steps), load_id_after(load_start))
+        start = position.furthest
+        if position.rewound:
+            cursor.set(start)
+
     changes = read(start, clock)
     if not full_load and changes.isEmpty():
         log.info("no changes for %s since %s", cursor.key.to_dataset_name, start)
         return False
-    write(apply_steps(changes, steps), f"after-{start:%Y%m%dT%H%M%S.%f}")
+    write(apply_steps(changes, steps), load_id_after(start))
     cursor.set(clock)
     log.info("loaded the changes for %s from %s to %s", cursor.key.to_dataset_name, start, clock)
     return True

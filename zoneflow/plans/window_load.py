@@ -15,7 +15,7 @@ from zoneflow.functions.expressions import once
 from zoneflow.functions.times import as_utc, utc_date, utc_midnight
 from zoneflow.plans.calendar import lag_cutoff, plan_windows
 from zoneflow.sources.http import accepted_payload, failure_of
-from zoneflow.tables.cursors import CURSOR_KEY, CursorStore
+from zoneflow.tables.cursors import CursorStore
 
 WINDOW_KEY = ["source", "window_day"]
 
@@ -89,10 +89,9 @@ class WindowLoad:
             windows = scratch.keep(self._judge_windows(due, pages), "windows")
             loaded = windows.where(F.col("outcome") == "loaded").select(*WINDOW_KEY, "window_end")
             write(pages.drop("n_items", "failure").join(loaded, WINDOW_KEY))
-        progress = _progress(cursors, windows)
-        advanced = progress.where(F.col("cursor_after") > F.col("cursor_before"))
-        store.set(advanced.select(*CURSOR_KEY, utc_midnight("cursor_after").alias("delta_state")))
-        return LoadReport(windows, progress.drop(*CURSOR_KEY))
+        reached = loaded.groupBy("source").agg(utc_midnight(F.max("window_end")).alias("delta_state"))
+        store.set(self.cursor_keys(reached))
+        return LoadReport(windows, _progress(cursors, windows))
 
     def cursor_keys(self, sources: DataFrame) -> DataFrame:
         """Add the cursor key and ``default_state`` of each ``source``."""
@@ -144,7 +143,6 @@ def _progress(cursors: DataFrame, windows: DataFrame) -> DataFrame:
     )
     cursor_before = utc_date("delta_state")
     return cursors.join(totals, "source", "left").select(
-        *CURSOR_KEY,
         "source",
         cursor_before.alias("cursor_before"),
         F.coalesce("loaded_until", cursor_before).alias("cursor_after"),

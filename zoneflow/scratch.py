@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from zoneflow import storage
 
@@ -51,6 +52,13 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def keep_and_count(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
+    """Like :func:`keep`, and count the rows that meet a condition on the way, which saves a job."""
+    counts = Observation()
+    copy = keep(rows.observe(counts, F.count_if(condition).alias("n_rows")), label)
+    return copy, counts.get["n_rows"]
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`keep`, but the copy is removed once the block succeeds. After a failure it stays."""

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +73,16 @@ class CsvDrops:
         folders = self._list(f"year={{{years}}}/month=*/day=*")
         return [folder for folder in folders if (day := _date_of(folder)) and after < day <= through]
 
+    def folders_of(self, days: Collection[date]) -> list[str]:
+        """The folders that exist for some days."""
+        folders = self.folders_between(min(days) - timedelta(days=1), max(days)) if days else []
+        return [folder for folder in folders if _date_of(folder) in days]
+
+    def files(self, folders: Sequence[str]) -> DataFrame:
+        """The ``dwh_filename`` of each file in some days' folders. None of them is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
+        return with_source_file(listing.where(in_dated_folder(_FILE_PATH)), self.zone).select(SOURCE_FILE)
+
     def read(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some days' folders, in one scan. Files of other days are not even listed."""
         by_root: dict[str, list[str]] = {}

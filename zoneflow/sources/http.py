@@ -6,8 +6,10 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from http.client import HTTPException
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -61,7 +63,7 @@ class Response(NamedTuple):
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often to try after a rate limit or an outage, and how long to wait. Each wait doubles."""
+    """How often to try after a rate limit, an outage or a broken connection. Each wait doubles."""
 
     max_attempts: int = 3
     first_wait_seconds: float = 12.0
@@ -104,14 +106,14 @@ class HttpClient:
     _next_request_at: float = field(default=0.0, init=False, repr=False)
 
     def send(self, request: Request) -> Response:
-        """The reply to the last attempt that the retry policy allows."""
-        response = self._send_paced(request)
+        """The reply to the last attempt that the retry policy allows, or that attempt's error."""
         for wait in self.retry.waits():
-            if response.status not in self.retry.statuses:
-                break
+            with suppress(OSError, HTTPException):
+                response = self._send_paced(request)
+                if response.status not in self.retry.statuses:
+                    return response
             time.sleep(wait)
-            response = self._send_paced(request)
-        return response
+        return self._send_paced(request)
 
     def _send_paced(self, request: Request) -> Response:
         if self.requests_per_second:

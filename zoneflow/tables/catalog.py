@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from zoneflow import storage
 from zoneflow.functions.expressions import quote_name
-from zoneflow.operators.profile import profile
+from zoneflow.operators.profile import profile_all
 from zoneflow.session import small_frame
 from zoneflow.tables.table import Table
 
@@ -124,12 +124,14 @@ def schema_summary(spark: SparkSession, schema_pattern: str = ".*") -> DataFrame
 
 def inventory(spark: SparkSession, names: Sequence[TableName]) -> DataFrame:
     """One row per column of each table, with its place, its type and the table's row count."""
-    return _for_each_table(spark, names, _describe_columns)
+    tables = enumerate(_read_tables(spark, names))
+    described = (_describe_columns(table).withColumn("table_no", F.lit(table_no)) for table_no, table in tables)
+    return _with_names(reduce(DataFrame.unionByName, described), names)
 
 
 def profile_tables(spark: SparkSession, names: Sequence[TableName]) -> DataFrame:
     """The exact :func:`~zoneflow.operators.profile.profile` of each table."""
-    return _for_each_table(spark, names, profile)
+    return _with_names(profile_all(_read_tables(spark, names)), names)
 
 
 def _details(spark: SparkSession, name: TableName) -> dict[str, Any]:
@@ -148,18 +150,16 @@ def _describe_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows")).select(F.inline(F.array(*columns)), "n_rows")
 
 
-def _for_each_table(
-    spark: SparkSession, names: Sequence[TableName], describe: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _read_tables(spark: SparkSession, names: Sequence[TableName]) -> list[DataFrame]:
     if not names:
         raise LookupError("there is no table to describe")
-    described = (
-        describe(spark.table(str(name))).select(
-            F.lit(name.schema_name).alias("schema_name"), F.lit(name.table_name).alias("table_name"), "*"
-        )
-        for name in names
-    )
-    return reduce(DataFrame.unionByName, described)
+    return [spark.table(str(name)) for name in names]
+
+
+def _with_names(described: DataFrame, names: Sequence[TableName]) -> DataFrame:
+    """Replace ``table_no``, a place in ``names``, by the names of the schema and the table."""
+    _, schema_names, table_names = (F.lit(list(part))[F.col("table_no")] for part in zip(*names, strict=True))
+    return described.select(schema_names.alias("schema_name"), table_names.alias("table_name"), "*").drop("table_no")
 
 
 def _location(spark: SparkSession, path: str) -> str:

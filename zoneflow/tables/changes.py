@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from zoneflow import scratch
-from zoneflow.functions.times import as_utc, utc_date_sql
+from zoneflow.functions.times import as_utc, from_micros, utc_date_sql
 from zoneflow.operators.changes import (
     CHANGE_COLUMNS,
     DELETE,
@@ -21,7 +21,7 @@ from zoneflow.operators.changes import (
     live_rows,
 )
 from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.operators.keyed import latest_per_key
+from zoneflow.operators.keyed import distinct_keys, latest_per_key
 from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
 from zoneflow.tables.table import PartitionValue, Table
@@ -48,7 +48,7 @@ class ChangeFeed:
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The changes committed after ``start`` and up to and including ``end``; there may be none."""
         first, last = str(as_utc(start).date()), str(as_utc(end).date())
-        days = {day for day in self._stored.partition_values(_COMMIT_DAY.name) if first <= day <= last}
+        days = {day for day in self.partition_values(_COMMIT_DAY.name) if first <= day <= last}
         return changes_between(self.read_partitions(_COMMIT_DAY.name, days), start, end)
 
     def versions(self, first: int, last: int) -> DataFrame:
@@ -59,10 +59,28 @@ class ChangeFeed:
         """The changes with these values in one of the feed's partition columns."""
         return self._stored.read_partitions(name, values).drop(_COMMIT_DAY.name)
 
+    def partition_values(self, name: str) -> set[PartitionValue]:
+        """The values that one of the feed's partition columns has."""
+        return self._stored.partition_values(name)
+
     def last_version(self) -> int:
         """The version of the latest commit, or 0 before the first."""
         return max(self._versions(), default=0)
 
+    def settled_until(self, clock: datetime) -> datetime:
+        """How far a consumer may move its cursor at ``clock``, even while a producer is running.
+
+        A commit is timed when it starts, but appears when it ends. So one that is still being written may be
+        timed before ``clock``, but not before the latest that can be seen.
+        """
+        version = self.last_version()
+        latest = self.versions(version, version).select(F.unix_micros("commit_timestamp")).first()
+        return min(as_utc(clock), from_micros(latest[0] if latest else 0))
+
+    def recover(self) -> None:
+        """Finish a commit that was interrupted while it was being swapped in."""
+        self._stored.recover()
+
     def record(self, changes: DataFrame) -> None:
         """Store whole commits, already numbered and timed. Recording one again replaces it."""
         self._stored.replace_partitions(changes.hint("rebalance", "commit_version"))
@@ -72,6 +90,7 @@ class ChangeFeed:
 
         It is timed now by default. A consumer whose cursor has passed ``committed_at`` will not see it.
         """
+        self.recover()
         version = self.last_version() + 1
         inserts = added.withColumn("change_type", F.lit(INSERT))
         deletes = removed.withColumn("change_type", F.lit(DELETE))
@@ -83,7 +102,7 @@ class ChangeFeed:
         return version
 
     def _versions(self) -> set[int]:
-        return set(map(int, self._stored.partition_values("commit_version")))
+        return set(map(int, self.partition_values("commit_version")))
 
 
 class TrackedTable(LoadTable):
@@ -111,11 +130,21 @@ class TrackedTable(LoadTable):
         self.changes.create_if_absent(self.definition.schema)
         return created
 
+    def recover(self) -> None:
+        """Finish an interrupted write to the table or to its feed."""
+        super().recover()
+        self.changes.recover()
+
+    def recorded_load(self, load_id: str) -> DataFrame:
+        """The rows of one load according to the feed, which lacks those of a write that was stopped halfway."""
+        return live_rows(self.changes.read_partitions(LOAD_ID, {load_id}))
+
     def commit_load(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Write a load and record its rows as inserts, and those of an earlier attempt as deletes."""
         self.write_load(rows, load_id)
-        earlier_attempt = live_rows(self.changes.read_partitions(LOAD_ID, {load_id}))
-        self.changes.commit(earlier_attempt, self.read_load(load_id), committed_at)
+        # Spark need not sort rows whose partition columns it knows to be constant.
+        written = self.read_load(load_id).withColumn(LOAD_ID, F.lit(load_id))
+        self.changes.commit(self.recorded_load(load_id), written, committed_at)
 
     def commit_overwrite(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Make one load the whole table, recording the old rows as deletes and the new as inserts.
@@ -130,14 +159,17 @@ class TrackedTable(LoadTable):
 def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
     """Apply a series of upserts to a keyed table at once, and record what each one changed.
 
-    ``commits`` is as for :func:`~zoneflow.operators.changes.keyed_changes`, and numbered after those
-    already applied. The feed is written first, so repeating a call that stopped records the same changes.
+    ``commits`` is as for :func:`~zoneflow.operators.changes.keyed_changes`. The feed is written first and
+    a commit that it holds is never recorded again, so the last call may be repeated, wherever it stopped.
     """
     feed = ChangeFeed(table)
+    feed.recover()
+    table.recover()
     with scratch.staged(commits, "commits") as staged:
         final = latest_per_key(staged.drop("commit_timestamp"), table.key, ["commit_version"]).drop("commit_version")
         table.create_if_absent(final.schema)
-        affected = table.read().select(*final.columns).join(staged, table.key, "left_semi")
-        feed.record(keyed_changes(affected, staged, table.key))
+        stored = table.read_touched(staged).select(*final.columns)
+        affected = stored.join(distinct_keys(staged, table.key), table.key, "left_semi")
+        feed.record(keyed_changes(affected, staged, table.key).where(F.col("commit_version") > feed.last_version()))
         table.replace(final)
     return feed

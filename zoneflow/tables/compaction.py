@@ -40,6 +40,7 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES, files_per_partit
     """
     if file_bytes < 1 or (files_per_partition is not None and files_per_partition < 1):
         raise ValueError("the wanted file size and count must be at least 1")
+    table.recover()
     partition_by = list(table.definition.partition_by)
     needed = F.lit(files_per_partition) if files_per_partition else F.ceil(F.col("n_bytes") / file_bytes)
     crowded = file_counts(table).where(F.col("n_files") > needed).select(*partition_by, needed.alias("_needed"))

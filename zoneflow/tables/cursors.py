@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from zoneflow import scratch
-from zoneflow.functions.times import as_utc
+from zoneflow.functions.times import as_utc, from_micros
 from zoneflow.operators.keyed import latest_per_key
 from zoneflow.tables.loads import LOAD_ID, LoadTable
 
@@ -32,7 +34,6 @@ _LOG_SCHEMA = StructType(
     [StructField(name, StringType()) for name in CURSOR_KEY]
     + [StructField(name, TimestampType()) for name in ("delta_state", "written_at")]
 )
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def current_cursors(log: DataFrame) -> DataFrame:
@@ -75,13 +76,18 @@ class CursorStore:
 
         The result has ``delta_state`` and ``created``, and does not change with later writes.
         """
-        defaults = wanted.groupBy(*CURSOR_KEY).agg(F.min("default_state").alias("default_state"))
+        stored = F.max(F.struct("written_at", "delta_state"))["delta_state"]
         cursors = scratch.checkpoint(
-            defaults.join(self.current(), CURSOR_KEY, "left").select(
-                *CURSOR_KEY,
-                F.coalesce("delta_state", "default_state").alias("delta_state"),
-                F.col("delta_state").isNull().alias("created"),
+            wanted.select(*CURSOR_KEY, "default_state", F.lit(True).alias("wanted"))
+            .unionByName(self.log(), allowMissingColumns=True)
+            .groupBy(*CURSOR_KEY)
+            .agg(
+                F.coalesce(stored, F.min("default_state")).alias("delta_state"),
+                stored.isNull().alias("created"),
+                F.bool_or("wanted").alias("wanted"),
             )
+            .where("wanted")
+            .drop("wanted")
         )
         created = cursors.where("created")
         if not created.isEmpty():
@@ -108,6 +114,26 @@ class CursorStore:
         return max((int(load_id.partition("_")[0]) for load_id in self._table.partition_values(LOAD_ID)), default=0)
 
 
+class Position(NamedTuple):
+    """Where a cursor stands, and the furthest that it has ever been."""
+
+    state: datetime
+    furthest: datetime
+
+    @property
+    def rewound(self) -> bool:
+        """Whether the cursor has been set back."""
+        return self.state < self.furthest
+
+    def reopened(self, load_starts: Iterable[datetime]) -> list[tuple[datetime, datetime]]:
+        """The start and end of each earlier load that a rewind has reopened, given where all of them started."""
+        if not self.rewound:
+            return []
+        starts = sorted(start for start in load_starts if start < self.furthest)
+        first = max((start for start in starts if start <= self.state), default=self.state)
+        return list(pairwise([first, *(start for start in starts if start > first), self.furthest]))
+
+
 @dataclass(frozen=True)
 class Cursor:
     """The cursor of a single job."""
@@ -118,15 +144,19 @@ class Cursor:
 
     def get(self) -> datetime:
         """The stored time, in UTC. On first use that is the default, which is stored then."""
+        return self.position().state
+
+    def position(self) -> Position:
+        """Like :meth:`get`, but also tells whether the cursor has been set back, and from where."""
         writes = self.store.log()
         for name, value in self.key._asdict().items():
             writes = writes.where(F.col(name) == value)
-        latest_first = writes.orderBy(F.desc("written_at"), F.desc("delta_state"))
-        stored = latest_first.select(F.unix_micros("delta_state")).first()
-        if stored is None:
+        state = F.unix_micros("delta_state")
+        latest, furthest = writes.agg(F.max_by(state, F.struct("written_at", state)), F.max(state)).first()
+        if latest is None:
             self.set(self.default)
-            return as_utc(self.default)
-        return _EPOCH + timedelta(microseconds=stored[0])
+            return Position(as_utc(self.default), as_utc(self.default))
+        return Position(from_micros(latest), from_micros(furthest))
 
     def set(self, state: datetime) -> None:
         """Store a new time, later or earlier."""

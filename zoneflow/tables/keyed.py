@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import all_present, column, quote_name
-from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.operators.joins import MAX_BROADCAST_KEYS
+from zoneflow.operators.columns import GeneratedColumn, with_generated
 from zoneflow.operators.keyed import distinct_keys, replace_by_key, upsert
 from zoneflow.operators.merge import Expression, merge_into
 from zoneflow.tables.loads import LoadTable
@@ -19,6 +18,9 @@ from zoneflow.tables.table import PartitionValue, Table
 
 BUCKET = "key_bucket"
 
+# Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes however wide they are.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class KeyedTable(Table):
     """A table that rewrites the partitions a write touches, and neither reads nor lists any others.
@@ -63,10 +65,11 @@ class KeyedTable(Table):
         if sum(touched.values()) > MAX_BROADCAST_KEYS:
             self.replace_partitions(upsert(stored, batch, self.key, order_by, keep_newer))
         else:
-            # With so few keys, the stored rows of all others can be told apart without shuffling them.
-            keys = F.broadcast(batch.select(*map(column, self.key)))
-            winners = upsert(stored.join(keys, self.key, "left_semi"), batch, self.key, order_by, keep_newer)
-            self.replace_partitions(stored.join(keys, self.key, "left_anti").unionByName(winners))
+            # Only stored rows that may have a rival are sorted by key. Equal hashes merely send a row that way.
+            key_hash = F.xxhash64(*map(column, self.key))
+            hashes, contested = F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash")
+            winners = upsert(stored.join(hashes, contested, "left_semi"), batch, self.key, order_by, keep_newer)
+            self.replace_partitions(stored.join(hashes, contested, "left_anti").unionByName(winners))
         return set(touched)
 
     def replace(self, batch: DataFrame) -> None:
@@ -106,16 +109,22 @@ class KeyedTable(Table):
         """
         if moved := sorted(set(update) & {*self.key, self.partition}):
             raise ValueError(f"a merge cannot update the key or partition columns {moved}")
+        self.recover()
         if condition is None:
-            quoted = {name: quote_name(name) for name in self.key}
-            condition = " AND ".join(f"target.{name} = source.{name}" for name in quoted.values())
-            insert = {**insert, **{name: f"source.{quoted[name]}" for name in self.key}}
-            keys = self.conform(source.select(*quoted.values()).to(self.definition.schema))
-            target = self.read_partitions(self.partition, self._partitions_of(keys))
+            on, target = self.key, self.read_touched(source)
+            insert = {**insert, **{name: f"source.{quote_name(name)}" for name in self.key}}
         else:
-            target = self.read()
+            on, target = condition, self.read()
         target = target.drop(*(rule.name for rule in self.definition.generated))
-        self.replace_partitions(merge_into(target, source, condition, update, insert))
+        self.replace_partitions(merge_into(target, source, on, update, insert))
+
+    def read_touched(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those partitions that the keys of ``rows`` fall in."""
+        partitions = self.partition_values(self.partition)
+        if partitions:
+            keys = rows.select(*map(column, self.key)).to(self.definition.schema)
+            partitions = self._partitions_of(with_generated(keys, self.definition.generated))
+        return self.read_partitions(self.partition, partitions)
 
     def _partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         return {value for (value,) in rows.select(self._partition_value()).distinct().collect()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from zoneflow import storage
+from zoneflow.functions.times import as_utc
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.keyed import latest_per_key
-from zoneflow.tables.table import Table
+from zoneflow.tables.table import MARK_SUCCESS, Table
 
 LOAD_ID = "load_id"
 
+_AFTER = "after-"
+
+
+def load_id_after(cursor: datetime | date) -> str:
+    """The name of the load that starts from a cursor."""
+    return _AFTER + as_utc(cursor).replace(tzinfo=None).isoformat().replace(":", "")
+
 
 class AppendOutcome(StrEnum):
     """What became of a load that was offered to a table."""
@@ -53,7 +62,7 @@ class LoadTable(Table):
         """Store ``rows`` as the whole content of one load."""
         folder = self._load_folder(load_id)
         rows = self.conform(rows.withColumn(LOAD_ID, F.lit(load_id))).drop(LOAD_ID)
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {"partitionOverwriteMode": "static", **MARK_SUCCESS}
         self._writer(rows).options(**options).mode("overwrite").parquet(folder)
 
     def append_once(self, rows: DataFrame, load_id: str) -> AppendOutcome:
@@ -69,6 +78,11 @@ class LoadTable(Table):
         """The rows of one load, without listing the files of any other."""
         return self._read_folders(storage.list_folders(self.spark, self._load_folder(load_id)))
 
+    def load_starts(self) -> list[datetime]:
+        """The cursors that the loads named by :func:`load_id_after` started from."""
+        load_ids = self.partition_values(LOAD_ID)
+        return [as_utc(load_id.removeprefix(_AFTER)) for load_id in load_ids if load_id.startswith(_AFTER)]
+
     def _load_folder(self, load_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
             raise ValueError(f"a load id may hold letters, digits, '.', '_' and '-', unlike {load_id!r}")

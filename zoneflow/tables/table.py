@@ -18,7 +18,11 @@ from zoneflow.operators.columns import GeneratedColumn, with_generated
 # The text of a partition column's value, as in the name of its folder, or None for null.
 PartitionValue = str | None
 
+# A writer's option for the _SUCCESS file, which some clusters turn off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_RECOVERED_MARKER = "_RECOVERED"
 
 
 class SchemaMismatchError(ValueError):
@@ -26,7 +30,7 @@ class SchemaMismatchError(ValueError):
 
 
 class InterruptedWriteError(RuntimeError):
-    """A table is missing rows that a finished write had not moved in yet."""
+    """A table cannot be read, because a write has swapped in only some of its partitions."""
 
 
 @dataclass(frozen=True)
@@ -131,10 +135,10 @@ class Table:
         return self._read_folders([folder for value, folder in self._partition_folders(name) if value in values])
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as the table would store them. Creates the table, or checks the rows against it."""
+        """``rows`` as the table would store them. Creates or recovers the table, and checks the rows against it."""
         self.create_if_absent(rows.schema)
         self.definition.check(rows.schema)
-        self._require_no_interrupted_swap()
+        self.recover()
         return self._in_column_order(with_generated(rows, self.definition.generated))
 
     def append(self, rows: DataFrame) -> None:
@@ -164,16 +168,31 @@ class Table:
         rows = self.conform(rows)
         if not self.definition.partition_by:
             raise ValueError(f"the table at {self.path} has no partitions to replace")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.data_path)
+        self._swap_in(rows)
 
-    def _require_no_interrupted_swap(self) -> None:
-        """Writing on would make the loss of a partition permanent that was taken out but not yet put in."""
-        for folder in storage.list_folders(self.spark, f"{self.data_path}/.spark-staging-*"):
-            if storage.exists(self.spark, f"{folder}/_SUCCESS"):
-                raise InterruptedWriteError(
-                    f"a job died while replacing partitions: move those in {folder} into the table and remove it"
-                )
+    def recover(self) -> None:
+        """Finish a write whose job died while Spark was swapping its partitions in, one after another.
+
+        The table cannot be read until then. Every write starts with this, so only a job that reads the
+        table before writing to it has to call it.
+        """
+        for staging in self._interrupted_swaps():
+            if stranded := storage.list_folders(self.spark, f"{staging}/*=*"):
+                self._swap_in(self._scan(staging, stranded))
+            storage.create_file(self.spark, f"{staging}/{_RECOVERED_MARKER}", b"")
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        options = {"partitionOverwriteMode": "dynamic", **MARK_SUCCESS}
+        self._writer(rows).options(**options).mode("overwrite").parquet(self.data_path)
+
+    def _interrupted_swaps(self) -> list[str]:
+        """Spark's staging folders of the writes whose tasks all succeeded, but which did not finish."""
+        return [
+            staging
+            for staging in storage.list_folders(self.spark, f"{self.data_path}/.spark-staging-*")
+            if storage.exists(self.spark, f"{staging}/_SUCCESS")
+            and not storage.exists(self.spark, f"{staging}/{_RECOVERED_MARKER}")
+        ]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition_by = [name for name in self.definition.partition_by if name in rows.columns]
@@ -188,9 +207,14 @@ class Table:
         return [(None if text == _NULL_FOLDER else text, folder) for text, folder in zip(texts, folders, strict=True)]
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if self.definition.partition_by and self._interrupted_swaps():
+            raise InterruptedWriteError(f"a write to {self.path} is half done; if its job has died, run it again")
+        return self._scan(self.data_path, folders)
+
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.definition.schema)
         # The limit tells Spark that there are no rows, so that it leaves out joins and unions with them.
-        rows = reader.option("basePath", self.data_path).parquet(*folders) if folders else reader.parquet().limit(0)
+        rows = reader.option("basePath", root).parquet(*folders) if folders else reader.parquet().limit(0)
         return self._in_column_order(rows)
 
     def _in_column_order(self, rows: DataFrame) -> DataFrame:

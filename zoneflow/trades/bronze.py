@@ -5,15 +5,13 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zoneflow import scratch
 from zoneflow.functions.paths import path_after_host
 from zoneflow.functions.text import day_first_date_sql
 from zoneflow.operators.chain import Step
-from zoneflow.operators.changes import weight
 from zoneflow.operators.columns import SOURCE_FILE, GeneratedColumn, conform, with_load_time
-from zoneflow.plans.folder_load import FolderLoad, load_folders
+from zoneflow.plans.calendar import Period
+from zoneflow.plans.folder_load import FolderLoad, add_missing_files, load_folders, load_late_files
 from zoneflow.sources.csv_files import FOLDER_COLUMNS, CsvDrops, string_schema
 from zoneflow.tables.changes import TrackedTable
 from zoneflow.tables.cursors import Cursor, CursorKey
@@ -67,22 +65,22 @@ def load_bronze(
     return load_folders(drops(spark, zones, folder), steps, table, cursor, clock, step, full_load)
 
 
+def load_late_drops(spark: SparkSession, zones: Zones, clock: datetime, origin: datetime = ORIGIN) -> DataFrame:
+    """Add the drops dated after ``origin`` that arrived behind the cursor, and return their ``dwh_filename``."""
+    passed = Period(origin.date(), bronze_cursor(spark, zones).get().date())
+    return load_late_files(drops(spark, zones), [Step(to_bronze, clock=clock)], bronze_table(spark, zones), passed)
+
+
 def backfill(lines: DataFrame, files: DataFrame, table: TrackedTable, clock: datetime) -> int:
-    """Add the lines of those ``files`` that the table lacks, and return how many files that were.
+    """Add those of some ``files`` that the table lacks from an archive of ``lines``, and return how many that were.
 
-    ``files`` has ``file_uri`` and ``arrived_at``, like :func:`~zoneflow.trades.landing.missed_files`. No
-    cursor moves. The load is named after its earliest arrival, which a restart finds again.
+    ``files`` has ``file_uri``, like :func:`~zoneflow.trades.landing.missed_files`. No cursor moves.
     """
 
-    def bronze_rows(wanted: DataFrame) -> DataFrame:
+    def rows_of(wanted: DataFrame) -> DataFrame:
         rows = data_lines(lines.join(wanted, "file_uri", "left_semi"))
         return with_load_time(rows.select(*export.COLUMNS.values(), SOURCE_FILE), clock)
 
-    table.create_if_absent(bronze_rows(files).schema)
-    held = table.changes.read().groupBy(SOURCE_FILE).agg(F.sum(weight()).alias("n_rows")).where(F.col("n_rows") > 0)
-    named = files.select("file_uri", "arrived_at", path_after_host("file_uri", STORAGE_HOST).alias(SOURCE_FILE))
-    with scratch.staged(named.join(held, SOURCE_FILE, "left_anti"), "backfill") as lacking:
-        n_files, earliest = lacking.agg(F.count("*"), F.unix_micros(F.min("arrived_at"))).first()
-        if n_files:
-            table.commit_load(bronze_rows(lacking), f"late-{earliest}")
-    return n_files
+    table.create_if_absent(rows_of(files).schema)
+    named = files.select("file_uri", path_after_host("file_uri", STORAGE_HOST).alias(SOURCE_FILE))
+    return add_missing_files(table, named, rows_of).count()

@@ -137,14 +137,23 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines).join(wide_headers, "file_uri", "left").withColumn("reason", reason)
 
 
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that cannot be typed, as they were sent, each with the first ``reason`` why."""
+    return _failing(checked_lines(lines))
+
+
 def quarantine(lines: DataFrame, passed: Table, failed: Table) -> None:
     """Write every data line to exactly one table: typed to ``passed``, or with its reason to ``failed``."""
-    checked, reason = checked_lines(lines), F.col("reason")
-    failed.overwrite(checked.where(reason.isNotNull()).select("file_uri", "line_no", "line_text", "reason"))
-    good = checked.where(reason.isNull()).select("file_uri", "line_no", *export.COLUMNS.values())
+    checked = checked_lines(lines)
+    failed.overwrite(_failing(checked))
+    good = checked.where(F.col("reason").isNull()).select("file_uri", "line_no", *export.COLUMNS.values())
     passed.overwrite(typed_transactions(good))
 
 
+def _failing(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select("file_uri", "line_no", "line_text", "reason")
+
+
 def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.trim("line_text") != "")
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from zoneflow import scratch
 from zoneflow.functions.text import day_first_date, localized_decimal, surrogate_key, trimmed
@@ -32,6 +33,11 @@ INSTRUMENT_ACTIVITY = "instrument_activity"
 ORIGIN = datetime(2023, 12, 1, tzinfo=UTC)
 BEFORE_ANY_COMMIT = datetime(1900, 1, 1, tzinfo=UTC)
 
+_ACTIVITY_SCHEMA = (
+    "instrument_name STRING, first_seen DATE, last_seen DATE, n_changes BIGINT, last_commit BIGINT, "
+    "inserted_in INT, updated_in INT"
+)
+
 
 def typed_transactions(bronze: DataFrame, decimal_mark: str = ",", group_mark: str = ".") -> DataFrame:
     """Replace the six text fields by typed ones. A bad value becomes null, and its row stays."""
@@ -115,7 +121,8 @@ def load_silver_changes(
     chain = [Step(typed_transactions), Step(_stamped, loaded_until=clock), *steps]
     if not table.exists():
         table.create_if_absent(apply_steps(read(clock, clock), chain).schema)
-    load_changes(read, chain, table.write_load, _cursor(spark, zones, TRANSACTION_CHANGES, ORIGIN), clock)
+    cursor = _cursor(spark, zones, TRANSACTION_CHANGES, ORIGIN)
+    load_changes(read, chain, table.write_load, cursor, clock, load_starts=table.load_starts())
     return table
 
 
@@ -138,40 +145,54 @@ def merge_instrument_activity(
 ) -> KeyedTable:
     """Fold the rows added to bronze since the last run into a table with one row per instrument.
 
-    Each row keeps the load that last changed it and its count before that load. A load that is run
-    again therefore replaces its own share instead of adding it twice, even if it now reaches further.
+    Each row remembers the last commit that it has counted. So nothing is counted twice when changes are
+    read again, after a stop or a rewind.
     """
     table = KeyedTable.bucketed(spark, f"{zones.silver}/{INSTRUMENT_ACTIVITY}", ["instrument_name"])
-    chain = [Step(_added_per_instrument, run_no=run_no)]
-    if not table.exists():
-        table.create_if_absent(apply_steps(read(clock, clock), chain).withColumn(LOAD_ID, F.lit("")).schema)
-    n_before = f"if(target.{LOAD_ID} = source.{LOAD_ID}, target.n_changes_before, target.n_changes)"
+    table.create_if_absent(DataType.fromDDL(_ACTIVITY_SCHEMA))
+    table.recover()
     update = {
         "first_seen": "least(target.first_seen, source.first_seen)",
         "last_seen": "greatest(target.last_seen, source.last_seen)",
-        "n_changes": f"{n_before} + source.n_changes",
-        "n_changes_before": n_before,
-        "updated_in": "source.updated_in",
-        LOAD_ID: f"source.{LOAD_ID}",
+        "n_changes": "target.n_changes + source.n_changes",
+        "last_commit": "source.last_commit",
+        "updated_in": F.lit(run_no),
     }
+    insert = {name: f"source.{name}" for name in ("first_seen", "last_seen", "n_changes", "last_commit")}
+    insert |= {"inserted_in": F.lit(run_no), "updated_in": F.lit(run_no)}
 
-    def merge(activity: DataFrame, load_id: str) -> None:
-        with scratch.staged(activity.withColumn(LOAD_ID, F.lit(load_id)), "activity") as source:
-            table.merge(source, update, insert={name: f"source.{name}" for name in source.columns})
+    def merge(additions: DataFrame, _load_id: str) -> None:
+        with scratch.staged(_uncounted_activity(additions, table.read()), "activity") as source:
+            table.merge(source, update, insert)
 
-    load_changes(read, chain, merge, _cursor(spark, zones, INSTRUMENT_ACTIVITY, BEFORE_ANY_COMMIT), clock)
+    cursor = _cursor(spark, zones, INSTRUMENT_ACTIVITY, BEFORE_ANY_COMMIT)
+    load_changes(read, [Step(typed_transactions), Step(_additions_per_commit)], merge, cursor, clock)
     return table
 
 
-def _added_per_instrument(changes: DataFrame, run_no: int) -> DataFrame:
-    return instruments(typed_transactions(changes.where(is_addition()))).select(
-        "instrument_name",
-        "first_seen",
-        "last_seen",
-        F.col("n_transactions").alias("n_changes"),
-        F.lit(run_no).alias("inserted_in"),
-        F.lit(run_no).alias("updated_in"),
-        F.lit(0).cast("long").alias("n_changes_before"),
+def _additions_per_commit(changes: DataFrame) -> DataFrame:
+    return (
+        changes.where(is_addition() & F.col("instrument_name").isNotNull())
+        .groupBy("instrument_name", "commit_version")
+        .agg(
+            F.min("updated_on").alias("first_seen"),
+            F.max("updated_on").alias("last_seen"),
+            F.count("*").alias("n_changes"),
+        )
+    )
+
+
+def _uncounted_activity(additions: DataFrame, stored: DataFrame) -> DataFrame:
+    return (
+        additions.join(stored.select("instrument_name", "last_commit"), "instrument_name", "left")
+        .where(F.col("last_commit").isNull() | (F.col("commit_version") > F.col("last_commit")))
+        .groupBy("instrument_name")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_changes").alias("n_changes"),
+            F.max("commit_version").alias("last_commit"),
+        )
     )
 
 
