@@ -152,8 +152,17 @@ def test_a_long_chain_with_a_shared_input_takes_few_passes(spark):
     assert passes.call_count <= 12
 
 
+def test_paths_through_a_hub_in_a_loop_are_extended_hop_by_hop(spark):
+    spokes = spark.range(1, 41)
+    links = spokes.selectExpr("id AS src", "0L AS dst").union(spokes.selectExpr("0L", "id"))
+    paths = graph.shortest_paths(links)
+    assert_rows(paths.groupBy("hops").count(), [(1, 2 * 40), (2, 40 * 39)])
+    assert graph._affordable_stride(paths, reach=2) == 1
+
+
 def test_a_graph_may_be_empty(frame):
     nodes, links = frame([], "node int"), frame([], "src int, dst int")
+    assert graph.shortest_paths(links).isEmpty()
     assert graph.depths(nodes, links).isEmpty()
     assert graph.strong_components(nodes, links).isEmpty()
 

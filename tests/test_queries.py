@@ -6,6 +6,8 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from zoneflow.datasets import read_dataset
+from zoneflow.industry.expected_sql import INDUSTRY_PAGED_FETCH
+from zoneflow.industry.paging import paging_outcomes
 from zoneflow.meters.expected_sql import METER_OUTLIER_READINGS
 from zoneflow.meters.quality import outliers
 from zoneflow.ready_made import QUERIES
@@ -40,3 +42,8 @@ def test_query_returns_what_its_sql_states(spark, data_dir, query, sql):
 def test_outliers_are_the_same_when_meters_are_too_large_for_one_task(spark, data_dir):
     found = outliers(read_dataset(spark, data_dir, "meter_readings"), max_rows_per_key=10)
     assert_same_rows(found, run_sql(METER_OUTLIER_READINGS, data_dir))
+
+
+def test_paging_ends_the_same_when_requests_have_too_many_pages_for_one_row(spark, data_dir):
+    outcomes = paging_outcomes(read_dataset(spark, data_dir, "industry_responses"), max_pages_per_row=1)
+    assert_same_rows(outcomes, run_sql(INDUSTRY_PAGED_FETCH, data_dir))

@@ -14,6 +14,7 @@ from zoneflow.tables.changes import ChangeFeed, TrackedTable, upsert_with_change
 from zoneflow.tables.compaction import compact, file_counts, write_compact
 from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LoadTable, VersionedTable
+from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import InterruptedWriteError, SchemaMismatchError, Table
 
 DECADE = GeneratedColumn("decade", "bigint", "id div 10")
@@ -73,6 +74,17 @@ def test_rewrite_may_read_its_own_table_and_survives_a_failure(spark, path, rows
     assert_rows(table.read(), [(2, "b")])
 
 
+def test_a_snapshot_stays_until_its_successor_is_complete_even_if_that_is_empty(spark, path, rows):
+    table = SnapshotTable(spark, path)
+    table.overwrite(rows((1, "a"), (2, "b")))
+    table.overwrite(table.read().where("id = 2"))
+    with pytest.raises(Exception, match=STOPPED):
+        table.overwrite(failing(rows((3, "c")), "value"))
+    assert_rows(table.read(), [(2, "b")])
+    table.overwrite(table.read().where("id = 3"))
+    assert_rows(table.read(), [])
+
+
 def test_a_repeated_load_replaces_its_first_attempt_in_every_partition(spark, path, rows):
     table = LoadTable(spark, path, ["decade"], [DECADE])
     table.write_load(rows((1, "other load")), "first")
@@ -208,6 +220,16 @@ def test_the_feed_adds_up_to_the_table_after_a_stop_between_the_two(spark, path,
     assert_rows(table.read_load("second").select("value"), [("repeat",)])
 
 
+def test_each_overwrite_deletes_only_the_rows_that_are_left_from_earlier_commits(spark, path, rows):
+    table = TrackedTable(spark, path)
+    table.commit_load(rows((1, "a"), (1, "a")), "first")
+    table.commit_overwrite(rows((2, "b")), "second")
+    table.commit_load(rows((3, "c")), "second")
+    table.commit_overwrite(rows((4, "d")), "first")
+    assert_rows(table.changes.versions(4, 4).select("change_type", "id"), [("delete", 3), ("insert", 4)])
+    assert rows_of(table.recorded_rows()) == rows_of(live_rows(table.changes.read())) == rows_of(table.read())
+
+
 def test_a_consumer_does_not_pass_a_commit_that_is_still_being_written(spark, path, rows):
     table, wednesday = TrackedTable(spark, path), TUESDAY + timedelta(days=1)
     table.create_if_absent(rows().schema)

@@ -35,19 +35,21 @@ def day_first_date(name: str) -> Column:
     return F.expr(day_first_date_sql(name))
 
 
-def localized_decimal(
-    text: ColumnOrName, scale: int, decimal_mark: str = ",", group_mark: str = "."
-) -> Column:
-    """A number such as ``-1.234,50`` as ``DECIMAL(18, scale)``, with halves going away from zero.
+def is_localized_decimal(text: ColumnOrName, decimal_mark: str = ",", group_mark: str = ".") -> Column:
+    """Whether a text, once trimmed, is a number such as ``-1.234,50``.
 
     It may have twelve whole digits and four decimals. Grouping is optional but must be by threes, so
-    a number in the opposite notation, such as ``1,234.50``, is null instead of misread.
+    a number in the opposite notation, such as ``1,234.50``, is refused instead of misread.
     """
     whole = rf"(?:[0-9]{{1,12}}|[0-9]{{1,3}}(?:{re.escape(group_mark)}[0-9]{{3}}){{1,3}})"
     fraction = rf"(?:{re.escape(decimal_mark)}[0-9]{{1,4}})?"
-    number = F.trim(text)
-    plain = F.replace(F.replace(number, F.lit(group_mark)), F.lit(decimal_mark), F.lit("."))
-    return F.when(number.rlike(rf"\A-?{whole}{fraction}\z"), plain.try_cast(f"decimal(18,{scale})"))
+    return F.trim(text).rlike(rf"\A-?{whole}{fraction}\z")
+
+
+def localized_decimal(text: ColumnOrName, scale: int, decimal_mark: str = ",", group_mark: str = ".") -> Column:
+    """A text that :func:`is_localized_decimal` as ``DECIMAL(18, scale)``, with halves going away from zero."""
+    plain = F.replace(F.replace(F.trim(text), F.lit(group_mark)), F.lit(decimal_mark), F.lit("."))
+    return F.when(is_localized_decimal(text, decimal_mark, group_mark), plain.try_cast(f"decimal(18,{scale})"))
 
 
 def surrogate_key(name: ColumnOrName) -> Column:

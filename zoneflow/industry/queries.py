@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.datasets import lake_with_cursors, read_dataset
 from zoneflow.functions.times import as_utc
-from zoneflow.industry import loads, replies, reports
+from zoneflow.industry import loads, paging, replies, reports
 from zoneflow.operators import keyed
 from zoneflow.sources.recorded import RecordedService
 from zoneflow.tables.catalog import create_schema, register_table
@@ -46,7 +46,7 @@ def industry_records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the pages of each daily request add up to the total that it announced."""
-    return replies.paging_outcomes(_replies(spark, data_dir))
+    return paging.paging_outcomes(_replies(spark, data_dir))
 
 
 def industry_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import once
-from zoneflow.functions.json import as_integer, as_number, as_string, implied_type, kind_of, parse_object
+from zoneflow.functions.json import as_number, as_string, implied_type, kind_of, parse_object
 from zoneflow.functions.times import parse_utc_time, parse_wall_time
-from zoneflow.operators.keyed import latest_per_key
 from zoneflow.sources.http import accepted_payload
-from zoneflow.sources.recorded import REPLY_ORDER, latest_replies
+from zoneflow.sources.recorded import latest_replies
 
 DAY = ["dataset", "window_day"]
 PAGE = [*DAY, "page_offset"]
@@ -47,45 +46,6 @@ def with_items(replies: DataFrame) -> DataFrame:
     return replies.withColumn("items", once(parse_records(accepted_payload())))
 
 
-def paging_outcomes(replies: DataFrame) -> DataFrame:
-    """Follow each day's pages from offset 0 as a client would, and tell whether it got all records.
-
-    The outcome is ``complete``, ``incomplete`` if the chain breaks off before the announced total, or
-    ``failed`` without a first page. Only three numbers for each page of one request are brought together.
-    """
-    parsed = parse_object(accepted_payload(), "total VARIANT, records ARRAY<STRUCT<HourUTC: STRING>>")
-    sizes = replies.withColumn("parsed", once(parsed)).select(
-        *PAGE,
-        *REPLY_ORDER,
-        F.array_size("parsed.records").alias("size"),
-        as_integer(F.col("parsed.total")).alias("total"),
-    )
-    good = F.col("size").isNotNull()
-    days = (
-        latest_per_key(sizes, PAGE, REPLY_ORDER)
-        .groupBy(*DAY)
-        .agg(
-            F.max(F.when(good & (F.col("page_offset") == 0), F.col("total"))).alias("declared_total"),
-            F.sort_array(F.collect_list(F.when(good, F.struct("page_offset", "size")))).alias("pages"),
-        )
-    )
-
-    def received(n_pages: Column, n_records: Column) -> Column:
-        return F.struct(n_pages.cast("long").alias("n_pages"), n_records.cast("long").alias("n_records"))
-
-    def complete(so_far: Column) -> Column:
-        return (so_far.n_pages > 0) & (so_far.n_records >= F.coalesce("declared_total", F.lit(0)))
-
-    def follow(so_far: Column, page: Column) -> Column:
-        asked_for = (page.page_offset == so_far.n_records) & ~complete(so_far)
-        return F.when(asked_for, received(so_far.n_pages + 1, so_far.n_records + page.size)).otherwise(so_far)
-
-    reached = F.col("reached")
-    outcome = F.when(reached.n_pages == 0, "failed").when(complete(reached), "complete").otherwise("incomplete")
-    followed = days.withColumn("reached", F.aggregate("pages", received(F.lit(0), F.lit(0)), follow))
-    return followed.select(*DAY, "declared_total", "reached.*", outcome.alias("outcome"))
-
-
 def schema_drift(replies: DataFrame) -> DataFrame:
     """The fields whose type on a day differs from that on the dataset's previous day with records.
 

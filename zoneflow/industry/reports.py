@@ -77,6 +77,7 @@ def daily_sector_use(records: DataFrame) -> DataFrame:
     # Comparing whole kWh keeps the order of floating-point additions from deciding a tie.
     peak_hour = F.min_by("hour_utc", F.struct(-F.round(mwh, 3), "hour_utc"))
     days = hours.groupBy(*sector_day).agg(F.sum(mwh).alias("mwh"), peak_hour.alias("peak_hour_utc"))
+    # These windows have one row per sector, and one per calendar day.
     all_sectors = Window.partitionBy("dataset", "local_day")
     week_before = Window.partitionBy("dataset", "dk19_code").orderBy(F.unix_date("local_day")).rangeBetween(-7, -7)
     return days.select(

@@ -117,15 +117,21 @@ SELECT account, window_day,
     payload, max(window_day) OVER (PARTITION BY account) + 1 AS cursor_after
 FROM landed"""
 
-METER_LANDING_TO_DAILY_TABLE = f"""
-WITH {REPLIES}, {_POINTS}, kept AS (
-    SELECT account, meter_id, reading_ts, quantity FROM points JOIN answers USING (response_id)
-    WHERE meter_id IS NOT NULL AND reading_ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account, meter_id, reading_ts ORDER BY window_day DESC, point_no DESC) = 1
-)
+_DAILY_CONSUMPTION = f"""
 SELECT account, meter_id, {danish_date("reading_ts")} AS local_day, count(*) AS n_points,
     count(*) - count(quantity) AS n_missing, {KWH} AS kwh
-FROM kept GROUP BY ALL"""
+FROM (
+    SELECT account, meter_id, reading_ts, quantity FROM points JOIN loaded USING (response_id)
+    WHERE meter_id IS NOT NULL AND reading_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account, meter_id, reading_ts ORDER BY window_day DESC, point_no DESC) = 1
+) GROUP BY ALL"""
+
+METER_LANDING_TO_DAILY_TABLE = f"WITH {REPLIES}, {_POINTS}, loaded AS (SELECT * FROM answers) {_DAILY_CONSUMPTION}"
+
+METER_DAILY_INCREMENTAL_LOAD = f"""
+WITH {REPLIES}, {_POINTS}, loaded AS (
+    SELECT * FROM answers SEMI JOIN ({METER_LANDING_INCREMENTAL_LOAD}) USING (account, window_day)
+) {_DAILY_CONSUMPTION}"""
 
 UPSERT_APPEND_SNAPSHOT = """
 SELECT meter_id, reading_ts, reading_id, quantity, quality, write_no,

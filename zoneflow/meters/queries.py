@@ -53,6 +53,15 @@ def meter_landing_to_daily_table(spark: SparkSession, data_dir: str) -> DataFram
     return loads.build_daily_table(answers, Zones.temporary(spark)).read()
 
 
+def meter_daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's daily consumption after two runs have landed the due days and carried on only those."""
+    service, zones = RecordedService(_series_replies(spark, data_dir), "account"), lake_with_cursors(spark, data_dir)
+    for clock in map(as_utc, ("2023-10-30", "2023-11-06")):
+        loads.land_time_series(service, service.sources(), zones, clock)
+        daily = loads.update_daily_table(spark, zones, clock)
+    return daily.read()
+
+
 def upsert_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings of a table that got the deliveries in three writes and rewrote nothing."""
     received = F.col("received_at")

@@ -6,7 +6,7 @@ shared folder between its passes, and stops when a pass changes nothing.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from zoneflow import scratch
 from zoneflow.operators.joins import attach
 
 HOPS_PER_PASS = 4
+# A pass may try this many new paths for each that is known.
+TRIES_PER_PATH = 8
 
 # Walks around a loop have no longest, so their length stops growing here.
 _ENDLESS = 2**61
@@ -23,21 +25,25 @@ _ENDLESS = 2**61
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Every ``(src, dst)`` of different nodes that a path joins, with its least number of ``hops``.
 
-    Each pass doubles the length covered: a shortest path longer than ``reach`` is one of exactly that
-    length followed by one that is already known. A graph of depth 1,000 takes ten passes.
+    A shortest path longer than the ``reach`` covered so far is one of exactly that length followed by one
+    that is already known. So a pass can double the reach, and a chain of 1,000 takes ten. Around hubs that
+    would try the same pairs over and over, and the pass takes a shorter stride.
     """
-    paths = scratch.checkpoint(links.select("src", "dst", F.lit(1).alias("hops")))
-    reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+    paths = scratch.keep(links.select("src", "dst", F.lit(1).alias("hops")), "paths")
+    # Few paths into a hub become very many beyond it, so they are spread out however small they are.
+    n_tasks, reach = links.sparkSession.sparkContext.defaultParallelism, 1
+    while stride := _affordable_stride(paths, reach):
         extended = (
-            longest.select("src", F.col("dst").alias("via"))
-            .join(paths.withColumnRenamed("src", "via"), "via")
+            paths.where(F.col("hops") == reach)
+            .select("src", F.col("dst").alias("via"))
+            .repartition(n_tasks, "src")
+            .join(paths.where(F.col("hops") <= stride).withColumnRenamed("src", "via"), "via")
             .where(F.col("src") != F.col("dst"))
             .select("src", "dst", (F.col("hops") + reach).alias("hops"))
         )
         shortest = paths.unionByName(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths = scratch.checkpoint(shortest)
-        reach *= 2
+        paths = scratch.keep(shortest, "paths")
+        reach += stride
     return paths
 
 
@@ -74,6 +80,16 @@ def depths(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return walks.select("node", F.col("length").cast("int").alias("depth"))
 
 
+def _affordable_stride(paths: DataFrame, reach: int) -> int:
+    """By how many hops to extend the paths of length ``reach``, judging by counts; 0 if none leads on."""
+    arrivals = paths.where(F.col("hops") == reach).groupBy(F.col("dst").alias("src")).count()
+    per_length = paths.join(arrivals, "src", "left").groupBy("hops").agg(F.count("*"), F.zeroifnull(F.sum("count")))
+    lengths = sorted(per_length.collect())
+    tries = list(accumulate(n_tries for _, _, n_tries in lengths))
+    budget = TRIES_PER_PATH * sum(n_paths for _, n_paths, _ in lengths)
+    return max(sum(n_tries <= budget for n_tries in tries), 1) if any(tries) else 0
+
+
 def _spread(labels: DataFrame, links: DataFrame, until_steady: str) -> DataFrame:
     """Pass the least ``label`` and the ``length`` of the longest walk on along the links, hop by hop.
 

@@ -16,6 +16,7 @@ from zoneflow.operators.json_fields import field_report
 from zoneflow.operators.metadata import metadata_history, set_metadata, set_metadata_many
 from zoneflow.people import updates
 from zoneflow.tables.keyed import BUCKET
+from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
 
@@ -40,7 +41,7 @@ def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of every version of each person, with the period in which it was valid."""
-    table = Table(spark, f"{Zones.temporary(spark).silver}/people_history")
+    table = SnapshotTable(spark, f"{Zones.temporary(spark).silver}/people_history")
     table.overwrite(updates.person_history(_people(spark, data_dir), _updates(spark, data_dir)))
     return table.read()
 

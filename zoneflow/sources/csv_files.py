@@ -68,9 +68,10 @@ class CsvDrops:
         return self.read(self._list("/".join(f"{name}={values.get(name, '*')}" for name in FOLDER_COLUMNS)))
 
     def folders_between(self, after: date, through: date) -> list[str]:
-        """The folders that exist for a span of days."""
-        years = ",".join(f"{year:04}" for year in range(after.year, through.year + 1))
-        folders = self._list(f"year={{{years}}}/month=*/day=*")
+        """The folders that exist for a span of days. The days of other months are not even listed."""
+        first_days = {_date_of(f"{month}/day=01") for month in self._list("year=*/month=*")} - {None}
+        due = sorted(day for day in first_days if after.replace(day=1) <= day <= through)
+        folders = [folder for day in due for folder in self._list(f"year={day.year:04}/month={day.month:02}/day=*")]
         return [folder for folder in folders if (day := _date_of(folder)) and after < day <= through]
 
     def folders_of(self, days: Collection[date]) -> list[str]:

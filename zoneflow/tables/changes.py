@@ -11,15 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from zoneflow import scratch
 from zoneflow.functions.times import as_utc, from_micros, utc_date_sql
-from zoneflow.operators.changes import (
-    CHANGE_COLUMNS,
-    DELETE,
-    INSERT,
-    changes_between,
-    is_addition,
-    keyed_changes,
-    live_rows,
-)
+from zoneflow.operators.changes import CHANGE_COLUMNS, DELETE, INSERT, changes_between, is_addition, keyed_changes
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.keyed import distinct_keys, latest_per_key
 from zoneflow.tables.keyed import KeyedTable
@@ -59,6 +51,12 @@ class ChangeFeed:
         """The changes with these values in one of the feed's partition columns."""
         return self._stored.read_partitions(name, values).drop(_COMMIT_DAY.name)
 
+    def latest(self, name: str, values: Container[PartitionValue] | None = None) -> DataFrame:
+        """For the given values of a partition column, or for all, the changes of the last commit that had any."""
+        in_order = sorted(self._stored.partitions(name), key=lambda it: int(it.values["commit_version"]))
+        folders = {it.values[name]: it.folder for it in in_order if values is None or it.values[name] in values}
+        return self._stored.read_folders(list(folders.values())).drop(_COMMIT_DAY.name)
+
     def partition_values(self, name: str) -> set[PartitionValue]:
         """The values that one of the feed's partition columns has."""
         return self._stored.partition_values(name)
@@ -135,16 +133,19 @@ class TrackedTable(LoadTable):
         super().recover()
         self.changes.recover()
 
-    def recorded_load(self, load_id: str) -> DataFrame:
-        """The rows of one load according to the feed, which lacks those of a write that was stopped halfway."""
-        return live_rows(self.changes.read_partitions(LOAD_ID, {load_id}))
+    def recorded_rows(self, load_ids: Container[str] | None = None) -> DataFrame:
+        """The rows of some loads, or of all, according to the feed, which lacks a write that was stopped halfway.
+
+        A commit replaces loads whole, so these are the inserts of each load's last commit: nothing is shuffled.
+        """
+        return self.changes.latest(LOAD_ID, load_ids).where(is_addition()).drop(*CHANGE_COLUMNS)
 
     def commit_load(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Write a load and record its rows as inserts, and those of an earlier attempt as deletes."""
         self.write_load(rows, load_id)
         # Spark need not sort rows whose partition columns it knows to be constant.
         written = self.read_load(load_id).withColumn(LOAD_ID, F.lit(load_id))
-        self.changes.commit(self.recorded_load(load_id), written, committed_at)
+        self.changes.commit(self.recorded_rows({load_id}), written, committed_at)
 
     def commit_overwrite(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Make one load the whole table, recording the old rows as deletes and the new as inserts.
@@ -152,7 +153,7 @@ class TrackedTable(LoadTable):
         The feed is written first and so stages the new rows: if they fail, the table is untouched.
         """
         added = self.conform(rows.withColumn(LOAD_ID, F.lit(load_id)))
-        version = self.changes.commit(live_rows(self.changes.read()), added, committed_at)
+        version = self.changes.commit(self.recorded_rows(), added, committed_at)
         self.overwrite(self.changes.versions(version, version).where(is_addition()).drop(*CHANGE_COLUMNS))
 
 

@@ -76,7 +76,7 @@ class LoadTable(Table):
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load, without listing the files of any other."""
-        return self._read_folders(storage.list_folders(self.spark, self._load_folder(load_id)))
+        return self.read_folders(storage.list_folders(self.spark, self._load_folder(load_id)))
 
     def load_starts(self) -> list[datetime]:
         """The cursors that the loads named by :func:`load_id_after` started from."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,6 +33,19 @@ class InterruptedWriteError(RuntimeError):
     """A table cannot be read, because a write has swapped in only some of its partitions."""
 
 
+class Partition(NamedTuple):
+    """A folder of a table, and the values that its path stands for."""
+
+    folder: str
+    values: dict[str, PartitionValue]
+
+    @classmethod
+    def of(cls, folder: str, names: Sequence[str]) -> Self:
+        """The partition in a folder whose path ends with one ``name=value`` for each of ``names``."""
+        texts = (unquote(part.rpartition("=")[2]) for part in folder.split("/")[-len(names) :])
+        return cls(folder, dict(zip(names, (None if text == _NULL_FOLDER else text for text in texts), strict=True)))
+
+
 @dataclass(frozen=True)
 class Definition:
     """What a table remembers about itself, since Parquet folders enforce nothing."""
@@ -124,15 +137,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the declared types and column order, also while there are no files."""
-        return self._read_folders([self.data_path] if storage.exists(self.spark, self.data_path) else [])
+        return self.read_folders([self.data_path] if storage.exists(self.spark, self.data_path) else [])
+
+    def partitions(self, name: str) -> list[Partition]:
+        """The folders of a partition column, with their values in it and in the partition columns before it."""
+        if not self.exists():
+            return []
+        names = self.definition.partition_by[: self.definition.partition_by.index(name) + 1]
+        folders = storage.list_folders(self.spark, self.data_path + "/*=*" * len(names))
+        return [Partition.of(folder, names) for folder in folders]
 
     def partition_values(self, name: str) -> set[PartitionValue]:
         """The values that a partition column has, from the names of the folders."""
-        return {value for value, _ in self._partition_folders(name)} if self.exists() else set()
+        return {partition.values[name] for partition in self.partitions(name)}
 
     def read_partitions(self, name: str, values: Container[PartitionValue]) -> DataFrame:
         """The rows with these values in a partition column. Unlike a filter, this lists no other files."""
-        return self._read_folders([folder for value, folder in self._partition_folders(name) if value in values])
+        return self.read_folders([it.folder for it in self.partitions(name) if it.values[name] in values])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if self.definition.partition_by and self._interrupted_swaps():
+            raise InterruptedWriteError(f"a write to {self.path} is half done; if its job has died, run it again")
+        return self._scan(self.data_path, folders)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` as the table would store them. Creates or recovers the table, and checks the rows against it."""
@@ -149,7 +176,8 @@ class Table:
         """Replace all rows of all partitions.
 
         Spark clears the table before it computes ``rows``. If they are read from this table, or could
-        not be computed again, use :meth:`rewrite`.
+        not be computed again, use :meth:`rewrite`. If readers need the old rows meanwhile, use a
+        :class:`~zoneflow.tables.snapshot.SnapshotTable`.
         """
         writer = self._writer(self.conform(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.data_path)
@@ -200,17 +228,6 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.partitionBy(partition_by)
 
-    def _partition_folders(self, name: str) -> list[tuple[PartitionValue, str]]:
-        depth = self.definition.partition_by.index(name) + 1
-        folders = storage.list_folders(self.spark, self.data_path + "/*=*" * depth)
-        texts = (unquote(folder.rpartition("=")[2]) for folder in folders)
-        return [(None if text == _NULL_FOLDER else text, folder) for text, folder in zip(texts, folders, strict=True)]
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if self.definition.partition_by and self._interrupted_swaps():
-            raise InterruptedWriteError(f"a write to {self.path} is half done; if its job has died, run it again")
-        return self._scan(self.data_path, folders)
-
     def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.definition.schema)
         # The limit tells Spark that there are no rows, so that it leaves out joins and unions with them.

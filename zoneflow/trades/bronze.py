@@ -65,10 +65,13 @@ def load_bronze(
     return load_folders(drops(spark, zones, folder), steps, table, cursor, clock, step, full_load)
 
 
-def load_late_drops(spark: SparkSession, zones: Zones, clock: datetime, origin: datetime = ORIGIN) -> DataFrame:
+def load_late_drops(
+    spark: SparkSession, zones: Zones, clock: datetime, origin: datetime = ORIGIN, folder: str = DROP_FOLDER
+) -> DataFrame:
     """Add the drops dated after ``origin`` that arrived behind the cursor, and return their ``dwh_filename``."""
     passed = Period(origin.date(), bronze_cursor(spark, zones).get().date())
-    return load_late_files(drops(spark, zones), [Step(to_bronze, clock=clock)], bronze_table(spark, zones), passed)
+    steps = [Step(to_bronze, clock=clock)]
+    return load_late_files(drops(spark, zones, folder), steps, bronze_table(spark, zones), passed)
 
 
 def backfill(lines: DataFrame, files: DataFrame, table: TrackedTable, clock: datetime) -> int:

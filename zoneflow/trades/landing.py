@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zoneflow import scratch
 from zoneflow.functions.expressions import once
 from zoneflow.functions.paths import date_partition_path, folder_date, path_after_host
-from zoneflow.functions.text import day_first_date, localized_decimal, trimmed, without_byte_order_mark
+from zoneflow.functions.text import day_first_date, is_localized_decimal, trimmed, without_byte_order_mark
 from zoneflow.functions.times import HOUR_SECONDS, utc_date
 from zoneflow.operators.columns import SOURCE_FILE
 from zoneflow.operators.joins import attach
@@ -131,8 +131,8 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         .when(n_fields > F.coalesce("header_width", F.lit(n_columns)), "too_many_fields")
         .when(trimmed("instrument_navn").isNull(), "no_instrument")
         .when(day_first_date("opdateret_den").isNull(), "bad_date")
-        .when(F.col("antal").isNotNull() & localized_decimal("antal", 4).isNull(), "bad_quantity")
-        .when(localized_decimal("total", 2).isNull(), "bad_total")
+        .when(F.col("antal").isNotNull() & ~is_localized_decimal("antal"), "bad_quantity")
+        .when(F.col("total").isNull() | ~is_localized_decimal("total"), "bad_total")
     )
     return data_lines(lines).join(wide_headers, "file_uri", "left").withColumn("reason", reason)
 

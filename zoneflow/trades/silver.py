@@ -19,6 +19,7 @@ from zoneflow.plans.change_load import ChangeReader, load_changes
 from zoneflow.tables.cursors import Cursor, CursorKey
 from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
+from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import Table
 from zoneflow.trades import export
 from zoneflow.zones import Zones
@@ -34,7 +35,7 @@ ORIGIN = datetime(2023, 12, 1, tzinfo=UTC)
 BEFORE_ANY_COMMIT = datetime(1900, 1, 1, tzinfo=UTC)
 
 _ACTIVITY_SCHEMA = (
-    "instrument_name STRING, first_seen DATE, last_seen DATE, n_changes BIGINT, last_commit BIGINT, "
+    "instrument_name STRING, first_seen DATE, last_seen DATE, n_changes BIGINT, counted_until TIMESTAMP, "
     "inserted_in INT, updated_in INT"
 )
 
@@ -96,8 +97,8 @@ def copies(transactions: DataFrame) -> Column:
 
 
 def silver_table(spark: SparkSession, zones: Zones, name: str) -> Table:
-    """One of the silver tables, by name."""
-    return Table(spark, f"{zones.silver}/{name}")
+    """One of the silver tables that are rebuilt whole, by name."""
+    return SnapshotTable(spark, f"{zones.silver}/{name}")
 
 
 def build_silver(bronze: DataFrame, zones: Zones) -> Table:
@@ -145,8 +146,8 @@ def merge_instrument_activity(
 ) -> KeyedTable:
     """Fold the rows added to bronze since the last run into a table with one row per instrument.
 
-    Each row remembers the last commit that it has counted. So nothing is counted twice when changes are
-    read again, after a stop or a rewind.
+    Each row remembers the time of the last commit that it has counted. So nothing is counted twice when
+    changes are read again, after a stop or a rewind.
     """
     table = KeyedTable.bucketed(spark, f"{zones.silver}/{INSTRUMENT_ACTIVITY}", ["instrument_name"])
     table.create_if_absent(DataType.fromDDL(_ACTIVITY_SCHEMA))
@@ -155,10 +156,10 @@ def merge_instrument_activity(
         "first_seen": "least(target.first_seen, source.first_seen)",
         "last_seen": "greatest(target.last_seen, source.last_seen)",
         "n_changes": "target.n_changes + source.n_changes",
-        "last_commit": "source.last_commit",
+        "counted_until": "source.counted_until",
         "updated_in": F.lit(run_no),
     }
-    insert = {name: f"source.{name}" for name in ("first_seen", "last_seen", "n_changes", "last_commit")}
+    insert = {name: f"source.{name}" for name in ("first_seen", "last_seen", "n_changes", "counted_until")}
     insert |= {"inserted_in": F.lit(run_no), "updated_in": F.lit(run_no)}
 
     def merge(additions: DataFrame, _load_id: str) -> None:
@@ -173,7 +174,7 @@ def merge_instrument_activity(
 def _additions_per_commit(changes: DataFrame) -> DataFrame:
     return (
         changes.where(is_addition() & F.col("instrument_name").isNotNull())
-        .groupBy("instrument_name", "commit_version")
+        .groupBy("instrument_name", "commit_timestamp")
         .agg(
             F.min("updated_on").alias("first_seen"),
             F.max("updated_on").alias("last_seen"),
@@ -184,14 +185,14 @@ def _additions_per_commit(changes: DataFrame) -> DataFrame:
 
 def _uncounted_activity(additions: DataFrame, stored: DataFrame) -> DataFrame:
     return (
-        additions.join(stored.select("instrument_name", "last_commit"), "instrument_name", "left")
-        .where(F.col("last_commit").isNull() | (F.col("commit_version") > F.col("last_commit")))
+        additions.join(stored.select("instrument_name", "counted_until"), "instrument_name", "left")
+        .where(F.col("counted_until").isNull() | (F.col("commit_timestamp") > F.col("counted_until")))
         .groupBy("instrument_name")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("n_changes").alias("n_changes"),
-            F.max("commit_version").alias("last_commit"),
+            F.max("commit_timestamp").alias("counted_until"),
         )
     )
 
