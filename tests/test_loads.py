@@ -18,6 +18,7 @@ from zoneflow.plans.folder_load import rows_per_period
 from zoneflow.sources.recorded import RecordedService
 from zoneflow.tables.changes import ChangeFeed
 from zoneflow.tables.cursors import CursorStore
+from zoneflow.tables.table import Table
 from zoneflow.trades import bronze, landing, silver
 from zoneflow.zones import Zones
 
@@ -102,6 +103,20 @@ def test_a_full_load_keeps_every_day_and_nothing_older(spark, zones, load, table
     assert_rows(table.changes.versions(2, 2).groupBy("change_type").count(), [("delete", 1), ("insert", 2)])
 
 
+@pytest.mark.parametrize(("owner", "method"), [(ChangeFeed, "commit"), (Table, "overwrite"), (CursorStore, "set")])
+def test_a_scheduled_run_after_a_stopped_full_load_doubles_nothing(zones, load, table, owner, method):
+    drop(zones, "2023-12-02", "first")
+    load("2023-12-02")
+    drop(zones, "2023-12-03", "second")
+    with stopped_at(owner, method):
+        load("2023-12-03", full_load=True)
+    drop(zones, "2023-12-04", "third")
+    assert load("2023-12-04").cursor_after == date(2023, 12, 4)
+    assert load("2023-12-04").n_rows == 0
+    assert instruments_in(table) == ["first", "second", "third"]
+    assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
+
+
 def test_month_steps_read_every_day_of_whole_months(zones, load, table):
     for day in ("2024-01-02", "2024-02-01", "2024-03-02"):
         drop(zones, day, "a", "b")

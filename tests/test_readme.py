@@ -15,3 +15,5 @@ def test_the_examples_work(spark, odd_dir, tmp_path):
     for example in re.findall(r"```python\n(.*?)```", README.read_text(encoding="utf-8"), re.DOTALL):
         exec(example, names)
     assert_rows(names["current"].read().select("order_no", "year", "amount"), [(1, 2023, 12.5)])
+    assert_rows(names["report"].sources.select("source", "n_items"), [("east", 4), ("west", 4)])
+    assert names["landed"].read().count() == 4

@@ -16,6 +16,7 @@ from zoneflow.meters import queries as meters
 from zoneflow.operators.changes import repeat_rows
 from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_previous, with_running_total
+from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.trades import queries as trades
 from zoneflow.trades.bronze import load_bronze
 from zoneflow.zones import Zones
@@ -56,6 +57,13 @@ def test_the_copies_of_one_row_are_made_by_all_cores(spark, one_hot_key, setting
     assert largest_partition(copies) < 1.5 * N_ROWS / spark.sparkContext.defaultParallelism
 
 
+def test_payloads_are_spread_for_parsing_only_if_they_come_from_few_files(spark, one_hot_key, tmp_path):
+    assert largest_partition(spread_for_parsing(one_hot_key.coalesce(1), "id")) < N_ROWS / 4
+    one_hot_key.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "files"))
+    many_files = spark.read.parquet(str(tmp_path / "files"))
+    assert spread_for_parsing(many_files) is many_files
+
+
 @pytest.mark.parametrize("query", [trades.top_instruments_by_month, meters.meter_fetch_with_retries])
 def test_limits_on_a_rank_apply_before_the_shuffle(spark, odd_dir, query):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(query(spark, odd_dir)).splitlines())

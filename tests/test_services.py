@@ -20,7 +20,7 @@ from zoneflow.meters import loads as meter_loads
 from zoneflow.meters import replies
 from zoneflow.meters.service import MeterService, TokenFolder
 from zoneflow.sources import http
-from zoneflow.sources.calls import IntervalFunction, Page, fetch_pages
+from zoneflow.sources.calls import FunctionService, IntervalFunction, Page
 from zoneflow.sources.http import HttpClient, Request, Response, RetryPolicy
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -184,7 +184,8 @@ def test_the_windows_behind_a_failed_one_are_not_requested(frame):
         return [Page(0, 500 if (source, start.day) == ("a", 2) else 200, f"until {end}")]
 
     due = [(source, date(2023, 1, day), date(2023, 1, day + 1)) for source in "ab" for day in (1, 2, 3)]
-    pages = fetch_pages(get_pages, frame(due, "source string, window_day date, window_end date"), max_parallel=1)
+    windows = frame(due, "source string, window_day date, window_end date")
+    pages = FunctionService(get_pages, max_parallel=1).fetch(windows)
     assert_rows(pages.selectExpr("source", "day(window_day)"), [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)])
 
 

@@ -13,6 +13,7 @@ from zoneflow.operators.graph import least_upstream
 from zoneflow.operators.hot_keys import by_key_size
 from zoneflow.operators.joins import attach
 from zoneflow.operators.keyed import latest_per_key
+from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.sources.http import accepted_payload
 from zoneflow.sources.recorded import REPLY_ORDER
 
@@ -67,7 +68,7 @@ def _follow_as_graph(replies: DataFrame) -> DataFrame:
 def _pages(replies: DataFrame) -> DataFrame:
     """The latest reply for each page, with its ``total`` and its ``size``, which is null if it is of no use."""
     parsed = parse_object(accepted_payload(), "total VARIANT, records ARRAY<STRUCT<HourUTC: STRING>>")
-    sizes = replies.withColumn("parsed", once(parsed)).select(
+    sizes = spread_for_parsing(replies).withColumn("parsed", once(parsed)).select(
         *PAGE,
         *REPLY_ORDER,
         F.array_size("parsed.records").alias("size"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.expressions import once
 from zoneflow.functions.json import as_number, as_string, implied_type, kind_of, parse_object
 from zoneflow.functions.times import parse_utc_time, parse_wall_time
+from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.sources.http import accepted_payload
 from zoneflow.sources.recorded import latest_replies
 
@@ -43,7 +44,7 @@ def typed_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def with_items(replies: DataFrame) -> DataFrame:
     """Add the ``items`` of each reply: its records, or null if it failed or cannot be read."""
-    return replies.withColumn("items", once(parse_records(accepted_payload())))
+    return spread_for_parsing(replies).withColumn("items", once(parse_records(accepted_payload())))
 
 
 def schema_drift(replies: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _daily_schemas(replies: DataFrame) -> DataFrame:
     """Per dataset and usable day, ``types`` maps each field to the type that its values imply."""
     records = parse_object(accepted_payload(), "records ARRAY<MAP<STRING, VARIANT>>")["records"]
     values = (
-        latest_replies(replies, PAGE)
+        spread_for_parsing(latest_replies(replies, PAGE))
         .select(*DAY, once(records).alias("records"))
         .select(*DAY, F.array_size("records").alias("size"), F.explode_outer("records").alias("record"))
         .select(*DAY, "size", F.explode_outer("record").alias("field_name", "value"))

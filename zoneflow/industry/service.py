@@ -9,7 +9,7 @@ from urllib.parse import quote, urlencode
 
 from pyspark.sql import DataFrame
 
-from zoneflow.sources.calls import Page, fetch_pages
+from zoneflow.sources.calls import FunctionService, Page
 from zoneflow.sources.http import OK, HttpClient, Request, Response
 
 
@@ -23,7 +23,7 @@ class ConsumptionService:
 
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Request all windows from the executors."""
-        return fetch_pages(self.get_pages, windows, self.client.max_parallel)
+        return FunctionService(self.get_pages, self.client.max_parallel).fetch(windows)
 
     def get_pages(self, start: datetime, end: datetime, source: str) -> list[Page]:
         """The pages of one dataset between two Danish wall times, up to the total that the first announces.

@@ -11,6 +11,7 @@ from zoneflow.functions.expressions import bind, once
 from zoneflow.functions.json import parse_object
 from zoneflow.functions.times import DAY_SECONDS, HOUR_SECONDS, QUARTER_SECONDS, parse_instant
 from zoneflow.operators.keyed import latest_per_key
+from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.sources.http import OK, RetryPolicy, accepted_payload, failure_of
 from zoneflow.sources.recorded import REPLY_ORDER, last_attempts
 
@@ -50,8 +51,8 @@ def with_points(replies: DataFrame) -> DataFrame:
     def of_series(series: Column) -> Column:
         return _flat_map(series.Period, lambda period: of_period(series.mRID, period))
 
-    documents = parse_result(accepted_payload(), _DOCUMENT)
-    return replies.withColumn("points", once(_flat_map(documents, lambda it: _flat_map(it.TimeSeries, of_series))))
+    points = _flat_map(parse_result(accepted_payload(), _DOCUMENT), lambda it: _flat_map(it.TimeSeries, of_series))
+    return spread_for_parsing(replies).withColumn("points", once(points))
 
 
 def typed_points(replies: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
@@ -84,7 +85,8 @@ def step_seconds(resolution: Column, known: Sequence[str] = tuple(RESOLUTION_SEC
 def fetch_outcomes(replies: DataFrame, retry: RetryPolicy) -> DataFrame:
     """How each time series request ends for a client with this retry policy. Replaying needs no waits."""
     n_documents = F.array_size(parse_result(accepted_payload())).alias("n_documents")
-    last = last_attempts(replies.select(*REQUEST, *REPLY_ORDER, "http_status", n_documents), REQUEST, retry)
+    attempts = spread_for_parsing(replies).select(*REQUEST, *REPLY_ORDER, "http_status", n_documents)
+    last = last_attempts(attempts, REQUEST, retry)
     outcome = F.coalesce(failure_of(F.col("n_documents").isNotNull()), F.lit("ok")).alias("outcome")
     return last.select(*REQUEST, "n_attempts", "response_id", "http_status", outcome, "n_documents")
 

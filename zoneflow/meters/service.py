@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zoneflow import scratch
 from zoneflow.meters.replies import DETAILS, METER_LIST, TOKEN
 from zoneflow.meters.rollups import GRAINS
-from zoneflow.sources.calls import Page, call_per_row, fetch_pages
+from zoneflow.sources.calls import FunctionService, Page, call_per_row
 from zoneflow.sources.http import UNAUTHORIZED, HttpClient, Request, Response, ServiceError
 
 # The paths of the service's endpoints.
@@ -73,7 +73,7 @@ class MeterService:
 
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Request the time series of all windows from the executors."""
-        return fetch_pages(self.get_time_series, windows, self.client.max_parallel)
+        return FunctionService(self.get_time_series, self.client.max_parallel).fetch(windows)
 
     def fetch_accounts(self, accounts: DataFrame) -> DataFrame:
         """Request each ``account``'s meter list and details, as :mod:`~zoneflow.meters.replies` reads them."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zoneflow import scratch
 from zoneflow.functions.expressions import once
 from zoneflow.functions.times import as_utc, utc_date, utc_midnight
+from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.plans.calendar import lag_cutoff, plan_windows
 from zoneflow.sources.http import accepted_payload, failure_of
 from zoneflow.tables.cursors import CursorStore
@@ -105,6 +106,7 @@ class WindowLoad:
         )
 
     def _parse_pages(self, replies: DataFrame) -> DataFrame:
+        replies = spread_for_parsing(replies, *WINDOW_KEY)
         return replies.withColumn("items", once(self.parse(accepted_payload()))).select(
             *WINDOW_KEY,
             "page_offset",

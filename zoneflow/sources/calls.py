@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from zoneflow import scratch
 from zoneflow.operators.chain import check_arguments
 from zoneflow.session import ship_package
-from zoneflow.sources.http import OK
+from zoneflow.sources.http import OK, HttpClient
 
 CALLS_PER_BATCH = 32
 
@@ -119,25 +120,34 @@ class Page(NamedTuple):
     payload: str | None
 
 
-def fetch_pages(get_pages: Callable[..., list[Page]], windows: DataFrame, max_parallel: int) -> DataFrame:
-    """Answer windows as a :class:`~zoneflow.plans.window_load.WindowService`, by ``get_pages(start, end, source)``.
+@dataclass(frozen=True)
+class FunctionService:
+    """A :class:`~zoneflow.plans.window_load.WindowService` that calls ``get_pages(start, end, source)``."""
 
-    A call that raised gives one page without a status, and with the ``error``. A load cannot pass a failed
-    window, so a task does not ask for the later windows of that source.
-    """
-    failed_source = None
-
-    def get_until_failure(start: datetime, end: datetime, source: str) -> list[Page]:
-        nonlocal failed_source
-        if source == failed_source:
-            return []
-        failed_source = source
-        answer = get_pages(start, end, source)
-        if all(page.http_status == OK for page in answer):
-            failed_source = None
-        return answer
-
-    function = IntervalFunction(get_until_failure, "page_offset INT, http_status INT, payload STRING", ["source"])
-    pages = function.calls(windows.withColumnRenamed("window_day", "window_start"), max_parallel)
-    window_day = F.col("window_start").cast("date").alias("window_day")
-    return pages.fillna(0, "page_offset").select("source", window_day, *Page._fields, "error")
+    get_pages: Callable[[datetime, datetime, str], list[Page]]
+    max_parallel: int = HttpClient.max_parallel
+
+    def __post_init__(self) -> None:
+        check_arguments(self.get_pages, 3, [])
+
+    def fetch(self, windows: DataFrame) -> DataFrame:
+        """Make the calls on the executors. One that raised gives a page without a status, and with the ``error``.
+
+        A load cannot pass a failed window, so a task does not ask for the later windows of that source.
+        """
+        failed_source = None
+
+        def get_until_failure(start: datetime, end: datetime, source: str) -> list[Page]:
+            nonlocal failed_source
+            if source == failed_source:
+                return []
+            failed_source = source
+            answer = self.get_pages(start, end, source)
+            if all(page.http_status == OK for page in answer):
+                failed_source = None
+            return answer
+
+        function = IntervalFunction(get_until_failure, "page_offset INT, http_status INT, payload STRING", ["source"])
+        pages = function.calls(windows.withColumnRenamed("window_day", "window_start"), self.max_parallel)
+        window_day = F.col("window_start").cast("date").alias("window_day")
+        return pages.fillna(0, "page_offset").select("source", window_day, *Page._fields, "error")

@@ -72,8 +72,7 @@ class ChangeFeed:
         timed before ``clock``, but not before the latest that can be seen.
         """
         version = self.last_version()
-        latest = self.versions(version, version).select(F.unix_micros("commit_timestamp")).first()
-        return min(as_utc(clock), from_micros(latest[0] if latest else 0))
+        return min(as_utc(clock), _time_of(self.versions(version, version)))
 
     def recover(self) -> None:
         """Finish a commit that was interrupted while it was being swapped in."""
@@ -140,6 +139,10 @@ class TrackedTable(LoadTable):
         """
         return self.changes.latest(LOAD_ID, load_ids).where(is_addition()).drop(*CHANGE_COLUMNS)
 
+    def committed_since(self, load_id: str, moment: datetime) -> bool:
+        """Whether a commit after ``moment`` has changed a load."""
+        return _time_of(self.changes.latest(LOAD_ID, {load_id})) > as_utc(moment)
+
     def commit_load(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Write a load and record its rows as inserts, and those of an earlier attempt as deletes."""
         self.write_load(rows, load_id)
@@ -174,3 +177,9 @@ def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
         feed.record(keyed_changes(affected, staged, table.key).where(F.col("commit_version") > feed.last_version()))
         table.replace(final)
     return feed
+
+
+def _time_of(commit: DataFrame) -> datetime:
+    """When the changes of one commit were made, or the start of 1970 if there are none."""
+    first = commit.select(F.unix_micros("commit_timestamp")).first()
+    return from_micros(first[0] if first else 0)

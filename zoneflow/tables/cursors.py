@@ -115,10 +115,11 @@ class CursorStore:
 
 
 class Position(NamedTuple):
-    """Where a cursor stands, and the furthest that it has ever been."""
+    """Where a cursor stands, the furthest that it has ever been, and when it was written, unless it is new."""
 
     state: datetime
     furthest: datetime
+    written_at: datetime | None = None
 
     @property
     def rewound(self) -> bool:
@@ -151,12 +152,12 @@ class Cursor:
         writes = self.store.log()
         for name, value in self.key._asdict().items():
             writes = writes.where(F.col(name) == value)
-        state = F.unix_micros("delta_state")
-        latest, furthest = writes.agg(F.max_by(state, F.struct("written_at", state)), F.max(state)).first()
-        if latest is None:
+        state, written_at = F.unix_micros("delta_state"), F.unix_micros("written_at")
+        stored = writes.agg(F.max_by(state, F.struct(written_at, state)), F.max(state), F.max(written_at)).first()
+        if stored[0] is None:
             self.set(self.default)
             return Position(as_utc(self.default), as_utc(self.default))
-        return Position(from_micros(latest), from_micros(furthest))
+        return Position(*map(from_micros, stored))
 
     def set(self, state: datetime) -> None:
         """Store a new time, later or earlier."""
