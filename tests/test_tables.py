@@ -108,6 +108,7 @@ def test_append_once_ignores_a_completed_load_but_not_a_failed_one(spark, path,
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
 def test_rewriting_and_versioned_upserts_agree(spark, tmp_path, rows, monkeypatch, max_broadcast_keys):
     monkeypatch.setattr("zoneflow.tables.keyed.MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr("zoneflow.tables.keyed.MIN_STORED_PER_KEY", 0)
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], DECADE)
     versioned = VersionedTable(spark, str(tmp_path / "versioned"), ["id"])
     batches = [rows((1, "b"), (1, "a"), (2, "a"), (11, "a")), rows(), rows((1, None), (21, "c"))]

@@ -59,6 +59,6 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES, files_per_partit
     with scratch.staged(dealt, "compaction") as copy:
         files = copy.repartitionById(n_new_files, "_file_no").drop("_file_no")
         if partition_by:
-            Table(table.spark, table.path, rebalance=False).replace_partitions(files)
+            table.without_rebalance().replace_partitions(files)
         else:
             table.overwrite(files)

@@ -20,6 +20,8 @@ BUCKET = "key_bucket"
 
 # Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes however wide they are.
 MAX_BROADCAST_KEYS = 1_000_000
+# That takes a second scan of the stored rows, which pays only if there are this many for each new one.
+MIN_STORED_PER_KEY = 4
 
 
 class KeyedTable(Table):
@@ -51,7 +53,8 @@ class KeyedTable(Table):
         """Apply :func:`~zoneflow.operators.keyed.upsert`, and return the partitions that it rewrote.
 
         Rows with a null in the key go to ``rejected`` as ``load_id``, which a repeated call replaces.
-        The batch is read several times, so cache or stage one that is costly to compute.
+        The batch is read several times, so cache or stage one that is costly to compute. A small batch adds
+        a file to each partition that it touches, so compact the table now and then.
         """
         batch, complete = self.conform(batch), all_present(self.key)
         counts = batch.groupBy(complete, self._partition_value()).count().collect()
@@ -62,14 +65,16 @@ class KeyedTable(Table):
             self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
 
         batch, stored = batch.where(complete), self.read_partitions(self.partition, touched)
-        if sum(touched.values()) > MAX_BROADCAST_KEYS:
+        n_keys = sum(touched.values())
+        if n_keys > MAX_BROADCAST_KEYS or stored.count() < MIN_STORED_PER_KEY * n_keys:
             self.replace_partitions(upsert(stored, batch, self.key, order_by, keep_newer))
         else:
-            # Only stored rows that may have a rival are sorted by key. Equal hashes merely send a row that way.
+            # Only stored rows that may have a rival are shuffled. Equal hashes merely send a row that way.
             key_hash = F.xxhash64(*map(column, self.key))
             hashes, contested = F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash")
             winners = upsert(stored.join(hashes, contested, "left_semi"), batch, self.key, order_by, keep_newer)
-            self.replace_partitions(stored.join(hashes, contested, "left_anti").unionByName(winners))
+            rows = stored.join(hashes, contested, "left_anti").unionByName(winners.hint("rebalance", self.partition))
+            self.without_rebalance().replace_partitions(rows)
         return set(touched)
 
     def replace(self, batch: DataFrame) -> None:

@@ -198,6 +198,10 @@ class Table:
             raise ValueError(f"the table at {self.path} has no partitions to replace")
         self._swap_in(rows)
 
+    def without_rebalance(self) -> Table:
+        """The same stored table, for writing rows that are already in the tasks they should be in."""
+        return Table(self.spark, self.path, rebalance=False)
+
     def recover(self) -> None:
         """Finish a write whose job died while Spark was swapping its partitions in, one after another.
 
