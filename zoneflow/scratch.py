@@ -8,8 +8,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from zoneflow import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of_copy: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may fall back to a temporary one."""
@@ -49,28 +53,43 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the copy can be read column by column, and its true size is known: Spark
     broadcasts it in a join while it is below the broadcast threshold and shuffles it beyond that.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of_copy[copy] = folder
+    return copy
+
+
+def keep_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The copy of :func:`keep`, followed by aggregates of the rows. They are taken on the way, which saves a job."""
+    measures = Observation()
+    named = [aggregate.alias(f"measure_{position}") for position, aggregate in enumerate(aggregates)]
+    copy = keep(rows.observe(measures, *named), label)
+    return copy, *(measures.get[f"measure_{position}"] for position in range(len(named)))
+
 
+def keep_and_count(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`keep`, and count the rows on the way, or those that meet a condition."""
+    return keep_and_measure(rows, label, F.count("*") if condition is None else F.count_if(condition))
 
-def keep_and_count(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like :func:`keep`, and count the rows that meet a condition on the way, which saves a job."""
-    counts = Observation()
-    copy = keep(rows.observe(counts, F.count_if(condition).alias("n_rows")), label)
-    return copy, counts.get["n_rows"]
+
+def discard(*copies: DataFrame) -> None:
+    """Remove the files of copies that :func:`keep` returned. Nothing built on them can be computed afterwards."""
+    for copy in copies:
+        file_system, location = storage.resolve(copy.sparkSession, _folder_of_copy.pop(copy))
+        file_system.delete(location, True)
 
 
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`keep`, but the copy is removed once the block succeeds. After a failure it stays."""
-    folder = new_folder(rows.sparkSession, label)
-    copy = _write_and_read(rows, folder)
+    copy = keep(rows, label)
     try:
         yield copy
     except Exception as error:
-        error.add_note(f"The staged rows are kept in {folder}")
+        error.add_note(f"The staged rows are kept in {_folder_of_copy[copy]}")
         raise
-    file_system, location = storage.resolve(rows.sparkSession, folder)
-    file_system.delete(location, True)
+    discard(copy)
 
 
 @contextmanager
@@ -81,8 +100,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
