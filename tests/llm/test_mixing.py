@@ -29,6 +29,11 @@ def test_the_flight_keeps_each_units_probability():
     assert np.mean([cube.fly(chances, sizes, dice) for _ in range(250)], axis=0) == pytest.approx(chances, abs=0.12)
 
 
+def test_the_number_of_units_gives_way_where_one_is_too_large_for_both_totals():
+    chances, sizes = np.full(60, 0.5), np.array([2000, *range(50, 109)])
+    assert abs((cube.draw(chances, sizes, np.random.default_rng(3), tolerance=10) - chances) @ sizes) <= 10
+
+
 def test_weights_repeat_over_sources_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "", source) for source in ("é", None, "a", "", "Z", "a10", "a2", "a")])
     expected = [("", 5.0), ("Z", 2.0), ("a", 1.0), ("a10", 5.0), ("a2", 2.0), ("é", 1.0), (None, 5.0)]

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ def tables(spark, frame, tmp_path):
     return write
 
 
+def words_by_source(rows):
+    return sum((Counter({source: len((text or "").split())}) for _, text, _, source in rows), Counter())
+
+
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, tables):
     judged = list(judged_texts())
     # The password is made up for the test.
@@ -30,18 +36,20 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tables):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = scratch.keep(stage(spark, docs, data_dir), name)
         assert docs.dtypes == columns
-        seen[name] = rows_of(docs.select("doc_id", "text", "n_chars"))
+        seen[name] = rows_of(docs.select("doc_id", "text", "n_chars", "source"))
     ids = {name: [row[0] for row in rows] for name, rows in seen.items()}
 
     assert set(ids["quality"]) & set(range(240)) == {doc_id for doc_id, _, label in judged if label}
     assert set(ids["quality"]) - set(ids["near_duplicates"]) == {500, 501}
     assert ids["near_duplicates"].count(9004) == 1
     redacted = f"{prose(502, 200)} [REDACTED]"
-    assert set(seen["secrets"]) - set(seen["near_duplicates"]) == {(502, redacted, len(redacted))}
+    assert set(seen["secrets"]) - set(seen["near_duplicates"]) == {(502, redacted, len(redacted), "web")}
     assert ids["secrets"] == ids["near_duplicates"]
     assert set(seen["mixing"]) <= set(seen["secrets"])
-    n_words = {name: sum(len((text or "").split()) for _, text, _ in rows) for name, rows in seen.items()}
-    assert n_words["mixing"] == pytest.approx(1.5 * n_words["secrets"], rel=0.01)
+    # The sources weigh 5, 2 and 1. The last is capped, and the first is one long text, taken once or twice.
+    before, after = (words_by_source(seen[name]) for name in ("secrets", "mixing"))
+    assert after[None] == 2 * before[None]
+    assert after["web"] == pytest.approx((1.5 * before.total() - after[None]) * 2 / 7, rel=0.01)
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert rows_of(packed.where("piece = 0").select("doc_id")) == rows_of(docs.select("doc_id"))

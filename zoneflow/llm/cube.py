@@ -18,28 +18,42 @@ N_AIMED_STEPS = 48
 _NEGLIGIBLE = 1e-9
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Probabilities with the same two totals, of which at most ``N_LANDING_UNITS`` are neither 0 nor 1."""
+def draw(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, tolerance: float) -> np.ndarray:
+    """Fly and land. If the total size is then off by more than ``tolerance``, the number of units gives way to it.
+
+    That happens where one unit is so large that no equal number of others can make up for it.
+    """
+    samples = []
+    for keep_count in (True, False):
+        sample = land(fly(chances, sizes, random, keep_count), sizes, keep_count)
+        samples.append((abs((sample - chances) @ sizes), sample))
+        if samples[-1][0] <= tolerance:
+            break
+    return min(samples, key=lambda scored: round(scored[0], 6))[1]
+
+
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, keep_count: bool = True) -> np.ndarray:
+    """Probabilities with the same totals, of which at most ``N_LANDING_UNITS`` are neither 0 nor 1."""
     chances, sizes = chances.copy(), sizes.astype(np.float64)
     for step in count():
         undecided = _undecided(chances)
         if len(undecided) <= N_LANDING_UNITS:
             return chances
         if min(step, len(undecided)) < N_AIMED_STEPS:
-            units, directions = undecided[None], _aimed_direction(sizes[undecided])[None]
+            units, directions = undecided[None], _aimed_direction(sizes[undecided], keep_count)[None]
         else:
             units = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
             directions = _directions_of_triples(sizes[units])
         chances[units] = _move(chances[units], directions, random)
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def land(chances: np.ndarray, sizes: np.ndarray, keep_count: bool = True) -> np.ndarray:
     """Of all roundings that keep the number of units to within one, that which keeps the total size best."""
     chances, undecided = chances.copy(), _undecided(chances)
     roundings = np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided)) & 1
     changes = roundings - chances[undecided]
     count_errors, size_errors = np.abs(changes.sum(axis=1)).round(6), np.abs(changes @ sizes[undecided]).round(6)
-    best = np.lexsort((np.abs(changes).sum(axis=1), count_errors, size_errors, count_errors > 1))[0]
+    best = np.lexsort((np.abs(changes).sum(axis=1), count_errors, size_errors, keep_count & (count_errors > 1)))[0]
     chances[undecided] = roundings[best]
     return chances
 
@@ -48,11 +62,11 @@ def _undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
-def _aimed_direction(sizes: np.ndarray) -> np.ndarray:
+def _aimed_direction(sizes: np.ndarray, keep_count: bool) -> np.ndarray:
     """The largest unit's axis projected onto the null space, or the smallest's if the totals pin the largest."""
-    centred = sizes - sizes.mean()
+    centred, share = (sizes - sizes.mean(), 1 / len(sizes)) if keep_count else (sizes, 0)
     for unit in (sizes.argmax(), sizes.argmin()):
-        direction = -1 / len(sizes) - centred * centred[unit] / max(centred @ centred, _NEGLIGIBLE)
+        direction = -share - centred * centred[unit] / max(centred @ centred, _NEGLIGIBLE)
         direction[unit] += 1
         if np.abs(direction).max() > _NEGLIGIBLE:
             break

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.functions.expressions import ColumnOrName, bind, column
+from zoneflow.functions.expressions import ColumnOrName, column
 from zoneflow.llm.batches import Parts, slices, starts_run
 from zoneflow.session import ship_package
 
@@ -65,7 +65,7 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     one, other = column(one), column(other)
     shared = F.greatest(total(F.zip_with(one, other, lambda a, b: a.cast("double") * b)), F.lit(0.0))
     apart = total(F.zip_with(one, other, lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)))
-    return F.when(one == other, 1.0).otherwise(bind(shared, lambda common: common / (common + apart)))
+    return F.when(one == other, 1.0).otherwise(F.zeroifnull(1 / (1 + F.try_divide(apart, shared))))
 
 
 def to_hex(lanes: ColumnOrName) -> Column:

@@ -22,6 +22,8 @@ from zoneflow.operators.ordered import with_running_total
 from zoneflow.session import ship_package
 
 UNITS_PER_BLOCK = 20_000
+# The share of its target in words that a source may miss in order to get its number of documents right.
+TOLERANCE = 0.001
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -84,7 +86,7 @@ def _targets(units: DataFrame, weights: DataFrame, total_epochs: float, max_epoc
     weighed = weights.groupBy(F.col("source").alias("weighed")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = scratch.keep(
         units.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("n_units"))
+        .agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"), F.count("*").alias("n_units"))
         .join(weighed, F.col("source").eqNullSafe(F.col("weighed")), "left")
         .withColumn("weight", F.greatest("weight", F.lit(0.0))),
         "mix-sources",
@@ -115,8 +117,8 @@ def _draw(units: DataFrame, units_per_block: int) -> DataFrame:
         block = block.sort_by("lot")
         sizes, n_blocks = block["size"].to_numpy(), block["n_blocks"][0].as_py()
         random = np.random.default_rng([block["lot"][0].as_py() % 2**64, n_blocks])
-        chances = cube.fly(block["chance"].to_numpy(), sizes, random)
-        chances = cube.land(chances, sizes) if n_blocks == 1 else chances
+        chances, tolerance = block["chance"].to_numpy(), TOLERANCE * block["target"][0].as_py()
+        chances = cube.draw(chances, sizes, random, tolerance) if n_blocks == 1 else cube.fly(chances, sizes, random)
         return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
 
     is_decided = F.col("chance") % 1 == 0
