@@ -9,8 +9,9 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from zoneflow import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_of_copy: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_copies_on_the_way: ContextVar[list[DataFrame]] = ContextVar("copies_on_the_way")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,9 +59,23 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(folder)
     copy = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _folder_of_copy[copy] = folder
+    _copies_on_the_way.get([]).append(copy)
     return copy
 
 
+def keep_only(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`keep` what ``build`` returns, and then :func:`discard` all the copies that it kept on the way."""
+    on_the_way: list[DataFrame] = []
+    outer = _copies_on_the_way.set(on_the_way)
+    try:
+        rows = build()
+    finally:
+        _copies_on_the_way.reset(outer)
+    result = keep(rows, label)
+    discard(*(copy for copy in on_the_way if copy in _folder_of_copy))
+    return result
+
+
 def keep_and_measure(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """The copy of :func:`keep`, followed by aggregates of the rows. They are taken on the way, which saves a job."""
     measures = Observation()
