@@ -14,6 +14,7 @@ import numpy as np
 N_LANDING_UNITS = 8
 # The first and last steps of a flight aim at the largest unit, whose rounding would be the hardest to make up for.
 N_AIMED_STEPS = 48
+N_FURTHER_DRAWS = 4
 
 _NEGLIGIBLE = 1e-9
 
@@ -21,10 +22,11 @@ _NEGLIGIBLE = 1e-9
 def draw(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, tolerance: float) -> np.ndarray:
     """Fly and land. If the total size is then off by more than ``tolerance``, the number of units gives way to it.
 
-    That happens where one unit is so large that no equal number of others can make up for it.
+    That happens where one unit is so large that no equal number of others can make up for it. The best of a few
+    further draws is then taken.
     """
     samples = []
-    for keep_count in (True, False):
+    for keep_count in (True, *[False] * N_FURTHER_DRAWS):
         sample = land(fly(chances, sizes, random, keep_count), sizes, keep_count)
         samples.append((abs((sample - chances) @ sizes), sample))
         if samples[-1][0] <= tolerance:
