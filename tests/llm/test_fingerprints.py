@@ -53,9 +53,10 @@ def test_paragraphs_are_inserted_and_deleted_without_the_others_and_lanes_wrap(s
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(frame):
-    pairs = [(lines(range(600)), lines(range(shift, 600 + shift)), (600 - shift) / (600 + shift)) for shift in (50, 200, 600)]
+    pairs = [(lines(range(600)), lines(range(n, 600 + n)), (600 - n) / (600 + n)) for n in (50, 200, 600)]
     pairs += [("a\nb", "b\na", 1.0), (None, "", 1.0), ("a", None, 0.0)]
-    found = frame(pairs, "a string, b string, truth double").select("truth", likeness(fingerprint("a"), fingerprint("b")))
+    texts = frame(pairs, "a string, b string, truth double")
+    found = texts.select("truth", likeness(fingerprint("a"), fingerprint("b")))
     assert all(abs(truth - estimate) < 0.12 and (truth == 1) == (estimate == 1) for truth, estimate in found.collect())
 
 

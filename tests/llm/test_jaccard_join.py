@@ -57,7 +57,7 @@ def test_classes_are_those_of_all_pairs_however_cells_are_cut(spark, percent, n_
     assert_rows(classes.select("doc_id", "n_shingles", "component_id"), brute_force(rows, percent, n_words))
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark, without_broadcasts):
     text = prose(1, 100)
     docs = documents(spark, [(None, text), (5, text), (4, text + " more"), (6, text.upper()[:50]), *odd_rows()])
     kept = drop_near_duplicates(docs)

@@ -15,7 +15,8 @@ def brute_force(queries, data, k):
 
     answers = []
     for query_id, query in set(usable(queries)):
-        scores = [(-sum(a * b for a, b in zip(query, own)), vec_id) for vec_id, own in usable(data) if vec_id != query_id]
+        others = [(vec_id, own) for vec_id, own in usable(data) if vec_id != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, own)), vec_id) for vec_id, own in others]
         answers += [(query_id, rank, vec_id, 0 - score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return answers
 

@@ -54,7 +54,8 @@ def test_a_hot_source_meets_its_targets_through_several_levels_however_it_is_par
     weights = frame([("hot", 2), ("s0", 1), ("s1", 1)], WEIGHTS)
     plans = [plan_mix(documents(spark, rows, n), weights, units_per_block=64) for n in (2, 7)]
     assert rows_of(plans[0].select("doc_id", "copies")) == rows_of(plans[1].select("doc_id", "copies"))
-    totals = plans[0].groupBy("source", "target", "source_size").agg(*map(F.expr, ["sum(copies * size)", "sum(copies)", "count(*)"]))
+    sums = F.sum(F.col("copies") * F.col("size")), F.sum("copies"), F.count("*")
+    totals = plans[0].groupBy("source", "target", "source_size").agg(*sums)
     for _, target, source_size, n_words, n_taken, n_docs in totals.collect():
         assert abs(n_words - target) <= 105 and abs(n_taken - n_docs * target / source_size) <= 1.001
 

@@ -27,7 +27,8 @@ def fills_of(packed):
 
 @pytest.mark.parametrize(("name", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_words):
-    tricky = ["It's  DONE\u00a0now,\u2003ΟΔΟΣ e \u0301e\u0301 12<|endoftext|>x <|ENDOFTEXT|>\x1c\x00.", "a " * 63, "a " * 64]
+    tricky = ["It's  DONE\u00a0now,\u2003ΟΔΟΣ e \u0301e\u0301 12<|endoftext|>x <|ENDOFTEXT|>\x1c\x00."]
+    tricky += ["a " * 63, "a " * 64]
     rows = [*odd_rows(), *enumerate(tricky)]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text, *_ in rows:
@@ -54,7 +55,8 @@ def test_bins_that_can_never_merge_stay_where_they_are(frame):
 
 
 def test_odd_lengths_are_placed_and_clashing_columns_kept(frame):
-    pieces = frame([(length, "x", "y") for length in (None, 0, 10, 10, 15, 4, 6)], "length int, item string, bin string")
+    lengths = (None, 0, 10, 10, 15, 4, 6)
+    pieces = frame([(length, "x", "y") for length in lengths], "length int, item string, bin string")
     packed = pack_pieces(pieces, 10)
     assert packed.columns == ["length", "item", "bin", "sequence_id", "offset"]
     assert fills_of(packed) == [10, 10, 10, 15]

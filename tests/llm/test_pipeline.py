@@ -30,7 +30,8 @@ def words_by_source(rows):
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, tables):
     judged = list(judged_texts())
     # The password is made up for the test.
-    planted = [(500, judged[100][1]), (501, judged[100][1] + " more"), (502, f"{prose(502, 200)} password=madeupmadeup")]
+    planted = [(502, f"{prose(502, 200)} password=madeupmadeup")]
+    planted += [(500, judged[100][1]), (501, judged[100][1] + " more")]
     docs, data_dir = tables([row[:2] for row in judged] + planted + odd_rows(), [row[::2] for row in judged])
     columns, seen = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -59,8 +59,9 @@ def test_quality_scores_are_right_for_held_out_labels(spark, sample_dir):
 
 def test_source_mix_comes_near_its_targets(spark, sample_dir, texts):
     mix = queries.source_mix(spark, sample_dir)
-    sources = mix.groupBy("source_size", "target").agg(F.sum("taken"), F.max(F.col("taken") - 2 * F.col("size"))).collect()
-    assert sum(target for _, target, *_ in sources) == pytest.approx(1.5 * sum(len(own.split()) for own in texts.values()))
+    sources = mix.groupBy("source_size", "target").agg(F.sum("taken"), F.expr("max(taken - 2 * size)")).collect()
+    n_words = sum(len(text.split()) for text in texts.values())
+    assert sum(target for _, target, *_ in sources) == pytest.approx(1.5 * n_words)
     assert all(taken == pytest.approx(target, rel=0.01) and excess <= 0 for _, target, taken, excess in sources)
 
 
@@ -80,7 +81,7 @@ def test_secret_spans(spark, sample_dir, texts):
     assert_rows(spans, expected)
 
 
-def test_repeated_passages(spark, sample_dir, texts):
+def test_repeated_passages(spark, sample_dir, texts, without_broadcasts):
     cleaned, expected = test_repeats.brute_force(list(texts.values()), 400), []
     for doc_id, text in texts.items():
         (runs, kept), n_bytes = cleaned[text], len(text.encode())

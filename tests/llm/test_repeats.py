@@ -21,7 +21,9 @@ EXAMPLES = settings(deadline=None, database=None, derandomize=True)
 def brute_force(texts, min_bytes):
     """For each text its covered runs and the other bytes, from counting every window."""
     encoded = {text: (text or "").encode() for text in texts}
-    windows = {text: [own[at : at + min_bytes] for at in range(len(own) - min_bytes + 1)] for text, own in encoded.items()}
+    windows = {
+        text: [data[at : at + min_bytes] for at in range(len(data) - min_bytes + 1)] for text, data in encoded.items()
+    }
     counts, results = Counter(window for text in texts for window in windows[text]), {}
     for text, data in encoded.items():
         covered = np.zeros(len(data), bool)

@@ -73,11 +73,12 @@ def test_a_stored_index_serves_a_new_rule_and_names_few_candidates(spark):
     docs = documents(spark, [(1, "a PIN-1234"), (2, "pin-x"), (3, "spin"), (4, None)])
     postings, rule = trigram_postings(docs), Rule("pin", r"PIN-\d{4}")
     assert matching_documents(postings, {"pin": trigram_query(rule.pattern)}).count() == 2
-    assert_rows(find_secrets(docs, [rule], postings).select("doc_id", "secrets.start"), [(1, [2]), (2, []), (3, []), (4, [])])
+    found = find_secrets(docs, [rule], postings).select("doc_id", "secrets.start")
+    assert_rows(found, [(1, [2]), (2, []), (3, []), (4, [])])
     assert find_secrets(docs, [Rule("digits", r"\d+")]).where("size(secrets) > 0").count() == 1
 
 
-def test_redaction_replaces_each_covered_run_once_and_leaves_other_texts_alone(spark):
+def test_redaction_replaces_each_covered_run_once_and_leaves_other_texts_alone(spark, without_broadcasts):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     dirty = [(1, "é token=0123456789abcdef01 ß"), (2, "AKIA" + "B" * 16 + "f" * 16), (3, f"{key} and {'a' * 20}")]
     clean = [(1, "é # ß"), (2, "#"), (3, "# and #")]

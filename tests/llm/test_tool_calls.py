@@ -20,13 +20,13 @@ def result(call_id, content="done"):
 
 
 def conversation(conv_id, *messages):
-    return [(conv_id, turn, "tool" if text.startswith("{") else "assistant", text) for turn, text in enumerate(messages)]
+    return [(conv_id, turn, "tool" if text[0] == "{" else "assistant", text) for turn, text in enumerate(messages)]
 
 
 def outline(record):
     """A record's messages in short: a call is its id, a result its id after an arrow, anything else its content."""
     return [
-        own["tool_call"]["id"] if "tool_call" in own else f"> {own['tool_call_id']}" if "tool_call_id" in own else own["content"]
+        f"> {own['tool_call_id']}" if "tool_call_id" in own else own.get("tool_call", {}).get("id", own.get("content"))
         for own in json.loads(record.json)["messages"]
     ]
 
@@ -42,7 +42,8 @@ def records(frame):
 
 def test_calls_follow_what_they_use_and_results_follow_their_calls(records):
     calls = call("c", {"$result": "b"}) + call("b", {"$result": "a"}) + " Working. " + call("a")
-    rows = conversation(1, calls, result("b"), result("c"), call("d", {"$result": "a"}), result("a"), result("d"), "Done.")
+    later = call("d", {"$result": "a"})
+    rows = conversation(1, calls, result("b"), result("c"), later, result("a"), result("d"), "Done.")
     ordered, other = records(rows + conversation(2, call("a", 2.0), result("a", "é\n")))
     assert outline(ordered) == ["Working.", "a", "> a", "b", "> b", "c", "> c", "d", "> d", "Done."]
     assert (ordered.n_calls, ordered.problems) == (4, [])
@@ -66,12 +67,12 @@ def test_every_fault_is_named_and_nothing_is_dropped(records):
         (["<tool_call>{broken</tool_call>", '{"tool_call_id": 5}'], ["malformed_call", "malformed_result"]),
     ]
     found = records([row for number, (messages, _) in enumerate(cases) for row in conversation(number, *messages)])
-    assert [(len(outline(record)), record.problems) for record in found] == [(len(own), faults) for own, faults in cases]
+    assert [(len(outline(own)), own.problems) for own in found] == [(len(said), faults) for said, faults in cases]
     assert all(record.json == canonical_json(json.loads(record.json)) for record in found)
 
 
 def test_odd_rows_have_a_defined_place(records):
-    rows = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, None, None), (1, 2, "user", "x" * 10**6), (1, 2, "user", "tied")]
+    rows = [(1, 0, "user", "hi")] * 2 + [(1, 1, None, None), (1, 2, "user", "x" * 10**6), (1, 2, "user", "tied")]
     no_conversation, no_turn, placed = records([*rows, (None, 0, "user", "lost"), (1, None, "assistant", call("a"))])
     assert outline(placed)[:2] == ["hi", ""] and sorted(map(len, outline(placed)[2:])) == [4, 10**6]
     assert placed.problems == ["missing_role"]
@@ -82,7 +83,8 @@ def test_odd_rows_have_a_defined_place(records):
 def test_a_long_conversation_is_cut_into_records_that_keep_results_with_their_calls(records):
     rows = conversation(1, *(call(str(number)) for number in range(30)), *(result(str(number)) for number in range(30)))
     parts = records(rows, turns_per_record=10)
-    assert [(part.part, part.n_calls, len(outline(part)), part.problems) for part in parts] == [(n, 10, 20, []) for n in range(3)]
+    shapes = [(part.part, part.n_calls, len(outline(part)), part.problems) for part in parts]
+    assert shapes == [(number, 10, 20, []) for number in range(3)]
 
 
 @pytest.mark.parametrize(
@@ -101,7 +103,8 @@ def test_schema_keywords(value, schema, expected):
     assert list(violations(value, schema)) == expected
 
 
-@pytest.mark.parametrize("arguments", ["NaN", "1e999", '"\\ud800"', "[" * 100_000], ids=["nan", "huge", "surrogate", "deep"])
+@pytest.mark.parametrize("arguments", ["NaN", "1e999", '"\\ud800"', "[" * 100_000], ids=lambda text: text[:9])
 def test_arguments_without_a_canonical_form_leave_the_call_as_text(arguments):
-    [event] = events_of("assistant", f'<tool_call>{{"id":"a","name":"add","arguments":{arguments}}}</tool_call>', SCHEMAS)
+    text = f'<tool_call>{{"id":"a","name":"add","arguments":{arguments}}}</tool_call>'
+    [event] = events_of("assistant", text, SCHEMAS)
     assert (event.kind, event.problems) == ("message", ["malformed_call"])

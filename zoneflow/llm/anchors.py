@@ -30,7 +30,9 @@ class AnchorRuns(NamedTuple):
     ends: np.ndarray
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, window_bytes: int, anchor_bytes: int, stretch: int) -> AnchorRuns:
+def anchor_runs(
+    data: np.ndarray, offsets: np.ndarray, window_bytes: int, anchor_bytes: int, stretch: int
+) -> AnchorRuns:
     """Cover the windows of texts that lie end to end. Within a text, no run crosses a multiple of ``stretch``."""
     changes, anchors, recurs = _changes(data, window_bytes, anchor_bytes)
     n_windows = np.maximum(np.diff(offsets) - window_bytes + 1, 0)

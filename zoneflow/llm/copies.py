@@ -31,7 +31,8 @@ class DistinctTexts:
             .withColumn("node", F.monotonically_increasing_id())
         )
         totals = F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0)), F.bool_or("first_is_repeated")
-        self.classes, self.n_texts, self.n_bytes, self._has_repeats = scratch.keep_and_measure(classes, "texts", *totals)
+        measured = scratch.keep_and_measure(classes, "texts", *totals)
+        self.classes, self.n_texts, self.n_bytes, self._has_repeats = measured
 
     def first_copies(self, nodes: DataFrame | None = None) -> DataFrame:
         """One document, as ``node``, ``text`` and the struct ``row``, for each text or for those in ``nodes``."""

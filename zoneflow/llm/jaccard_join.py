@@ -45,7 +45,7 @@ def near_duplicate_classes(
     counts as a document, even if its id is repeated or null; a component without any id has a null one.
     """
     corpus = DistinctTexts(docs)
-    classes = _Join(corpus, Fraction(str(threshold)), n_words, tile_bytes).classes()
+    classes = scratch.keep_only(_Join(corpus, Fraction(str(threshold)), n_words, tile_bytes).classes, "classes")
     known = corpus.docs.join(lookup(classes.drop("node", "is_first"), corpus.n_texts), "digest")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return unwrapped(known.withColumn("component_id", component_id), "n_shingles", "component_id")
@@ -56,7 +56,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of :func:`near_duplicate_classes`, with the smallest id. All without words stay."""
     corpus = DistinctTexts(docs)
-    classes = _Join(corpus, Fraction(str(threshold)), n_words, tile_bytes).classes()
+    classes = scratch.keep_only(_Join(corpus, Fraction(str(threshold)), n_words, tile_bytes).classes, "classes")
     firsts = corpus.first_copies(classes.where("is_first AND n_shingles > 0"))
     wordless = corpus.docs.where(~F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return unwrapped(firsts.select("row").unionByName(wordless.select("row")))
@@ -80,16 +80,13 @@ class _Join:
             .withColumn("label", F.coalesce("label", "node"))
         )
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("first")
-        classes = attach(labelled, labelled.groupBy("label").agg(first), ["label"]).select(
+        return attach(labelled, labelled.groupBy("label").agg(first), ["label"]).select(
             "digest",
             "node",
             F.coalesce("n_shingles", F.lit(0)).cast("long").alias("n_shingles"),
             F.col("first.first_id").alias("component_id"),
             (F.col("digest") == F.col("first.digest")).alias("is_first"),
         )
-        classes = scratch.keep(classes, "classes")
-        scratch.discard(postings)
-        return classes
 
     def _labels(self, postings: DataFrame) -> DataFrame:
         """The components of all links. Cells that need several tiles are taken in up to three steps."""
@@ -100,9 +97,7 @@ class _Join:
 
         # Texts that crowd together only through long boilerplate part when all their shingles are posted.
         crowd = self.corpus.first_copies(cells.where("n_blocks > 1"))
-        all_postings = self._postings(crowd, crowded_bytes, Fraction(1))
-        cells, _ = self._cells(all_postings)
-        scratch.discard(all_postings)
+        cells, _ = self._cells(self._postings(crowd, crowded_bytes, Fraction(1)))
 
         # Two independent cuts into blocks overlap enough to connect a large group of near copies in linear work.
         cuts = [F.xxhash64("cell", F.lit(cut), dealt(F.col("n_blocks"), "cell", "node", F.lit(cut))) for cut in (1, 2)]

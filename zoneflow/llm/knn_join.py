@@ -25,6 +25,8 @@ from zoneflow.session import ship_package
 SLACK = 1e-6
 SCORES_AT_ONCE = 1 << 21
 
+_ANSWER_KEY = "query_id long, version long, vec_id long"
+
 
 def top_inner_products(
     queries: DataFrame,
@@ -44,7 +46,8 @@ def top_inner_products(
     The driver sees only ``n_pivots`` vectors, and ``k + 2`` rows of summary for each.
     """
     ship_package(data.sparkSession)
-    is_integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
+    component_types = [side.schema["embedding"].dataType.elementType for side in (queries, data)]
+    is_integral = all(isinstance(kind, IntegralType) for kind in component_types)
     number = "long" if is_integral else "double"
     queries, data = _usable(queries, number).distinct(), _usable(data, number)
 
@@ -71,7 +74,7 @@ def top_inner_products(
     found = (
         asking.groupBy("block", "slice")
         .cogroup(_replicated(sliced, needed_from, offsets, queries_per_block).groupBy("block", "slice"))
-        .applyInArrow(lambda left, right: _solve(left, right, k), f"query_id long, version long, vec_id long, score {number}")
+        .applyInArrow(lambda left, right: _solve(left, right, k), f"{_ANSWER_KEY}, score {number}")
     )
     best_first = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")

@@ -43,7 +43,7 @@ def plan_mix(
     seed: int = 0,
     units_per_block: int = UNITS_PER_BLOCK,
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+    """Add each document's ``size`` in words, its ``source_size`` and ``target``, and its ``copies`` in the mix.
 
     The sources share ``total_epochs`` times all words by ``weights``, rows of ``(source, weight)``. No target
     exceeds ``max_epochs`` times its source; the excess goes to the others. A source without a weight gets nothing.

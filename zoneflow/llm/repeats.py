@@ -9,7 +9,7 @@ statistics mark the long matches. Hashes only route the text: what is marked was
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,27 +47,31 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int =
     if min_bytes < 2 * MIN_ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * MIN_ANCHOR_BYTES}")
     corpus = DistinctTexts(docs)
-    pieces, n_bytes, stored = _grouped_pieces(corpus, min_bytes, max_group_bytes)
+    spans = scratch.keep_only(partial(_spans, corpus, min_bytes, max_group_bytes), "repeats")
+    scratch.discard(corpus.classes)
+    [n_spans] = spans.agg(F.sum(F.size("repeats"))).first()
+
+    repeats, data = F.col("repeats"), F.col("text").cast("binary")
+    kept = F.when(repeats.isNull(), data).otherwise(without_spans(data, repeats["start"], repeats["end"]))
+    marked = corpus.docs.join(lookup(spans, n_spans or 0), "digest", "left")
+    return unwrapped(marked.withColumns({"repeats": F.coalesce(repeats, F.array()), "kept": kept}), "repeats", "kept")
+
+
+def _spans(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> DataFrame:
+    """``digest`` and ``repeats`` of the texts that have any. A text with copies was indexed once, and repeats whole."""
+    marks = _marks(*_grouped_pieces(corpus, min_bytes, max_group_bytes), min_bytes)
     copied = corpus.classes.where((F.col("n_copies") > 1) & (F.col("n_bytes") >= min_bytes))
-    marks = _marks(pieces, n_bytes, min_bytes).unionByName(copied.selectExpr("node", "0 AS start", "n_bytes AS end"))
-    spans = (
-        _merged(marks, ["node"])
+    return (
+        _merged(marks.unionByName(copied.selectExpr("node", "0 AS start", "n_bytes AS end")), ["node"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
         .join(corpus.classes, "node")
         .select("digest", "repeats")
     )
-    spans, n_spans = scratch.keep_and_measure(spans, "repeats", F.sum(F.size("repeats")))
-    scratch.discard(corpus.classes, *stored)
-
-    repeats, data = F.col("repeats"), F.col("text").cast("binary")
-    kept = F.when(repeats.isNull(), data).otherwise(without_spans(data, repeats["start"], repeats["end"]))
-    marked = corpus.docs.join(lookup(spans, n_spans or 0), "digest", "left")
-    return unwrapped(marked.withColumns({"repeats": F.coalesce(repeats, F.array()), "kept": kept}), "repeats", "kept")
 
 
-def _grouped_pieces(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> tuple[DataFrame, int, list[DataFrame]]:
-    """All pieces that may hold a repeat, in groups of bounded size; their bytes; and the stored copies behind them.
+def _grouped_pieces(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> tuple[DataFrame, int]:
+    """All pieces that may hold a repeat, in groups of bounded size, and how many bytes they have.
 
     Equal pieces count once. A group can still be crowded, at the edge of a passage that many different texts share.
     Its pieces are cut again along longer anchors, at last as long as the windows, whose pieces are then all equal.
@@ -78,7 +82,7 @@ def _grouped_pieces(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int)
         return texts.selectExpr("node AS region", "node", "0 AS offset", "CAST(text AS BINARY) AS data")
 
     regions, n_bytes, slack = whole_texts, corpus.n_bytes, min_bytes // 2
-    settled, settled_bytes, stored = [], 0, []
+    settled, settled_bytes = [], 0
     while True:
         pieces, piece_bytes = _pieces(regions, n_bytes, min_bytes, min_bytes - slack)
         crowded = (
@@ -89,11 +93,10 @@ def _grouped_pieces(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int)
             .where((F.col("distinct_bytes") > max_group_bytes) & F.lit(slack > 0))
         )
         crowded, n_crowded, n_bytes = scratch.keep_and_measure(crowded, "crowded", F.count("*"), F.sum("all_bytes"))
-        stored += [pieces, crowded]
         settled.append(pieces.join(lookup(crowded, n_crowded), "group", "left_anti"))
         settled_bytes += (piece_bytes or 0) - (n_bytes or 0)
         if not n_crowded:
-            return reduce(DataFrame.unionByName, settled), settled_bytes, stored
+            return reduce(DataFrame.unionByName, settled), settled_bytes
         unsettled = pieces.join(lookup(crowded, n_crowded), "group", "left_semi")
         regions, slack = lambda _, rows=unsettled: rows.select("region", "node", "offset", "data"), slack // REFINEMENT
 
@@ -115,12 +118,14 @@ def _pieces(
     fields = {"region": np.int64, "start": np.int32, "end": np.int32}
     n_runs = 2 * n_bytes / (min_bytes - anchor_bytes + 2)
     stretch = F.floor(F.col("start") / STRETCH)
-    with scratch.staged(repeated_postings(regions(None).select("region", "data"), extract, fields, n_runs), "runs") as runs:
-        with_first = F.xxhash64(F.min("region"), F.min_by(stretch, "region"))
-        groups = runs.groupBy("key").agg(F.when(F.count("*") <= MAX_FOLLOWERS, with_first).alias("group"))
-        with scratch.staged(groups, "anchors") as groups:
-            routed = attach(runs, groups, ["key"]).withColumns({"group": F.coalesce("group", "key"), "stretch": stretch})
-            wanted, n_wanted = scratch.keep_and_count(_merged(routed, ["region", "stretch", "group"]), "windows")
+    runs = scratch.keep(repeated_postings(regions(None).select("region", "data"), extract, fields, n_runs), "runs")
+    with_first = F.xxhash64(F.min("region"), F.min_by(stretch, "region"))
+    group = F.when(F.count("*") <= MAX_FOLLOWERS, with_first).otherwise(F.col("key"))
+    # Stored, so that all occurrences get the same group even where the choice was a tie and a task is run again.
+    groups = scratch.keep(runs.groupBy("key").agg(group.alias("group")), "anchors")
+    routed = attach(runs, groups, ["key"]).withColumn("stretch", stretch)
+    wanted, n_wanted = scratch.keep_and_count(_merged(routed, ["region", "stretch", "group"]), "windows")
+    scratch.discard(runs, groups)
 
     data = F.col("data").substr(F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1)
     described = {"region": F.monotonically_increasing_id(), "variant": digest("data"), "n_bytes": F.length("data")}
@@ -130,9 +135,7 @@ def _pieces(
         .select("group", "node", (F.col("offset") + F.col("start")).alias("offset"), data.alias("data"))
         .withColumns(described)
     )
-    measured = scratch.keep_and_measure(pieces, "pieces", F.sum("n_bytes"))
-    scratch.discard(wanted)
-    return measured
+    return scratch.keep_and_measure(pieces, "pieces", F.sum("n_bytes"))
 
 
 def _marks(pieces: DataFrame, n_bytes: int, min_bytes: int) -> DataFrame:

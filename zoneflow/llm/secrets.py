@@ -35,13 +35,18 @@ class Rule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal numbers.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # Credentials in published formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]+KEY-----"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
@@ -49,7 +54,9 @@ FORMAT_RULES = (
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, postings: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, postings: DataFrame | None = None
+) -> DataFrame:
     """Add ``secrets``, the matches in each whole text, by their start and then in the order of the rules.
 
     Each has its ``kind``, ``start`` and ``end`` in code points, and ``start_byte`` and ``end_byte`` in UTF-8; ends
@@ -66,7 +73,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, posting
 
     found = []
     for number, rule in enumerate(rules):
-        is_candidate = F.array_contains("names", str(number)).eqNullSafe(True) if str(number) in indexed else F.lit(True)
+        is_candidate = F.array_contains("names", str(number)).eqNullSafe(True) | (str(number) not in indexed)
         found.append(F.when(is_candidate & F.col("text").rlike(rule.pattern), _matches(F.col("text"), rule, number)))
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
     secrets = F.transform(ordered, lambda match: match.dropFields("rule"))
@@ -89,7 +96,7 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
 
     def placed(parts: Column) -> Column:
         steps = F.transform(parts.matches, lambda match, at: F.concat(parts.gaps[at], match))
-        ends = [running(F.transform(steps, size), lambda so_far, step: so_far + step) for size in (F.length, F.octet_length)]
+        ends = [running(F.transform(steps, size), lambda a, b: a + b) for size in (F.length, F.octet_length)]
         zipped = F.arrays_zip(parts.matches, parts.groups, *ends)
         return zipped.cast("array<struct<text string, group string, end int, end_byte int>>")
 

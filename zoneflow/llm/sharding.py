@@ -74,4 +74,5 @@ def moved_rows(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "do
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
     """Write a folder ``shard=N`` of Parquet files for each shard that has rows. Large shards get several files."""
-    rows.withColumn("shard", shard_of(key, n_shards)).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    sharded = rows.withColumn("shard", shard_of(key, n_shards))
+    sharded.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")

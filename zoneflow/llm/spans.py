@@ -17,7 +17,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """For each of an array of integers, the combination of 0 and all values up to and including it."""
 
     def scan(start: Column, items: Column, step: Callable[[Column, Column], Column]) -> Column:
-        return F.aggregate(items, F.array(start), lambda done, item: F.array_append(done, step(F.element_at(done, -1), item)))
+        def append_next(done: Column, item: Column) -> Column:
+            return F.array_append(done, step(F.element_at(done, -1), item))
+
+        return F.aggregate(items, F.array(start), append_next)
 
     def of_chunks(chunks: Column) -> Column:
         starts = scan(F.lit(0), chunks, lambda so_far, chunk: F.aggregate(chunk, so_far, combine))

@@ -46,11 +46,12 @@ def token_pieces(
                 yield _pieces(batch["doc_id"][part], encoded, max_length, end_id)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 class _Encoder:
-    """A tokenizer, with the ids of the words that it met first, up to ``KNOWN_WORDS_BYTES``. Frequent ones come early."""
+    """A tokenizer, and up to ``KNOWN_WORDS_BYTES`` of the words it met first. The frequent ones come early."""
 
     def __init__(self, definition: str) -> None:
         # Spark gives a task one core, and the tokenizer would start a thread for each core of the machine.

@@ -21,7 +21,7 @@ from zoneflow.session import ship_package
 TURNS_PER_RECORD = 1024
 
 _EVENT = pa.struct(
-    {"step": pa.int32(), "kind": pa.string(), "call_id": pa.string(), "json": pa.string(), "problems": pa.list_(pa.string())}
+    {"step": pa.int32(), **dict.fromkeys(["kind", "call_id", "json"], pa.string()), "problems": pa.list_(pa.string())}
 )
 
 
@@ -76,7 +76,7 @@ def _events(rows: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     event = "step int, kind string, call_id string, json string, problems array<string>"
     schema = f"{rows.drop('role', 'text').schema.toDDL()}, events array<struct<{event}>>"
     events = rows.mapInArrow(take_apart, schema).select("conv_id", "turn", "tie", F.inline("events"))
-    return events.select("conv_id", F.struct("turn", "tie", "step").alias("place"), "kind", "call_id", "json", "problems")
+    return events.withColumn("place", F.struct("turn", "tie", "step")).drop("turn", "tie", "step")
 
 
 def _linked(events: DataFrame) -> DataFrame:

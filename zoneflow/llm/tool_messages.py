@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
@@ -131,7 +130,7 @@ def _call_events(calls: list[dict], schemas: Mapping[str, Mapping]) -> Iterator[
     """The calls in topological order, wave by wave and as written within a wave. Those stuck in a cycle come last."""
     positions = {call["id"]: position for position, call in reversed(list(enumerate(calls)))}
     needs = [_references(call["arguments"]) for call in calls]
-    graph = TopologicalSorter({at: [positions[name] for name in own if name in positions] for at, own in enumerate(needs)})
+    graph = TopologicalSorter({at: map(positions.get, own & positions.keys()) for at, own in enumerate(needs)})
     with suppress(CycleError):
         graph.prepare()
     order: list[int] = []

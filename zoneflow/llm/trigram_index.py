@@ -25,7 +25,7 @@ def trigram_postings(docs: DataFrame, vocabulary: Collection[str] | None = None)
     wanted = "..." if vocabulary is None else _any_of(sorted(vocabulary))
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted}))"), 1))
     keyed = docs.select(document_key().alias("doc_key"), "text")
-    return keyed.select("doc_key", F.explode(found).alias("trigram")).select(F.lower("trigram").alias("trigram"), "doc_key")
+    return keyed.select(F.explode(found).alias("trigram"), "doc_key").withColumn("trigram", F.lower("trigram"))
 
 
 def vocabulary_of(queries: Mapping[str, Query]) -> set[str]:
