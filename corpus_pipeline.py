@@ -7,6 +7,8 @@ sources or texts, repeated rows, further columns or an empty table; each says wh
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored in the shared folder until the next one exists."""
     docs, stored = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir), name)
+        docs = scratch.keep_only(partial(stage, spark, docs, sf_dir), name)
         scratch.discard(*stored)
         stored = [docs]
     return docs
