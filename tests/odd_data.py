@@ -38,6 +38,7 @@ BROKEN_PAYLOADS = [
     '{"ARRAY":[]',
     '{"ARRAY":[]} trailing',
     '{"ARRAY":[]},{"ARRAY":[]}',
+    '{"ARRAY":[]}],"closed":true}',
     '[{"ARRAY":[]}]',
     "{'ARRAY':[]}",
     '{"ARRAY":null}',
@@ -82,6 +83,10 @@ def _drop_lines(pick: random.Random) -> Iterator[tuple]:
     files = [
         ("year=2023/month=11/day=30/early.csv", "2023-11-30T08:00", [HEADER, *lines(4)]),
         ("year=2023/month=12/day=01/at origin.csv", "2023-12-01T08:00", [HEADER, *lines(4)]),
+        ("year=2023/month=12/day=02/_under.csv", "2023-12-02T08:00", [HEADER, "under;;;;;1"]),
+        ("year=2023/month=12/day=02/.dot 1.csv", "2023-12-02T08:00", [HEADER, "dot;;;;;2"]),
+        ("year=2023/month=12/day=02/blank first.csv", "2023-12-02T08:00", ["", "second;;;;;3", "third;;;;;4"]),
+        ("year=2023/month=12/day=02/tab.csv", "2023-12-02T08:00", [HEADER, "\t", "after a tab;;;;;5"]),
         ("year=2023/month=12/day=02/a b+c%20d (1) [æ].csv", "2023-12-02T08:00", [marked_header, *lines(30), *ragged]),
         ("year=2023/month=12/day=03/header only.csv", "2023-12-03T08:00", [HEADER]),
         ("year=2023/month=12/day=03/late but ahead.csv", "2023-12-05T23:00", [HEADER, *sent_twice]),

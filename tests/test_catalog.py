@@ -14,6 +14,7 @@ from zoneflow.operators import sketches
 from zoneflow.operators.profile import profile, profile_all
 from zoneflow.operators.sketches import approximate_profile, frequent_values
 from zoneflow.tables import catalog
+from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import Table
 
 
@@ -45,10 +46,32 @@ def test_registering_follows_an_overwrite_and_a_move(spark, schema, frame, tmp_p
     for folder, part in (("a b", "old"), ("a b", "new"), ("elsewhere", "moved")):
         table = Table(spark, str(tmp_path / folder), ["part"])
         table.overwrite(frame([(1, part)], "n int, part string"))
-        assert_rows(spark.table(str(catalog.register_table(table, schema, "numbers"))), [(1, part)])
+        assert_rows(spark.table(str(catalog.register_table(table, schema, "numbers", replace=True))), [(1, part)])
     assert_rows(Table(spark, str(tmp_path / "a b")).read(), [(1, "new")])
 
 
+def test_a_table_registered_once_shows_every_later_load_and_rebuild(spark, schema, frame, tmp_path):
+    table, rows = LoadTable(spark, str(tmp_path / "numbers"), ["part"]), frame([(1, "007")], "n int, part string")
+    table.create_if_absent(rows.schema)
+    query = f"SELECT n, load_id FROM {catalog.register_table(table, schema, 'numbers')} WHERE part = '007'"
+    assert_rows(spark.sql(query), [])
+    for count, load_id in enumerate(("1", "2"), start=1):
+        table.write_load(rows, load_id)
+        assert spark.sql(query).count() == count
+    table.overwrite(frame([(5, "007", "3")], "n int, part string, load_id string"))
+    assert_rows(spark.sql(query), [(5, "3")])
+
+
+def test_only_a_provisional_name_is_pointed_elsewhere_unasked(spark, schema, tmp_path):
+    def register(folder, **options):
+        catalog.register_files(spark, schema, "numbers", str(tmp_path / folder), spark.range(0).schema, **options)
+
+    register("trial", provisional=True)
+    register("real")
+    with pytest.raises(ValueError, match="already stands for .*real"):
+        register("trial", provisional=True)
+
+
 def test_a_managed_table_is_never_replaced(spark, schema, tmp_path):
     spark.range(3).write.saveAsTable(f"{schema}.managed")
     with pytest.raises(ValueError, match="not an external table"):

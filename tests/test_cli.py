@@ -29,6 +29,7 @@ def test_trades_go_from_landing_to_sql_with_a_backfill(spark, zones, run, tmp_pa
     assert Table(spark, f"{zones.silver}/stock_transaction_changes").read().count() == 2
     assert run("trades-yearly-totals", "--output", str(tmp_path / "totals")) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "totals")), [(2023, 2, 0, Decimal("-21.00"))])
+    spark.sql("DROP TABLE silver.stock_transactions")
 
     register = ["--register", "from_cli", "instruments", f"{zones.silver}/instruments"]
     main(["sql", "SELECT concat('stocks: ', count(*)) FROM from_cli.instruments", *register])
@@ -70,7 +71,7 @@ def test_drops_and_cursors_can_be_examined(zones, run, capsys):
 
 def test_meters_and_their_readings_reach_bronze(spark, zones, run, odd_dir, tmp_path):
     run("meters-list", "--recorded", dataset_path(odd_dir, "account_responses"))
-    listed = Table(spark, f"{zones.bronze}/meters").read().drop("key_bucket")
+    listed = Table(spark, f"{zones.bronze}/meters").read().drop("key_range")
     assert rows_of(listed) == rows_of(QUERIES["meter_details_lookup"](spark, odd_dir))
 
     readings = read_dataset(spark, odd_dir, "meter_readings").orderBy("reading_id").limit(5)
@@ -83,9 +84,11 @@ def test_meters_and_their_readings_reach_bronze(spark, zones, run, odd_dir, tmp_
 def test_updates_reach_a_people_table_that_starts_empty(spark, zones, run, odd_dir, tmp_path, command, name):
     updates = read_dataset(spark, odd_dir, "people_updates")
     updates.write.parquet(str(tmp_path / "inbox"))
+    main(["publish-changes", f"{zones.silver}/{name}"])
     run(command, str(tmp_path / "inbox"))
     stored = Table(spark, f"{zones.silver}/{name}").read()
     assert rows_of(stored.select("id").dropna()) == rows_of(updates.select("id").dropna().distinct())
+    assert rows_of(Table(spark, f"{zones.silver}/{name}/changes").read().select("id")) == rows_of(stored.select("id"))
 
 
 def test_ready_made_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):

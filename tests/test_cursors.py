@@ -1,12 +1,14 @@
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_rows, rows_of
+from tests.stops import stopped_at
+from zoneflow import storage
 from zoneflow.datasets import SCHEMAS
 from zoneflow.functions.times import as_utc
-from zoneflow.tables.cursors import Cursor, CursorKey, Position
+from zoneflow.tables import cursors
+from zoneflow.tables.cursors import Cursor, CursorKey
 
 EARLY, LATE = as_utc("2023-12-01"), as_utc("2024-01-01T00:00:00.000001")
 BRONZE, SILVER = CursorKey("from", "to", "bronze"), CursorKey("from", "to", "silver")
@@ -31,14 +33,14 @@ def test_the_last_write_wins_even_over_one_from_a_clock_that_runs_ahead(store, f
     assert cursor.get() == EARLY
 
 
-@pytest.mark.parametrize(
-    ("state", "starts", "reopened"),
-    [(9, [1, 5], []), (6, [1, 5], [(5, 9)]), (5, [1, 5, 9], [(5, 9)]), (1, [5, 2], [(1, 2), (2, 5), (5, 9)])],
-)
-def test_a_rewind_reopens_the_loads_that_reach_beyond_it(state, starts, reopened):
-    position = Position(EARLY.replace(day=state), furthest=EARLY.replace(day=9))
-    spans = position.reopened(EARLY.replace(day=day) for day in starts)
-    assert [(start.day, end.day) for start, end in spans] == reopened
+def test_a_cursor_counts_as_rewound_until_its_next_write_also_across_a_summary(store):
+    cursor = Cursor(store, BRONZE, LATE)
+    assert not cursor.position().rewound
+    store.rewind("bronze", EARLY)
+    store.consolidate()
+    assert cursor.position()[:2] == (EARLY, True)
+    cursor.set(EARLY.replace(day=2))
+    assert not cursor.position().rewound
 
 
 def test_a_second_get_or_init_creates_nothing(store, frame):
@@ -61,6 +63,33 @@ def test_jobs_can_write_at_the_same_time_and_their_writes_can_be_consolidated(sp
         list(pool.map(lambda key: Cursor(zones.cursors(spark), key, EARLY).set(LATE), keys))
     before = rows_of(store.log())
     store.consolidate()
-    assert len(list(Path(zones.utility).glob("cursors/data/load_id=*"))) == 1
+    assert len(store.recent().inputFiles()) == 1
     assert rows_of(store.log()) == before
     assert_rows(store.current(), [(*key, LATE) for key in keys])
+
+
+def test_a_cursor_is_read_from_a_few_folders_however_long_its_history(store, monkeypatch):
+    monkeypatch.setattr(cursors, "WRITES_PER_VOLUME", 3)
+    cursor = Cursor(store, BRONZE, EARLY)
+    for day in range(1, 14):
+        cursor.set(EARLY.replace(day=day))
+    assert len(store.recent().inputFiles()) <= 3
+    assert cursor.get().day == store.log().count() == 13
+
+
+def test_neither_a_failed_summary_nor_one_that_overtakes_a_write_loses_a_cursor(store, monkeypatch):
+    Cursor(store, BRONZE, EARLY).set(EARLY)
+    with stopped_at(storage, "create_file"):
+        store.consolidate()
+    write = cursors._write
+
+    def overtaken_write(*given):
+        monkeypatch.setattr(cursors, "_write", write)
+        store.consolidate()
+        store.consolidate()
+        write(*given)
+
+    monkeypatch.setattr(cursors, "_write", overtaken_write)
+    Cursor(store, SILVER, EARLY).set(LATE)
+    assert_rows(store.current(), [(*BRONZE, EARLY), (*SILVER, LATE)])
+    assert store.log().count() == 2

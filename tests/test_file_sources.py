@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -61,6 +62,28 @@ def test_only_files_directly_in_a_dated_folder_count(drops, land):
     assert_rows(drops.read_all().select("dwh_filename"), [(f"{FIFTH}/a.csv",)])
 
 
+def test_no_line_is_lost_to_a_files_name_or_to_white_space(spark, zone, drops, land, setting):
+    setting("spark.sql.files.maxPartitionBytes", 64)
+    for name in ("_under.csv", ".dot %1.csv", "_a=b.csv", "_old/nested.csv"):
+        land(f"{FIFTH}/{name}", "a;b", *[name] * 9)
+    land(f"{FIFTH}/blank first.csv", "", "second", "\t", "  ")
+    Path(zone, FIFTH, "_packed.csv.gz").write_bytes(gzip.compress(b"a;b\npacked"))
+    expected = [(name, f"{FIFTH}/{name}") for name in ("_under.csv", ".dot %1.csv", "_a=b.csv")] * 9
+    expected += [("packed", f"{FIFTH}/_packed.csv.gz"), *((a, f"{FIFTH}/blank first.csv") for a in ("second", "\t"))]
+    assert_rows(drops.read_all().select("a", "dwh_filename"), expected)
+    assert_rows(drops.files(drops.folders_of([date(2023, 12, 5)])), list({row[1:] for row in expected}))
+    assert read_by_header(spark, zone).count() == len(expected) + 9
+    assert read_lines(spark, zone).count() == 46
+
+
+def test_dated_folders_can_be_read_by_their_headers(spark, zone, land):
+    land(f"{FIFTH}/a.csv", "A,B", "1,2")
+    land("drops/year=2024/month=01/day=02/a.csv", "B,A,C", "3,4,5")
+    rows = CsvDrops(spark, zone, "drops").read_all().drop("dwh_filename")
+    assert rows.columns == ["a", "b", "c", "year", "month", "day"]
+    assert_rows(rows, [("1", "2", None, 2023, 12, 5), ("4", "3", "5", 2024, 1, 2)])
+
+
 def test_each_file_is_read_by_its_own_header_in_all_its_splits(spark, zone, land, setting):
     setting("spark.sql.files.maxPartitionBytes", 64)
     land("one.csv", f"{BYTE_ORDER_MARK}First Name,Age", *["Åse,30"] * 40)
@@ -105,3 +128,11 @@ def test_json_lines_keep_every_field_of_any_line(spark, zone, land):
     readable = rows.where(F.col("corrupt_record").isNull()).select("id", "ID_", "n", "home.town_", "tags", "mixed")
     assert_rows(readable, [(1, None, 1.0, "Ry", None, "1"), (None, True, 1.5, None, ["x"], '{"a":1}')])
     assert_rows(rows.dropna(subset="corrupt_record").select("id", "corrupt_record"), [(None, line) for line in broken])
+
+
+def test_json_values_keep_their_spelling_and_only_whole_objects_pass(spark, zone, land):
+    # The broken line is made up for the test.
+    broken, values = '{"v":7}],"closed":true}', ["120.0", "1e3", '{"b":1.5,"a":[true]}', "false"]
+    land("a.json", *(f'{{"other": {{"v": 1}}, "v": {value}}}' for value in values), '{"v": 1, "v": "last"}', broken)
+    rows = read_json_lines(spark, zone, pinned={"v": "string"}).select("v", "corrupt_record")
+    assert_rows(rows, [*((value, None) for value in [*values, "last"]), (None, broken)])

@@ -1,5 +1,6 @@
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from zoneflow.operators.chain import Step
 from zoneflow.operators.changes import changes_between, live_rows
 from zoneflow.plans import calendar
 from zoneflow.plans.folder_load import rows_per_period
+from zoneflow.plans.window_load import WindowLoad
+from zoneflow.sources.calls import FunctionService, Page
 from zoneflow.sources.recorded import RecordedService
-from zoneflow.tables.changes import ChangeFeed
+from zoneflow.tables.changes import LoadFeed
 from zoneflow.tables.cursors import CursorStore
+from zoneflow.tables.feed import ChangeFeed
 from zoneflow.tables.table import Table
-from zoneflow.trades import bronze, landing, silver
+from zoneflow.trades import bronze, flow, landing, silver
 from zoneflow.zones import Zones
 
 
@@ -134,7 +138,7 @@ def test_month_steps_read_every_day_of_whole_months(zones, load, table):
 def test_a_backfill_adds_each_missed_file_once_even_after_a_stop(spark, odd_dir, zones, table):
     lines = read_dataset(spark, odd_dir, "trade_drop_lines")
     missed = landing.missed_files(lines, bronze.ORIGIN.date(), run_hour=23)
-    with stopped_at(ChangeFeed, "commit"):
+    with stopped_at(LoadFeed, "commit_in_place"):
         bronze.backfill(lines, missed, table, as_utc("2024-03-01"))
     assert bronze.backfill(lines, missed, table, as_utc("2024-03-02")) == missed.count() == 2
     assert bronze.backfill(lines, missed, table, as_utc("2024-03-03")) == 0
@@ -153,7 +157,7 @@ def test_late_files_are_found_by_name_and_added_once(spark, zones, load, table):
     drop(zones, "2023-12-03", "late")
     drop(zones, "2023-12-04", name="only a header.csv")
     drop(zones, "2023-12-06", "not passed yet")
-    with stopped_at(ChangeFeed, "commit"):
+    with stopped_at(LoadFeed, "commit_in_place"):
         backfill()
     drop(zones, "2023-12-05", "later", name="100% more.csv")
     assert sorted(backfill()) == ["03/export 1.csv", "05/100% more.csv"]
@@ -182,6 +186,88 @@ def test_after_a_rewind_the_passed_days_are_read_again_and_nothing_is_doubled(sp
     assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
 
 
+def test_a_cursor_that_a_full_load_set_back_stays_behind_the_clock(zones, load, table):
+    drop(zones, "2023-12-02", "first")
+    drop(zones, "2023-12-20", "last")
+    load("2023-12-20")
+    load("2023-12-05", full_load=True)
+    assert load("2023-12-06").cursor_after == date(2023, 12, 2)
+    drop(zones, "2023-12-07", "between")
+    assert load("2023-12-07").cursor_after == date(2023, 12, 7)
+    assert instruments_in(table) == ["between", "first"]
+
+
+def test_a_rewind_withdraws_what_lies_beyond_the_next_runs_clock(spark, zones, load, table):
+    for day in ("2023-12-02", "2023-12-10", "2023-12-20"):
+        drop(zones, day, day)
+    load("2023-12-20")
+    zones.cursors(spark).rewind("bronze", as_utc("2023-12-05"))
+    load("2023-12-06")
+    assert instruments_in(table) == ["2023-12-02"]
+    load("2023-12-10")
+    load("2023-12-20")
+    assert instruments_in(table) == ["2023-12-02", "2023-12-10", "2023-12-20"]
+    assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
+
+
+def test_a_rewind_repairs_a_silver_cursor_that_ran_years_ahead(spark, odd_dir, zones):
+    read = partial(changes_between, read_dataset(spark, odd_dir, "trade_changes"))
+    silver.load_silver_changes(spark, read, zones, as_utc("2033-01-01"))
+    zones.cursors(spark).rewind("silver", as_utc("2023-12-15"))
+    for clock in map(as_utc, ("2024-01-01", "2024-03-01")):
+        loaded = silver.load_silver_changes(spark, read, zones, clock).read()
+        assert rows_of(loaded.select("commit_version")) == rows_of(read(silver.ORIGIN, clock).select("commit_version"))
+        assert rows_of(zones.cursors(spark).current().select("delta_state"))[0][0] <= clock
+
+
+def test_the_whole_flow_writes_only_what_is_new_and_every_key_has_its_master_row(spark, zones, load, table):
+    def run(clock):
+        totals = flow.landing_to_yearly_totals(spark, zones, as_utc(clock), provisional=True)
+        return rows_of(totals.select("n_transactions"))
+
+    def files():
+        return set(Path(zones.silver).parent.rglob("*.parquet"))
+
+    def instruments():
+        masters = silver.silver_table(spark, zones, silver.INSTRUMENTS).read()
+        return rows_of(masters.select("instrument_name", "n_transactions"))
+
+    drop(zones, "2023-12-02", "a", "b")
+    assert run("2023-12-02") == [(2,)]
+    written = files()
+    assert run("2023-12-03") == [(2,)] and files() == written
+    drop(zones, "2023-12-04", "a")
+    assert run("2023-12-04") == [(3,)] and instruments() == [("a", 2), ("b", 1)]
+    assert {file for file in written if "stock_transactions" in file.parts} < files()
+
+    drop(zones, "2023-12-02", "c")
+    load("2023-12-04", full_load=True)
+    assert run("2023-12-04") == [(2,)] and instruments() == [("a", 1), ("c", 1)]
+    drop(zones, "2023-12-05", "d")
+    load("2023-12-05")
+    silver.reload_silver(spark, table.changes.between, zones, datetime.now(UTC))
+    assert instruments() == [("a", 1), ("c", 1), ("d", 1)]
+
+
+def test_windows_shorter_than_a_day_go_on_from_the_cursors_time_of_day(spark, zones, frame):
+    def get_pages(start: datetime, end: datetime, source: str):
+        return [Page(0, 200, f"{start:%d %H:%M} {end:%d %H:%M}")]
+
+    payloads, cursors = [], zones.cursors(spark)
+    load = WindowLoad("landing", date(2023, 3, 12), lag_days=0, parse=F.array, raw=True, step=timedelta(hours=2.5))
+    for clock in ("2023-03-12T06:00", "2023-03-12T10:00"):
+        report = load.run(
+            FunctionService(get_pages),
+            frame([("east",)], "source string"),
+            cursors,
+            as_utc(clock),
+            lambda pages: payloads.extend(payload for (payload,) in rows_of(pages.select("payload"))),
+        )
+    assert payloads == ["12 00:00 12 02:30", "12 02:30 12 05:00", "12 05:00 12 07:30", "12 07:30 12 10:00"]
+    assert_rows(cursors.current().select("delta_state"), [(as_utc("2023-03-12T10:00"),)])
+    assert_rows(report.sources.select("cursor_before"), [(datetime(2023, 3, 12, 5),)])
+
+
 def labelled(rows, label):
     return rows.withColumn("label", F.lit(label))
 

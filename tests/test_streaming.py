@@ -19,6 +19,7 @@ from zoneflow.operators.changes import live_rows, weight
 from zoneflow.operators.keyed import latest_per_key
 from zoneflow.people.updates import latest_updates
 from zoneflow.streaming import industry, meters, people, trades
+from zoneflow.tables.changes import LoadFeed
 from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import Table
 from zoneflow.trades.bronze import drops
@@ -47,19 +48,21 @@ def stream_with_stop(spark, zones, tmp_path):
 
 def test_each_file_is_loaded_once_however_late_or_old(spark, zones):
     def run():
-        return trades.load_drops(drops(spark, zones).stream(), zones)
+        return trades.load_drops(drops(spark, zones), zones)
 
     assert run().read().isEmpty()
     drop(zones, "2023-12-20", "first", "first")
     drop(zones, "2023-12-32", "no such day")
     drop(zones, "2023-12-20", "nested", name="old/export.csv")
-    with stopped_at(Table, "replace_partitions", after=True):
+    drop(zones, "2023-12-20", "hidden", name="_export.csv")
+    with stopped_at(LoadFeed, "commit_in_place", after=True):
         run()
     run()
     os.utime(drop(zones, "2019-01-01", "late"), (1e9, 1e9))
     run()
     table = run()
-    assert_rows(table.read().select("instrument_navn", "year"), [("first", 2023), ("first", 2023), ("late", 2023)])
+    expected = [(name, 2023) for name in ("first", "first", "hidden", "late")]
+    assert_rows(table.read().select("instrument_navn", "year"), expected)
     assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
 
 
@@ -87,7 +90,7 @@ def test_consumption_upserts(spark, dataset, stream_with_stop):
 
 def test_person_updates(dataset, stream_with_stop):
     stored, updates = dataset("people"), dataset("people_updates")
-    table = stream_with_stop(updates, partial(people.follow_updates, people=stored), Table, "replace_partitions", 3)
+    table = stream_with_stop(updates, partial(people.follow_updates, people=stored), Table, "replace_partitions", 2)
     expected = stored.join(updates, "id", "left_anti").unionByName(latest_updates(updates).select(*stored.columns))
     assert rows_of(table.read().select(*stored.columns)) == rows_of(expected)
     assert table.rejected.read().count() == updates.where("id IS NULL").count()

@@ -10,9 +10,10 @@ from zoneflow.functions.times import as_utc
 from zoneflow.operators.changes import live_rows
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.merge import AmbiguousMergeError
-from zoneflow.tables.changes import ChangeFeed, TrackedTable, upsert_with_changes
+from zoneflow.tables.changes import LoadFeed, TrackedTable, upsert_with_changes
 from zoneflow.tables.compaction import compact, file_counts, write_compact
-from zoneflow.tables.keyed import KeyedTable
+from zoneflow.tables.feed import ChangeFeed
+from zoneflow.tables.keyed import KeyedTable, RangedTable
 from zoneflow.tables.loads import LoadTable, VersionedTable
 from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import InterruptedWriteError, SchemaMismatchError, Table
@@ -65,12 +66,13 @@ def test_overwrite_leaves_no_partition_whatever_the_session_says(spark, path, ro
     assert_rows(table.read_partitions("value", {"a/b=c%", "old"}), [(3, "a/b=c%")])
 
 
-def test_rewrite_may_read_its_own_table_and_survives_a_failure(spark, path, rows):
-    table = Table(spark, path)
+@pytest.mark.parametrize("partition_by", [[], ["id"]])
+def test_overwrite_may_read_its_own_table_and_survives_a_failure(spark, path, rows, partition_by):
+    table = Table(spark, path, partition_by)
     table.append(rows((1, "a"), (2, "b")))
-    table.rewrite(table.read().where("id = 2"))
+    table.overwrite(table.read().where("id = 2"))
     with pytest.raises(Exception, match=STOPPED):
-        table.rewrite(failing(table.read(), "value"))
+        table.overwrite(failing(table.read(), "value"))
     assert_rows(table.read(), [(2, "b")])
 
 
@@ -105,10 +107,7 @@ def test_append_once_ignores_a_completed_load_but_not_a_failed_one(spark, path,
     assert_rows(table.read().select("id"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_rewriting_and_versioned_upserts_agree(spark, tmp_path, rows, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr("zoneflow.tables.keyed.MAX_BROADCAST_KEYS", max_broadcast_keys)
-    monkeypatch.setattr("zoneflow.tables.keyed.MIN_STORED_PER_KEY", 0)
+def test_rewriting_and_versioned_upserts_agree(spark, tmp_path, rows):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], DECADE)
     versioned = VersionedTable(spark, str(tmp_path / "versioned"), ["id"])
     batches = [rows((1, "b"), (1, "a"), (2, "a"), (11, "a")), rows(), rows((1, None), (21, "c"))]
@@ -134,7 +133,7 @@ def test_an_upsert_touches_only_its_partitions_and_sets_incomplete_keys_aside_on
 
 
 def test_failed_upserts_and_merges_leave_the_table_as_it_was(spark, path, rows):
-    table = KeyedTable.bucketed(spark, path, ["id"], n_buckets=2)
+    table = RangedTable(spark, path, ["id"])
     table.upsert(rows((1, "a")), ["value"])
     with pytest.raises(Exception, match=STOPPED):
         table.upsert(failing(rows((1, "b")), "value"), ["value"])
@@ -142,7 +141,7 @@ def test_failed_upserts_and_merges_leave_the_table_as_it_was(spark, path, rows):
         table.merge(failing(rows((1, "b")), "value"), {"value": "source.value"}, {})
     with pytest.raises(AmbiguousMergeError):
         table.merge(rows((1, "b"), (1, "c")), {"value": "source.value"}, {})
-    with pytest.raises(ValueError, match="cannot update the key"):
+    with pytest.raises(Exception, match="cannot update the key"):
         table.merge(rows((1, "b")), {"id": "2"}, {})
     assert_rows(table.read().select("id", "value"), [(1, "a")])
 
@@ -210,11 +209,13 @@ def test_back_to_back_reads_of_a_feed_get_each_commit_once(spark, path, rows):
 
 
 @pytest.mark.parametrize("after", [False, True])
-@pytest.mark.parametrize("write", [TrackedTable.commit_load, TrackedTable.commit_overwrite])
-def test_the_feed_adds_up_to_the_table_after_a_stop_between_the_two(spark, path, rows, write, after):
+@pytest.mark.parametrize(
+    ("write", "commit"), [(TrackedTable.commit_load, "commit_in_place"), (TrackedTable.commit_overwrite, "commit")]
+)
+def test_the_feed_adds_up_to_the_table_after_a_stop_between_the_two(spark, path, rows, write, commit, after):
     table = TrackedTable(spark, path, ["decade"], [DECADE])
     table.commit_load(rows((1, "a"), (1, "a")), "first", MONDAY)
-    with stopped_at(ChangeFeed, "commit", after=after):
+    with stopped_at(LoadFeed, commit, after=after):
         write(table, rows((11, "attempt")), "second", MONDAY)
     write(table, rows((21, "repeat")), "second", TUESDAY)
     assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
@@ -314,3 +315,93 @@ def test_write_compact_replaces_the_folder_with_the_chosen_number_of_files(spark
     write_compact(spark.range(100), str(tmp_path), n_files=3)
     assert len(list(tmp_path.glob("*.parquet"))) == 3
     assert spark.read.parquet(str(tmp_path)).count() == 100
+
+
+def test_a_failed_write_compact_leaves_the_old_files(spark, tmp_path):
+    write_compact(spark.range(5), str(tmp_path))
+    with pytest.raises(Exception, match=STOPPED):
+        write_compact(failing(spark.range(9), "id"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 5
+
+
+def test_a_failed_replay_leaves_the_committed_load(spark, path, rows):
+    table = TrackedTable(spark, path, ["decade"], [DECADE])
+    table.commit_load(rows((1, "a")), "first")
+    with pytest.raises(Exception, match=STOPPED):
+        table.commit_load(failing(rows((2, "b")), "value"), "first")
+    assert rows_of(table.read()) == rows_of(live_rows(table.changes.read())) == [(1, "a", "first", 0)]
+
+
+def test_a_load_is_still_known_after_compaction(spark, path):
+    table = LoadTable(spark, path)
+    table.append_once(spark.range(100, numPartitions=4), "first")
+    compact(table)
+    assert table.append_once(spark.range(5), "first") == "replayed"
+    assert (len(data_files(table)), table.read().count()) == (1, 100)
+
+
+def test_an_append_stores_each_row_once_and_its_commit_outlives_the_load(spark, path, rows):
+    table = TrackedTable(spark, path)
+    table.commit_load(rows((1, "a")), "first", MONDAY)
+    assert set(Path(path).rglob("*.parquet")) == data_files(table)
+    table.commit_load(rows(), "empty", MONDAY)
+    recorded = rows_of(table.changes.versions(1, 2))
+    for load_id in ("first", "empty"):
+        table.commit_load(rows((2, "b")), load_id, TUESDAY)
+    assert rows_of(table.changes.versions(1, 2)) == recorded == [(1, MONDAY, "insert", 1, "a", "first")]
+
+
+@pytest.mark.parametrize("key_type", ["long", "string"])
+def test_small_upserts_leave_most_files_alone_and_add_none(spark, path, key_type):
+    def people(ids, value):
+        return ids.select(F.col("id").cast(key_type), F.lit(value).alias("value"))
+
+    table = RangedTable(spark, path, ["id"])
+    table.upsert(people(spark.range(100_000), -1), [])
+    n_files = len(data_files(table))
+    for number in range(3):
+        before = data_files(table)
+        table.upsert(people(spark.range(number, 100_000, 10_000), number), [])
+        assert len(before & data_files(table)) > n_files / 2
+    assert len(data_files(table)) <= n_files
+    assert_rows(table.read().groupBy("value").count(), [(-1, 99_970), (0, 10), (1, 10), (2, 10)])
+
+
+def test_ranges_split_as_a_table_grows_without_losing_or_doubling_a_key(spark, path):
+    table = RangedTable(spark, path, ["id"])
+    table.overwrite(spark.range(9000, 9005).withColumn("batch", F.lit(0)))
+    table.upsert(spark.range(0, 9000, 2).withColumn("batch", F.lit(1)), [])
+    table.replace(spark.range(0, 9000, 3).withColumn("batch", F.lit(2)))
+    assert len(table.partition_values(table.partition)) > 3
+    assert_rows(table.read().groupBy("batch").count(), [(0, 5), (1, 3000), (2, 3000)])
+
+
+@pytest.mark.parametrize("condition", [None, "target.id = source.id"])
+def test_a_merge_may_name_the_key_in_its_update(spark, path, rows, condition):
+    table, everything = RangedTable(spark, path, ["id"]), {"id": "source.id", "value": "source.value"}
+    table.overwrite(rows((1, "a"), (2, "a")))
+    table.merge(rows((1, "b"), (3, "b")), everything, everything, condition)
+    assert_rows(table.read(), [(1, "b"), (2, "a"), (3, "b")])
+
+
+def test_a_publishing_table_records_every_kind_of_write_even_one_that_was_stopped(spark, path, rows):
+    table = KeyedTable(spark, path, ["id"], DECADE)
+    table.upsert(rows((1, "a"), (2, "a")), [])
+    table.publish_changes()
+    table.upsert(rows((1, "b"), (2, "a")), [])
+    table.replace(rows((11, "twice"), (11, "twice")))
+    with stopped_at(ChangeFeed, "commit"):
+        table.merge(rows((3, "merged")), {}, {"value": "source.value"})
+    KeyedTable(spark, path, ["id"], DECADE).replace(rows((11, "once")))
+    expected = [(1, "insert", 1, "a"), (1, "insert", 2, "a"), (2, "update_preimage", 1, "a")]
+    expected += [(2, "update_postimage", 1, "b"), *[(3, "insert", 11, "twice"), (5, "delete", 11, "twice")] * 2]
+    expected += [(4, "insert", 3, "merged"), (5, "insert", 11, "once")]
+    assert_rows(table.changes.read().drop("commit_timestamp"), expected)
+
+
+def test_a_rebuilt_snapshot_publishes_only_what_differs(spark, path, rows):
+    table = SnapshotTable(spark, path)
+    table.publish_changes()
+    for content in (rows((1, "a"), (2, "a")), rows((1, "a"), (2, "b"))):
+        table.overwrite(content)
+    assert_rows(table.changes.versions(2, 2).select("change_type", "value"), [("delete", "a"), ("insert", "b")])

@@ -73,7 +73,7 @@ def trades_bronze(spark: SparkSession, options: Namespace) -> None:
 def trades_stream(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV drops not seen before into bronze, whatever their date."""
     zones = zones_of(options)
-    load_drops(bronze.drops(spark, zones).stream(options.files_per_batch), zones)
+    load_drops(bronze.drops(spark, zones), zones, options.files_per_batch)
 
 
 @command(lake_options, output_option, _origin)
@@ -93,7 +93,7 @@ def trades_silver(spark: SparkSession, options: Namespace) -> None:
 
 @command(lake_options, output_option)
 def trades_yearly_totals(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load bronze, rebuild silver, and report the transactions per year."""
+    """Load bronze, carry its changes into silver, and report the transactions per year."""
     return flow.landing_to_yearly_totals(spark, zones_of(options), options.clock)
 
 
@@ -160,7 +160,7 @@ def persons(spark: SparkSession, options: Namespace) -> None:
 def people_merge(spark: SparkSession, options: Namespace) -> None:
     """Merge one batch of updates into the people table. Each update without an id adds a row, every time."""
     table = updates.people_table(spark, zones_of(options))
-    if not table.partition_values(table.partition):
+    if not table.has_partitions():
         updates.store_people(_first_people(spark, options), table)
     updates.merge_updates(spark.read.schema(SCHEMAS["people_updates"]).parquet(options.updates), table)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow.cli.options import Commands, lake_options, option, output_option, zones_of
 from zoneflow.functions.times import as_utc
 from zoneflow.tables import compaction
+from zoneflow.tables.feed import PublishingTable
 from zoneflow.tables.table import Table
 
 command = Commands()
@@ -27,6 +28,12 @@ def compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return compaction.file_counts(table)
 
 
+@command(option("table", help="the folder of a keyed or snapshot table, which need not exist yet"))
+def publish_changes(spark: SparkSession, options: Namespace) -> None:
+    """Make every later write to a table record its row changes, starting with the rows that it holds."""
+    PublishingTable(spark, options.table).publish_changes()
+
+
 @command(option("layer", help="such as bronze"), option("to", type=as_utc, help="a date or time"), lake_options)
 def rewind(spark: SparkSession, options: Namespace) -> None:
     """Set the cursors of a layer back, so that its jobs load again from there."""
@@ -35,5 +42,5 @@ def rewind(spark: SparkSession, options: Namespace) -> None:
 
 @command(lake_options)
 def consolidate_cursors(spark: SparkSession, options: Namespace) -> None:
-    """Gather the many small writes of the cursor store into one. No job may be running meanwhile."""
+    """Summarise the cursor store's recent writes now, as it does by itself from time to time."""
     zones_of(options).cursors(spark).consolidate()

@@ -32,6 +32,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def count_up_to(ordered: Column, value: Column, max_size: int) -> Column:
+    """How many elements of a sorted array of at most ``max_size`` are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in range(max_size.bit_length(), -1, -1)])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def once(value: Column) -> Column:
     """Compute a costly column once per row; use it directly in ``select`` or ``withColumn``.
 

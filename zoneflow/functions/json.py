@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from enum import IntFlag
 
 from pyspark.sql import Column
@@ -15,6 +17,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "mismatch",
 }
 
+# The last key of an envelope. No text can know it, and so pass for whole by closing the envelope early.
+_CLOSED = f"closed_{uuid.uuid4().hex}"
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+
 
 class Kind(IntFlag):
     """The kinds of JSON value, as bits, so that ``bit_or`` sums up any number of values."""
@@ -36,7 +42,7 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     alone; only texts that hold such a value take the slower way through a variant.
     """
     enveloped = _envelope(text)
-    envelope_fields = f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN"
+    envelope_fields = f"body ARRAY<STRUCT<{fields}>>, {_CLOSED} BOOLEAN"
     parsed = F.from_json(enveloped, f"{envelope_fields}, mismatch STRING", _STRICT)
     tolerant = F.try_parse_json(enveloped).try_cast(f"STRUCT<{envelope_fields}>")
     chosen = bind(parsed, lambda it: F.when(it.mismatch.isNull(), it.dropFields("mismatch")))
@@ -44,9 +50,23 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
 
 def parse_value(text: ColumnOrName) -> Column:
-    """A text that is exactly one JSON value as a variant, or null. A variant cannot hold a key twice."""
-    parsed = F.try_parse_json(_envelope(text)).try_cast("STRUCT<body ARRAY<VARIANT>, closed BOOLEAN>")
-    return bind(parsed, _only_value)
+    """A text that is exactly one JSON value as a variant, or null. Of an object's repeated keys, the last counts.
+
+    A key that is repeated further inside makes the text unreadable, since a variant cannot hold it.
+    """
+    parsed = F.try_parse_json(_envelope(text)).try_cast(f"STRUCT<body ARRAY<VARIANT>, {_CLOSED} BOOLEAN>")
+    return F.coalesce(bind(parsed, _only_value), F.to_variant_object(_members(text, "VARIANT")))
+
+
+def member_text(text: ColumnOrName, name: str) -> Column:
+    """A member of a JSON object as text: a string decoded, a number as it was written, anything else as JSON."""
+
+    def as_written(parsed: Column) -> Column:
+        spellings = F.regexp_extract_all(column(text), F.lit(rf'"{re.escape(name)}"\s*:\s*({_NUMBER})'), 1)
+        equal = F.filter(spellings, lambda spelling: spelling.try_cast("double") == parsed.try_cast("double"))
+        return F.coalesce(F.try_element_at(equal, F.lit(-1)), parsed)
+
+    return bind(F.try_element_at(_members(text, "STRING"), F.lit(name)), as_written)
 
 
 def kind_of(value: ColumnOrName) -> Column:
@@ -100,10 +120,24 @@ def as_number(value: ColumnOrName) -> Column:
     return F.to_json(value).try_cast("double")
 
 
+def _members(text: ColumnOrName, value_type: str) -> Column:
+    """An object as a map with the last value of each key, or null for other text."""
+
+    def last_of_each(entries: Column) -> Column:
+        keys = entries["key"]
+        last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
+        return F.map_from_entries(last)
+
+    schema = f"body ARRAY<MAP<STRING, {value_type}>>, {_CLOSED} BOOLEAN, mismatch STRING"
+    parsed = F.from_json(_envelope(text), schema, _STRICT)
+    members = bind(parsed, lambda it: F.when(it.mismatch.isNull(), _only_value(it)))
+    return bind(F.map_entries(members), last_of_each)
+
+
 def _envelope(text: ColumnOrName) -> Column:
-    """Wrap a text so that the parser reaches ``closed`` only if the whole text is well formed."""
-    return F.concat(F.lit('{"body":['), column(text), F.lit('],"closed":true}'))
+    """Wrap a text so that the parser reaches the closing key only if the whole text is well formed."""
+    return F.concat(F.lit('{"body":['), column(text), F.lit(f'],"{_CLOSED}":true}}'))
 
 
 def _only_value(envelope: Column) -> Column:
-    return F.when(envelope.closed & (F.size(envelope.body) == 1), F.get(envelope.body, 0))
+    return F.when(envelope[_CLOSED] & (F.size(envelope.body) == 1), F.get(envelope.body, 0))

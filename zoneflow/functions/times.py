@@ -58,6 +58,11 @@ def utc_midnight(day: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 
+def utc_instant(wall_time: ColumnOrName) -> Column:
+    """The instant at which clocks in UTC show a ``TIMESTAMP_NTZ``, or at which a date starts there."""
+    return F.concat(column(wall_time).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp_ltz")
+
+
 def local_midnight(day: ColumnOrName, zone: str) -> Column:
     """The instant at which a date starts in ``zone``."""
     return F.to_utc_timestamp(utc_midnight(day), zone)

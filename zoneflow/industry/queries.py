@@ -124,7 +124,7 @@ def bronze_register_and_query(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(spark, f"{zones.bronze}/industry_consumption", ["batch_day"])
     table.overwrite(_records(spark, data_dir))
     create_schema(spark, "bronze", zones.bronze)
-    register_table(table, "bronze", "industry_consumption")
+    register_table(table, "bronze", "industry_consumption", provisional=True)
     return spark.sql(SECTOR_SUMMARY)
 
 

@@ -57,6 +57,17 @@ SELECT {_KEY}, delta_state AS state_before,
     count(*) FILTER (fell) AS n_earlier_rewinds
 FROM cursors JOIN steps USING ({_KEY}) GROUP BY {_KEY}, delta_state"""
 
+PLAN_INTRADAY_WINDOWS = f"""
+WITH {CURRENT_CURSORS}, planned AS (
+    SELECT {_KEY}, generate_series(
+        delta_state AT TIME ZONE 'UTC' + INTERVAL 6 HOUR, TIMESTAMP '2023-11-13', INTERVAL 6 HOUR
+    ) AS ends
+    FROM cursors WHERE to_layer = 'landing'
+)
+SELECT {_KEY}, CAST(generate_subscripts(ends, 1) AS INTEGER) AS window_no,
+    unnest(ends) - INTERVAL 6 HOUR AS window_start, unnest(ends) AS window_end
+FROM planned"""
+
 STALLED_CURSORS = f"""
 WITH {CURRENT_CURSORS}, steps AS (
     SELECT {_KEY}, written_at, max(delta_state) AS state,

@@ -1,14 +1,14 @@
 """Ready-made queries on the cursors, the request history and the catalog of a folder of datasets.
 
 Those that write do so in a new temporary lake. Those that use the catalog register the datasets, where
-they lie, in the session's current catalog.
+they lie, in the session's current catalog. They fail rather than take over a name that someone else has registered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ from zoneflow.lake import lineage, monitoring
 from zoneflow.meters.loads import LANDING_LOAD
 from zoneflow.operators.metadata import export_schema, import_schema
 from zoneflow.operators.sketches import approximate_profile, frequent_values
-from zoneflow.plans.calendar import with_request_bounds
+from zoneflow.plans.calendar import plan_intervals, with_request_bounds
 from zoneflow.session import small_frame
 from zoneflow.tables import catalog
-from zoneflow.tables.cursors import CURSOR_KEY
+from zoneflow.tables.cursors import CURSOR_KEY, current_cursors
 
 MONTHLY_ACTIVITY = f"""
     WITH activity AS (
@@ -76,6 +76,12 @@ def plan_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded.select(*CURSOR_KEY, "window_no", "start_text", "end_text", "start_utc", "n_hours")
 
 
+def plan_intraday_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows of six hours in which each landing job would catch up from its cursor to 2023-11-13."""
+    cursors = current_cursors(_cursor_log(spark, data_dir).where(F.col("to_layer") == LANDING_LOAD.layer))
+    return plan_intervals(cursors, as_utc("2023-11-13"), timedelta(hours=6)).drop("delta_state")
+
+
 def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which datasets feed which, directly or through others."""
     return lineage.closure(_cursor_log(spark, data_dir))
@@ -167,10 +173,11 @@ def schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_datasets(
     spark: SparkSession, data_dir: str, layout: Mapping[str, Sequence[str]]
 ) -> list[catalog.TableName]:
-    """Create the schemas that ``layout`` names, if absent, and register its datasets in each."""
+    """Create the schemas that ``layout`` names, if absent, and register its datasets in each for the time being."""
     _create_schemas(spark, layout)
+    register = partial(catalog.register_files, spark, provisional=True)
     return [
-        catalog.register_files(spark, schema_name, name, dataset_path(data_dir, name), DataType.fromDDL(SCHEMAS[name]))
+        register(schema_name, name, dataset_path(data_dir, name), DataType.fromDDL(SCHEMAS[name]))
         for schema_name, names in layout.items()
         for name in names
     ]

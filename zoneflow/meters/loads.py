@@ -16,7 +16,7 @@ from zoneflow.meters.replies import REQUEST, listed_meters_with_details, parse_r
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.plans.window_load import LoadReport, WindowLoad, WindowService
 from zoneflow.sources.http import OK, failure_of
-from zoneflow.tables.keyed import KeyedTable
+from zoneflow.tables.keyed import KeyedTable, RangedTable
 from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
@@ -52,7 +52,7 @@ def land_time_series(
 
 def update_meters(account_replies: DataFrame, zones: Zones) -> KeyedTable:
     """Keep a table of every meter that an account has listed. Details stay until newer ones are received."""
-    table = KeyedTable.bucketed(account_replies.sparkSession, f"{zones.bronze}/meters", ["account", "meter_id"])
+    table = RangedTable(account_replies.sparkSession, f"{zones.bronze}/meters", ["account", "meter_id"])
     with scratch.staged(listed_meters_with_details(account_replies), "meters") as meters:
         table.upsert(meters, ["details_at"], keep_newer=True)
     return table

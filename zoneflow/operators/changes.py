@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.functions.expressions import column
+from zoneflow.functions.expressions import all_present, column
 from zoneflow.functions.times import as_utc
+from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_running_total
 
 INSERT = "insert"
@@ -108,6 +109,24 @@ def keyed_changes(stored: DataFrame, commits: DataFrame, key: Sequence[str]) ->
     )
 
 
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row that two versions of a table hold unequally often, with its ``_growth`` in copies."""
+    both = old.withColumn("_growth", F.lit(-1)).unionByName(new.withColumn("_growth", F.lit(1)))
+    return both.groupBy(*map(column, old.columns)).agg(F.sum("_growth").alias("_growth")).where("_growth != 0")
+
+
+def changes_of(differences: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`row_differences` as rows with a ``change_type``. A key that lost one row and gained one was updated."""
+    growth, is_update = F.col("_growth"), F.lit(False)
+    if key:
+        is_pair = (F.sum(F.abs(growth)) == 2) & (F.sum(growth) == 0)
+        pairs = differences.groupBy(*map(column, key)).agg(is_pair.alias("_is_pair"))
+        differences, is_update = attach(differences, pairs, key), F.col("_is_pair") & all_present(key)
+    added, removed = F.when(is_update, POSTIMAGE).otherwise(INSERT), F.when(is_update, PREIMAGE).otherwise(DELETE)
+    typed = {"change_type": F.when(growth > 0, added).otherwise(removed), "_growth": F.abs(growth)}
+    return repeat_rows(differences.withColumns(typed).drop("_is_pair"), "_growth")
+
+
 def commit_summary(changes: DataFrame, file_column: str) -> DataFrame:
     """Per commit: the rows inserted, deleted and updated, their source files, and the size afterwards."""
     counters = {"n_inserted": INSERT, "n_deleted": DELETE, "n_updated": POSTIMAGE}

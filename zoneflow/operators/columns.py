@@ -36,10 +36,10 @@ class GeneratedColumn(NamedTuple):
         return supplied.isNotNull() & ~supplied.eqNullSafe(self.computed())
 
 
-def with_source_file(rows: DataFrame, zone: str) -> DataFrame:
-    """Add each row's file, relative to the folder ``zone``. ``rows`` must come from a file scan."""
+def with_source_file(rows: DataFrame, zone: str, uri: str = "_metadata.file_path") -> DataFrame:
+    """Add each row's file, relative to the folder ``zone``. By default ``rows`` must come from a file scan."""
     zone_path = storage.absolute_path(rows.sparkSession, zone)
-    return rows.withColumn(SOURCE_FILE, zone_relative_path(F.col("_metadata.file_path"), zone_path))
+    return rows.withColumn(SOURCE_FILE, zone_relative_path(F.col(uri), zone_path))
 
 
 def with_load_time(rows: DataFrame, clock: datetime | None = None) -> DataFrame:

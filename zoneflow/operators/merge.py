@@ -16,6 +16,11 @@ class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so its new value is not defined."""
 
 
+def as_column(value: Expression) -> Column:
+    """A column as it is, or the column that some SQL stands for."""
+    return F.expr(value) if isinstance(value, str) else value
+
+
 def merge_into(
     target: DataFrame,
     source: DataFrame,
@@ -41,7 +46,7 @@ def merge_into(
         matches = F.expr(" AND ".join(f"target.{name} = source.{name}" for name in map(quote_name, on)))
         n_ambiguous = _count_ambiguous_by_key(target, source, on)
     else:
-        matches = _expression(on)
+        matches = as_column(on)
         n_ambiguous = _count_ambiguous(target, source, matches)
     if n_ambiguous:
         raise AmbiguousMergeError(f"{n_ambiguous} target rows are matched by more than one source row")
@@ -50,10 +55,10 @@ def merge_into(
     for field in target.schema:
         value = F.col(f"target.{quote_name(field.name)}")
         if field.name in update:
-            new_value = _expression(update[field.name]).cast(field.dataType)
+            new_value = as_column(update[field.name]).cast(field.dataType)
             value = F.when(F.col("_matched"), new_value).otherwise(value)
         updated.append(value.alias(field.name, metadata=field.metadata))
-        inserted.append(_expression(insert.get(field.name, "NULL")).cast(field.dataType).alias(field.name))
+        inserted.append(as_column(insert.get(field.name, "NULL")).cast(field.dataType).alias(field.name))
 
     target, source = target.alias("target"), source.withColumn("_matched", F.lit(True)).alias("source")
     existing = target.join(source, matches, "left").select(*updated)
@@ -70,7 +75,3 @@ def _count_ambiguous(target: DataFrame, source: DataFrame, matches: Column) -> i
     numbered = target.withColumn("_target_row", F.monotonically_increasing_id()).alias("target")
     match_counts = numbered.join(source.alias("source"), matches).groupBy("_target_row").count()
     return match_counts.where(F.col("count") > 1).count()
-
-
-def _expression(value: Expression) -> Column:
-    return F.expr(value) if isinstance(value, str) else value

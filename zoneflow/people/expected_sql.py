@@ -28,6 +28,13 @@ UNION ALL SELECT id, {PERSON_FIELDS}, 'updated' FROM latest SEMI JOIN people USI
 UNION ALL SELECT id, {PERSON_FIELDS}, 'inserted' FROM latest ANTI JOIN people USING (id)
 UNION ALL SELECT id, {PERSON_FIELDS}, 'inserted' FROM people_updates WHERE id IS NULL"""
 
+PEOPLE_MERGE_CHANGES = f"""
+WITH merged AS ({PEOPLE_MERGE})
+SELECT CAST(1 AS BIGINT) AS commit_version, 'insert' AS change_type, *, 'kept' AS merge_action FROM people
+UNION ALL SELECT 2, 'update_preimage', *, 'kept' FROM people SEMI JOIN people_updates USING (id)
+UNION ALL SELECT 2, if(merge_action = 'updated', 'update_postimage', 'insert'), * FROM merged
+WHERE merge_action <> 'kept'"""
+
 MERGE_SOURCE_CONFLICTS = f"""
 WITH batches AS (
     SELECT {utc_date("changed_at")} AS batch_day, id, count(*) AS n_rows,

@@ -15,7 +15,6 @@ from zoneflow.datasets import read_dataset
 from zoneflow.operators.json_fields import field_report
 from zoneflow.operators.metadata import metadata_history, set_metadata, set_metadata_many
 from zoneflow.people import updates
-from zoneflow.tables.keyed import BUCKET
 from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
@@ -31,7 +30,16 @@ def people_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = updates.people_table(spark, Zones.temporary(spark))
     updates.store_people(_people(spark, data_dir), table)
     updates.merge_updates(_updates(spark, data_dir), table)
-    return table.read().drop(BUCKET)
+    return table.read()
+
+
+def people_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed that the people table publishes while it is filled and the updates are merged in."""
+    table = updates.people_table(spark, Zones.temporary(spark))
+    table.publish_changes()
+    updates.store_people(_people(spark, data_dir), table)
+    updates.merge_updates(_updates(spark, data_dir), table)
+    return table.changes.read().drop("commit_timestamp")
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.history import version_history
 from zoneflow.operators.keyed import latest_per_key
 from zoneflow.tables.changes import TrackedTable
-from zoneflow.tables.keyed import KeyedTable
+from zoneflow.tables.keyed import KeyedTable, RangedTable
 from zoneflow.zones import Zones
 
 PERSON_FIELDS = ["first_name", "middle_name", "last_name", "gender", "birth_date", "ssn", "salary"]
@@ -22,7 +22,7 @@ BIRTH_YEAR = GeneratedColumn("birth_year", "int", "year(birth_date)")
 
 def people_table(spark: SparkSession, zones: Zones, name: str = "people") -> KeyedTable:
     """A table with one row per person."""
-    return KeyedTable.bucketed(spark, f"{zones.silver}/{name}", ["id"])
+    return RangedTable(spark, f"{zones.silver}/{name}", ["id"])
 
 
 def tracked_people_table(spark: SparkSession, zones: Zones) -> TrackedTable:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import as_utc, format_wall_time, hours_between, local_midnight, utc_date
+from zoneflow.functions.times import as_utc, format_wall_time, hours_between, local_midnight, utc_date, wall_time_sql
 
 STEPS = ("day", "month", "year")
 
@@ -72,6 +72,21 @@ def plan_windows(cursors: DataFrame, cutoff: Column, step_days: int = 1) -> Data
     return numbered.withColumns({"window_day": F.date_sub(window_end, step_days), "window_end": window_end})
 
 
+def plan_intervals(cursors: DataFrame, bound: datetime, step: timedelta) -> DataFrame:
+    """Like :func:`plan_windows` for a ``step`` of any length, from the very instant of ``delta_state`` to ``bound``.
+
+    Adds ``window_no``, and ``window_start`` and ``window_end`` as wall times in UTC.
+    """
+    step_micros, first = step // timedelta(microseconds=1), F.unix_micros("delta_state")
+    if step_micros < 1:
+        raise ValueError("a window must have a length")
+    n_windows = F.call_function("div", F.unix_micros(F.lit(as_utc(bound))) - first, F.lit(step_micros)).cast("int")
+    numbered = cursors.withColumn("window_no", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
+    ends = {"window_start": "window_no - 1", "window_end": "window_no"}
+    instants = {it: f"timestamp_micros(unix_micros(delta_state) + ({n}) * {step_micros}L)" for it, n in ends.items()}
+    return numbered.withColumns({name: F.expr(wall_time_sql(instant)) for name, instant in instants.items()})
+
+
 def with_request_bounds(windows: DataFrame, zone: str) -> DataFrame:
     """Add each window's bounds as wall times in ``zone``, the instant it starts at, and its true length."""
     return windows.withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from zoneflow.functions.times import as_utc
 from zoneflow.operators.chain import Step, apply_steps
-from zoneflow.tables.cursors import Cursor
+from zoneflow.tables.cursors import Cursor, Position
 from zoneflow.tables.loads import load_id_after
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def load_changes(
     cursor: Cursor,
     clock: datetime,
     full_load: bool = False,
-    load_starts: Iterable[datetime] = (),
+    load_starts: Callable[[], Iterable[datetime]] = tuple,
 ) -> bool:
     """Transform and write the changes from the cursor to the clock, and tell whether there were new ones.
 
@@ -35,23 +35,28 @@ def load_changes(
     when a run that stopped before storing its cursor is started again. A run without changes leaves the
     cursor alone. A full load starts from the cursor's default and always writes.
 
-    After a rewind, the changes since then are written again. Where ``write`` appends, pass the table's
-    :meth:`~zoneflow.tables.loads.LoadTable.load_starts`, so that they replace the loads that held them.
+    The stored cursor is all that counts, also if it has been set back, and it never moves past the clock. Where
+    ``write`` appends, pass the table's :meth:`~zoneflow.tables.loads.LoadTable.load_starts`: after a rewind, its
+    loads then give up whatever they hold beyond the cursor.
     """
-    start = as_utc(cursor.default)
-    if not full_load:
-        position = cursor.position()
-        for load_start, load_end in position.reopened(load_starts):
-            write(apply_steps(read(load_start, load_end), steps), load_id_after(load_start))
-        start = position.furthest
-        if position.rewound:
-            cursor.set(start)
-
-    changes = read(start, clock)
-    if not full_load and changes.isEmpty():
+    position = Position(as_utc(cursor.default)) if full_load else cursor.position()
+    start = position.state
+
+    def load(after: datetime, through: datetime) -> None:
+        write(apply_steps(read(after, through), steps), load_id_after(after))
+
+    has_changes = full_load or not read(start, clock).isEmpty()
+    if has_changes:
+        load(start, clock)
+    if position.rewound:
+        starts = set(load_starts())
+        holding_cursor = max((earlier for earlier in starts if earlier < start), default=start)
+        for earlier in sorted(starts - {start} if has_changes else starts):
+            if earlier >= holding_cursor:
+                load(earlier, max(earlier, start))
+    if has_changes:
+        cursor.set(clock)
+        log.info("loaded the changes for %s from %s to %s", cursor.key.to_dataset_name, start, clock)
+    else:
         log.info("no changes for %s since %s", cursor.key.to_dataset_name, start)
-        return False
-    write(apply_steps(changes, steps), load_id_after(start))
-    cursor.set(clock)
-    log.info("loaded the changes for %s from %s to %s", cursor.key.to_dataset_name, start, clock)
-    return True
+    return has_changes

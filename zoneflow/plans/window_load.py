@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.functions.expressions import once
-from zoneflow.functions.times import as_utc, utc_date, utc_midnight
+from zoneflow.functions.times import as_utc, utc_instant, wall_time_sql
 from zoneflow.operators.parallelism import spread_for_parsing
-from zoneflow.plans.calendar import lag_cutoff, plan_windows
+from zoneflow.plans.calendar import lag_cutoff, plan_intervals, plan_windows
 from zoneflow.sources.http import accepted_payload, failure_of
 from zoneflow.tables.cursors import CursorStore
 
@@ -59,7 +59,9 @@ class WindowLoad:
         raw: Whether payloads are stored whole. Only a raw load passes an empty window; any other takes
             it as not published yet and tries it again in the next run.
         target: The dataset loaded into, as named in the cursors. By default each source's own name.
-        step_days: The length of a window.
+        step_days: The length of a window in whole days.
+        step: Any other length instead, such as six hours. Windows then start at the cursor's time of day, and
+            ``window_day``, ``window_end`` and the cursors in the report are wall times in UTC instead of dates.
     """
 
     layer: str
@@ -69,6 +71,7 @@ class WindowLoad:
     raw: bool = False
     target: str | None = None
     step_days: int = 1
+    step: timedelta | None = None
 
     def run(
         self,
@@ -85,12 +88,12 @@ class WindowLoad:
         in a raw load and its ``items`` otherwise. After a restart it may get the same windows again.
         """
         cursors = store.get_or_init(self.cursor_keys(sources)).withColumn("source", F.col("from_dataset_name"))
-        due = plan_windows(cursors, lag_cutoff(clock, self.lag_days), self.step_days).select(*WINDOW_KEY, "window_end")
+        due = self._due_windows(cursors, clock).select(*WINDOW_KEY, "window_end")
         with scratch.staged(self._parse_pages(service.fetch(due)), "pages") as pages:
             windows = scratch.keep(self._judge_windows(due, pages), "windows")
             loaded = windows.where(F.col("outcome") == "loaded").select(*WINDOW_KEY, "window_end")
             write(pages.drop("n_items", "failure").join(loaded, WINDOW_KEY))
-        reached = loaded.groupBy("source").agg(utc_midnight(F.max("window_end")).alias("delta_state"))
+        reached = loaded.groupBy("source").agg(utc_instant(F.max("window_end")).alias("delta_state"))
         store.set(self.cursor_keys(reached))
         return LoadReport(windows, _progress(cursors, windows))
 
@@ -105,6 +108,12 @@ class WindowLoad:
             F.lit(as_utc(self.default_start)).alias("default_state"),
         )
 
+    def _due_windows(self, cursors: DataFrame, clock: datetime | date) -> DataFrame:
+        if self.step is None:
+            return plan_windows(cursors, lag_cutoff(clock, self.lag_days), self.step_days)
+        intervals = plan_intervals(cursors, as_utc(clock) - timedelta(days=self.lag_days), self.step)
+        return intervals.withColumnRenamed("window_start", "window_day")
+
     def _parse_pages(self, replies: DataFrame) -> DataFrame:
         replies = spread_for_parsing(replies, *WINDOW_KEY)
         return replies.withColumn("items", once(self.parse(accepted_payload()))).select(
@@ -143,7 +152,7 @@ def _progress(cursors: DataFrame, windows: DataFrame) -> DataFrame:
         F.sum(F.when(loaded, F.col("n_items"))).alias("n_items"),
         F.max(F.when(stopped, F.struct("outcome", "failure"))).alias("stop"),
     )
-    cursor_before = utc_date("delta_state")
+    cursor_before = F.expr(wall_time_sql("delta_state")).cast(windows.schema["window_end"].dataType)
     return cursors.join(totals, "source", "left").select(
         "source",
         cursor_before.alias("cursor_before"),

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # List a registered table's files for each query, so that it sees the loads of other applications.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -149,5 +149,5 @@ class FunctionService:
 
         function = IntervalFunction(get_until_failure, "page_offset INT, http_status INT, payload STRING", ["source"])
         pages = function.calls(windows.withColumnRenamed("window_day", "window_start"), self.max_parallel)
-        window_day = F.col("window_start").cast("date").alias("window_day")
+        window_day = F.col("window_start").cast(windows.schema["window_day"].dataType).alias("window_day")
         return pages.fillna(0, "page_offset").select("source", window_day, *Page._fields, "error")

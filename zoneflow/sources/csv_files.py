@@ -6,33 +6,37 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import scratch, storage
-from zoneflow.functions.expressions import ColumnOrName, column, quote_name
+from zoneflow.functions.expressions import ColumnOrName, column, once, quote_name
 from zoneflow.functions.paths import folder_date, in_dated_folder
 from zoneflow.operators.columns import SOURCE_FILE, with_source_file
+from zoneflow.session import small_frame
+from zoneflow.sources.text_files import described, hidden_files, is_first_line, scan_text, scan_tree
 
 FOLDER_COLUMNS = ("year", "month", "day")
 
 _DATED_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/day=[0-9][0-9]"
-_FILE_PATH = "_metadata.file_path"
+_FILE_PATH = "file_path"
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How the lines of a CSV export are written. Nothing is trimmed, and empty fields are null."""
+    """How the lines of a CSV export are written. Nothing is trimmed, and empty fields are null.
+
+    The header is a file's first line, even if that is blank. Of the others, only those of nothing but spaces are
+    passed over. Spark's own CSV reader differs in both, and so would lose lines.
+    """
 
     separator: str = ","
     header: bool = True
 
-    @property
-    def options(self) -> dict[str, str]:
-        """The format as options of Spark's CSV reader. A backslash is ordinary text."""
-        return {"sep": self.separator, "header": str(self.header).lower(), "escape": '"', "mode": "PERMISSIVE"}
+    def parse(self, line: ColumnOrName, schema: str) -> Column:
+        """A line's fields as a struct, by their position in ``schema`` (DDL). A backslash is ordinary text."""
+        return F.from_csv(line, F.lit(schema), {"sep": self.separator, "escape": '"', "mode": "PERMISSIVE"})
 
     def split(self, line: ColumnOrName) -> Column:
         """All fields of a line whose width is not known, as an array. Empty fields are empty text here."""
@@ -46,18 +50,20 @@ class CsvFormat:
 
 @dataclass(frozen=True)
 class CsvDrops:
-    """Files dropped into ``<zone>/<folder>/year=YYYY/month=MM/day=DD/``, read with a declared schema.
+    """Files dropped into ``<zone>/<folder>/year=YYYY/month=MM/day=DD/``.
 
     ``schema`` (DDL) applies by position, whatever a header says: short lines are filled with nulls and
-    extra fields are dropped. Every row gets its file's path within the zone as ``dwh_filename`` and,
-    except in a stream, the folder's ``year``, ``month`` and ``day``. ``folder`` may be a glob pattern.
+    extra fields are dropped. Without one, each file is read by its own header into ``columns``, as in
+    :func:`read_by_header`. Every row gets the folder's ``year``, ``month`` and ``day``, and its file's path
+    within the zone as ``dwh_filename``. ``folder`` may be a glob pattern.
     """
 
     spark: SparkSession
     zone: str
     folder: str
-    schema: str
+    schema: str | None = None
     csv_format: CsvFormat = CsvFormat()
+    columns: Sequence[str] | None = None
 
     def read_all(self) -> DataFrame:
         """The rows of every folder of that form, also of those that name no real date."""
@@ -82,33 +88,52 @@ class CsvDrops:
     def files(self, folders: Sequence[str]) -> DataFrame:
         """The ``dwh_filename`` of each file in some days' folders. None of them is opened."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
-        return with_source_file(listing.where(in_dated_folder(_FILE_PATH)), self.zone).select(SOURCE_FILE)
+        hidden = small_frame(self.spark, zip(self._hidden_in(folders)), f"{_FILE_PATH} string")
+        files = listing.select(f"_metadata.{_FILE_PATH}").unionByName(hidden).where(in_dated_folder(_FILE_PATH))
+        return with_source_file(files, self.zone, _FILE_PATH).select(SOURCE_FILE)
 
     def read(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some days' folders, in one scan. Files of other days are not even listed."""
-        by_root: dict[str, list[str]] = {}
-        for folder in folders:
-            by_root.setdefault(folder.rsplit("/", len(FOLDER_COLUMNS))[0], []).append(folder)
-        scans = [self._scan(paths, basePath=root) for root, paths in by_root.items()]
-        return reduce(DataFrame.unionByName, scans or [self._scan([])])
+        return self._rows(scan_text(self.spark, folders, self._hidden_in(folders)).where(in_dated_folder(_FILE_PATH)))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The rows of all dated folders as a stream. It follows files, so it also finds late ones."""
-        reader = self.spark.readStream.schema(self.schema).options(**self.csv_format.options)
+        """The rows of all dated folders as a stream, but for :meth:`read_hidden`. It also finds late files."""
+        if self.schema is None:
+            raise ValueError("a stream needs a declared schema")
+        # Spark would otherwise skip files that are over a week older than the newest, as copies can be.
+        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # Spark would otherwise skip files that are over a week older than the newest, as copies can be.
-        reader = reader.options(maxFileAge="36500d", recursiveFileLookup="true")
-        rows = reader.csv(f"{self.zone}/{self.folder}/{_DATED_FOLDERS}")
-        return with_source_file(rows.where(folder_date(_FILE_PATH).isNotNull()), self.zone)
+        lines = described(reader.text(f"{self.zone}/{self.folder}/{_DATED_FOLDERS}"))
+        return self._rows(lines.where(folder_date(_FILE_PATH).isNotNull()))
+
+    def read_hidden(self) -> DataFrame | None:
+        """The rows of the dated files whose names hide them from a stream, or None if there are no such files."""
+        hidden = hidden_files(self.spark, f"{self.zone}/{self.folder}/{_DATED_FOLDERS}")
+        if not hidden:
+            return None
+        return self._rows(scan_text(self.spark, [], hidden).where(folder_date(_FILE_PATH).isNotNull()))
 
     def _list(self, pattern: str) -> list[str]:
         return storage.list_folders(self.spark, f"{self.zone}/{self.folder}/{pattern}")
 
-    def _scan(self, folders: list[str], **options: str) -> DataFrame:
-        schema = ", ".join([self.schema, *(f"{name} INT" for name in FOLDER_COLUMNS)])
-        rows = self.spark.read.schema(schema).options(**self.csv_format.options, **options).csv(folders)
-        return with_source_file(rows.where(in_dated_folder(_FILE_PATH)), self.zone)
+    def _hidden_in(self, folders: Sequence[str]) -> list[str]:
+        by_month: dict[str, list[str]] = {}
+        for month, _, day in (storage.literal(folder).rpartition("/") for folder in folders):
+            by_month.setdefault(month, []).append(day)
+        patterns = (month + "/{" + ",".join(days) + "}" for month, days in by_month.items())
+        return [uri for pattern in patterns for uri in hidden_files(self.spark, pattern)]
+
+    def _rows(self, lines: DataFrame) -> DataFrame:
+        if self.schema is None:
+            parsed = _by_header(lines, self.csv_format, self.columns)
+        else:
+            parsed = _data_lines(lines, self.csv_format.header)
+            parsed = parsed.withColumn("fields", once(self.csv_format.parse("value", self.schema)))
+        places = zip(FOLDER_COLUMNS, (6, 17, 24), (4, 2, 2), strict=True)
+        tail = F.substring_index(_FILE_PATH, "/", -4)
+        numbers = (tail.substr(start, length).try_cast("int").alias(name) for name, start, length in places)
+        return with_source_file(parsed, self.zone, _FILE_PATH).select("fields.*", *numbers, SOURCE_FILE)
 
 
 def read_by_header(
@@ -120,8 +145,25 @@ def read_by_header(
     put in lower case with underscores for spaces. The result has ``dwh_filename`` and ``columns``, by
     default every name that some header has. A column is null where a file or a line lacks it.
     """
-    csv_format, path = CsvFormat(separator), f"{zone}/{folder}"
-    headers = scratch.keep(_read_headers(spark, path, csv_format), "csv-headers")
+    parsed = _by_header(scan_tree(spark, f"{zone}/{folder}"), CsvFormat(separator), columns)
+    return with_source_file(parsed, zone, _FILE_PATH).select(SOURCE_FILE, "fields.*")
+
+
+def string_schema(names: Sequence[str]) -> str:
+    """The DDL of a schema in which all the named columns are text."""
+    return ", ".join(f"{quote_name(name)} STRING" for name in names)
+
+
+def _data_lines(lines: DataFrame, has_header: bool) -> DataFrame:
+    marked = lines.withColumn("is_header", is_first_line() if has_header else F.lit(False))
+    return marked.where(~F.col("is_header") & (F.trim("value") != ""))
+
+
+def _by_header(lines: DataFrame, csv_format: CsvFormat, columns: Sequence[str] | None) -> DataFrame:
+    """Each data line's ``file_path``, and the struct ``fields`` that its own file's header names."""
+    header = F.replace(F.lower("value"), F.lit(" "), F.lit("_"))
+    first_lines = lines.where("split = 0").withColumn("is_header", is_first_line()).where("is_header")
+    headers = scratch.keep(first_lines.select(_FILE_PATH, csv_format.split(header).alias("names")), "csv-headers")
     names = headers.select(F.posexplode("names").alias("position", "name")).where(F.col("name") != "")
     if columns is not None:
         names = names.where(F.col("name").isin(list(columns)))
@@ -130,25 +172,11 @@ def read_by_header(
         columns = [place.name for place in sorted(places, key=lambda place: (place.first, place.name))]
 
     fields = [f"field_{position}" for position in range(max((place.last for place in places), default=0) + 1)]
-    rows = spark.read.schema(string_schema(fields)).options(**csv_format.options, recursiveFileLookup="true").csv(path)
-    rows = with_source_file(rows, zone).select(SOURCE_FILE, _FILE_PATH, F.array(*fields).alias("fields"))
-    picked = (F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(name) for name in columns)
-    return rows.join(headers, "file_path").select(SOURCE_FILE, *picked)
-
-
-def string_schema(names: Sequence[str]) -> str:
-    """The DDL of a schema in which all the named columns are text."""
-    return ", ".join(f"{quote_name(name)} STRING" for name in names)
-
-
-def _read_headers(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
-    """Each ``file_path`` with the ``names`` in its first line that is not blank."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    starts = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-    numbered = starts.select(_FILE_PATH, "value", F.monotonically_increasing_id().alias("place"))
-    header = F.replace(F.lower(F.min_by("value", "place")), F.lit(" "), F.lit("_"))
-    headers = numbered.groupBy("file_path").agg(header.alias("header"))
-    return headers.select("file_path", csv_format.split("header").alias("names"))
+    parsed = once(csv_format.parse("value", string_schema(fields)))
+    rows = _data_lines(lines, has_header=True).withColumn("parsed", parsed)
+    rows = rows.select(_FILE_PATH, F.array(*(f"parsed.{name}" for name in fields)).alias("values"))
+    picked = (F.get("values", (F.array_position("names", name) - 1).cast("int")).alias(name) for name in columns)
+    return rows.join(headers, _FILE_PATH).select(_FILE_PATH, F.struct(*picked).alias("fields"))
 
 
 def _date_of(folder: str) -> date | None:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow.functions.expressions import column, once
-from zoneflow.functions.json import as_integer, as_number, parse_value
+from zoneflow.functions.json import as_integer, as_number, member_text, parse_value
+from zoneflow.sources.text_files import scan_tree
 
 CORRUPT_RECORD = "corrupt_record"
 
-_PINNED_TYPES = {"bigint": as_integer, "double": as_number, "string": lambda value: value.cast("string")}
+_PINNED_TYPES = ("bigint", "double", "string")
 
 
 def read_json_lines(spark: SparkSession, path: str, pinned: Mapping[str, str] | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def read_json_lines(spark: SparkSession, path: str, pinned: Mapping[str, str] |
     if unknown := sorted(set(pinned.values()) - set(_PINNED_TYPES)):
         raise ValueError(f"fields can be pinned as {sorted(_PINNED_TYPES)}, not as {unknown}")
     text = F.col("value")
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.trim(text) != "")
+    lines = scan_tree(spark, path).select(text).where(F.trim(text) != "")
     parsed = lines.withColumn("object", once(F.when(text.rlike(r"\A\s*\{"), parse_value(text))))
 
     (described,) = parsed.agg(F.schema_of_variant_agg("object")).first()
@@ -36,8 +37,18 @@ def read_json_lines(spark: SparkSession, path: str, pinned: Mapping[str, str] |
     schema = T.StructType([T.StructField(name, T.VariantType()) for name in pinned] + inferred)
     record = F.col("object").try_cast(schema).cast(_with_distinct_names(schema))
     unreadable = F.when(F.col("object").isNull(), text).alias(CORRUPT_RECORD)
-    records = parsed.withColumn("record", once(record)).select("record.*", unreadable)
-    return records.withColumns({name: _PINNED_TYPES[data_type](column(name)) for name, data_type in pinned.items()})
+    records = parsed.withColumn("record", once(record))
+    names = records.schema["record"].dataType.names
+    return records.select(*(_typed(name, pinned.get(name), text).alias(name) for name in names), unreadable)
+
+
+def _typed(name: str, pinned_type: str | None, line: Column) -> Column:
+    value = F.col("record")[name]
+    if pinned_type == "string":
+        # A variant has forgotten how a fraction was written, and the order of an object's keys.
+        is_plain = value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID", "BIGINT")
+        return F.when(is_plain, value.cast("string")).otherwise(member_text(line, name))
+    return {"bigint": as_integer, "double": as_number, None: column}[pinned_type](value)
 
 
 def _struct_of(variant_schema: str) -> T.StructType:

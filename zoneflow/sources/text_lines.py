@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.operators.columns import SOURCE_FILE, with_source_file
+from zoneflow.sources.text_files import scan_tree
 
 
 def read_lines(spark: SparkSession, zone: str, folder: str = "") -> DataFrame:
@@ -15,13 +16,13 @@ def read_lines(spark: SparkSession, zone: str, folder: str = "") -> DataFrame:
     ``file_uri`` is the path within the zone, and ``arrived_at`` the file's modification time. A large
     file is read in many splits at once, and only their line counts meet to continue the numbering.
     """
-    scan = with_source_file(spark.read.option("recursiveFileLookup", "true").text(f"{zone}/{folder}"), zone)
+    scan = with_source_file(scan_tree(spark, f"{zone}/{folder}"), zone, "file_path")
     lines = scratch.keep(
         scan.select(
             F.col(SOURCE_FILE).alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("split"),
+            "split",
             F.monotonically_increasing_id().alias("place"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("modified_at").alias("arrived_at"),
             F.col("value").alias("line_text"),
         ),
         "lines",

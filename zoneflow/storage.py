@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +40,25 @@ def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(folder.getPath().toString() for folder in folders)
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The percent-encoded URIs of the files that match a glob pattern and are not empty."""
+    file_system, location = resolve(spark, pattern)
+    files = [match for match in file_system.globStatus(location) or [] if match.isFile() and match.getLen()]
+    return [file.getPath().toUri().toString() for file in files]
+
+
+def any_match(spark: SparkSession, pattern: str) -> str | None:
+    """One of the files or folders that match a glob pattern, if there is any."""
+    file_system, location = resolve(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[0].getPath().toString() if matches else None
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a table definition."""
     file_system, location = resolve(spark, path)
@@ -60,3 +80,12 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not file_system.rename(draft, location) and not file_system.exists(location):
         raise OSError(f"could not create {path}")
+
+
+def create_folder(spark: SparkSession, path: str, file_name: str, content: bytes) -> None:
+    """Create a folder with one small file in it. It gets its name last, so nobody sees it without the file."""
+    file_system, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    create_file(spark, f"{draft}/{file_name}", content)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")

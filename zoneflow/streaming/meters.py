@@ -18,7 +18,7 @@ from zoneflow.meters.replies import parse_result
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.sources.http import accepted_payload
 from zoneflow.streaming.runner import process_available
-from zoneflow.tables.keyed import KeyedTable
+from zoneflow.tables.keyed import RangedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
 from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
@@ -69,7 +69,7 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
     Days that are done while an earlier one is missing wait in a stored list, which the calendar bounds.
     """
     spark, first_day = replies.sparkSession, F.lit(LANDING_LOAD.default_start)
-    progress = KeyedTable.bucketed(spark, f"{zones.utility}/meter_landing_progress", ["account"])
+    progress = RangedTable(spark, f"{zones.utility}/meter_landing_progress", ["account"])
     progress.create_if_absent(DataType.fromDDL("account STRING, cursor_date DATE, waiting_days ARRAY<DATE>"))
     new_days = F.col("source.done_days")
     update = _advanced(F.col("target.cursor_date"), F.array_union("target.waiting_days", new_days))

@@ -18,8 +18,8 @@ def follow_updates(updates: DataFrame, people: DataFrame, zones: Zones) -> Keyed
     """
     table = people_table(updates.sparkSession, zones, "people_live")
     table.create_if_absent(updates.schema)
-    if not table.partition_values(table.partition):
-        table.replace_partitions(people.to(updates.schema.toNullable()))
+    if not table.has_partitions():
+        table.overwrite(people.to(updates.schema.toNullable()))
 
     def merge(batch: DataFrame, load_id: str) -> None:
         table.upsert(batch, UPDATE_ORDER, load_id, keep_newer=True)

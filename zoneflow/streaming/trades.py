@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.operators.changes import weight
+from zoneflow.operators.columns import SOURCE_FILE
+from zoneflow.plans.folder_load import add_missing_files
+from zoneflow.sources.csv_files import CsvDrops
 from zoneflow.streaming.runner import process_available
 from zoneflow.tables.changes import TrackedTable
 from zoneflow.tables.keyed import KeyedTable
@@ -16,18 +19,21 @@ from zoneflow.trades.silver import typed_transactions
 from zoneflow.zones import Zones
 
 
-def load_drops(landed: DataFrame, zones: Zones) -> TrackedTable:
-    """Append the stream of :func:`~zoneflow.trades.bronze.drops` to bronze, each file once however late.
+def load_drops(drops: CsvDrops, zones: Zones, max_files_per_batch: int | None = None) -> TrackedTable:
+    """Stream :func:`~zoneflow.trades.bronze.drops` into bronze, each file once however late.
 
     Use it instead of the load by date, not next to it.
     """
-    table = bronze_table(landed.sparkSession, zones)
+    landed, table = drops.stream(max_files_per_batch), bronze_table(drops.spark, zones)
     table.create_if_absent(to_bronze(landed).schema)
 
     def append(batch: DataFrame, load_id: str) -> None:
         table.commit_load(to_bronze(batch), load_id)
 
     process_available(landed, zones.stream_checkpoint("stock_transactions"), append)
+    if (hidden := drops.read_hidden()) is not None:
+        files = hidden.select(SOURCE_FILE).distinct()
+        add_missing_files(table, files, lambda missing: to_bronze(hidden.join(missing, SOURCE_FILE, "left_semi")))
     return table
 
 

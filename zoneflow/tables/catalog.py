@@ -17,7 +17,10 @@ from zoneflow import storage
 from zoneflow.functions.expressions import quote_name
 from zoneflow.operators.profile import profile_all
 from zoneflow.session import small_frame
-from zoneflow.tables.table import Table
+from zoneflow.tables.table import Table, refresh_after_writes
+
+# The table property of a name that was registered for the time being, and that anyone may point elsewhere.
+PROVISIONAL = "zoneflow.provisional"
 
 
 class TableName(NamedTuple):
@@ -42,37 +45,43 @@ def register_files(
     table_name: str,
     location: str,
     columns: StructType | None = None,
-    partition_by: Sequence[str] = (),
+    replace: bool = False,
+    provisional: bool = False,
 ) -> TableName:
     """Name existing Parquet files as an external table. No file is copied, moved or deleted.
 
-    Without ``columns``, they and the partitioning are inferred. Registering the same files again brings
-    the table's partitions up to date, and registering others points the name at those. A name held by a
-    managed table or a view is refused.
+    Without ``columns``, they are inferred. Partitions are found from the folders, not kept in the catalog, so
+    one registration shows all later loads. Another application that has read the table needs ``REFRESH TABLE``.
+
+    A name that stands for other files is refused, unless you ask to ``replace`` it or it was registered as
+    ``provisional``. One held by a managed table or a view is always refused.
     """
     name = TableName(spark.catalog.currentCatalog(), schema_name, table_name)
     if spark.catalog.tableExists(str(name)):
         details = _details(spark, name)
         if details["type"] != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, so replacing it could lose data")
-        if storage.qualified(spark, unquote(details["location"])) != storage.qualified(spark, location):
+        has_moved = storage.qualified(spark, unquote(details["location"])) != storage.qualified(spark, location)
+        was_provisional = PROVISIONAL in details.get("table_properties", {})
+        if has_moved and not replace and not was_provisional:
+            raise ValueError(f"{name} already stands for {details['location']}")
+        if has_moved or was_provisional and not provisional:
             spark.sql(f"DROP TABLE {name}")
-    declared = f"({columns.toDDL()})" if columns else ""
-    partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if columns and partition_by else ""
-    stored_as = f"USING parquet {partitioning} LOCATION {_location(spark, location)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {declared} {stored_as}")
-    if "partition_columns" in _details(spark, name) and storage.exists(spark, location):
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    columns = columns or spark.read.parquet(location).schema
+    properties = f"TBLPROPERTIES ('{PROVISIONAL}' = 'true')" if provisional else ""
+    stored_as = f"USING parquet LOCATION {_location(spark, location)} {properties}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) {stored_as}")
     spark.catalog.refreshTable(str(name))
+    refresh_after_writes(spark, location, str(name))
     return name
 
 
-def register_table(table: Table, schema_name: str, table_name: str) -> TableName:
-    """:func:`register_files` for a :class:`~zoneflow.tables.table.Table` that has been written to."""
-    definition = table.definition
-    return register_files(
-        table.spark, schema_name, table_name, table.data_path, definition.schema, definition.partition_by
-    )
+def register_table(
+    table: Table, schema_name: str, table_name: str, replace: bool = False, provisional: bool = False
+) -> TableName:
+    """:func:`register_files` for a :class:`~zoneflow.tables.table.Table` that has been created."""
+    columns = table.definition.schema
+    return register_files(table.spark, schema_name, table_name, table.data_path, columns, replace, provisional)
 
 
 def run_query(spark: SparkSession, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

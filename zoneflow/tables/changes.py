@@ -1,105 +1,92 @@
-"""Tables that publish their row changes."""
+"""Tables that record each load, or each numbered batch of upserts, in a change feed."""
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
-from datetime import UTC, datetime
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from zoneflow import scratch
-from zoneflow.functions.times import as_utc, from_micros, utc_date_sql
-from zoneflow.operators.changes import CHANGE_COLUMNS, DELETE, INSERT, changes_between, is_addition, keyed_changes
+from zoneflow import scratch, storage
+from zoneflow.functions.times import as_utc
+from zoneflow.operators.changes import CHANGE_COLUMNS, DELETE, INSERT, is_addition, keyed_changes
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.keyed import distinct_keys, latest_per_key
+from zoneflow.session import small_frame
+from zoneflow.tables.feed import COMMIT_DAY, VERSION, ChangeFeed
 from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
-from zoneflow.tables.table import PartitionValue, Table
+from zoneflow.tables.table import Partition, Selection
 
-_CHANGE_SCHEMA = "commit_version BIGINT, commit_timestamp TIMESTAMP, change_type STRING"
-_COMMIT_DAY = GeneratedColumn("commit_day", "date", utc_date_sql("commit_timestamp"))
+# Stands in a commit's folder instead of rows, and holds its time.
+_IN_PLACE = "_IN_PLACE"
 
 
-class ChangeFeed:
-    """The change rows of a table, partitioned so that a range of times or versions reads no others."""
+class LoadFeed(ChangeFeed):
+    """The change feed of a load table, in which every commit replaces loads whole.
 
-    def __init__(self, table: Table, partition_by: Sequence[str] = ()) -> None:
-        partition_by = (_COMMIT_DAY.name, "commit_version", *partition_by)
-        self._stored = Table(table.spark, f"{table.path}/changes", partition_by, [_COMMIT_DAY], rebalance=False)
-
-    def create_if_absent(self, row_schema: StructType) -> None:
-        """Create an empty feed for rows with these columns, so that consumers can read it at once."""
-        self._stored.create_if_absent(StructType([*DataType.fromDDL(_CHANGE_SCHEMA), *row_schema]))
-
-    def read(self) -> DataFrame:
-        """All changes."""
-        return self._stored.read().drop(_COMMIT_DAY.name)
-
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The changes committed after ``start`` and up to and including ``end``; there may be none."""
-        first, last = str(as_utc(start).date()), str(as_utc(end).date())
-        days = {day for day in self.partition_values(_COMMIT_DAY.name) if first <= day <= last}
-        return changes_between(self.read_partitions(_COMMIT_DAY.name, days), start, end)
-
-    def versions(self, first: int, last: int) -> DataFrame:
-        """The changes of the commits from ``first`` through ``last``."""
-        return self.read_partitions("commit_version", {str(it) for it in self._versions() if first <= it <= last})
-
-    def read_partitions(self, name: str, values: Container[PartitionValue]) -> DataFrame:
-        """The changes with these values in one of the feed's partition columns."""
-        return self._stored.read_partitions(name, values).drop(_COMMIT_DAY.name)
-
-    def latest(self, name: str, values: Container[PartitionValue] | None = None) -> DataFrame:
-        """For the given values of a partition column, or for all, the changes of the last commit that had any."""
-        in_order = sorted(self._stored.partitions(name), key=lambda it: int(it.values["commit_version"]))
-        folders = {it.values[name]: it.folder for it in in_order if values is None or it.values[name] in values}
-        return self._stored.read_folders(list(folders.values())).drop(_COMMIT_DAY.name)
-
-    def partition_values(self, name: str) -> set[PartitionValue]:
-        """The values that one of the feed's partition columns has."""
-        return self._stored.partition_values(name)
-
-    def last_version(self) -> int:
-        """The version of the latest commit, or 0 before the first."""
-        return max(self._versions(), default=0)
-
-    def settled_until(self, clock: datetime) -> datetime:
-        """How far a consumer may move its cursor at ``clock``, even while a producer is running.
-
-        A commit is timed when it starts, but appears when it ends. So one that is still being written may be
-        timed before ``clock``, but not before the latest that can be seen.
-        """
-        version = self.last_version()
-        return min(as_utc(clock), _time_of(self.versions(version, version)))
-
-    def recover(self) -> None:
-        """Finish a commit that was interrupted while it was being swapped in."""
-        self._stored.recover()
+    The inserts of a new load are not stored again, but read *in place* from the load's own files. They are copied
+    into the feed only when that load is about to be replaced.
+    """
 
-    def record(self, changes: DataFrame) -> None:
-        """Store whole commits, already numbered and timed. Recording one again replaces it."""
-        self._stored.replace_partitions(changes.hint("rebalance", "commit_version"))
+    def __init__(self, table: LoadTable) -> None:
+        super().__init__(table, [LOAD_ID])
+        self._table = table
 
-    def commit(self, removed: DataFrame, added: DataFrame, committed_at: datetime | None = None) -> int:
-        """Record deletes and inserts as the next commit, and return its version.
+    def load_ids(self) -> set[str]:
+        """The loads that any commit has changed."""
+        return self._stored.partition_values(LOAD_ID)
 
-        It is timed now by default. A consumer whose cursor has passed ``committed_at`` will not see it.
-        """
-        self.recover()
-        version = self.last_version() + 1
-        inserts = added.withColumn("change_type", F.lit(INSERT))
-        deletes = removed.withColumn("change_type", F.lit(DELETE))
-        commit = {
-            "commit_version": F.lit(version).cast("long"),
-            "commit_timestamp": F.lit(as_utc(committed_at or datetime.now(UTC))),
-        }
-        self._stored.replace_partitions(inserts.unionByName(deletes).withColumns(commit))
-        return version
+    def latest(self, load_ids: Collection[str] | None = None) -> DataFrame:
+        """For some loads, or for all, the changes of the last commit that had any."""
+        return self._read_parts(self._latest_parts(load_ids))
 
-    def _versions(self) -> set[int]:
-        return set(map(int, self.partition_values("commit_version")))
+    def changed_since(self, load_id: str, moment: datetime) -> bool:
+        """Whether a commit after ``moment`` has changed a load."""
+        parts = self._stored.partitions(LOAD_ID, {**self._days(moment, datetime.max), LOAD_ID: {load_id}})
+        if not parts:
+            return False
+        last = max(parts, key=_version_of)
+        if timestamp := self._time_in_place(last):
+            return timestamp > as_utc(moment)
+        return not self._read_parts([last]).where(F.col("commit_timestamp") > F.lit(as_utc(moment))).isEmpty()
+
+    def commit_in_place(self, load_id: str, committed_at: datetime | None = None) -> None:
+        """Record the rows of a load that no commit has changed before as inserts, without copying them."""
+        version, timestamp = self._next_commit(committed_at)
+        commit = f"{self._stored.data_path}/{COMMIT_DAY.name}={timestamp.date()}/{VERSION}={version}"
+        storage.create_folder(self._table.spark, commit, f"{LOAD_ID}={load_id}/{_IN_PLACE}", str(timestamp).encode())
+
+    def detach(self, load_ids: Collection[str] | None = None) -> None:
+        """Copy what is read in place from some loads, or from all, into the feed. The loads are then free to change."""
+        if parts := [part for part in self._latest_parts(load_ids) if self._time_in_place(part)]:
+            self._stored.replace_partitions(self._read_parts(parts))
+            # A commit without rows had nothing swapped in.
+            for part in filter(self._time_in_place, parts):
+                self._stored.clear(part)
+
+    def _read(self, where: Selection) -> DataFrame:
+        return self._read_parts(self._stored.partitions(LOAD_ID, where))
+
+    def _latest_parts(self, load_ids: Collection[str] | None) -> list[Partition]:
+        parts = self._stored.partitions(LOAD_ID, {} if load_ids is None else {LOAD_ID: load_ids})
+        return list({part.values[LOAD_ID]: part for part in sorted(parts, key=_version_of)}.values())
+
+    def _read_parts(self, parts: Sequence[Partition]) -> DataFrame:
+        timed = [(part, self._time_in_place(part)) for part in parts]
+        stored = self._stored.read_folders([part.folder for part, time in timed if not time]).drop(COMMIT_DAY.name)
+        in_place = [(part.values[LOAD_ID], _version_of(part), time, INSERT) for part, time in timed if time]
+        if not in_place:
+            return stored
+        commits = small_frame(stored.sparkSession, in_place, stored.select(LOAD_ID, *CHANGE_COLUMNS).schema.toDDL())
+        rows = self._table.read_partitions(LOAD_ID, {load_id for load_id, *_ in in_place})
+        return stored.unionByName(rows.join(commits, LOAD_ID))
+
+    def _time_in_place(self, part: Partition) -> datetime | None:
+        spark, marker = self._table.spark, f"{part.folder}/{_IN_PLACE}"
+        return as_utc(storage.read_text(spark, marker)) if storage.exists(spark, marker) else None
 
 
 class TrackedTable(LoadTable):
@@ -119,7 +106,7 @@ class TrackedTable(LoadTable):
         rebalance: bool = True,
     ) -> None:
         super().__init__(spark, path, partition_by, generated, rebalance)
-        self.changes = ChangeFeed(self, [LOAD_ID])
+        self.changes = LoadFeed(self)
 
     def create_if_absent(self, schema: StructType) -> bool:
         """Create an empty table together with its feed."""
@@ -132,32 +119,48 @@ class TrackedTable(LoadTable):
         super().recover()
         self.changes.recover()
 
-    def recorded_rows(self, load_ids: Container[str] | None = None) -> DataFrame:
+    def recorded_rows(self, load_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of some loads, or of all, according to the feed, which lacks a write that was stopped halfway.
 
         A commit replaces loads whole, so these are the inserts of each load's last commit: nothing is shuffled.
         """
-        return self.changes.latest(LOAD_ID, load_ids).where(is_addition()).drop(*CHANGE_COLUMNS)
+        return self.changes.latest(load_ids).where(is_addition()).drop(*CHANGE_COLUMNS)
 
-    def committed_since(self, load_id: str, moment: datetime) -> bool:
-        """Whether a commit after ``moment`` has changed a load."""
-        return _time_of(self.changes.latest(LOAD_ID, {load_id})) > as_utc(moment)
+    def replace_loads(self, rows: DataFrame, load_ids: Collection[str]) -> None:
+        """Replace loads without recording it. Earlier commits keep their rows."""
+        self.recover()
+        self.changes.detach(load_ids)
+        super().replace_loads(rows, load_ids)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows without recording it. Earlier commits keep their rows."""
+        self.recover()
+        self.changes.detach()
+        super().overwrite(rows)
 
     def commit_load(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
-        """Write a load and record its rows as inserts, and those of an earlier attempt as deletes."""
+        """Write a load and record its rows as inserts, and those of an earlier attempt as deletes.
+
+        A new load stores each row once. ``rows`` may be read from the load that they replace.
+        """
+        is_new = not storage.exists(self.spark, self._load_folder(load_id))
         self.write_load(rows, load_id)
-        # Spark need not sort rows whose partition columns it knows to be constant.
-        written = self.read_load(load_id).withColumn(LOAD_ID, F.lit(load_id))
-        self.changes.commit(self.recorded_rows({load_id}), written, committed_at)
+        if not is_new:
+            # Spark need not sort rows whose partition columns it knows to be constant.
+            written = self.read_load(load_id).withColumn(LOAD_ID, F.lit(load_id))
+            self.changes.commit(_replacing(self.recorded_rows({load_id}), written), committed_at)
+        elif self.has_load(load_id):
+            self.changes.commit_in_place(load_id, committed_at)
 
     def commit_overwrite(self, rows: DataFrame, load_id: str, committed_at: datetime | None = None) -> None:
         """Make one load the whole table, recording the old rows as deletes and the new as inserts.
 
-        The feed is written first and so stages the new rows: if they fail, the table is untouched.
+        The feed is written first, so that a job which stops halfway leaves a sign of what it was doing.
         """
         added = self.conform(rows.withColumn(LOAD_ID, F.lit(load_id)))
-        version = self.changes.commit(self.recorded_rows(), added, committed_at)
-        self.overwrite(self.changes.versions(version, version).where(is_addition()).drop(*CHANGE_COLUMNS))
+        self.changes.detach()
+        version = self.changes.commit(_replacing(self.recorded_rows(), added), committed_at)
+        super().overwrite(self.changes.versions(version, version).where(is_addition()).drop(*CHANGE_COLUMNS))
 
 
 def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
@@ -166,7 +169,9 @@ def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
     ``commits`` is as for :func:`~zoneflow.operators.changes.keyed_changes`. The feed is written first and
     a commit that it holds is never recorded again, so the last call may be repeated, wherever it stopped.
     """
-    feed = ChangeFeed(table)
+    if table.publishes_changes():
+        raise ValueError("the table numbers its own commits; call its upsert instead")
+    feed = table.changes
     feed.recover()
     table.recover()
     with scratch.staged(commits, "commits") as staged:
@@ -179,7 +184,9 @@ def upsert_with_changes(table: KeyedTable, commits: DataFrame) -> ChangeFeed:
     return feed
 
 
-def _time_of(commit: DataFrame) -> datetime:
-    """When the changes of one commit were made, or the start of 1970 if there are none."""
-    first = commit.select(F.unix_micros("commit_timestamp")).first()
-    return from_micros(first[0] if first else 0)
+def _replacing(removed: DataFrame, added: DataFrame) -> DataFrame:
+    return added.withColumn("change_type", F.lit(INSERT)).unionByName(removed.withColumn("change_type", F.lit(DELETE)))
+
+
+def _version_of(part: Partition) -> int:
+    return int(part.values[VERSION])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow import scratch
+from zoneflow import scratch, storage
 from zoneflow.operators.joins import attach
 from zoneflow.tables.table import Table
 
@@ -15,12 +17,14 @@ DEFAULT_FILE_BYTES = 256 * 1024**2
 def write_compact(rows: DataFrame, folder: str, n_files: int | None = 1) -> None:
     """Replace whatever ``folder`` holds with ``rows`` as ``n_files`` Parquet files.
 
-    One task writes each file. For large data pass ``None``, which lets Spark size the files.
+    One task writes each file. For large data pass ``None``, which lets Spark size the files. A folder
+    that exists is not touched until the rows are safely staged.
     """
     if n_files is not None and n_files < 1:
         raise ValueError("n_files must be at least 1")
-    spread = rows.hint("rebalance") if n_files is None else rows.repartition(n_files)
-    spread.write.mode("overwrite").parquet(folder)
+    with scratch.staged(rows, "compact") if storage.exists(rows.sparkSession, folder) else nullcontext(rows) as rows:
+        spread = rows.hint("rebalance") if n_files is None else rows.repartition(n_files)
+        spread.write.mode("overwrite").parquet(folder)
 
 
 def file_counts(table: Table) -> DataFrame:

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from zoneflow import scratch
+from zoneflow import scratch, storage
 from zoneflow.functions.times import as_utc, from_micros
 from zoneflow.operators.keyed import latest_per_key
-from zoneflow.tables.loads import LOAD_ID, LoadTable
+from zoneflow.tables.table import MARK_SUCCESS
 
 
 class CursorKey(NamedTuple):
@@ -29,6 +28,7 @@ class CursorKey(NamedTuple):
 
 
 CURSOR_KEY = list(CursorKey._fields)
+WRITES_PER_VOLUME = 12
 
 _LOG_SCHEMA = StructType(
     [StructField(name, StringType()) for name in CURSOR_KEY]
@@ -44,32 +44,40 @@ def current_cursors(log: DataFrame) -> DataFrame:
 class CursorStore:
     """A log of cursor writes. Each write has a folder of its own, so different jobs may write at once.
 
-    All methods take and return frames of keys, so that any number of sources costs one Spark job.
+    The log is kept in numbered volumes. Each opens with a summary of those before it, so finding a cursor takes
+    the same few folders however long the history is. All methods take and return frames of keys, so that any
+    number of sources costs one Spark job.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._table = LoadTable(spark, path)
+        self.path = path.rstrip("/")
 
     def log(self) -> DataFrame:
         """Every write. A store that does not exist yet is empty."""
-        self._table.create_if_absent(_LOG_SCHEMA)
-        return self._table.read().drop(LOAD_ID)
+        return self._read(self._folders("*", "write"))
+
+    def recent(self) -> DataFrame:
+        """A short log that has at least the last two writes of every key."""
+        return self._read(self._live_folders(self._open_volume()))
 
     def import_log(self, log: DataFrame) -> None:
         """Take over the writes of another store, with their own ``written_at``."""
         (last_write,) = log.agg(F.max(F.unix_micros("written_at"))).first()
-        self._table.write_load(log.select(*_LOG_SCHEMA.names), _load_id(last_write or 0))
+        self._append(log.select(*_LOG_SCHEMA.names), last_write or 0)
 
     def current(self) -> DataFrame:
         """The key and ``delta_state`` of every cursor."""
-        return current_cursors(self.log())
+        return current_cursors(self.recent())
 
     def set(self, cursors: DataFrame) -> None:
         """Store a ``delta_state`` for each given key, as a write later than all stored ones."""
-        written_at = max(time.time_ns() // 1000, self._last_write() + 1)
+        live = self._live_folders(self._open_volume())
+        if len(live) >= WRITES_PER_VOLUME:
+            self.consolidate()
+        written_at = max(time.time_ns() // 1000, _last_write(live) + 1)
         writes = cursors.select(*CURSOR_KEY, "delta_state", F.timestamp_micros(F.lit(written_at)).alias("written_at"))
-        self._table.write_load(writes, _load_id(written_at))
+        self._append(writes, written_at)
 
     def get_or_init(self, wanted: DataFrame) -> DataFrame:
         """The cursors of the distinct keys in ``wanted``, storing its ``default_state`` for those without.
@@ -79,7 +87,7 @@ class CursorStore:
         stored = F.max(F.struct("written_at", "delta_state"))["delta_state"]
         cursors = scratch.checkpoint(
             wanted.select(*CURSOR_KEY, "default_state", F.lit(True).alias("wanted"))
-            .unionByName(self.log(), allowMissingColumns=True)
+            .unionByName(self.recent(), allowMissingColumns=True)
             .groupBy(*CURSOR_KEY)
             .agg(
                 F.coalesce(stored, F.min("default_state")).alias("delta_state"),
@@ -107,33 +115,58 @@ class CursorStore:
         self.set(ahead.withColumn("delta_state", instant))
 
     def consolidate(self) -> None:
-        """Gather the many small writes into one, keeping them all. No job may be running meanwhile."""
-        self._table.rewrite(self.log().withColumn(LOAD_ID, F.lit(_load_id(self._last_write()))))
-
-    def _last_write(self) -> int:
-        return max((int(load_id.partition("_")[0]) for load_id in self._table.partition_values(LOAD_ID)), default=0)
+        """Open the next volume with a summary of all writes so far. Other jobs may go on meanwhile."""
+        volume = self._open_volume()
+        live = self._live_folders(volume)
+        latest_first = Window.partitionBy(*CURSOR_KEY).orderBy(F.desc("written_at"), F.desc("delta_state"))
+        ranked = self._read(live).distinct().withColumn("rank", F.row_number().over(latest_first))
+        _write(ranked.where("rank <= 2"), self._folder(volume + 1, _name("summary", _last_write(live))))
+        storage.create_file(self.spark, self._folder(volume + 1, "_OPENED"), "\n".join(live).encode())
+
+    def _append(self, writes: DataFrame, last_write: int) -> None:
+        """Write into the open volume, and again if another job opened the next meanwhile, so no summary misses it."""
+        name, written_to = _name("write", last_write), None
+        while written_to != (volume := self._open_volume()):
+            _write(writes, self._folder(volume, name))
+            written_to, writes = volume, self._read({name: self._folder(volume, name)})
+
+    def _open_volume(self) -> int:
+        def is_unopened(volume: int) -> bool:
+            return not storage.exists(self.spark, self._folder(volume, "_OPENED"))
+
+        bound = 1
+        while not is_unopened(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_unopened) - 1
+
+    def _live_folders(self, volume: int) -> dict[str, str]:
+        """A volume's own folders, and those writes to the one before it that came too late for its summary."""
+        if not volume:
+            return self._folders(volume, "*")
+        summarised = storage.read_text(self.spark, self._folder(volume, "_OPENED")).split()
+        folders = self._folders(volume - 1, "write") | self._folders(volume, "*")
+        return {name: folder for name, folder in folders.items() if name not in summarised}
+
+    def _folders(self, volume: int | str, kind: str) -> dict[str, str]:
+        """The completed folders of a kind, by name."""
+        pattern = f"{storage.literal(self.path)}/volume-{volume}/{kind}-*"
+        folders = storage.list_folders(self.spark, pattern)
+        return {it.rpartition("/")[2]: it for it in folders if storage.exists(self.spark, f"{it}/_SUCCESS")}
+
+    def _folder(self, volume: int, name: str) -> str:
+        return f"{self.path}/volume-{volume}/{name}"
+
+    def _read(self, folders: dict[str, str]) -> DataFrame:
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(*folders.values())
 
 
 class Position(NamedTuple):
-    """Where a cursor stands, the furthest that it has ever been, and when it was written, unless it is new."""
+    """Where a cursor stands, whether its last write set it back, and when that was, unless the cursor is new."""
 
     state: datetime
-    furthest: datetime
+    rewound: bool = False
     written_at: datetime | None = None
 
-    @property
-    def rewound(self) -> bool:
-        """Whether the cursor has been set back."""
-        return self.state < self.furthest
-
-    def reopened(self, load_starts: Iterable[datetime]) -> list[tuple[datetime, datetime]]:
-        """The start and end of each earlier load that a rewind has reopened, given where all of them started."""
-        if not self.rewound:
-            return []
-        starts = sorted(start for start in load_starts if start < self.furthest)
-        first = max((start for start in starts if start <= self.state), default=self.state)
-        return list(pairwise([first, *(start for start in starts if start > first), self.furthest]))
-
 
 @dataclass(frozen=True)
 class Cursor:
@@ -148,16 +181,18 @@ class Cursor:
         return self.position().state
 
     def position(self) -> Position:
-        """Like :meth:`get`, but also tells whether the cursor has been set back, and from where."""
-        writes = self.store.log()
+        """Like :meth:`get`, but also tells whether the cursor has just been set back."""
+        writes = self.store.recent()
         for name, value in self.key._asdict().items():
             writes = writes.where(F.col(name) == value)
-        state, written_at = F.unix_micros("delta_state"), F.unix_micros("written_at")
-        stored = writes.agg(F.max_by(state, F.struct(written_at, state)), F.max(state), F.max(written_at)).first()
-        if stored[0] is None:
+        micros = writes.select(*(F.unix_micros(name).alias(name) for name in ("written_at", "delta_state")))
+        latest = micros.orderBy(F.desc("written_at"), F.desc("delta_state")).take(2)
+        if not latest:
             self.set(self.default)
-            return Position(as_utc(self.default), as_utc(self.default))
-        return Position(*map(from_micros, stored))
+            return Position(as_utc(self.default))
+        last, previous = latest[0], latest[-1]
+        rewound = last.delta_state < previous.delta_state
+        return Position(from_micros(last.delta_state), rewound, from_micros(last.written_at))
 
     def set(self, state: datetime) -> None:
         """Store a new time, later or earlier."""
@@ -166,6 +201,14 @@ class Cursor:
         self.store.set(one_row.select(*(F.lit(value).alias(name) for name, value in values.items())))
 
 
-def _load_id(last_write: int) -> str:
+def _write(writes: DataFrame, folder: str) -> None:
+    writes.to(_LOG_SCHEMA).write.options(**MARK_SUCCESS).parquet(folder)
+
+
+def _name(kind: str, last_write: int) -> str:
     """A folder's name tells the microsecond of its last write, so that finding the latest takes no scan."""
-    return f"{last_write}_{uuid.uuid4().hex}"
+    return f"{kind}-{max(last_write, 0)}-{uuid.uuid4().hex}"
+
+
+def _last_write(folders: dict[str, str]) -> int:
+    return max((int(name.split("-")[1]) for name in folders), default=0)

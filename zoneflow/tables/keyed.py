@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
-from zoneflow.functions.expressions import all_present, column, quote_name
+from zoneflow import storage
+from zoneflow.functions.expressions import all_present, bind, column, count_up_to, quote_name
 from zoneflow.operators.columns import GeneratedColumn, with_generated
 from zoneflow.operators.keyed import distinct_keys, replace_by_key, upsert
-from zoneflow.operators.merge import Expression, merge_into
+from zoneflow.operators.merge import Expression, as_column, merge_into
+from zoneflow.tables.feed import PublishingTable
 from zoneflow.tables.loads import LoadTable
-from zoneflow.tables.table import PartitionValue, Table
+from zoneflow.tables.table import PartitionValue
 
-BUCKET = "key_bucket"
+KEY_RANGE = "key_range"
+# A range has about this many keys times the square root of all: 2,500 of 100,000, or 800,000 of ten billion.
+RANGE_SIZE_FACTOR = 8
 
-# Keys are broadcast as 64-bit hashes, so this many take some tens of megabytes however wide they are.
-MAX_BROADCAST_KEYS = 1_000_000
-# That takes a second scan of the stored rows, which pays only if there are this many for each new one.
-MIN_STORED_PER_KEY = 4
+_LOWEST = -(2**63)
 
 
-class KeyedTable(Table):
+class KeyedTable(PublishingTable):
     """A table that rewrites the partitions a write touches, and neither reads nor lists any others.
 
     Its one ``partition`` column must follow from the key, like the day of a timestamp in it, so that a
-    row never moves. A write that fails leaves the table as it was.
+    row never moves. Where there is no such column, use a :class:`RangedTable`. A write that fails leaves the
+    table as it was.
     """
 
     def __init__(
@@ -40,21 +43,13 @@ class KeyedTable(Table):
         self.key = list(key)
         self.rejected = LoadTable(spark, f"{self.path}/rejected")
 
-    @classmethod
-    def bucketed(cls, spark: SparkSession, path: str, key: Sequence[str], n_buckets: int | None = None) -> Self:
-        """A table for keys without a natural partition: by default, one hash bucket for each core."""
-        n_buckets = n_buckets or spark.sparkContext.defaultParallelism
-        rule = f"pmod(xxhash64({', '.join(map(quote_name, key))}), {n_buckets})"
-        return cls(spark, path, key, GeneratedColumn(BUCKET, "int", rule))
-
     def upsert(
         self, batch: DataFrame, order_by: Sequence[str], load_id: str | None = None, keep_newer: bool = False
     ) -> set[PartitionValue]:
         """Apply :func:`~zoneflow.operators.keyed.upsert`, and return the partitions that it rewrote.
 
         Rows with a null in the key go to ``rejected`` as ``load_id``, which a repeated call replaces.
-        The batch is read several times, so cache or stage one that is costly to compute. A small batch adds
-        a file to each partition that it touches, so compact the table now and then.
+        The batch's keys are read before its rows, so cache or stage one that is costly to compute.
         """
         batch, complete = self.conform(batch), all_present(self.key)
         counts = batch.groupBy(complete, self._partition_value()).count().collect()
@@ -65,16 +60,7 @@ class KeyedTable(Table):
             self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
 
         batch, stored = batch.where(complete), self.read_partitions(self.partition, touched)
-        n_keys = sum(touched.values())
-        if n_keys > MAX_BROADCAST_KEYS or stored.count() < MIN_STORED_PER_KEY * n_keys:
-            self.replace_partitions(upsert(stored, batch, self.key, order_by, keep_newer))
-        else:
-            # Only stored rows that may have a rival are shuffled. Equal hashes merely send a row that way.
-            key_hash = F.xxhash64(*map(column, self.key))
-            hashes, contested = F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash")
-            winners = upsert(stored.join(hashes, contested, "left_semi"), batch, self.key, order_by, keep_newer)
-            rows = stored.join(hashes, contested, "left_anti").unionByName(winners.hint("rebalance", self.partition))
-            self.without_rebalance().replace_partitions(rows)
+        self._store(upsert(stored, batch, self.key, order_by, keep_newer), batch)
         return set(touched)
 
     def replace(self, batch: DataFrame) -> None:
@@ -84,9 +70,8 @@ class KeyedTable(Table):
         none of the batch's keys, as is usual, are only appended to.
         """
         batch = self.conform(batch)
-        existing = self.partition_values(self.partition)
-        touched = self._partitions_of(batch) if existing else set()
-        clashes = touched & existing
+        touched = self._partitions_of(batch) if self.has_partitions() else set()
+        clashes = self.partition_values(self.partition, {self.partition: touched})
         if clashes:
             held = distinct_keys(self.read_partitions(self.partition, clashes), sorted({*self.key, self.partition}))
             clashes = self._partitions_of(held.join(distinct_keys(batch, self.key), self.key, "left_semi"))
@@ -110,29 +95,111 @@ class KeyedTable(Table):
         """Apply :func:`~zoneflow.operators.merge.merge_into` to the table, which must exist.
 
         Without ``condition``, rows match and are inserted on the source's key columns, and only their
-        partitions are rewritten. With one, any row may match, so all are.
+        partitions are rewritten. With one, any row may match, so all are. ``update`` may name a key or
+        partition column, but the merge fails if that would change its value in any row.
         """
-        if moved := sorted(set(update) & {*self.key, self.partition}):
-            raise ValueError(f"a merge cannot update the key or partition columns {moved}")
+        fixed = {name: _unchanged(name, update[name]) for name in {*self.key, self.partition} & update.keys()}
         self.recover()
         if condition is None:
             on, target = self.key, self.read_touched(source)
             insert = {**insert, **{name: f"source.{quote_name(name)}" for name in self.key}}
         else:
             on, target = condition, self.read()
-        target = target.drop(*(rule.name for rule in self.definition.generated))
-        self.replace_partitions(merge_into(target, source, on, update, insert))
+        merged = merge_into(self._content(target), source, on, {**update, **fixed}, insert)
+        self._store(merged, source if condition is None else merged)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that the keys of ``rows`` fall in."""
-        partitions = self.partition_values(self.partition)
-        if partitions:
-            keys = rows.select(*map(column, self.key)).to(self.definition.schema)
-            partitions = self._partitions_of(with_generated(keys, self.definition.generated))
-        return self.read_partitions(self.partition, partitions)
+        touched = self._partitions_of(self._placed(self._keys_of(rows))) if self.has_partitions() else set()
+        return self.read_partitions(self.partition, touched)
+
+    def has_partitions(self) -> bool:
+        """Whether any rows have been stored yet."""
+        return bool(storage.any_match(self.spark, f"{storage.literal(self.data_path)}/*=*"))
+
+    def _store(self, rows: DataFrame, arrivals: DataFrame) -> None:
+        """Replace whole partitions by ``rows``, whose new keys are all among those of ``arrivals``."""
+        self.replace_partitions(rows)
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(column, self.key)).to(self.definition.schema)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return with_generated(rows, self.definition.generated)
 
     def _partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         return {value for (value,) in rows.select(self._partition_value()).distinct().collect()}
 
     def _partition_value(self) -> Column:
         return column(self.partition).cast("string")
+
+
+class RangedTable(KeyedTable):
+    """A keyed table for keys without a natural partition, cut into ranges of keys that split as it grows.
+
+    A single integer key is ranged by its value, so rising ids touch only the last range; any other by its hash.
+    Each partition is named after the start of its range, so the folders are all the index there is. A hash picks
+    the arriving keys that start a new range, which makes the layout a matter of the data alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, key, KEY_RANGE)
+
+    def create_if_absent(self, schema: StructType) -> bool:
+        """Create an empty table with these columns and ``key_range``."""
+        fields = [field for field in schema if field.name != KEY_RANGE]
+        return super().create_if_absent(StructType([*fields, StructField(KEY_RANGE, LongType())]))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return super().read().drop(KEY_RANGE)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as the table would store them, in their present ranges unless they bring others."""
+        self.recover()
+        return super().conform(rows if KEY_RANGE in rows.columns else self._placed(rows))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows. They may be read from this table."""
+        rows = self.conform(rows.drop(KEY_RANGE))
+        super().overwrite(self._placed(rows, self._new_starts(rows)))
+
+    def replace(self, batch: DataFrame) -> None:
+        """Put the batch's rows in place of all stored rows with the same keys, choosing none over another."""
+        batch = self.conform(batch)
+        self._store(replace_by_key(self.read_touched(batch), batch, self.key), batch)
+
+    def _store(self, rows: DataFrame, arrivals: DataFrame) -> None:
+        self.replace_partitions(self._placed(rows, self._new_starts(arrivals)))
+
+    def _content(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(KEY_RANGE)
+
+    def _placed(self, rows: DataFrame, new_starts: Sequence[int] = ()) -> DataFrame:
+        starts = sorted({*self._starts(), *new_starts})
+        ordered = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")
+        start = bind(self._position(rows), lambda own: F.element_at(ordered, count_up_to(ordered, own, len(starts))))
+        return rows.withColumn(KEY_RANGE, start)
+
+    def _starts(self) -> set[int]:
+        return {_LOWEST, *map(int, self.partition_values(KEY_RANGE))}
+
+    def _new_starts(self, arrivals: DataFrame) -> list[int]:
+        """Never a range's lowest arrival: a range that is split must keep a row, or its old files would stay."""
+        keys = self._keys_of(arrivals)
+        n_rows = (RANGE_SIZE_FACTOR * len(self._starts())) ** 2 + keys.count()
+        position = self._position(keys)
+        is_picked = F.xxhash64(position) % math.ceil(RANGE_SIZE_FACTOR * math.sqrt(n_rows)) == 0
+        ranges = self._placed(keys).groupBy(KEY_RANGE).agg(F.collect_set(F.when(is_picked, position)), F.min(position))
+        return [start for _, picked, lowest in ranges.collect() for start in picked if start != lowest]
+
+    def _position(self, rows: DataFrame) -> Column:
+        if len(self.key) == 1 and isinstance(rows.schema[self.key[0]].dataType, IntegralType):
+            return F.coalesce(column(self.key[0]).cast("long"), F.lit(_LOWEST))
+        return F.xxhash64(*map(column, self.key))
+
+
+def _unchanged(name: str, value: Expression) -> Column:
+    stored = F.col(f"target.{quote_name(name)}")
+    error = F.raise_error(F.lit(f"a merge cannot update the key or partition column {name}"))
+    return F.when(stored.eqNullSafe(as_column(value)), stored).otherwise(error)

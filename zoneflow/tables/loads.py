@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from enum import StrEnum
 
@@ -15,7 +15,7 @@ from zoneflow import storage
 from zoneflow.functions.times import as_utc
 from zoneflow.operators.columns import GeneratedColumn
 from zoneflow.operators.keyed import latest_per_key
-from zoneflow.tables.table import MARK_SUCCESS, Table
+from zoneflow.tables.table import Table
 
 LOAD_ID = "load_id"
 
@@ -59,15 +59,25 @@ class LoadTable(Table):
         return super().create_if_absent(StructType([*fields, StructField(LOAD_ID, StringType())]))
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Store ``rows`` as the whole content of one load."""
-        folder = self._load_folder(load_id)
-        rows = self.conform(rows.withColumn(LOAD_ID, F.lit(load_id))).drop(LOAD_ID)
-        options = {"partitionOverwriteMode": "static", **MARK_SUCCESS}
-        self._writer(rows).options(**options).mode("overwrite").parquet(folder)
+        """Store ``rows`` as the whole content of one load. If they fail, what it held before stays."""
+        folder, rows = self._load_folder(load_id), rows.withColumn(LOAD_ID, F.lit(load_id))
+        if storage.exists(self.spark, folder):
+            self.replace_loads(rows, [load_id])
+        else:
+            self._write_over(self.conform(rows).drop(LOAD_ID), folder)
+        storage.create_file(self.spark, self._completion_marker(load_id), b"")
+
+    def replace_loads(self, rows: DataFrame, load_ids: Collection[str]) -> None:
+        """Make ``rows``, each with its ``load_id``, the whole content of several loads in one write."""
+        self._supersede(self.conform(rows), {LOAD_ID: load_ids})
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load of that name holds any files."""
+        return bool(storage.any_match(self.spark, f"{storage.literal(self._load_folder(load_id))}/[^._]*"))
 
     def append_once(self, rows: DataFrame, load_id: str) -> AppendOutcome:
         """Add a load, unless one of that name has been completed before."""
-        if storage.exists(self.spark, f"{self._load_folder(load_id)}/_SUCCESS"):
+        if storage.exists(self.spark, self._completion_marker(load_id)):
             self.definition.check(rows.withColumn(LOAD_ID, F.lit(load_id)).schema)
             return AppendOutcome.REPLAYED
         created = self.create_if_absent(rows.schema)
@@ -83,6 +93,10 @@ class LoadTable(Table):
         load_ids = self.partition_values(LOAD_ID)
         return [as_utc(load_id.removeprefix(_AFTER)) for load_id in load_ids if load_id.startswith(_AFTER)]
 
+    def _completion_marker(self, load_id: str) -> str:
+        """It lies beside the data, where compaction does not touch it."""
+        return f"{self.path}/completed/{self._load_folder(load_id).rpartition('/')[2]}"
+
     def _load_folder(self, load_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
             raise ValueError(f"a load id may hold letters, digits, '.', '_' and '-', unlike {load_id!r}")

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.tables.table import Table
+from zoneflow.tables.feed import PublishingTable
 
 _SNAPSHOT = GeneratedColumn("snapshot", "string", "'current'")
 
 
-class SnapshotTable(Table):
+class SnapshotTable(PublishingTable):
     """A table that keeps its old rows until all the new ones are written, and also if that fails.
 
     It has a single partition, ``snapshot=current``, which Spark stages and swaps in at no extra cost.
@@ -23,11 +22,3 @@ class SnapshotTable(Table):
     def read(self) -> DataFrame:
         """All rows."""
         return super().read().drop(_SNAPSHOT.name)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. They may be read from this table."""
-        written = Observation()
-        self.replace_partitions(rows.observe(written, F.count("*").alias("n_rows")))
-        if not written.get["n_rows"]:
-            # There was no partition to swap in.
-            super().overwrite(rows.limit(0))

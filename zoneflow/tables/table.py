@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Container, Sequence
+import re
+import weakref
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -18,12 +21,19 @@ from zoneflow.operators.columns import GeneratedColumn, with_generated
 # The text of a partition column's value, as in the name of its folder, or None for null.
 PartitionValue = str | None
 
+# For some partition columns, the values that are wanted.
+Selection = Mapping[str, Collection[PartitionValue]]
+
 # A writer's option for the _SUCCESS file, which some clusters turn off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _RECOVERED_MARKER = "_RECOVERED"
 
+# Spark remembers the files behind a name in SQL. These are the sessions and names to tell of a write, by folder.
+_sql_names: weakref.WeakKeyDictionary[SparkContext, dict[str, set[tuple[SparkSession, str]]]]
+_sql_names = weakref.WeakKeyDictionary()
+
 
 class SchemaMismatchError(ValueError):
     """Rows do not have the columns of the table that they were offered to."""
@@ -81,6 +91,11 @@ class Definition:
             raise SchemaMismatchError("; ".join(problems))
 
 
+def refresh_after_writes(spark: SparkSession, folder: str, name: str) -> None:
+    """Make the table ``name`` in the catalog see whatever this application writes to the rows in ``folder``."""
+    _sql_names.setdefault(spark.sparkContext, {}).setdefault(storage.qualified(spark, folder), set()).add((spark, name))
+
+
 class Table:
     """A table at ``path``. Its rows are in ``path/data``, which any Parquet reader can open.
 
@@ -139,21 +154,26 @@ class Table:
         """All rows, with the declared types and column order, also while there are no files."""
         return self.read_folders([self.data_path] if storage.exists(self.spark, self.data_path) else [])
 
-    def partitions(self, name: str) -> list[Partition]:
-        """The folders of a partition column, with their values in it and in the partition columns before it."""
-        if not self.exists():
+    def partitions(self, name: str, where: Selection | None = None) -> list[Partition]:
+        """The folders of a partition column, with their values in it and in the partition columns before it.
+
+        Only those with the values in ``where`` are asked for.
+        """
+        where = where or {}
+        if not self.exists() or not all(where.values()):
             return []
         names = self.definition.partition_by[: self.definition.partition_by.index(name) + 1]
-        folders = storage.list_folders(self.spark, self.data_path + "/*=*" * len(names))
-        return [Partition.of(folder, names) for folder in folders]
+        pattern = "/".join([storage.literal(self.data_path), *(_folder_pattern(it, where.get(it)) for it in names)])
+        found = (Partition.of(folder, names) for folder in storage.list_folders(self.spark, pattern))
+        return [it for it in found if all(it.values[column] in values for column, values in where.items())]
 
-    def partition_values(self, name: str) -> set[PartitionValue]:
-        """The values that a partition column has, from the names of the folders."""
-        return {partition.values[name] for partition in self.partitions(name)}
+    def partition_values(self, name: str, where: Selection | None = None) -> set[PartitionValue]:
+        """The values that a partition column has, from the names of the folders. A folder may have been emptied."""
+        return {partition.values[name] for partition in self.partitions(name, where)}
 
-    def read_partitions(self, name: str, values: Container[PartitionValue]) -> DataFrame:
+    def read_partitions(self, name: str, values: Collection[PartitionValue]) -> DataFrame:
         """The rows with these values in a partition column. Unlike a filter, this lists no other files."""
-        return self.read_folders([it.folder for it in self.partitions(name) if it.values[name] in values])
+        return self.read_folders([partition.folder for partition in self.partitions(name, {name: values})])
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -171,21 +191,22 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows. Where a write may be repeated, use a :class:`~zoneflow.tables.loads.LoadTable`."""
         self._writer(self.conform(rows)).mode("append").parquet(self.data_path)
+        self._refresh_names()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows of all partitions.
 
-        Spark clears the table before it computes ``rows``. If they are read from this table, or could
-        not be computed again, use :meth:`rewrite`. If readers need the old rows meanwhile, use a
-        :class:`~zoneflow.tables.snapshot.SnapshotTable`.
+        No old row goes before all new ones are written. So ``rows`` may be read from this table, and if they
+        fail, it stays as it was. Without partitions Spark has nothing to swap in, and they are written twice.
         """
-        writer = self._writer(self.conform(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.data_path)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Like :meth:`overwrite`, but the table is not touched until ``rows`` are safely staged."""
-        with scratch.staged(self.conform(rows), "rewrite") as staged:
-            self.overwrite(staged)
+        rows = self.conform(rows)
+        if self.definition.partition_by:
+            self._supersede(rows, {})
+        elif storage.exists(self.spark, self.data_path):
+            with scratch.staged(rows, "overwrite") as staged:
+                self._write_over(staged, self.data_path)
+        else:
+            self._write_over(rows, self.data_path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others alone.
@@ -198,6 +219,10 @@ class Table:
             raise ValueError(f"the table at {self.path} has no partitions to replace")
         self._swap_in(rows)
 
+    def clear(self, partition: Partition) -> None:
+        """Overwrite one of the table's :meth:`partitions` with no rows."""
+        self._write_over(self._scan(self.data_path, []), partition.folder)
+
     def without_rebalance(self) -> Table:
         """The same stored table, for writing rows that are already in the tasks they should be in."""
         return Table(self.spark, self.path, rebalance=False)
@@ -216,6 +241,35 @@ class Table:
     def _swap_in(self, rows: DataFrame) -> None:
         options = {"partitionOverwriteMode": "dynamic", **MARK_SUCCESS}
         self._writer(rows).options(**options).mode("overwrite").parquet(self.data_path)
+        self._refresh_names()
+
+    def _supersede(self, rows: DataFrame, where: Selection) -> None:
+        """Swap ``rows`` in, and only then empty those of the selected partitions that got none."""
+        names = self.definition.partition_by
+        folders = [partition.folder for partition in self.partitions(names[-1], where)]
+        old_files = {folder: storage.any_match(self.spark, f"{storage.literal(folder)}/[^._]*") for folder in folders}
+        self._swap_in(rows)
+        unswapped = {folder for folder, file in old_files.items() if file and storage.exists(self.spark, file)}
+        if not unswapped:
+            return
+        # Each folder takes a job, so an outer one is emptied whole where none of its partitions stays.
+        staying = {partition.folder for partition in self.partitions(names[-1], where)} - unswapped
+        for depth in range(len(names) - 1, -1, -1):
+            needed = {folder.rsplit("/", depth)[0] for folder in staying}
+            for outer in {folder.rsplit("/", depth)[0] for folder in unswapped} - needed:
+                self.clear(Partition.of(outer, names[: len(names) - depth]))
+            unswapped = {folder for folder in unswapped if folder.rsplit("/", depth)[0] in needed}
+
+    def _write_over(self, rows: DataFrame, folder: str) -> None:
+        """Spark's plain overwrite, which clears the folder before it computes ``rows``."""
+        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+        self._refresh_names()
+
+    def _refresh_names(self) -> None:
+        by_folder = _sql_names.get(self.spark.sparkContext)
+        for session, name in by_folder.get(storage.qualified(self.spark, self.data_path), ()) if by_folder else ():
+            if session.catalog.tableExists(name):
+                session.catalog.refreshTable(name)
 
     def _interrupted_swaps(self) -> list[str]:
         """Spark's staging folders of the writes whose tasks all succeeded, but which did not finish."""
@@ -240,3 +294,10 @@ class Table:
 
     def _in_column_order(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quote_name, self.definition.schema.names))
+
+
+def _folder_pattern(name: str, values: Collection[PartitionValue] | None) -> str:
+    """A glob for a column's folders. It names the wanted ones outright, unless Spark would escape their names."""
+    if values is None or not all(re.fullmatch(r"[A-Za-z0-9._-]+", text or _NULL_FOLDER) for text in (name, *values)):
+        return "*=*"
+    return "{" + ",".join(sorted({f"{name}={value or _NULL_FOLDER}" for value in values})) + "}"

@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.tables.catalog import create_schema, register_table
 from zoneflow.trades.bronze import DROP_FOLDER, bronze_table, load_bronze
-from zoneflow.trades.silver import TRANSACTIONS, build_silver
+from zoneflow.trades.silver import TRANSACTIONS, follow_bronze
 from zoneflow.zones import Zones
 
 YEARLY_TOTALS = """
-    SELECT year(updated_on) AS year,
+    SELECT year,
            count(*) AS n_transactions,
            count_if(total IS NULL) AS n_without_total,
            CAST(sum(total) AS DECIMAL(28,2)) AS total
     FROM IDENTIFIER(:transactions)
-    GROUP BY year(updated_on)
+    GROUP BY year
 """
 
 
 def landing_to_yearly_totals(
-    spark: SparkSession, zones: Zones, clock: datetime, folder: str = DROP_FOLDER
+    spark: SparkSession, zones: Zones, clock: datetime, folder: str = DROP_FOLDER, provisional: bool = False
 ) -> DataFrame:
-    """Load new drops into bronze, rebuild and register silver, and total its transactions by year."""
+    """Load new drops into bronze, carry them on into silver, register that, and total its transactions by year.
+
+    For a trial lake pass ``provisional``, as to :func:`~zoneflow.tables.catalog.register_files`.
+    """
     load_bronze(spark, zones, clock, folder=folder)
-    transactions = build_silver(bronze_table(spark, zones).read(), zones)
+    transactions = follow_bronze(bronze_table(spark, zones), zones)
     create_schema(spark, "silver", zones.silver)
-    return spark.sql(YEARLY_TOTALS, args={"transactions": str(register_table(transactions, "silver", TRANSACTIONS))})
+    name = register_table(transactions, "silver", TRANSACTIONS, provisional=provisional)
+    return spark.sql(YEARLY_TOTALS, args={"transactions": str(name)})

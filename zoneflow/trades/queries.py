@@ -108,7 +108,8 @@ def trades_silver_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three silver tables from the present rows of bronze, and return the transactions."""
-    return silver.build_silver(changes.live_rows(_changes(spark, data_dir)), Zones.temporary(spark)).read()
+    table = silver.build_silver(changes.live_rows(_changes(spark, data_dir)), Zones.temporary(spark))
+    return table.read().drop(*table.definition.partition_by)
 
 
 def silver_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

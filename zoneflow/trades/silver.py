@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,11 @@ from zoneflow.functions.text import day_first_date, localized_decimal, surrogate
 from zoneflow.functions.times import as_utc
 from zoneflow.operators.chain import Step, apply_steps
 from zoneflow.operators.changes import is_addition, live_rows, net_copies
-from zoneflow.operators.columns import LOAD_TIME
+from zoneflow.operators.columns import LOAD_TIME, GeneratedColumn
 from zoneflow.plans.change_load import ChangeReader, load_changes
+from zoneflow.tables.changes import TrackedTable
 from zoneflow.tables.cursors import Cursor, CursorKey
-from zoneflow.tables.keyed import KeyedTable
+from zoneflow.tables.keyed import KeyedTable, RangedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
 from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import Table
@@ -34,6 +35,10 @@ INSTRUMENT_ACTIVITY = "instrument_activity"
 ORIGIN = datetime(2023, 12, 1, tzinfo=UTC)
 BEFORE_ANY_COMMIT = datetime(1900, 1, 1, tzinfo=UTC)
 
+YEAR = GeneratedColumn("year", "int", "year(updated_on)")
+
+# The load of transactions that came without one from bronze.
+_ONLY_LOAD = "all"
 _ACTIVITY_SCHEMA = (
     "instrument_name STRING, first_seen DATE, last_seen DATE, n_changes BIGINT, counted_until TIMESTAMP, "
     "inserted_in INT, updated_in INT"
@@ -101,16 +106,50 @@ def silver_table(spark: SparkSession, zones: Zones, name: str) -> Table:
     return SnapshotTable(spark, f"{zones.silver}/{name}")
 
 
-def build_silver(bronze: DataFrame, zones: Zones) -> Table:
-    """Replace the three silver tables from the rows of bronze, and return that of the transactions.
+def transactions_table(spark: SparkSession, zones: Zones) -> LoadTable:
+    """The typed transactions, in the same loads as in bronze and by year within each."""
+    return LoadTable(spark, f"{zones.silver}/{TRANSACTIONS}", [YEAR.name], [YEAR], rebalance=False)
+
+
+def build_silver(
+    bronze: DataFrame, zones: Zones, load_ids: Collection[str] | None = None, steps: Sequence[Step] = ()
+) -> LoadTable:
+    """Replace the transactions by the rows of bronze, or only those of some loads, and renew both master tables.
 
-    The two others are derived from the written transactions, so they hold every key that these do.
+    Every way into the transactions leads through here, so the masters hold every key that these do. They are summed
+    from a tally of each load, for which only the loads just written are read.
     """
     spark = bronze.sparkSession
-    transactions = silver_table(spark, zones, TRANSACTIONS)
-    transactions.overwrite(with_keys(typed_transactions(bronze.drop(LOAD_TIME, LOAD_ID, "year"))))
-    silver_table(spark, zones, INSTRUMENTS).overwrite(instruments(transactions.read()))
-    silver_table(spark, zones, TRANSACTION_TYPES).overwrite(transaction_types(transactions.read()))
+    transactions = transactions_table(spark, zones)
+    tallies = LoadTable(spark, f"{transactions.path}/tallies", rebalance=False)
+
+    def replace(table: LoadTable, rows: DataFrame) -> DataFrame:
+        if load_ids is None:
+            table.overwrite(rows)
+            return table.read()
+        table.replace_loads(rows, load_ids)
+        return table.read_partitions(LOAD_ID, load_ids)
+
+    loaded = bronze if LOAD_ID in bronze.columns else bronze.withColumn(LOAD_ID, F.lit(_ONLY_LOAD))
+    typed = apply_steps(typed_transactions(loaded), steps).drop(LOAD_TIME, YEAR.name)
+    written = replace(transactions, with_keys(typed))
+    replace(tallies, _tallied(written))
+    silver_table(spark, zones, INSTRUMENTS).overwrite(instruments(tallies.read()))
+    silver_table(spark, zones, TRANSACTION_TYPES).overwrite(transaction_types(tallies.read()))
+    return transactions
+
+
+def follow_bronze(bronze: TrackedTable, zones: Zones) -> LoadTable:
+    """Apply :func:`build_silver` to the loads that bronze has changed since the last run. If none, write nothing."""
+    transactions = transactions_table(bronze.spark, zones)
+    full_load = not transactions.exists() or transactions.has_load(_ONLY_LOAD)
+
+    def build(changes: DataFrame, _load_id: str) -> None:
+        load_ids = None if full_load else {load_id for (load_id,) in changes.select(LOAD_ID).distinct().collect()}
+        build_silver(bronze.recorded_rows(load_ids), zones, load_ids)
+
+    cursor, feed = _cursor(bronze.spark, zones, TRANSACTIONS, BEFORE_ANY_COMMIT), bronze.changes
+    load_changes(feed.between, [], build, cursor, feed.settled_until(datetime.now(UTC)), full_load)
     return transactions
 
 
@@ -123,22 +162,20 @@ def load_silver_changes(
     if not table.exists():
         table.create_if_absent(apply_steps(read(clock, clock), chain).schema)
     cursor = _cursor(spark, zones, TRANSACTION_CHANGES, ORIGIN)
-    load_changes(read, chain, table.write_load, cursor, clock, load_starts=table.load_starts())
+    load_changes(read, chain, table.write_load, cursor, clock, load_starts=table.load_starts)
     return table
 
 
 def reload_silver(
     spark: SparkSession, read: ChangeReader, zones: Zones, clock: datetime, steps: Sequence[Step] = ()
 ) -> Table:
-    """Replace the silver transactions by the net rows of all changes since the origin."""
-    table = silver_table(spark, zones, TRANSACTIONS)
-    chain = [Step(live_rows), Step(typed_transactions), Step(with_keys), *steps]
+    """Rebuild the transactions and both master tables from the net rows of all changes since the origin."""
 
-    def replace(rows: DataFrame, _load_id: str) -> None:
-        table.overwrite(rows.drop(LOAD_TIME, LOAD_ID, "year"))
+    def build(rows: DataFrame, _load_id: str) -> None:
+        build_silver(rows, zones, steps=steps)
 
-    load_changes(read, chain, replace, _cursor(spark, zones, TRANSACTIONS, ORIGIN), clock, full_load=True)
-    return table
+    load_changes(read, [Step(live_rows)], build, _cursor(spark, zones, TRANSACTIONS, ORIGIN), clock, full_load=True)
+    return transactions_table(spark, zones)
 
 
 def merge_instrument_activity(
@@ -149,7 +186,7 @@ def merge_instrument_activity(
     Each row remembers the time of the last commit that it has counted. So nothing is counted twice when
     changes are read again, after a stop or a rewind.
     """
-    table = KeyedTable.bucketed(spark, f"{zones.silver}/{INSTRUMENT_ACTIVITY}", ["instrument_name"])
+    table = RangedTable(spark, f"{zones.silver}/{INSTRUMENT_ACTIVITY}", ["instrument_name"])
     table.create_if_absent(DataType.fromDDL(_ACTIVITY_SCHEMA))
     table.recover()
     update = {
@@ -171,6 +208,15 @@ def merge_instrument_activity(
     return table
 
 
+def _tallied(transactions: DataFrame) -> DataFrame:
+    """Two rows for each load, instrument and type that stand for all: its first date with the count, and its last."""
+    first = F.struct(F.min("updated_on").alias("updated_on"), F.count("*").alias("copies"))
+    last = F.struct(F.max("updated_on").alias("updated_on"), F.lit(0).cast("long").alias("copies"))
+    ends = F.array(first, last).alias("ends")
+    groups = transactions.groupBy(LOAD_ID, "instrument_name", "transaction_type").agg(ends)
+    return groups.select("*", F.inline("ends")).drop("ends")
+
+
 def _additions_per_commit(changes: DataFrame) -> DataFrame:
     return (
         changes.where(is_addition() & F.col("instrument_name").isNotNull())
