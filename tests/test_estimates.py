@@ -106,7 +106,21 @@ def test_clusters_do_not_depend_on_the_partitioning(spark, sample_dir):
 
 def test_fewer_meters_than_clusters_get_one_each(spark, odd_dir):
     readings = read_dataset(spark, odd_dir, "meter_readings").where("meter_id IN ('m0', 'm1')")
-    assert_rows(models.shape_clusters(readings).drop("n_hours"), [("m0", 0, 0.0), ("m1", 1, 0.0)])
+    clustered = rows_of(models.shape_clusters(readings).drop("n_hours"))
+    assert sorted(row[1:] for row in clustered) == [(0, 0.0), (1, 0.0)]
+    swapped = models.shape_clusters(readings.withColumn("meter_id", F.translate("meter_id", "01", "10")))
+    assert [row[1:] for row in rows_of(swapped.drop("n_hours"))] == [row[1:] for row in reversed(clustered)]
+
+
+def test_the_forecast_learns_from_all_weeks_alike(spark):
+    hours = spark.range(1, 11 * 168 + 1).selectExpr(
+        "'m' AS meter_id",
+        f"timestamp_seconds({NEW_YEAR.timestamp():.0f} - 3600 * id) AS reading_ts",
+        "reading_ts AS received_at",
+        "id AS reading_id",
+        "CAST(if(id <= 4 * 168, 9, 1) AS DECIMAL(18,3)) AS quantity",
+    )
+    assert_rows(models.forecast_week(hours, NEW_YEAR).select("predicted_kwh").distinct(), [(1.0,)])
 
 
 def test_exported_schemas_can_be_restored_with_their_units(spark, sample_dir):

@@ -1,6 +1,8 @@
 """Properties of the plans that matter only on large data, and that no result would reveal."""
 
+import re
 import uuid
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -8,15 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.drops import drop
-from zoneflow import scratch
+from zoneflow import scratch, storage
 from zoneflow.functions.times import as_utc
 from zoneflow.industry import queries as industry
 from zoneflow.lake import queries as lake
 from zoneflow.meters import queries as meters
 from zoneflow.operators.changes import repeat_rows
+from zoneflow.operators.graph import depths
 from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_previous, with_running_total
 from zoneflow.operators.parallelism import spread_for_parsing
+from zoneflow.operators.profile import profile
+from zoneflow.tables.changes import TrackedTable
 from zoneflow.trades import queries as trades
 from zoneflow.trades.bronze import load_bronze
 from zoneflow.zones import Zones
@@ -93,6 +98,43 @@ def test_the_number_of_jobs_does_not_grow_with_the_pending_days(spark, tmp_path)
     assert jobs_for(25) <= jobs_for(2) + 1
 
 
+@pytest.mark.parametrize(("query", "n_shuffles"), [(meters.meter_rollup_intraday, 1), (meters.meter_reading_gaps, 2)])
+def test_all_readings_are_shuffled_once_and_only_the_borders_of_days_again(spark, odd_dir, query, n_shuffles):
+    assert len(re.findall(r"\bExchange ", plan_of(query(spark, odd_dir)))) == n_shuffles
+
+
+def test_a_profile_reads_its_table_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(50).selectExpr("id", "CAST(id AS STRING) AS text", "id / 2 AS half")
+    assert len(profile(rows.mapInArrow(counted, rows.schema)).collect()) == 3
+    assert n_read.value == 50
+
+
+def test_a_commit_lists_the_days_but_not_the_earlier_commits(spark, tmp_path):
+    table, first_day = TrackedTable(spark, str(tmp_path / "table")), as_utc("2024-01-01")
+    table.commit_load(spark.range(1), "first", first_day)
+    for number in range(40):
+        table.changes.commit_in_place(f"load-{number}", first_day + timedelta(days=number // 13))
+    listed, list_folders = [], storage.list_folders
+    with mock.patch.object(storage, "list_folders", lambda *given: listed.append(list_folders(*given)) or listed[-1]):
+        table.commit_load(spark.range(1), "last")
+    assert sum(map(len, listed)) <= 5
+    assert table.changes.last_version() == 42
+
+
+def test_graph_passes_leave_only_their_last_state_behind(spark):
+    shared, nodes = Path(scratch.shared_root(spark)), spark.range(20).toDF("node")
+    before = set(shared.glob("graph-pass-*"))
+    assert depths(nodes, nodes.where("node > 0").selectExpr("node - 1 AS src", "node AS dst")).count() == 20
+    assert len(set(shared.glob("graph-pass-*")) - before) == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -109,3 +151,9 @@ def test_staged_rows_are_removed_after_success_and_kept_after_failure(spark):
         raise KeyError
     assert not list(shared.glob("succeeding-*"))
     assert list(shared.glob("failing-*"))
+
+
+def test_only_the_last_of_a_chain_of_copies_stays(spark):
+    shared = Path(scratch.shared_root(spark))
+    assert scratch.keep_only(lambda: scratch.keep(spark.range(3), "on-the-way"), "in-the-end").count() == 3
+    assert not list(shared.glob("on-the-way-*"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -16,9 +15,8 @@ from zoneflow.meters.readings import current_readings, hourly_totals
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
-RECENT = timedelta(weeks=4)
 
-METERS_PER_TASK = 250_000
+MIN_TASKS, METERS_PER_TASK = 8, 50_000
 SEEDS = (1, 2, 3)
 
 
@@ -26,20 +24,19 @@ def forecast_week(readings: DataFrame, start: datetime) -> DataFrame:
     """Predict the 168 hours from ``start`` for each meter that has as many hours of history before it.
 
     The prediction is the meter's median use at the same Danish clock hour on the same kind of day,
-    workday or weekend: a median, so that spikes do not move it. It is taken over the last four weeks,
-    or over all history if these have no such hour. ``baseline_kwh``, the plain mean, and ``actual_kwh``
-    are there to judge it by. A median's group holds at most two values per calendar day.
+    workday or weekend, over all its history: a median, so that spikes do not move it. ``baseline_kwh``,
+    the plain mean, and ``actual_kwh`` are there to judge it by. A median's group holds at most two values
+    per calendar day.
     """
     start = as_utc(start)
     hour_start, kwh = F.col("hour_start"), F.col("kwh")
     known = F.when(hour_start < F.lit(start), kwh)
-    recent = F.when(hour_start >= F.lit(start - RECENT), known)
     in_scope = readings.where(F.col("reading_ts") < F.lit(start + timedelta(hours=HOURS_PER_WEEK)))
     slots = (
         hourly_totals(current_readings(in_scope).where(F.col("quantity").isNotNull()), "meter_id")
         .groupBy("meter_id", _slot(hour_start).alias("slot"))
         .agg(
-            F.coalesce(F.median(recent.cast("double")), F.median(known.cast("double"))).alias("usual"),
+            F.median(known.cast("double")).alias("usual"),
             F.sum(known).alias("kwh"),
             F.count(known).alias("n_hours"),
             F.collect_list(F.when(hour_start >= F.lit(start), F.struct(hour_start, kwh))).alias("actuals"),
@@ -90,20 +87,17 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
 def shape_clusters(readings: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Group meters by k-means on their daily shapes, each with its ``distance`` from its group's mean shape.
 
-    The best of several seeded starts is kept. Meters are put in a fixed order and a number of partitions
-    that depends on the data alone, so a rerun finds the same groups on any cluster.
+    The best of several seeded starts is kept. The shapes are put in an order and a number of partitions that
+    depend on them alone, so a rerun finds the same groups on any cluster, whatever the meters are called.
     """
-    shapes = scratch.checkpoint(daily_shapes(readings))
-    n_meters = shapes.count()
-    if n_meters > n_clusters:
-        n_tasks = math.ceil(n_meters / METERS_PER_TASK)
-        arranged = shapes.repartition(n_tasks, "meter_id").sortWithinPartitions("meter_id")
-        points = scratch.checkpoint(arranged.withColumn("features", array_to_vector("shape")))
-        fits = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(points) for seed in SEEDS]
-        assigned = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}")).transform(points)
-    else:
-        meter_ids = F.lit(sorted(meter_id for (meter_id,) in shapes.select("meter_id").collect())).cast("array<string>")
-        assigned = shapes.withColumn("cluster_no", (F.array_position(meter_ids, F.col("meter_id")) - 1).cast("int"))
+    shapes, n_meters = scratch.keep_and_count(daily_shapes(readings), "shapes")
+    if not n_meters:
+        return shapes.select("meter_id", "n_hours", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+    arranged = shapes.repartition(MIN_TASKS + n_meters // METERS_PER_TASK, "shape").sortWithinPartitions("shape")
+    points = scratch.checkpoint(arranged.withColumn("features", array_to_vector("shape")))
+    scratch.discard(shapes)
+    fits = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(points) for seed in SEEDS]
+    assigned = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}")).transform(points)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)))
     centres = assigned.groupBy("cluster_no").agg(mean_shape.alias("centre"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
-from zoneflow.functions.times import DANISH_TIME, local_date, local_midnight, seconds_between, utc_date
-from zoneflow.meters.readings import READING_KEY, current_readings
+from zoneflow.functions.times import DANISH_TIME, local_date, local_midnight, seconds_between
+from zoneflow.meters.readings import READING_KEY, current_readings, current_readings_by_day
 from zoneflow.meters.replies import step_seconds
 from zoneflow.operators.hot_keys import MAX_ROWS_PER_KEY, by_key_size
 from zoneflow.operators.joins import attach
@@ -24,13 +24,13 @@ def gaps(readings: DataFrame, *columns: str) -> DataFrame:
     """
     length = step_seconds(F.col("resolution"), known=("PT15M", "PT1H")).cast("long")
     covered = (
-        current_readings(readings, "resolution", *columns)
+        current_readings_by_day(readings, "resolution", *columns)
         .where(F.col("quantity").isNotNull() & length.isNotNull())
         .withColumn("ends_at", F.timestamp_micros(F.unix_micros("reading_ts") + length * 10**6))
     )
     gap_start, gap_end = F.col("previous.ends_at"), F.col("reading_ts")
     after_gaps = with_previous(
-        covered, ["meter_id"], utc_date("reading_ts"), ["reading_ts"], ["ends_at"], keep=gap_end > gap_start
+        covered, ["meter_id"], F.col("utc_day"), ["reading_ts"], ["ends_at"], keep=gap_end > gap_start
     )
     stretches = after_gaps.select(*columns, "meter_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
     return stretches.withColumn("gap_minutes", F.floor(seconds_between("gap_start", "gap_end") / 60))

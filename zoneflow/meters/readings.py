@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import HOUR_SECONDS, floor_instant
+from zoneflow.functions.times import HOUR_SECONDS, floor_instant, utc_date
 from zoneflow.operators.keyed import latest_per_key
 
 READING_KEY = ["meter_id", "reading_ts"]
@@ -20,6 +20,17 @@ def current_readings(readings: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(deliveries, READING_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
+def current_readings_by_day(readings: DataFrame, *columns: str) -> DataFrame:
+    """:func:`current_readings` with their ``utc_day``, dealt out by meter and day.
+
+    Windows and groups within a meter's day then need no second shuffle. In return, redeliveries are only reduced
+    after the shuffle, so all those of one reading pass through one task.
+    """
+    dealt = readings.withColumn("utc_day", utc_date("reading_ts")).repartition("meter_id", "utc_day")
+    deliveries = dealt.select(*READING_KEY, "utc_day", *DELIVERY_ORDER, "quantity", *columns)
+    return latest_per_key(deliveries, ["meter_id", "utc_day", "reading_ts"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+
+
 def total_kwh(amount: str = "quantity") -> Column:
     """The exact sum of a column as ``kwh``, null if all its values are."""
     return F.sum(amount).cast(KWH).alias("kwh")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import DANISH_TIME, HOUR_SECONDS, QUARTER_SECONDS, floor_instant, local_date
-from zoneflow.meters.readings import KWH, current_readings, hourly_totals, total_kwh
+from zoneflow.meters.readings import KWH, current_readings, current_readings_by_day, hourly_totals, total_kwh
 
 # The grains that the meter service offers. A quarter is 15 minutes.
 INTRADAY_GRAINS = ("Actual", "Quarter", "Hour")
@@ -23,7 +23,7 @@ def intraday_rollup(readings: DataFrame, grains: Sequence[str] = INTRADAY_GRAINS
     reading of a bucket reports its totals. Most buckets hold one reading, and grouping would gain nothing.
     """
     quarter = F.col("quarter")
-    in_hour = Window.partitionBy("meter_id", "hour").orderBy(quarter)
+    in_hour = Window.partitionBy("meter_id", "utc_day", "hour").orderBy(quarter)
 
     def bucket(is_first: Column, start: str, n_readings: Column, kwh: Column) -> list[Column]:
         totals = [n_readings.cast("long").alias("n_readings"), kwh.cast(KWH).alias("kwh")]
@@ -40,7 +40,7 @@ def intraday_rollup(readings: DataFrame, grains: Sequence[str] = INTRADAY_GRAINS
         "Hour": bucket(previous.isNull(), "hour", *totals_over(whole_hour)),
     }
     return (
-        current_readings(readings)
+        current_readings_by_day(readings)
         .withColumn("hour", floor_instant("reading_ts", HOUR_SECONDS))
         .withColumn("quarter", floor_instant("reading_ts", QUARTER_SECONDS))
         .withColumn("previous_quarter", F.lag(quarter).over(in_hour))

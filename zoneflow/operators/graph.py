@@ -27,7 +27,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
     A shortest path longer than the ``reach`` covered so far is one of exactly that length followed by one
     that is already known. So a pass can double the reach, and a chain of 1,000 takes ten. Around hubs that
-    would try the same pairs over and over, and the pass takes a shorter stride.
+    would try the same pairs over and over, and the pass takes a shorter stride. Each pass stores only the
+    pairs that it is the first to reach.
     """
     paths = scratch.keep(links.select("src", "dst", F.lit(1).alias("hops")), "paths")
     # Few paths into a hub become very many beyond it, so they are spread out however small they are.
@@ -42,7 +43,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             .select("src", "dst", (F.col("hops") + reach).alias("hops"))
         )
         shortest = paths.unionByName(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths = scratch.keep(shortest, "paths")
+        paths = paths.unionByName(scratch.keep(shortest.where(F.col("hops") > reach), "paths"))
         reach += stride
     return paths
 
@@ -118,14 +119,17 @@ def _spread(labels: DataFrame, links: DataFrame, until_steady: str) -> DataFrame
         )
 
     state = labels.selectExpr("node", "label", "0L AS length", "0L AS distance", "node AS landmark")
-    first_routes = routes
+    first_routes, superseded = routes, []
     while True:
         state = hop(state, first_routes, first_walk)
         for _ in range(1, HOPS_PER_PASS):
             state = hop(state, routes, continued)
         state, n_changed = scratch.keep_and_count(state, "graph-pass", F.col(until_steady) != F.col("former"))
+        scratch.discard(*superseded)
         if not n_changed:
+            scratch.discard(routes)
             return state
+        superseded = [state]
         first_routes = routes.union(state.where("distance > 1").select("landmark", "node", "distance"))
 
 

@@ -78,16 +78,18 @@ def values_at_ranks(
     block: Column,
     value: str,
     ranks: Mapping[str, Callable[[Column], Column]],
+    copies: Column | int = 1,
 ) -> DataFrame:
     """Exact order statistics of the non-null ``value`` column, one row per key.
 
     Each entry of ``ranks`` names an output column and maps the key's number of values to the wanted
     rank, from 1. Counts per block locate that rank, and only the blocks that hold one are sorted.
+    Each row counts as ``copies`` values.
     """
     counted = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*key, value)
-        .agg(F.count("*").alias("_n"))
+        .agg(F.sum(F.lit(copies)).alias("_n"))
         .withColumn("_block", block)
     )
     wanted = {name: rank(F.col("_n_values")) for name, rank in ranks.items()}

@@ -13,4 +13,5 @@ def spread_for_parsing(rows: DataFrame, *by: str) -> DataFrame:
     that is run again cannot mix two answers to one request. A stream is left as it is.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or len(rows.inputFiles()) >= n_cores else rows.repartition(n_cores, *by)
+    # The names are counted in the JVM: fetching them takes a call for each.
+    return rows if rows.isStreaming or len(rows._jdf.inputFiles()) >= n_cores else rows.repartition(n_cores, *by)

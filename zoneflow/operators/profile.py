@@ -2,37 +2,24 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.functions.expressions import column
+from zoneflow import scratch
+from zoneflow.functions.expressions import count_up_to, quote_name
 from zoneflow.functions.times import wall_time_sql
 from zoneflow.operators.columns import nested_as_json
 from zoneflow.operators.ordered import values_at_ranks
-from zoneflow.operators.sketches import QUANTILE_ACCURACY
 from zoneflow.session import small_frame
 
-MEDIAN_BLOCKS = 4096
+MEDIAN_BLOCKS = 1024
 
-_STATISTICS = {
-    **dict.fromkeys(["n_rows", "n_nulls", "n_distinct"], "bigint"),
-    **dict.fromkeys(["min_value", "max_value", "mean_value", "median_value", "stddev_value"], "double"),
-    **dict.fromkeys(["min_text", "max_text"], "string"),
-}
-
-
-class _Place(NamedTuple):
-    """A column, numbered across all tables."""
-
-    column_no: int
-    table_no: int
-    column_name: str
+_COUNTS = ["n_rows", "n_nulls", "n_distinct"]
+_NUMBERS = ["min_value", "max_value", "mean_value", "median_value", "stddev_value"]
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -48,84 +35,75 @@ def profile(rows: DataFrame) -> DataFrame:
 def profile_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The :func:`profile` of several tables, told apart by ``table_no`` from 0.
 
-    All columns of one type are counted together, so the number of Spark jobs does not grow with the tables.
+    Each table is read once, to count how often each value occurs in each column. All statistics come from
+    those counts, so the number of Spark jobs does not grow with the tables.
     """
     tables = [nested_as_json(table) for table in tables]
-    places: list[_Place] = []
-    by_type: dict[T.DataType, list[_Place]] = defaultdict(list)
-    for table_no, table in enumerate(tables):
-        for field in table.schema:
-            places.append(_Place(len(places), table_no, field.name))
-            by_type[field.dataType].append(places[-1])
-
-    parts = [_counts(_values(tables, alike, data_type), data_type) for data_type, alike in by_type.items()]
-    numeric = [place for data_type, alike in by_type.items() if isinstance(data_type, T.NumericType) for place in alike]
-    if numeric:
-        parts += _numeric_statistics(_values(tables, numeric, T.DoubleType()).where(F.col("value").isNotNull()))
-
-    names = small_frame(tables[0].sparkSession, places, "column_no int, table_no int, column_name string")
-    blank = names.withColumns({name: F.lit(None).cast(data_type) for name, data_type in _STATISTICS.items()})
-    stacked = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, blank)
-    combined = stacked.groupBy("column_no").agg(*(F.max(name).alias(name) for name in blank.columns[1:]))
-    return combined.drop("column_no").fillna(0, ["n_rows", "n_nulls", "n_distinct"])
-
-
-def _values(tables: Sequence[DataFrame], places: Sequence[_Place], data_type: T.DataType) -> DataFrame:
-    """The given columns one below the other, as ``column_no`` and ``value``."""
-    by_table = defaultdict(list)
-    for place in places:
-        by_table[place.table_no].append(column(place.column_name).cast(data_type).alias(str(place.column_no)))
-    stacked = (tables[no].select(values).unpivot([], None, "column_no", "value") for no, values in by_table.items())
-    return reduce(DataFrame.union, stacked).withColumn("column_no", F.col("column_no").cast("int"))
-
-
-def _counts(values: DataFrame, data_type: T.DataType) -> DataFrame:
-    """Each column's counts and its extremes as text, from how often each of its values occurs."""
-
-    def as_text(aggregate: str) -> Column:
-        extreme = "NULL" if isinstance(data_type, T.NumericType) else f"{aggregate}(value)"
-        text = F.expr(wall_time_sql(extreme) if isinstance(data_type, T.TimestampType) else extreme).cast("string")
-        return F.substring_index(text, ".", 1) if isinstance(data_type, T.TimestampType | T.TimestampNTZType) else text
-
+    types = list(dict.fromkeys(field.dataType for table in tables for field in table.schema))
+    places = [(table_no, name) for table_no, table in enumerate(tables) for name in table.columns]
+    values = reduce(DataFrame.union, (_values(table, table_no, places, types) for table_no, table in enumerate(tables)))
+    numbers = [f"CAST(value_{slot} AS DOUBLE)" for slot, kind in enumerate(types) if isinstance(kind, T.NumericType)]
+    counted = values.groupBy(values.columns).agg(F.count("*").alias("n"))
+    number = F.coalesce(*map(F.expr, numbers), F.lit(None).cast("double"))
+    counts = scratch.keep(counted.withColumn("number", number), "value-counts")
+
+    summarised = counts.groupBy("column_no").agg(*_first_statistics(types))
+    # One row per column, so it is safe to collect and to broadcast.
+    summary = counts.sparkSession.createDataFrame(summarised.toArrow())
+    names = [(column_no, *place) for column_no, place in enumerate(places)]
     return (
-        values.groupBy("column_no", "value")
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_nulls"),
-            F.count("value").alias("n_distinct"),
-            as_text("min").alias("min_text"),
-            as_text("max").alias("max_text"),
-        )
+        small_frame(counts.sparkSession, names, "column_no int, table_no int, column_name string")
+        .join(F.broadcast(summary.drop("borders")), "column_no", "left")
+        .join(_spread_and_median(counts.where(F.col("number").isNotNull()), summary), "column_no", "left")
+        .fillna(0, _COUNTS)
+        .select("table_no", "column_name", *_COUNTS, *_NUMBERS, "min_text", "max_text")
     )
 
 
-def _numeric_statistics(numbers: DataFrame) -> list[DataFrame]:
-    """The moments and extremes of each column, and its exact median without sorting the whole of it.
+def _values(table: DataFrame, table_no: int, places: list[tuple[int, str]], types: list[T.DataType]) -> DataFrame:
+    """All columns one below the other: ``column_no``, and a ``value_N`` for each type, of which one is filled."""
 
-    A sketch gives a narrow range that is known to hold the middle values. Moving all other values to the
-    ends of that range leaves the median where it is, and few distinct values to rank.
-    """
-    value, margin = F.col("value"), 2 / QUANTILE_ACCURACY
-    around_middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], QUANTILE_ACCURACY)
-    # With few values, the margin would be less than the one row that parts the two middle values.
-    few = F.count("*") < 4 * QUANTILE_ACCURACY
-    summarised = numbers.groupBy("column_no").agg(
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean_value"),
-        F.stddev_samp(value).alias("stddev_value"),
-        F.when(few, F.min(value)).otherwise(around_middle[0]).alias("low"),
-        F.when(few, F.max(value)).otherwise(around_middle[1]).alias("high"),
-    )
-    # One row per column, so it is safe to collect and to broadcast.
-    summary = small_frame(numbers.sparkSession, summarised.collect(), summarised.schema.toDDL())
+    def entry(field: T.StructField) -> str:
+        own = {field.dataType: quote_name(field.name)}
+        slots = (own.get(kind, f"CAST(NULL AS {kind.simpleString()})") for kind in types)
+        named = ", ".join(f"{value} AS value_{slot}" for slot, value in enumerate(slots))
+        return f"struct({places.index((table_no, field.name))} AS column_no, {named}) AS {quote_name(field.name)}"
+
+    return table.selectExpr(*map(entry, table.schema)).unpivot([], None, "name", "entry").select("entry.*")
+
+
+def _first_statistics(types: list[T.DataType]) -> list[Column]:
+    """What one pass over a column's counts gives, with the ``borders`` of even blocks of its distinct numbers."""
+
+    def as_text(aggregate: str, slot: int, kind: T.DataType) -> Column:
+        extreme = "NULL" if isinstance(kind, T.NumericType) else f"{aggregate}(value_{slot})"
+        text = F.expr(wall_time_sql(extreme) if isinstance(kind, T.TimestampType) else extreme).cast("string")
+        return F.substring_index(text, ".", 1) if isinstance(kind, T.TimestampType | T.TimestampNTZType) else text
+
+    is_null = F.expr(" AND ".join(f"value_{slot} IS NULL" for slot in range(len(types))))
+    shares = ", ".join(f"{block / MEDIAN_BLOCKS}D" for block in range(1, MEDIAN_BLOCKS))
+    return [
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(is_null, F.col("n"))).alias("n_nulls"),
+        F.count_if(~is_null).alias("n_distinct"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(~is_null, F.col("n")))).alias("mean_value"),
+        F.coalesce(*(as_text("min", *slot) for slot in enumerate(types))).alias("min_text"),
+        F.coalesce(*(as_text("max", *slot) for slot in enumerate(types))).alias("max_text"),
+        F.expr(f"percentile_approx(number, array({shares}), {MEDIAN_BLOCKS})").alias("borders"),
+    ]
+
+
+def _spread_and_median(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each numeric column's deviation from its mean, and its exact median, for which only one block is sorted."""
+    counts = counts.join(F.broadcast(summary.select("column_no", "mean_value", "borders")), "column_no")
+    squares = F.sum(F.col("n") * F.pow(F.col("number") - F.col("mean_value"), 2))
+    spreads = counts.groupBy("column_no").agg(F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("stddev_value"))
 
-    ranges = F.broadcast(summary.select("column_no", "low", "high"))
-    squeezed = numbers.join(ranges, "column_no").withColumn("value", F.greatest("low", F.least(value, "high")))
-    block = F.width_bucket("value", "low", "high", MEDIAN_BLOCKS)
+    block = count_up_to(F.col("borders"), F.col("number"), MEDIAN_BLOCKS).alias("block")
+    placed = counts.select("column_no", F.struct(block, "number").alias("placed"), "n")
     ranks = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
-    middles = values_at_ranks(squeezed, ranges.columns, block, "value", ranks)
-    medians = middles.select("column_no", (F.col("lower") / 2 + F.col("upper") / 2).alias("median_value"))
-    return [summary.drop("low", "high"), medians]
+    middles = values_at_ranks(placed, ["column_no"], F.col("placed.block"), "placed", ranks, copies=F.col("n"))
+    medians = middles.selectExpr("column_no", "lower.number / 2 + upper.number / 2 AS median_value")
+    return spreads.join(medians, "column_no")
