@@ -62,6 +62,7 @@ class MeterService:
     client: HttpClient = field(default_factory=HttpClient)
     grain: str = "Actual"
     meters_per_request: int = 10
+    token_renewal_seconds: float = TOKEN_RENEWAL_SECONDS
     _login: _Login | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -90,10 +91,10 @@ class MeterService:
 
     def meter_ids(self, account: str) -> list[str]:
         """The account's meters. Raises the :class:`~zoneflow.sources.http.ServiceError` of a refusal."""
-        if self._logged_in(account).meter_ids is None:
-            meter_ids = _listed_ids(self._send(account, METER_LIST_PATH))
-            self._logged_in(account).meter_ids = meter_ids
-        return self._logged_in(account).meter_ids
+        meter_ids = self._logged_in(account).meter_ids
+        if meter_ids is None:
+            meter_ids = self._logged_in(account).meter_ids = _listed_ids(self._send(account, METER_LIST_PATH))
+        return meter_ids
 
     def get_time_series(self, start: datetime, end: datetime, source: str) -> list[Page]:
         """An account's readings between two dates, as one page for each batch of its meters."""
@@ -139,7 +140,7 @@ class MeterService:
         if self._login is None or self._login.account != account or time.time() >= self._login.renew_at:
             response = self.client.send(self._request(TOKEN_PATH, self.stored_token(account)))
             response.raise_for_status()
-            self._login = _Login(account, json.loads(response.text)["result"], time.time() + TOKEN_RENEWAL_SECONDS)
+            self._login = _Login(account, json.loads(response.text)["result"], time.time() + self.token_renewal_seconds)
         return self._login
 
     def _request(self, path: str, token: str, body: str | None = None) -> Request:
