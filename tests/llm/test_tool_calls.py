@@ -35,7 +35,7 @@ def outline(record):
 def records(frame):
     def of(rows, **options):
         turns = frame(rows, TURNS).repartition(3).selectExpr("*", "'x' AS tie", "'y' AS kind", "'z' AS json")
-        return format_tool_chats(turns, SCHEMAS, **options).orderBy("conv_id", "part", "json").collect()
+        return format_tool_chats(turns, SCHEMAS, **options).orderBy("conv_id", "part", "piece", "json").collect()
 
     return of
 
@@ -87,6 +87,13 @@ def test_a_long_conversation_is_cut_into_records_that_keep_results_with_their_ca
     assert shapes == [(number, 10, 20, []) for number in range(3)]
 
 
+def test_a_conversation_with_very_many_rows_for_one_turn_is_cut_in_order(records):
+    rows = [(1, number % 2 * 900, "user", f"{number:0100}") for number in range(1000)]
+    [whole], pieces = records(rows), records(rows, record_bytes=10_000)
+    assert [content for piece in pieces for content in outline(piece)] == outline(whole)
+    assert max(len(piece.json) for piece in pieces) < 15_000
+
+
 @pytest.mark.parametrize(
     ("value", "schema", "expected"),
     [

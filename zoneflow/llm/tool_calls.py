@@ -10,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.llm.batches import slices
+from zoneflow.llm.frames import lookup, text_or_empty
 from zoneflow.llm.tool_messages import CALL_OPENS, events_of
 from zoneflow.session import ship_package
 
 TURNS_PER_RECORD = 1024
+RECORD_BYTES = 4 << 20
 
 _EVENT = pa.struct(
     {"step": pa.int32(), **dict.fromkeys(["kind", "call_id", "json"], pa.string()), "problems": pa.list_(pa.string())}
@@ -26,13 +28,17 @@ _EVENT = pa.struct(
 
 
 def format_tool_chats(
-    turns: DataFrame, schemas: Mapping[str, Mapping], turns_per_record: int = TURNS_PER_RECORD
+    turns: DataFrame,
+    schemas: Mapping[str, Mapping],
+    turns_per_record: int = TURNS_PER_RECORD,
+    record_bytes: int = RECORD_BYTES,
 ) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into records of ``conv_id, part, n_calls, problems, json``.
+    """Turn rows of ``conv_id, turn, role, text`` into records of ``conv_id, part, piece, n_calls, problems, json``.
 
     ``schemas`` has the JSON Schema of each tool's arguments. ``json`` is ``{"messages":[…]}`` in topological order:
     turns keep their order, a call comes after the calls whose results it uses, and a result right after its call.
-    A conversation is one record for every ``turns_per_record`` turns, so none has to fit in one task.
+    No conversation has to fit in one task: it gets a ``part`` for every ``turns_per_record`` turns, and a part
+    with more than ``record_bytes`` of text is cut, in order, into a ``piece`` for about every so many.
 
     Nothing is dropped for being wrong. ``problems`` names calls that are unanswered, invalid, circular or reuse an
     id, and results that are early, surplus or without a call. A null text is an empty message. Equal rows count
@@ -51,19 +57,41 @@ def format_tool_chats(
     is_unplaced = F.isnull("conv_id") | F.isnull("place.turn")
     part = F.floor(F.col("place.turn") / turns_per_record)
     event = F.struct("place", (F.col("kind") == "result").alias("is_answer"), "kind", "json", "problems")
-    records = events.groupBy("conv_id", part.alias("part"), F.when(is_unplaced, F.col("place.tie")).alias("stray")).agg(
-        F.sort_array(F.collect_set(event)).alias("events")
+    # Rows with one turn number are ordered by a hash, so that also says how far into their bytes each one lies.
+    bytes_before = F.col("before") + F.col("n_bytes") * (F.col("place.tie") / 2.0**64 + 0.5)
+    keys = {
+        "part": part,
+        "piece": F.zeroifnull(F.floor(bytes_before / record_bytes)),
+        "stray": F.when(is_unplaced, F.col("place.tie")),
+    }
+    records = (
+        events.withColumn("turn", F.col("place.turn"))
+        .join(_turns_of_long_parts(rows, turns_per_record, record_bytes), ["conv_id", "turn"], "left")
+        .withColumns(keys)
+        .groupBy("conv_id", *keys)
+        .agg(F.sort_array(F.collect_set(event)).alias("events"))
     )
     problems = F.array_append(F.flatten("events.problems"), F.when(F.isnotnull("stray"), "unplaced"))
     return records.select(
         "conv_id",
         "part",
+        "piece",
         F.size(F.filter("events.kind", lambda kind: kind == "call")).alias("n_calls"),
         F.array_compact(problems).alias("problems"),
         F.concat(F.lit('{"messages":['), F.array_join("events.json", ","), F.lit("]}")).alias("json"),
     )
 
 
+def _turns_of_long_parts(rows: DataFrame, turns_per_record: int, record_bytes: int) -> DataFrame:
+    """In the parts that must be cut, each turn number with its ``n_bytes`` and those ``before`` it."""
+    in_part = Window.partitionBy("conv_id", F.floor(F.col("turn") / turns_per_record))
+    n_bytes = F.sum(F.octet_length(text_or_empty()) + len('{"content":"","role":"assistant"},'))
+    before = F.sum("n_bytes").over(in_part.orderBy("turn")) - F.col("n_bytes")
+    sums = {"before": before, "all": F.sum("n_bytes").over(in_part)}
+    turns = rows.groupBy("conv_id", "turn").agg(n_bytes.alias("n_bytes")).withColumns(sums)
+    return lookup(*scratch.keep_and_count(turns.where(F.col("all") > record_bytes).drop("all"), "long-parts"))
+
+
 def _events(rows: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """The events of each message, with the ``place`` that orders them within their conversation."""
 
