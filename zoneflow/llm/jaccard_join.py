@@ -100,9 +100,12 @@ class _Join:
         cells, _ = self._cells(self._postings(crowd, crowded_bytes, Fraction(1)))
 
         # Two independent cuts into blocks overlap enough to connect a large group of near copies in linear work.
-        cuts = [F.xxhash64("cell", F.lit(cut), dealt(F.col("n_blocks"), "cell", "node", F.lit(cut))) for cut in (1, 2)]
-        tile = F.explode(F.slice(F.array(*cuts), 1, F.least("n_blocks", F.lit(2)).cast("int")))
-        tiles = whole.unionByName(cells.select(tile.alias("tile"), "node", "weight"))
+        # Near copies may link only through their original, so the cell's most typical text joins all blocks.
+        blocks = [dealt(F.col("n_blocks"), "cell", "node", F.lit(cut)) + cut * F.col("n_blocks") for cut in (0, 1)]
+        in_all = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+        joined = F.when((F.col("n_blocks") == 1) | (F.col("node") == F.col("hub")), in_all).otherwise(F.array(*blocks))
+        blocked = cells.withColumn("block", F.explode(joined))
+        tiles = whole.unionByName(blocked.select(F.xxhash64("cell", "block").alias("tile"), "node", "weight"))
         labels = component_labels(self._links(tiles.withColumn("label", F.col("node"))))
 
         # Whatever is still apart from its cell's main component meets every block of the cell.
@@ -136,37 +139,51 @@ class _Join:
                     "key": np.concatenate([shingles[:count] for shingles, count in zip(sets, counts, strict=True)]),
                     "pinned": pinned,
                     "node": np.repeat(batch["node"][part].to_numpy(), counts),
-                    "n_shingles": np.repeat(sizes, counts) * pinned,
+                    "n_shingles": np.repeat(sizes, counts),
+                    "n_unposted": np.repeat(sizes - counts, counts),
                     "n_common": np.repeat(n_common, counts),
                 }
 
-        fields = {"node": np.int64, "n_shingles": np.int32, "n_common": np.int32}
+        fields = {"node": np.int64, "n_shingles": np.int32, "n_unposted": np.int32, "n_common": np.int32}
         # A word and the space after it take about six bytes.
         n_postings = n_bytes / 6 * min(1, 1 - threshold + surplus)
-        return scratch.keep(repeated_postings(texts.select("node", "text"), extract, fields, n_postings), "postings")
+        return repeated_postings(texts.select("node", "text"), extract, fields, n_postings)
 
     def _cells(self, postings: DataFrame) -> tuple[DataFrame, int | None]:
-        """The members ``(cell, node, weight, n_blocks)`` of all cells, and the weight of those with several blocks.
+        """The cells' members ``(cell, node, weight, n_blocks, hub)``, and the weight of cells with several blocks.
 
         The rarest shingle that two similar texts both posted is not among the ``n_common - 1`` most frequent of
         either, so these are passed over. A shingle's cell is named after the first text that has it. That way the
-        many shingles which two near copies share send them to one cell.
+        many shingles which two near copies share send them to one cell. A text leaves a cell if it has too many
+        shingles of its own to be similar even to the smallest member.
         """
         shingles = postings.groupBy("key").agg(F.count("*").alias("n_texts"), F.min("node").alias("cell"))
         by_frequency = Window.partitionBy("node").orderBy(F.desc("n_texts"), "key")
         weights = self.corpus.classes.select("node", (F.col("n_bytes").cast("long") + POINT_BYTES).alias("weight"))
         members = (
-            attach(postings.select("key", "node", "n_common"), shingles.where("n_texts > 1"), ["key"])
+            attach(postings.drop("pinned"), shingles.where("n_texts > 1"), ["key"])
             .withColumn("rank", F.row_number().over(by_frequency))
-            .where("rank >= n_common")
-            .select("cell", "node")
-            .distinct()
+            .groupBy("node")
+            .agg(
+                F.max("n_shingles").alias("size"),
+                (F.max("n_unposted") + F.count("*")).alias("most_shared"),
+                (F.sum("n_texts") / F.max("n_shingles")).alias("typicality"),
+                F.collect_set(F.when(F.col("rank") >= F.col("n_common"), F.col("cell"))).alias("cell"),
+            )
+            .withColumn("cell", F.explode("cell"))
             .join(weights, "node")
         )
+        shared, least_union = F.col("most_shared"), F.col("size") + F.col("smallest") - F.col("most_shared")
+        may_link = shared * self.threshold.denominator >= least_union * self.threshold.numerator
         with scratch.staged(members, "members") as members:
-            n_blocks = F.ceil(F.sum("weight") / self.tile_bytes)
-            sizes = members.groupBy("cell").agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
-            cells = attach(members, sizes.where("n_members > 1").drop("n_members"), ["cell"])
+            smallest = members.groupBy("cell").agg(F.min("size").alias("smallest"))
+            members = attach(members, smallest, ["cell"]).where(may_link)
+            summaries = members.groupBy("cell").agg(
+                F.count("*").alias("n_members"),
+                F.ceil(F.sum("weight") / self.tile_bytes).alias("n_blocks"),
+                F.max(F.struct("typicality", "node"))["node"].alias("hub"),
+            )
+            cells = attach(members.select("cell", "node", "weight"), summaries.where("n_members > 1"), ["cell"])
             return scratch.keep_and_measure(cells, "cells", F.sum(F.when(F.col("n_blocks") > 1, F.col("weight"))))
 
     def _tiles_of_strays(self, cells: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from zoneflow import scratch
 from zoneflow.llm.batches import offsets_of, starts_run
 from zoneflow.llm.frames import n_groups
 from zoneflow.session import ship_package
@@ -28,7 +29,7 @@ def repeated_postings(
     fields: dict[str, type[np.generic]],
     n_postings: float,
 ) -> DataFrame:
-    """The postings whose ``key`` occurs more than once, and those that are ``pinned``, one per row.
+    """The postings whose ``key`` occurs more than once, and those that are ``pinned``, as a stored copy.
 
     ``extract`` gives arrays named ``key`` (a hash as int64), ``pinned`` and as in ``fields``. ``n_postings``
     estimates their total length. A hot key does not fill its bucket: a task that sees it repeat sends one
@@ -57,7 +58,9 @@ def repeated_postings(
 
     schema = from_arrow_schema(pa.schema((name, pa.from_numpy_dtype(kind)) for name, kind in returned.items()))
     packed = rows.mapInArrow(pack, ", ".join(["bucket long", *(f"{name} binary" for name in shuffled)]))
-    return packed.groupBy("bucket").applyInArrow(sift, schema)
+    # Where a posting goes depends on its batch, so a task that is run again must not get to decide that anew.
+    with scratch.staged(packed, "packed-postings") as packed:
+        return scratch.keep(packed.groupBy("bucket").applyInArrow(sift, schema), "postings")
 
 
 def _is_repeated(keys: np.ndarray) -> np.ndarray:

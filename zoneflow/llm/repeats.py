@@ -13,10 +13,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
+from zoneflow.functions.expressions import bind
 from zoneflow.llm.anchors import MIN_ANCHOR_BYTES, anchor_runs
 from zoneflow.llm.batches import bytes_of, single_array, slices
 from zoneflow.llm.copies import DistinctTexts
@@ -33,7 +34,7 @@ STRETCH = 8192
 # Up to this many occurrences of an anchor go where the first of them goes, so neighbouring anchors travel as one piece.
 MAX_FOLLOWERS = 32
 # Each further cut of a crowded group shrinks the difference between anchors and windows by this factor.
-REFINEMENT = 16
+REFINEMENT = 6
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
@@ -59,7 +60,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int =
 
 def _spans(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> DataFrame:
     """``digest`` and ``repeats`` of the texts that have any. A text with copies was indexed once, and repeats whole."""
-    marks = _marks(*_grouped_pieces(corpus, min_bytes, max_group_bytes), min_bytes)
+    marks = _all_marks(corpus, min_bytes, max_group_bytes)
     copied = corpus.classes.where((F.col("n_copies") > 1) & (F.col("n_bytes") >= min_bytes))
     return (
         _merged(marks.unionByName(copied.selectExpr("node", "0 AS start", "n_bytes AS end")), ["node"])
@@ -70,8 +71,8 @@ def _spans(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> DataF
     )
 
 
-def _grouped_pieces(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> tuple[DataFrame, int]:
-    """All pieces that may hold a repeat, in groups of bounded size, and how many bytes they have.
+def _all_marks(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int) -> DataFrame:
+    """Deal all pieces that may hold a repeat into groups of bounded size, and take their :func:`_marks`.
 
     Equal pieces count once. A group can still be crowded, at the edge of a passage that many different texts share.
     Its pieces are cut again along longer anchors, at last as long as the windows, whose pieces are then all equal.
@@ -82,24 +83,27 @@ def _grouped_pieces(corpus: DistinctTexts, min_bytes: int, max_group_bytes: int)
         return texts.selectExpr("node AS region", "node", "0 AS offset", "CAST(text AS BINARY) AS data")
 
     regions, n_bytes, slack = whole_texts, corpus.n_bytes, min_bytes // 2
-    settled, settled_bytes = [], 0
+    settled, settled_bytes, twins = [], 0, []
     while True:
         pieces, piece_bytes = _pieces(regions, n_bytes, min_bytes, min_bytes - slack)
-        crowded = (
-            pieces.groupBy("group", "variant", "n_bytes")
-            .count()
-            .groupBy("group")
-            .agg(F.sum("n_bytes").alias("distinct_bytes"), F.sum(F.col("n_bytes") * F.col("count")).alias("all_bytes"))
-            .where((F.col("distinct_bytes") > max_group_bytes) & F.lit(slack > 0))
-        )
-        crowded, n_crowded, n_bytes = scratch.keep_and_measure(crowded, "crowded", F.count("*"), F.sum("all_bytes"))
+        equal_pieces = pieces.groupBy("group", "variant", "n_bytes")
+        variants = equal_pieces.agg(F.count("*").alias("n"), F.min("region").alias("first"))
+        crowded = variants.groupBy("group").agg(F.sum("n_bytes").alias("total"))
+        crowded = crowded.where((F.col("total") > max_group_bytes) & F.lit(slack > 0))
+        crowded, n_crowded, n_bytes = scratch.keep_and_measure(crowded, "crowded", F.count("*"), F.sum("total"))
         settled.append(pieces.join(lookup(crowded, n_crowded), "group", "left_anti"))
         settled_bytes += (piece_bytes or 0) - (n_bytes or 0)
         if not n_crowded:
-            return reduce(DataFrame.unionByName, settled), settled_bytes
-        unsettled = pieces.join(lookup(crowded, n_crowded), "group", "left_semi")
+            break
+        variants = scratch.keep(variants.join(lookup(crowded, n_crowded), "group", "left_semi"), "variants")
+        twins.append(attach(pieces, variants.where("n > 1"), ["group", "variant", "n_bytes"]))
+        unsettled = scratch.keep(pieces.join(variants.selectExpr("first AS region"), "region", "left_semi"), "regions")
         regions, slack = lambda _, rows=unsettled: rows.select("region", "node", "offset", "data"), slack // REFINEMENT
 
+    marks = _marks(reduce(DataFrame.unionByName, settled), settled_bytes, min_bytes)
+    whole = (rows.selectExpr("node", "offset AS start", "offset + n_bytes AS end") for rows in twins)
+    return reduce(DataFrame.unionByName, whole, marks)
+
 
 def _pieces(
     regions: Callable[[DataFrame | None], DataFrame], n_bytes: int, min_bytes: int, anchor_bytes: int
@@ -118,7 +122,7 @@ def _pieces(
     fields = {"region": np.int64, "start": np.int32, "end": np.int32}
     n_runs = 2 * n_bytes / (min_bytes - anchor_bytes + 2)
     stretch = F.floor(F.col("start") / STRETCH)
-    runs = scratch.keep(repeated_postings(regions(None).select("region", "data"), extract, fields, n_runs), "runs")
+    runs = repeated_postings(regions(None).select("region", "data"), extract, fields, n_runs)
     with_first = F.xxhash64(F.min("region"), F.min_by(stretch, "region"))
     group = F.when(F.count("*") <= MAX_FOLLOWERS, with_first).otherwise(F.col("key"))
     # Stored, so that all occurrences get the same group even where the choice was a tie and a task is run again.
@@ -127,12 +131,19 @@ def _pieces(
     wanted, n_wanted = scratch.keep_and_count(_merged(routed, ["region", "stretch", "group"]), "windows")
     scratch.discard(runs, groups)
 
-    data = F.col("data").substr(F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1)
+    def cut(data: Column) -> Column:
+        def piece(own: Column) -> Column:
+            text = data.substr(own.start + 1, own.end - own.start + min_bytes - 1)
+            return F.struct(own.group.alias("group"), (F.col("offset") + own.start).alias("offset"), text.alias("data"))
+
+        return F.transform("ranges", piece)
+
+    by_region = wanted.groupBy("region").agg(F.collect_list(F.struct("group", "start", "end")).alias("ranges"))
     described = {"region": F.monotonically_increasing_id(), "variant": digest("data"), "n_bytes": F.length("data")}
     pieces = (
         regions(wanted)
-        .join(lookup(wanted, n_wanted), "region")
-        .select("group", "node", (F.col("offset") + F.col("start")).alias("offset"), data.alias("data"))
+        .join(lookup(by_region, n_wanted), "region")
+        .select("node", F.inline(bind(F.col("data"), cut)))
         .withColumns(described)
     )
     return scratch.keep_and_measure(pieces, "pieces", F.sum("n_bytes"))
