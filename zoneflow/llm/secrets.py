@@ -83,12 +83,18 @@ def find_secrets(
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, filler: str = "[REDACTED]") -> DataFrame:
-    """All documents, with ``filler`` in place of each run of text that secrets cover. Other texts stay as they are."""
+    """All documents, with ``filler`` in place of each run of text that secrets cover.
+
+    Where there is a column ``n_chars``, it follows the new text. Documents without secrets stay as they are.
+    """
     searched = find_secrets(wrapped(docs, doc_id="doc_id", text="text"), rules)
     secrets = F.col("secrets")
     redacted = without_spans(F.col("text").cast("binary"), secrets["start_byte"], secrets["end_byte"], filler)
-    text = F.when(F.size(secrets) > 0, redacted.cast("string")).otherwise(F.col("text"))
-    return unwrapped(searched.select(F.col("row").withField("text", text).alias("row")))
+    changed = F.col("row").withField("text", redacted.cast("string"))
+    if "n_chars" in docs.columns:
+        length_type = docs.schema["n_chars"].dataType
+        changed = bind(changed, lambda row: row.withField("n_chars", F.length(row.text).cast(length_type)))
+    return unwrapped(searched.select(once(F.when(F.size(secrets) > 0, changed).otherwise(F.col("row"))).alias("row")))
 
 
 def _matches(text: Column, rule: Rule, number: int) -> Column:
