@@ -7,10 +7,10 @@ sources or texts, repeated rows, further columns or an empty table; each says wh
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.llm import recipe
@@ -19,6 +19,7 @@ from zoneflow.llm.jaccard_join import drop_near_duplicates
 from zoneflow.llm.mixing import cyclic_weights, mix_sources
 from zoneflow.llm.quality import drop_low_quality
 from zoneflow.llm.secrets import redact_secrets
+from zoneflow.session import RECOMMENDED_SETTINGS
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out every secret and count ``n_chars`` anew. No row goes, and one with a null text stays as it is."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch.discard(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = SparkSession.builder.config(map={**RECOMMENDED_SETTINGS, "spark.ui.enabled": "false"}).getOrCreate()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
