@@ -20,7 +20,10 @@ def single_array(values: pa.Array | pa.ChunkedArray) -> pa.Array:
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts, each no longer than ``max_bytes`` plus its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    yield from runs(offsets_of(sizes)[:-1] // max_bytes)
+    for part in runs(offsets_of(sizes)[:-1] // max_bytes):
+        yield part
+        # Workers outlive their tasks, and Arrow would hold on to the most that any of them ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[slice]:

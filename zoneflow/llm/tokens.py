@@ -17,9 +17,9 @@ from zoneflow.llm.batches import Parts, offsets_of, ranges, slices
 from zoneflow.session import ship_package
 
 ID_TYPE = np.dtype("<u4")
-KNOWN_WORDS_BYTES = 64 << 20
+KNOWN_WORDS_BYTES = 48 << 20
 # Each slice of texts is looked up among all known words, so slices are large. The tokenizer gets small ones.
-LOOKUP_BYTES, ENCODING_BYTES = 8 << 20, 16 << 10
+LOOKUP_BYTES, ENCODING_BYTES = 4 << 20, 16 << 10
 
 
 def token_pieces(
