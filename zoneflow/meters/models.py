@@ -91,12 +91,14 @@ def shape_clusters(readings: DataFrame, n_clusters: int = 4) -> DataFrame:
     depend on them alone, so a rerun finds the same groups on any cluster, whatever the meters are called.
     """
     shapes, n_meters = scratch.keep_and_count(daily_shapes(readings), "shapes")
-    if not n_meters:
+    # Spark's k-means needs at least two clusters, and as many different points.
+    k = shapes.select("shape").distinct().limit(n_clusters).count()
+    if k < 2:
         return shapes.select("meter_id", "n_hours", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
     arranged = shapes.repartition(MIN_TASKS + n_meters // METERS_PER_TASK, "shape").sortWithinPartitions("shape")
     points = scratch.checkpoint(arranged.withColumn("features", array_to_vector("shape")))
     scratch.discard(shapes)
-    fits = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(points) for seed in SEEDS]
+    fits = [KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster_no").fit(points) for seed in SEEDS]
     assigned = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}")).transform(points)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)))
