@@ -43,7 +43,7 @@ def top_inner_products(
     query's own id are no candidates. Repeated data rows each count, and repeated queries are answered once.
     Rows with a null id or vector, or a null or non-finite component, take no part; short vectors end in zeros.
 
-    The driver sees only ``n_pivots`` vectors, and ``k + 2`` rows of summary for each.
+    Only ``n_pivots`` vectors are collected, and ``k + 2`` rows of summary for each.
     """
     ship_package(data.sparkSession)
     component_types = [side.schema["embedding"].dataType.elementType for side in (queries, data)]

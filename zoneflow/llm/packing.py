@@ -1,7 +1,7 @@
 """Hierarchical best-fit packing of token pieces into training sequences.
 
 Groups of pieces are packed best-fit, longest first. Bins that come out nearly full are done. The others move up a
-tree as single items, where they meet those of other groups in further rounds of best fit.
+tree as single items, where they meet those of other groups in further passes of best fit.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, items_per_group: int = ITEMS_P
     """Add ``sequence_id`` and ``offset``, which lay the rows without gaps into sequences of at most ``capacity``.
 
     Rows need a ``length``; null counts as 0, and one beyond ``capacity`` gets a sequence to itself. Repeated
-    rows are each placed. Only numbers go through the rounds, about ``items_per_group`` of them to a task.
+    rows are each placed. Only numbers go through the passes, about ``items_per_group`` of them to a task.
     """
     ship_package(pieces.sparkSession)
     numbered = wrapped(pieces, item=F.monotonically_increasing_id(), size=F.greatest("length", F.lit(0)).cast("long"))
@@ -82,7 +82,7 @@ def _places(items: DataFrame, n_groups: int, capacity: int, max_passed_up: int)
 
 
 def _pack_group(group: pa.Table, capacity: int, max_passed_up: int) -> pa.Table:
-    """One round of best fit. The row of a bin's first item has its ``fill`` and says if it is ``passed_up``.
+    """One pass of best fit. The row of a bin's first item has its ``fill`` and says if it is ``passed_up``.
 
     The emptiest bins go first, and no more than keep the group above as small as this one. The rest are done.
     """

@@ -22,7 +22,7 @@ def train_quality_model(
     """Learn ``labels.quality``, 0 or 1, from the texts with the same ``doc_id``.
 
     The executors measure at most ``max_examples`` labelled texts, picked by a hash so that reruns agree, and the
-    driver fits the trees to those statistics. Null ids and labels, and ids whose labels disagree, are passed
+    trees are fitted to the collected statistics. Null ids and labels, and ids whose labels disagree, are passed
     over. Repeated rows count once. Without any example, every text scores 0.5.
     """
     ship_package(docs.sparkSession)

@@ -31,7 +31,7 @@ def token_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds only ``end_id``. Every row
     is a document, even if its id is repeated or null.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which only the driver needs. Set ``by_words``
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, and is sent to the executors. Set ``by_words``
     for a tokenizer that splits at white space and drops it: a worker then encodes each word only once.
     """
     ship_package(docs.sparkSession)
