@@ -15,11 +15,11 @@ from zoneflow.meters import loads as meters
 from zoneflow.operators.chain import Step
 from zoneflow.operators.changes import changes_between, live_rows
 from zoneflow.plans import calendar
-from zoneflow.plans.folder_load import rows_per_period
+from zoneflow.plans.folder_load import load_folders, rows_per_period
 from zoneflow.plans.window_load import WindowLoad
 from zoneflow.sources.calls import FunctionService, Page
 from zoneflow.sources.recorded import RecordedService
-from zoneflow.tables.changes import LoadFeed
+from zoneflow.tables.changes import LoadFeed, TrackedTable
 from zoneflow.tables.cursors import CursorStore
 from zoneflow.tables.feed import ChangeFeed
 from zoneflow.tables.table import Table
@@ -74,6 +74,13 @@ def test_a_run_takes_the_days_after_the_cursor_and_stops_on_the_last_with_rows(z
     assert rows_of(live_rows(table.changes.read())) == rows_of(table.read())
 
 
+def test_files_without_rows_leave_the_cursor_of_a_table_that_shuffles_its_rows(spark, zones):
+    drop(zones, "2023-12-02")
+    table, cursor = TrackedTable(spark, f"{zones.bronze}/shuffled", ["year"]), bronze.bronze_cursor(spark, zones)
+    run = load_folders(bronze.drops(spark, zones), [], table, cursor, as_utc("2023-12-10"))
+    assert (run.n_rows, run.cursor_after) == (0, date(2023, 12, 1))
+
+
 def test_an_unreadable_file_fails_the_run_and_leaves_the_cursor(spark, zones, load):
     # Plain text under a gzip name is made up for the test, to cause a read error.
     drop(zones, "2023-12-02", "x", name="damaged.csv.gz")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from enum import IntFlag
 
@@ -58,15 +57,15 @@ def parse_value(text: ColumnOrName) -> Column:
     return F.coalesce(bind(parsed, _only_value), F.to_variant_object(_members(text, "VARIANT")))
 
 
-def member_text(text: ColumnOrName, name: str) -> Column:
-    """A member of a JSON object as text: a string decoded, a number as it was written, anything else as JSON."""
+def member_texts(text: ColumnOrName) -> Column:
+    """A JSON object as a map of texts: strings decoded, numbers as they were written, and anything else as JSON."""
 
-    def as_written(parsed: Column) -> Column:
-        spellings = F.regexp_extract_all(column(text), F.lit(rf'"{re.escape(name)}"\s*:\s*({_NUMBER})'), 1)
+    def as_written(name: Column, parsed: Column) -> Column:
+        spellings = F.regexp_extract_all(column(text), F.concat(F.lit(r'"\Q'), name, F.lit(rf'\E"\s*:\s*({_NUMBER})')))
         equal = F.filter(spellings, lambda spelling: spelling.try_cast("double") == parsed.try_cast("double"))
-        return F.coalesce(F.try_element_at(equal, F.lit(-1)), parsed)
+        return F.coalesce(F.when(~name.contains("\\"), F.try_element_at(equal, F.lit(-1))), parsed)
 
-    return bind(F.try_element_at(_members(text, "STRING"), F.lit(name)), as_written)
+    return F.transform_values(_members(text, "STRING"), as_written)
 
 
 def kind_of(value: ColumnOrName) -> Column:

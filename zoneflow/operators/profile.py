@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow import scratch
-from zoneflow.functions.expressions import count_up_to, quote_name
+from zoneflow.functions.expressions import count_up_to, once, quote_name
 from zoneflow.functions.times import wall_time_sql
 from zoneflow.operators.columns import nested_as_json
-from zoneflow.operators.ordered import values_at_ranks
 from zoneflow.session import small_frame
 
 MEDIAN_BLOCKS = 1024
@@ -47,14 +46,14 @@ def profile_all(tables: Sequence[DataFrame]) -> DataFrame:
     number = F.coalesce(*map(F.expr, numbers), F.lit(None).cast("double"))
     counts = scratch.keep(counted.withColumn("number", number), "value-counts")
 
-    summarised = counts.groupBy("column_no").agg(*_first_statistics(types))
     # One row per column, so it is safe to collect and to broadcast.
-    summary = counts.sparkSession.createDataFrame(summarised.toArrow())
+    summary = counts.groupBy("column_no").agg(*_first_statistics(types)).toArrow()
+    numeric = [column for column in summary.to_pylist() if column["borders"]]
     names = [(column_no, *place) for column_no, place in enumerate(places)]
     return (
         small_frame(counts.sparkSession, names, "column_no int, table_no int, column_name string")
-        .join(F.broadcast(summary.drop("borders")), "column_no", "left")
-        .join(_spread_and_median(counts.where(F.col("number").isNotNull()), summary), "column_no", "left")
+        .join(counts.sparkSession.createDataFrame(summary.drop_columns("borders")), "column_no", "left")
+        .join(_spread_and_median(counts.where(F.col("number").isNotNull()), numeric), "column_no", "left")
         .fillna(0, _COUNTS)
         .select("table_no", "column_name", *_COUNTS, *_NUMBERS, "min_text", "max_text")
     )
@@ -95,15 +94,31 @@ def _first_statistics(types: list[T.DataType]) -> list[Column]:
     ]
 
 
-def _spread_and_median(counts: DataFrame, summary: DataFrame) -> DataFrame:
+def _spread_and_median(counts: DataFrame, summaries: list[dict]) -> DataFrame:
     """Each numeric column's deviation from its mean, and its exact median, for which only one block is sorted."""
-    counts = counts.join(F.broadcast(summary.select("column_no", "mean_value", "borders")), "column_no")
-    squares = F.sum(F.col("n") * F.pow(F.col("number") - F.col("mean_value"), 2))
-    spreads = counts.groupBy("column_no").agg(F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("stddev_value"))
-
-    block = count_up_to(F.col("borders"), F.col("number"), MEDIAN_BLOCKS).alias("block")
-    placed = counts.select("column_no", F.struct(block, "number").alias("placed"), "n")
-    ranks = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
-    middles = values_at_ranks(placed, ["column_no"], F.col("placed.block"), "placed", ranks, copies=F.col("n"))
-    medians = middles.selectExpr("column_no", "lower.number / 2 + upper.number / 2 AS median_value")
-    return spreads.join(medians, "column_no")
+
+    def of_column(values: Callable[[dict], list[float]]) -> Column:
+        texts = {own["column_no"]: ",".join(map(repr, values(own))) for own in summaries}
+        arrays = (f"CAST(split('{texts.get(no, 0)}', ',') AS ARRAY<DOUBLE>)" for no in range(max(texts, default=0) + 1))
+        return F.expr(f"array({', '.join(arrays)})[column_no]")
+
+    borders = of_column(lambda own: own["borders"])
+    placed = counts.withColumn("block", once(count_up_to(borders, F.col("number"), MEDIAN_BLOCKS)))
+    squares = F.sum(F.col("n") * F.pow(F.col("number") - of_column(lambda own: [own["mean_value"]])[0], 2))
+    blocks = placed.groupBy("column_no", "block").agg(F.sum("n").alias("size"), squares.alias("squares"))
+    # Each of the two middle values lies in one block, at a known rank within it.
+    of_all = Window.partitionBy("column_no")
+    n_values, before = F.sum("size").over(of_all), F.sum("size").over(of_all.orderBy("block")) - F.col("size")
+    located = {
+        "stddev_value": F.sqrt(F.try_divide(F.sum("squares").over(of_all), n_values - 1)),
+        "ranks": F.array(F.floor((n_values + 1) / 2) - before, F.floor(n_values / 2) + 1 - before),
+    }
+    holding = blocks.withColumns(located).where(F.exists("ranks", lambda rank: rank.between(1, F.col("size"))))
+    lower, upper = (F.min(F.when(F.col("reached") >= F.col("ranks")[side], F.col("number"))) for side in (0, 1))
+    return (
+        placed.join(F.broadcast(holding), ["column_no", "block"])
+        .repartition("column_no")
+        .withColumn("reached", F.sum("n").over(Window.partitionBy("column_no", "block").orderBy("number")))
+        .groupBy("column_no")
+        .agg(F.max("stddev_value").alias("stddev_value"), (lower / 2 + upper / 2).alias("median_value"))
+    )

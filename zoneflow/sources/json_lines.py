@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.functions.expressions import column, once
-from zoneflow.functions.json import as_integer, as_number, member_text, parse_value
+from zoneflow.functions.expressions import column, once, quote_name
+from zoneflow.functions.json import as_integer, as_number, member_texts, parse_value
 from zoneflow.sources.text_files import scan_tree
 
 CORRUPT_RECORD = "corrupt_record"
@@ -38,16 +38,19 @@ def read_json_lines(spark: SparkSession, path: str, pinned: Mapping[str, str] |
     record = F.col("object").try_cast(schema).cast(_with_distinct_names(schema))
     unreadable = F.when(F.col("object").isNull(), text).alias(CORRUPT_RECORD)
     records = parsed.withColumn("record", once(record))
+
+    # A variant has forgotten how a fraction was written, and the order of an object's keys.
+    texts = [f"record.{quote_name(name)}" for name, data_type in pinned.items() if data_type == "string"]
+    is_odd = [f"schema_of_variant({value}) NOT IN ('STRING', 'VOID', 'BIGINT')" for value in texts]
+    records = records.withColumn("texts", F.when(F.expr(" OR ".join(is_odd) or "false"), member_texts(text)))
     names = records.schema["record"].dataType.names
-    return records.select(*(_typed(name, pinned.get(name), text).alias(name) for name in names), unreadable)
+    return records.select(*(_typed(name, pinned.get(name)).alias(name) for name in names), unreadable)
 
 
-def _typed(name: str, pinned_type: str | None, line: Column) -> Column:
+def _typed(name: str, pinned_type: str | None) -> Column:
     value = F.col("record")[name]
     if pinned_type == "string":
-        # A variant has forgotten how a fraction was written, and the order of an object's keys.
-        is_plain = value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID", "BIGINT")
-        return F.when(is_plain, value.cast("string")).otherwise(member_text(line, name))
+        return F.coalesce(F.try_element_at("texts", F.lit(name)), value.cast("string"))
     return {"bigint": as_integer, "double": as_number, None: column}[pinned_type](value)
 
 

@@ -82,7 +82,8 @@ class LoadFeed(ChangeFeed):
             return stored
         commits = small_frame(stored.sparkSession, in_place, stored.select(LOAD_ID, *CHANGE_COLUMNS).schema.toDDL())
         rows = self._table.read_partitions(LOAD_ID, {load_id for load_id, *_ in in_place})
-        return stored.unionByName(rows.join(commits, LOAD_ID))
+        # There is one small row for each folder that was just listed.
+        return stored.unionByName(rows.join(F.broadcast(commits), LOAD_ID))
 
     def _time_in_place(self, part: Partition) -> datetime | None:
         spark, marker = self._table.spark, f"{part.folder}/{_IN_PLACE}"
