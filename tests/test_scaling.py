@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -21,9 +21,8 @@ from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_previous, with_running_total
 from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.operators.profile import profile
-from zoneflow.tables.changes import TrackedTable
 from zoneflow.trades import queries as trades
-from zoneflow.trades.bronze import load_bronze
+from zoneflow.trades.bronze import bronze_table, load_bronze
 from zoneflow.zones import Zones
 
 N_ROWS = 40_000
@@ -116,16 +115,20 @@ def test_a_profile_reads_its_table_once(spark):
     assert n_read.value == 50
 
 
-def test_a_commit_lists_the_days_but_not_the_earlier_commits(spark, tmp_path):
-    table, first_day = TrackedTable(spark, str(tmp_path / "table")), as_utc("2024-01-01")
-    table.commit_load(spark.range(1), "first", first_day)
-    for number in range(40):
-        table.changes.commit_in_place(f"load-{number}", first_day + timedelta(days=number // 13))
-    listed, list_folders = [], storage.list_folders
-    with mock.patch.object(storage, "list_folders", lambda *given: listed.append(list_folders(*given)) or listed[-1]):
-        table.commit_load(spark.range(1), "last")
-    assert sum(map(len, listed)) <= 5
-    assert table.changes.last_version() == 42
+def test_a_run_after_two_hundred_loads_lists_no_more_folders_than_one_after_two(spark, zones):
+    def folders_listed_by_run(day):
+        drop(zones, day, "a")
+        found, list_folders = [], storage.list_folders
+        with mock.patch.object(storage, "list_folders", lambda *given: found.append(list_folders(*given)) or found[-1]):
+            load_bronze(spark, zones, as_utc(day))
+        return sum(zones.bronze in folder for folders in found for folder in folders)
+
+    feed = bronze_table(spark, zones).changes
+    after_two = [folders_listed_by_run(f"2023-12-0{day}") for day in (2, 3, 4)][-1]
+    for number in range(200):
+        feed.commit_in_place(f"load-{number}", datetime.now(UTC) + timedelta(days=min(number, 50)))
+    assert folders_listed_by_run("2023-12-05") <= after_two
+    assert feed.last_version() == 204
 
 
 def test_graph_passes_leave_only_their_last_state_behind(spark):

@@ -351,20 +351,21 @@ def test_an_append_stores_each_row_once_and_its_commit_outlives_the_load(spark,
     assert rows_of(table.changes.versions(1, 2)) == recorded == [(1, MONDAY, "insert", 1, "a", "first")]
 
 
-@pytest.mark.parametrize("key_type", ["long", "string"])
-def test_small_upserts_leave_most_files_alone_and_add_none(spark, path, key_type):
+@pytest.mark.parametrize(("key_type", "n_upserts"), [("long", 10), ("string", 3)])
+def test_small_upserts_leave_most_files_alone_and_add_none(spark, path, key_type, n_upserts):
     def people(ids, value):
         return ids.select(F.col("id").cast(key_type), F.lit(value).alias("value"))
 
     table = RangedTable(spark, path, ["id"])
     table.upsert(people(spark.range(100_000), -1), [])
     n_files = len(data_files(table))
-    for number in range(3):
+    for number in range(n_upserts):
         before = data_files(table)
         table.upsert(people(spark.range(number, 100_000, 10_000), number), [])
         assert len(before & data_files(table)) > n_files / 2
     assert len(data_files(table)) <= n_files
-    assert_rows(table.read().groupBy("value").count(), [(-1, 99_970), (0, 10), (1, 10), (2, 10)])
+    expected = [(-1, 100_000 - 10 * n_upserts), *((number, 10) for number in range(n_upserts))]
+    assert_rows(table.read().groupBy("value").count(), expected)
 
 
 def test_ranges_split_as_a_table_grows_without_losing_or_doubling_a_key(spark, path):

@@ -85,6 +85,6 @@ def is_first_line() -> Column:
 
 def _levels(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Patterns for a folder and for those at each depth below it, as far as they hold anything."""
-    while storage.any_match(spark, f"{pattern}/*"):
+    while storage.last_match(spark, f"{pattern}/*"):
         yield pattern
         pattern += "/*"

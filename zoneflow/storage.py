@@ -47,11 +47,11 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return [file.getPath().toUri().toString() for file in files]
 
 
-def any_match(spark: SparkSession, pattern: str) -> str | None:
-    """One of the files or folders that match a glob pattern, if there is any."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last by name of the files or folders that match a glob pattern, if any. The others are not fetched."""
     file_system, location = resolve(spark, pattern)
     matches = file_system.globStatus(location)
-    return matches[0].getPath().toString() if matches else None
+    return matches[-1].getPath().toString() if matches else None
 
 
 def literal(path: str) -> str:

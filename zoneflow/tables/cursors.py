@@ -186,7 +186,9 @@ class Cursor:
         for name, value in self.key._asdict().items():
             writes = writes.where(F.col(name) == value)
         micros = writes.select(*(F.unix_micros(name).alias(name) for name in ("written_at", "delta_state")))
-        latest = micros.orderBy(F.desc("written_at"), F.desc("delta_state")).take(2)
+        # Jobs that opened a volume at the same time have each left a summary with the same writes.
+        latest = micros.orderBy(F.desc("written_at"), F.desc("delta_state")).take(WRITES_PER_VOLUME)
+        latest = list(dict.fromkeys(latest))[:2]
         if not latest:
             self.set(self.default)
             return Position(as_utc(self.default))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from zoneflow.functions.expressions import column
 from zoneflow.functions.times import as_utc, from_micros, utc_date_sql
 from zoneflow.operators.changes import changes_between, changes_of, live_rows, row_differences
 from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.tables.table import Selection, Table
+from zoneflow.tables.table import Partition, Selection, Table
 
 COMMIT_DAY = GeneratedColumn("commit_day", "date", utc_date_sql("commit_timestamp"))
 VERSION = "commit_version"
 
 _CHANGE_SCHEMA = "commit_version BIGINT, commit_timestamp TIMESTAMP, change_type STRING"
+_MAX_NAMED_DAYS = 100
 
 
 class ChangeFeed:
@@ -47,7 +48,7 @@ class ChangeFeed:
         return self._read({VERSION: set(map(str, range(max(first, 1), min(last, self.last_version()) + 1)))})
 
     def last_version(self) -> int:
-        """The version of the latest commit, or 0 before the first. Only the commits of the newest day are listed."""
+        """The version of the latest commit, or 0 before the first."""
         return self._last_commit()[1]
 
     def settled_until(self, clock: datetime) -> datetime:
@@ -84,14 +85,25 @@ class ChangeFeed:
         return self._stored.read_folders(folders).drop(COMMIT_DAY.name)
 
     def _days(self, start: datetime, end: datetime) -> Selection:
-        first, last = str(as_utc(start).date()), str(as_utc(end).date())
+        """The days of a span up to the last commit's: named outright if they are few, else found by listing."""
+        first, last = as_utc(start).date(), min(as_utc(end), as_utc(self._last_commit()[0])).date()
+        if (last - first).days < _MAX_NAMED_DAYS:
+            return {COMMIT_DAY.name: {str(first + timedelta(n)) for n in range((last - first).days + 1)}}
         days = self._stored.partition_values(COMMIT_DAY.name)
-        return {COMMIT_DAY.name: {day for day in days if first <= day <= last}}
+        return {COMMIT_DAY.name: {day for day in days if str(first) <= day <= str(last)}}
 
     def _last_commit(self) -> tuple[str, int]:
-        for day in sorted(self._stored.partition_values(COMMIT_DAY.name), reverse=True):
-            if versions := self._stored.partition_values(VERSION, {COMMIT_DAY.name: {day}}):
-                return day, max(map(int, versions))
+        """Its day and version. A job that died may have left the newest day empty; only then are others searched."""
+        spark, all_days = self._stored.spark, f"{storage.literal(self._stored.data_path)}/*=*"
+        newest_day, last = storage.last_match(spark, all_days), None
+        for days in (storage.literal(newest_day), all_days) if newest_day else ():
+            # Names sort as text, so the greatest version is the last of those with the most digits.
+            n_digits = 1
+            while found := storage.last_match(spark, f"{days}/{VERSION}={'?' * n_digits}*"):
+                last, n_digits = found, len(found.rpartition("=")[2]) + 1
+            if last:
+                day, version = Partition.of(last, [COMMIT_DAY.name, VERSION]).values.values()
+                return day, int(version)
         return "0001-01-01", 0
 
     def _next_commit(self, committed_at: datetime | None) -> tuple[int, datetime]:

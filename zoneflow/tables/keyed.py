@@ -115,7 +115,7 @@ class KeyedTable(PublishingTable):
 
     def has_partitions(self) -> bool:
         """Whether any rows have been stored yet."""
-        return bool(storage.any_match(self.spark, f"{storage.literal(self.data_path)}/*=*"))
+        return bool(storage.last_match(self.spark, f"{storage.literal(self.data_path)}/*=*"))
 
     def _store(self, rows: DataFrame, arrivals: DataFrame) -> None:
         """Replace whole partitions by ``rows``, whose new keys are all among those of ``arrivals``."""

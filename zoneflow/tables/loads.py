@@ -73,7 +73,7 @@ class LoadTable(Table):
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load of that name holds any files."""
-        return bool(storage.any_match(self.spark, f"{storage.literal(self._load_folder(load_id))}/[^._]*"))
+        return bool(storage.last_match(self.spark, f"{storage.literal(self._load_folder(load_id))}/[^._]*"))
 
     def append_once(self, rows: DataFrame, load_id: str) -> AppendOutcome:
         """Add a load, unless one of that name has been completed before."""

@@ -247,7 +247,7 @@ class Table:
         """Swap ``rows`` in, and only then empty those of the selected partitions that got none."""
         names = self.definition.partition_by
         folders = [partition.folder for partition in self.partitions(names[-1], where)]
-        old_files = {folder: storage.any_match(self.spark, f"{storage.literal(folder)}/[^._]*") for folder in folders}
+        old_files = {folder: storage.last_match(self.spark, f"{storage.literal(folder)}/[^._]*") for folder in folders}
         self._swap_in(rows)
         unswapped = {folder for folder, file in old_files.items() if file and storage.exists(self.spark, file)}
         if not unswapped:
