@@ -7,9 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from zoneflow.session import ship_package
 
 # Work on a text takes many times its size in memory, so batches are worked through in slices of this size.
 SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Get a session ready to send texts to Python, in small batches unless it has chosen their size itself.
+
+    Spark's default is eight times as large, and an executor holds several copies of a batch outside its heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def single_array(values: pa.Array | pa.ChunkedArray) -> pa.Array:

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import ColumnOrName, column
-from zoneflow.llm.batches import Parts, slices, starts_run
-from zoneflow.session import ship_package
+from zoneflow.llm.batches import Parts, prepare_for_texts, slices, starts_run
 
 N_LANES = 128
 PARAGRAPHS_AT_ONCE = 8192
@@ -31,7 +30,7 @@ def fingerprint(text: ColumnOrName, separator: str = "\n") -> Column:
 
     Paragraphs stand between separators, and empty ones do not count. A null or empty text has all zeros.
     """
-    ship_package(SparkSession.active())
+    prepare_for_texts(SparkSession.active())
 
     @F.arrow_udf("array<int>")
     def sum_of_paragraphs(texts: pa.Array) -> pa.Array:

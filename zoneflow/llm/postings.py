@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zoneflow import scratch
-from zoneflow.llm.batches import offsets_of, starts_run
+from zoneflow.llm.batches import offsets_of, prepare_for_texts, starts_run
 from zoneflow.llm.frames import n_groups
-from zoneflow.session import ship_package
 
 POSTINGS_PER_BUCKET = 1_500_000
 
@@ -35,7 +34,7 @@ def repeated_postings(
     estimates their total length. A hot key does not fill its bucket: a task that sees it repeat sends one
     posting there to say so, and spreads the others over all buckets.
     """
-    ship_package(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     n_buckets = n_groups(rows, n_postings, POSTINGS_PER_BUCKET)
     returned = {"key": np.int64, "pinned": np.bool_, **fields}
     shuffled = {**returned, "repeats": np.bool_}

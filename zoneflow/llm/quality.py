@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.batches import single_array
+from zoneflow.llm.batches import prepare_for_texts, single_array
 from zoneflow.llm.boosting import BoostedTrees, fit_boosted_trees
 from zoneflow.llm.frames import lookup, unwrapped, wrapped
 from zoneflow.llm.text_statistics import STATISTICS, text_statistics
-from zoneflow.session import ship_package
 
 MIN_SCORE = 0.3
 
@@ -25,7 +24,7 @@ def train_quality_model(
     trees are fitted to the collected statistics. Null ids and labels, and ids whose labels disagree, are passed
     over. Repeated rows count once. Without any example, every text scores 0.5.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
 
     @F.arrow_udf("array<float>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -58,7 +57,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees, min_score: float = MIN_S
 
     Every row is scored on its whole text, however long. A null text scores as the empty one does.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from zoneflow.llm.batches import Parts, offsets_of, ranges, slices
-from zoneflow.session import ship_package
+from zoneflow.llm.batches import Parts, offsets_of, prepare_for_texts, ranges, slices
 
 ID_TYPE = np.dtype("<u4")
 KNOWN_WORDS_BYTES = 48 << 20
@@ -34,7 +33,7 @@ def token_pieces(
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, and is sent to the executors. Set ``by_words``
     for a tokenizer that splits at white space and drops it: a worker then encodes each word only once.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
-from zoneflow.llm.batches import slices
+from zoneflow.llm.batches import prepare_for_texts, slices
 from zoneflow.llm.frames import lookup, text_or_empty
 from zoneflow.llm.tool_messages import CALL_OPENS, events_of
-from zoneflow.session import ship_package
 
 TURNS_PER_RECORD = 1024
 RECORD_BYTES = 4 << 20
@@ -45,7 +44,7 @@ def format_tool_chats(
     once, and different rows with one turn number all stay, in a repeatable order. A row without ``conv_id`` or
     ``turn`` belongs nowhere and is a record of its own. Other columns are ignored.
     """
-    ship_package(turns.sparkSession)
+    prepare_for_texts(turns.sparkSession)
     rows = turns.select("conv_id", "turn", F.xxhash64("turn", "role", "text").alias("tie"), "role", "text")
     uses_tools = ((F.col("role") == "tool") | F.col("text").contains(CALL_OPENS)).eqNullSafe(True)
     tool_events = scratch.keep(_events(rows.where(uses_tools), schemas), "tool-events")
