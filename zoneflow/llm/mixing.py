@@ -21,7 +21,7 @@ from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_running_total
 from zoneflow.session import ship_package
 
-UNITS_PER_BLOCK = 20_000
+UNITS_PER_BLOCK = 2000
 # The share of its target in words that a source may miss in order to get its number of documents right.
 TOLERANCE = 0.001
 
