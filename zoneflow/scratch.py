@@ -57,7 +57,22 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    copy = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _tracked(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
+
+
+def keep_in_buckets(rows: DataFrame, label: str, key: str, n_buckets: int) -> DataFrame:
+    """Like :func:`keep`, but in buckets of ``key``, so that every later join on it shuffles only its other side."""
+    spark, table = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    folder = new_folder(spark, label)
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).saveAsTable(table, "parquet", path=folder)
+    copy = spark.table(table)
+    # Spark learns of buckets only from its catalog. The frame remembers them, and the files outlive the entry.
+    spark.sql(f"DROP TABLE {table}")
+    return _tracked(copy, folder)
+
+
+def _tracked(copy: DataFrame, folder: str) -> DataFrame:
     _folder_of_copy[copy] = folder
     _copies_on_the_way.get([]).append(copy)
     return copy
