@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
-from zoneflow.llm.frames import digest, lookup, text_or_empty, wrapped
+from zoneflow.llm.frames import digest, fits_broadcast, lookup, n_groups, text_or_empty, wrapped
+
+BUCKET_BYTES = 128 << 20
+# What a row takes in a bucket beyond its text.
+ROW_BYTES = 128
 
 
 class DistinctTexts:
@@ -14,10 +18,16 @@ class DistinctTexts:
 
     ``classes`` has a row for each: its ``digest`` and number ``node``, ``n_bytes``, ``n_copies``, and
     ``first_id``, the smallest ``doc_id`` that has it, which is null only if no copy has an id.
+
+    However often texts are looked up afterwards, they are shuffled at most once. While the classes are few, they
+    are broadcast to the documents. Beyond that, the documents are stored in buckets of their ``address``, which
+    is their digest and id and so spreads a group of copies, and each lookup is sent to the buckets. Only where
+    one row, id and all, is repeated enough to overfill a bucket is every lookup a join that Spark can split.
     """
 
     def __init__(self, docs: DataFrame) -> None:
         self.docs = wrapped(docs, doc_id="doc_id", text=text_or_empty(), digest=digest(text_or_empty()))
+        self.docs = self.docs.withColumn("address", _address("doc_id"))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "count"))
         classes = (
             self.docs.groupBy("digest", F.octet_length("text").alias("n_bytes"), "doc_id")
@@ -25,14 +35,27 @@ class DistinctTexts:
             .groupBy("digest", "n_bytes")
             .agg(
                 F.sum("count").alias("n_copies"),
+                F.max("count").alias("most_with_one_id"),
                 first["doc_id"].alias("first_id"),
                 (first["count"] > 1).alias("first_is_repeated"),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        totals = F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0)), F.bool_or("first_is_repeated")
-        measured = scratch.keep_and_measure(classes, "texts", *totals)
-        self.classes, self.n_texts, self.n_bytes, self._has_repeats = measured
+        row_bytes = F.col("n_bytes").cast("long") + ROW_BYTES
+        self.classes, self.n_texts, self.n_bytes, self._has_repeats, all_bytes, heaviest = scratch.keep_and_measure(
+            classes,
+            "texts",
+            F.count("*"),
+            F.coalesce(F.sum("n_bytes"), F.lit(0)),
+            F.bool_or("first_is_repeated"),
+            F.coalesce(F.sum(row_bytes * F.col("n_copies")), F.lit(0)),
+            F.coalesce(F.max(row_bytes * F.col("most_with_one_id")), F.lit(0)),
+        )
+        self._buckets = None
+        if not fits_broadcast(self.n_texts) and heaviest <= BUCKET_BYTES:
+            n_buckets = n_groups(docs, all_bytes, BUCKET_BYTES)
+            self._buckets = scratch.keep_in_buckets(self.docs.drop("text"), "documents", "address", n_buckets)
+            self.docs = self._buckets.withColumn("text", text_or_empty(F.col("row.text")))
 
     def first_copies(self, nodes: DataFrame | None = None) -> DataFrame:
         """One document, as ``node``, ``text`` and the struct ``row``, for each text or for those in ``nodes``."""
@@ -42,7 +65,21 @@ class DistinctTexts:
         repeated = self._rows_with_first_id(classes.where("first_is_repeated")).dropDuplicates(["node"])
         return self._rows_with_first_id(classes.where("NOT first_is_repeated")).unionByName(repeated)
 
+    def with_findings(self, findings: DataFrame, n_findings: int) -> DataFrame:
+        """Every document with the row that ``findings`` has for its ``digest``, or with nulls if it has none."""
+        if self._buckets is None or fits_broadcast(n_findings):
+            return self.docs.join(lookup(findings, n_findings), "digest", "left")
+        addressed = self.docs.select("address", "digest").distinct().join(findings, "digest").drop("digest")
+        return self.docs.join(addressed.hint("shuffle_hash"), "address", "left")
+
     def _rows_with_first_id(self, classes: DataFrame) -> DataFrame:
-        wanted = lookup(classes.select(F.col("digest").alias("wanted"), "first_id", "node"), self.n_texts)
-        is_wanted = (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-        return self.docs.join(wanted, is_wanted).select("node", "text", "row")
+        wanted = classes.select(_address("first_id").alias("address"), "node")
+        # A bucket bounds its share of the hash table, and a merge join would sort the texts.
+        wanted = lookup(wanted, self.n_texts) if self._buckets is None else wanted.hint("shuffle_hash")
+        return self.docs.join(wanted, "address").select("node", "text", "row")
+
+
+def _address(id_column: str) -> Column:
+    """The digest and then the id, in which a null id differs from an empty one. It is never null."""
+    tagged_id = F.concat(F.lit("#"), F.col(id_column).cast("string"))
+    return F.coalesce(F.concat("digest", text_or_empty(tagged_id).cast("binary")), F.lit(b""))

@@ -23,9 +23,14 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def lookup(rows: DataFrame, n_rows: int) -> DataFrame:
     """The small side of a join, with at most ``n_rows`` narrow rows: broadcast if they are few, else shuffled."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(n_rows) else rows
 
 
 def n_groups(rows: DataFrame, amount: float, per_group: float) -> int:

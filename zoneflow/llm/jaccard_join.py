@@ -46,7 +46,8 @@ def near_duplicate_classes(
     """
     corpus = DistinctTexts(docs)
     classes = scratch.keep_only(_Join(corpus, Fraction(str(threshold)), n_words, tile_bytes).classes, "classes")
-    known = corpus.docs.join(lookup(classes.drop("node", "is_first"), corpus.n_texts), "digest")
+    scratch.discard(corpus.classes)
+    known = corpus.with_findings(classes.drop("node", "is_first"), corpus.n_texts)
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return unwrapped(known.withColumn("component_id", component_id), "n_shingles", "component_id")
 

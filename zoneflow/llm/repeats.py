@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group_bytes: int =
 
     repeats, data = F.col("repeats"), F.col("text").cast("binary")
     kept = F.when(repeats.isNull(), data).otherwise(without_spans(data, repeats["start"], repeats["end"]))
-    marked = corpus.docs.join(lookup(spans, n_spans or 0), "digest", "left")
+    marked = corpus.with_findings(spans, n_spans or 0)
     return unwrapped(marked.withColumns({"repeats": F.coalesce(repeats, F.array()), "kept": kept}), "repeats", "kept")
 
 
