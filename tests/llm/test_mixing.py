@@ -60,6 +60,12 @@ def test_a_hot_source_meets_its_targets_through_several_levels_however_it_is_par
         assert abs(n_words - target) <= 105 and abs(n_taken - n_docs * target / source_size) <= 1.001
 
 
+def test_one_row_repeated_very_often_shares_its_copies_evenly(spark, frame, without_broadcasts):
+    docs = documents(spark, [(None, "equal rows")] * 1000, n_partitions=5)
+    planned = plan_mix(docs, frame([("web", 1)], WEIGHTS), total_epochs=1.25)
+    assert_rows(planned.groupBy("copies").count(), [(1, 750), (2, 250)])
+
+
 def test_odd_rows_are_mixed_like_others_and_the_mix_follows_the_plan(spark):
     docs = documents(spark, odd_rows())
     weights = cyclic_weights(docs, (5, 2, 1))

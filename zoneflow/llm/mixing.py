@@ -11,12 +11,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.llm import cube
-from zoneflow.llm.frames import dealt, text_or_empty, unwrapped, wrapped
+from zoneflow.llm.frames import dealt, lookup, text_or_empty, unwrapped, wrapped
 from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_running_total
 from zoneflow.session import ship_package
@@ -57,18 +57,18 @@ def plan_mix(
     unit = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     size = F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     units = docs.groupBy(unit.alias("unit"), "source", size.alias("size")).agg(F.count("*").alias("n_rows"))
-    with scratch.staged(units, "mix-units") as units:
-        expected = F.col("n_rows") * F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        fractional = attach(units, _targets(units, weights, total_epochs, max_epochs), ["source"]).withColumns(
-            {"whole": F.floor(expected), "chance": expected % 1, "lot": F.xxhash64("unit", F.lit(seed))}
-        )
-        drawn = _draw(fractional, units_per_block)
+    units, n_repeated = scratch.keep_and_count(units, "mix-units", F.col("n_rows") > 1)
+    expected = F.col("n_rows") * F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    fractional = attach(units, _targets(units, weights, total_epochs, max_epochs), ["source"]).withColumns(
+        {"whole": F.floor(expected), "chance": expected % 1, "lot": F.xxhash64("unit", F.lit(seed))}
+    )
+    drawn = _draw(fractional, units_per_block)
+    scratch.discard(units)
 
     # Equal rows are one unit, whose copies are dealt out among them.
     total = F.col("whole") + F.col("chance").cast("long")
-    gets_one_more = F.row_number().over(Window.partitionBy("unit").orderBy("unit")) <= total % F.col("n_rows")
-    copies = F.floor(total / F.col("n_rows")) + gets_one_more.cast("long")
-    planned = wrapped(docs, unit=unit).join(drawn, "unit").withColumn("copies", copies)
+    copies = F.floor(total / F.col("n_rows")) + (F.col("turn") <= total % F.col("n_rows")).cast("long")
+    planned = _in_turns(wrapped(docs, unit=unit), drawn, n_repeated).withColumn("copies", copies)
     return unwrapped(planned, "size", "source_size", "target", "copies")
 
 
@@ -81,6 +81,18 @@ def mix_sources(
     return unwrapped(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
 
 
+def _in_turns(rows: DataFrame, units: DataFrame, n_repeated: int) -> DataFrame:
+    """Each row with its unit and its ``turn`` there, from 1. Equal rows are counted in blocks, not in one task."""
+    single = rows.join(units.where("n_rows = 1"), "unit").withColumn("turn", F.lit(1))
+    if not n_repeated:
+        return single
+    repeated = rows.join(lookup(units.where("n_rows > 1"), n_repeated), "unit")
+    repeated = scratch.keep(repeated.withColumn("row_no", F.monotonically_increasing_id()), "mix-repeats")
+    block = dealt(F.ceil(F.sqrt("n_rows")), "row_no")
+    counted = with_running_total(repeated, ["unit"], block, ["row_no"], F.lit(1), "turn")
+    return single.unionByName(counted.select(*single.columns))
+
+
 def _targets(units: DataFrame, weights: DataFrame, total_epochs: float, max_epochs: float) -> DataFrame:
     """``source_size``, ``n_units`` and ``target`` by source. The words per weight rise until no cap is newly hit."""
     weighed = weights.groupBy(F.col("source").alias("weighed")).agg(F.sum("weight").cast("double").alias("weight"))
