@@ -44,6 +44,14 @@ def test_slots_are_gapless_and_repeatable_despite_odd_rows_and_a_hot_key(spark):
     assert rows_of(again.select("doc_id", "text", "shard", "slot")) == places
 
 
+def test_one_row_repeated_very_often_is_scattered_over_its_shard(spark):
+    docs = documents(spark, [(7, "same")] * 200 + [(number, "other") for number in range(100, 300)])
+    places = rows_of(assign_shards(docs, 1, tie_break=["text"], max_tied_rows=50).select("slot", "doc_id"))
+    assert sorted(slot for slot, _ in places) == list(range(400))
+    tied = [slot for slot, doc_id in places if doc_id == 7]
+    assert len(tied) == 200 and max(tied) - min(tied) > 300
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     docs = documents(spark, odd_rows())
     write_shards(docs, str(tmp_path / "shards"), 3)

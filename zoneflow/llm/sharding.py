@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow import scratch
 from zoneflow.functions.expressions import ColumnOrName, column
 from zoneflow.llm.frames import dealt, unwrapped, wrapped
+from zoneflow.operators.hot_keys import MAX_ROWS_PER_KEY, by_key_size
 from zoneflow.operators.ordered import with_running_total
 
 # The multiplier of the method's 64-bit linear congruential generator.
@@ -53,14 +55,26 @@ def shard_of(key: ColumnOrName, n_shards: int) -> Column:
     return jump_hash(F.xxhash64(column(key).cast("string")), n_shards)
 
 
-def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", tie_break: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame,
+    n_shards: int,
+    key: str = "doc_id",
+    tie_break: Sequence[str] = (),
+    max_tied_rows: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard: gapless from 0, in a repeatable shuffled order.
 
     Rows with equal or null keys share a shard and get a slot each. The columns ``tie_break`` fix their order and
-    spread a hot key over many tasks. Nothing else in a row matters, null or not.
+    spread a hot key over many tasks. Nothing else in a row matters, null or not. Where more than ``max_tied_rows``
+    agree even in those, they are scattered over their shard, whose order then depends on how they were partitioned.
     """
+
+    def scattered(tied: DataFrame) -> DataFrame:
+        return scratch.keep(tied.withColumn("place", F.xxhash64(F.monotonically_increasing_id())), "tied-rows")
+
     place = F.xxhash64(*map(column, [key, *tie_break]))
     placed = wrapped(rows, shard=shard_of(key, n_shards), place=place, key=key)
+    placed = by_key_size(placed, ["place"], lambda few: few, scattered, max_tied_rows)
     block = dealt(max(1, N_BLOCKS // n_shards), "place")
     counted = with_running_total(placed, ["shard"], block, ["place", "key"], F.lit(1), "slot")
     return unwrapped(counted.withColumn("slot", F.col("slot") - 1), "shard", "slot")
