@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import all_present, column, quote_name
+from zoneflow.operators.changes import INSERT, POSTIMAGE, PREIMAGE
 
 Expression = Column | str
 
@@ -16,6 +18,26 @@ class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so its new value is not defined."""
 
 
+class Merge(NamedTuple):
+    """A merge that has been checked, from which either the new target or its row changes can be computed."""
+
+    joined: DataFrame
+    before: Sequence[Column]
+    after: Sequence[Column]
+    inserted: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The target after the merge."""
+        return self.joined.select(*self.after).unionByName(self.inserted)
+
+    def changes(self) -> DataFrame:
+        """Both images of each matched row, even where they are equal, and each new row, with ``change_type``."""
+        images = {PREIMAGE: self.before, POSTIMAGE: self.after}
+        pair = F.array(*(F.struct(*values, F.lit(kind).alias("change_type")) for kind, values in images.items()))
+        updates = self.joined.where("_matched").select(F.inline(pair))
+        return updates.unionByName(self.inserted.withColumn("change_type", F.lit(INSERT)))
+
+
 def as_column(value: Expression) -> Column:
     """A column as it is, or the column that some SQL stands for."""
     return F.expr(value) if isinstance(value, str) else value
@@ -39,6 +61,17 @@ def merge_into(
     A left join and an anti join stand in for one full outer join, which Spark could neither broadcast
     for a small source nor split for a hot key such as null.
     """
+    return prepare_merge(target, source, on, update, insert).rows()
+
+
+def prepare_merge(
+    target: DataFrame,
+    source: DataFrame,
+    on: list[str] | Expression,
+    update: Mapping[str, Expression],
+    insert: Mapping[str, Expression],
+) -> Merge:
+    """Like :func:`merge_into`, for a caller that also wants to know what the merge changes."""
     unknown = sorted({*update, *insert} - set(target.columns))
     if unknown:
         raise ValueError(f"the target has no columns {unknown}")
@@ -51,9 +84,10 @@ def merge_into(
     if n_ambiguous:
         raise AmbiguousMergeError(f"{n_ambiguous} target rows are matched by more than one source row")
 
-    updated, inserted = [], []
+    stored, updated, inserted = [], [], []
     for field in target.schema:
         value = F.col(f"target.{quote_name(field.name)}")
+        stored.append(value.alias(field.name))
         if field.name in update:
             new_value = as_column(update[field.name]).cast(field.dataType)
             value = F.when(F.col("_matched"), new_value).otherwise(value)
@@ -61,8 +95,8 @@ def merge_into(
         inserted.append(as_column(insert.get(field.name, "NULL")).cast(field.dataType).alias(field.name))
 
     target, source = target.alias("target"), source.withColumn("_matched", F.lit(True)).alias("source")
-    existing = target.join(source, matches, "left").select(*updated)
-    return existing.unionByName(source.join(target, matches, "left_anti").select(*inserted))
+    unmatched = source.join(target, matches, "left_anti")
+    return Merge(target.join(source, matches, "left"), stored, updated, unmatched.select(*inserted))
 
 
 def _count_ambiguous_by_key(target: DataFrame, source: DataFrame, key: list[str]) -> int:

@@ -18,6 +18,7 @@ from zoneflow.tables.table import Partition, Selection, Table
 
 COMMIT_DAY = GeneratedColumn("commit_day", "date", utc_date_sql("commit_timestamp"))
 VERSION = "commit_version"
+BEFORE_ANY_COMMIT = datetime(1900, 1, 1, tzinfo=UTC)
 
 _CHANGE_SCHEMA = "commit_version BIGINT, commit_timestamp TIMESTAMP, change_type STRING"
 _MAX_NAMED_DAYS = 100
@@ -116,7 +117,8 @@ class ChangeFeed:
 class PublishingTable(Table):
     """A table with one partition column, whose writes are all recorded in ``changes`` once that is turned on.
 
-    Each write compares the partitions that it replaces with their successors, so it costs what it touches.
+    Each write compares the partitions that it replaces with their successors, so it costs what it touches. A merge
+    knows its changes without that.
     """
 
     key: Sequence[str] = ()
@@ -132,7 +134,8 @@ class PublishingTable(Table):
 
     def publish_changes(self) -> None:
         """Turn the feed on. The next write first records the rows that the table holds by then, if any."""
-        self._announce()
+        if not self.publishes_changes():
+            self._announce()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -152,6 +155,13 @@ class PublishingTable(Table):
 
         self._write(super().replace_partitions, rows, replaced_by)
 
+    def _replace_and_record(self, rows: DataFrame, changes: DataFrame) -> None:
+        """:meth:`replace_partitions` for a write that knows its ``changes``, so that nothing has to be compared."""
+        self._catch_up()
+        with scratch.staged(changes, "changes") as staged:
+            if not staged.isEmpty():
+                self._commit(staged, lambda: Table.replace_partitions(self, rows))
+
     def _content(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the columns that only serve the layout."""
         return rows.drop(*(rule.name for rule in self.definition.generated))
@@ -169,9 +179,12 @@ class PublishingTable(Table):
     def _publish(self, old: DataFrame, new: DataFrame, write: Callable[[], None]) -> None:
         with scratch.staged(row_differences(old, new), "differences") as differences:
             if not differences.isEmpty():
-                self._announce()
-                write()
-                self.changes.commit(changes_of(differences, self.key))
+                self._commit(changes_of(differences, self.key), write)
+
+    def _commit(self, changes: DataFrame, write: Callable[[], None]) -> None:
+        self._announce()
+        write()
+        self.changes.commit(changes)
 
     def _announcement(self) -> str:
         return f"{self.changes.path}/announced/{self.changes.last_version() + 1}"

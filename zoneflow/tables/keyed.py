@@ -14,7 +14,7 @@ from zoneflow import storage
 from zoneflow.functions.expressions import all_present, bind, column, count_up_to, quote_name
 from zoneflow.operators.columns import GeneratedColumn, with_generated
 from zoneflow.operators.keyed import distinct_keys, replace_by_key, upsert
-from zoneflow.operators.merge import Expression, as_column, merge_into
+from zoneflow.operators.merge import Expression, as_column, prepare_merge
 from zoneflow.tables.feed import PublishingTable
 from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import PartitionValue
@@ -60,7 +60,7 @@ class KeyedTable(PublishingTable):
             self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
 
         batch, stored = batch.where(complete), self.read_partitions(self.partition, touched)
-        self._store(upsert(stored, batch, self.key, order_by, keep_newer), batch)
+        self.replace_partitions(self._laid_out(upsert(stored, batch, self.key, order_by, keep_newer), batch))
         return set(touched)
 
     def replace(self, batch: DataFrame) -> None:
@@ -96,7 +96,8 @@ class KeyedTable(PublishingTable):
 
         Without ``condition``, rows match and are inserted on the source's key columns, and only their
         partitions are rewritten. With one, any row may match, so all are. ``update`` may name a key or
-        partition column, but the merge fails if that would change its value in any row.
+        partition column, but the merge fails if that would change its value in any row. A change feed gets both
+        images of every matched row, even if nothing in it differs.
         """
         fixed = {name: _unchanged(name, update[name]) for name in {*self.key, self.partition} & update.keys()}
         self.recover()
@@ -105,8 +106,12 @@ class KeyedTable(PublishingTable):
             insert = {**insert, **{name: f"source.{quote_name(name)}" for name in self.key}}
         else:
             on, target = condition, self.read()
-        merged = merge_into(self._content(target), source, on, {**update, **fixed}, insert)
-        self._store(merged, source if condition is None else merged)
+        merge = prepare_merge(self._content(target), source, on, {**update, **fixed}, insert)
+        merged = self._laid_out(merge.rows(), source if condition is None else merge.rows())
+        if self.publishes_changes():
+            self._replace_and_record(merged, merge.changes())
+        else:
+            self.replace_partitions(merged)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that the keys of ``rows`` fall in."""
@@ -117,9 +122,9 @@ class KeyedTable(PublishingTable):
         """Whether any rows have been stored yet."""
         return bool(storage.last_match(self.spark, f"{storage.literal(self.data_path)}/*=*"))
 
-    def _store(self, rows: DataFrame, arrivals: DataFrame) -> None:
-        """Replace whole partitions by ``rows``, whose new keys are all among those of ``arrivals``."""
-        self.replace_partitions(rows)
+    def _laid_out(self, rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """Whole partitions of ``rows``, whose new keys are all among those of ``arrivals``, ready to be stored."""
+        return rows
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(column, self.key)).to(self.definition.schema)
@@ -167,10 +172,10 @@ class RangedTable(KeyedTable):
     def replace(self, batch: DataFrame) -> None:
         """Put the batch's rows in place of all stored rows with the same keys, choosing none over another."""
         batch = self.conform(batch)
-        self._store(replace_by_key(self.read_touched(batch), batch, self.key), batch)
+        self.replace_partitions(self._laid_out(replace_by_key(self.read_touched(batch), batch, self.key), batch))
 
-    def _store(self, rows: DataFrame, arrivals: DataFrame) -> None:
-        self.replace_partitions(self._placed(rows, self._new_starts(arrivals)))
+    def _laid_out(self, rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return self._placed(rows, self._new_starts(arrivals))
 
     def _content(self, rows: DataFrame) -> DataFrame:
         return rows.drop(KEY_RANGE)
