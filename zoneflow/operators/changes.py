@@ -43,6 +43,14 @@ def changes_between(changes: DataFrame, start: datetime, end: datetime) -> DataF
     return changes.where((committed > F.lit(as_utc(start))) & (committed <= F.lit(as_utc(end))))
 
 
+def write_number(version: str, versions_after: Sequence[int]) -> Column:
+    """Which of a series of writes, from 1, made the commit in the column ``version``.
+
+    ``versions_after`` has the table's version after each write. One that changed nothing has made no commit.
+    """
+    return sum(((column(version) > last).cast("int") for last in versions_after), F.lit(1))
+
+
 def net_copies(changes: DataFrame) -> DataFrame:
     """Each distinct row that was added more often than removed, with the difference as ``copies``.
 

@@ -35,6 +35,25 @@ UNION ALL SELECT 2, 'update_preimage', *, 'kept' FROM people SEMI JOIN people_up
 UNION ALL SELECT 2, if(merge_action = 'updated', 'update_postimage', 'insert'), * FROM merged
 WHERE merge_action <> 'kept'"""
 
+PEOPLE_MERGE_TO_SILVER_CHANGES = f"""
+WITH writes AS (
+    SELECT 1 AS write_no, id, {PERSON_FIELDS} FROM people
+    UNION ALL
+    SELECT CASE WHEN {utc_date("changed_at")} < DATE '2023-12-05' THEN 2
+        WHEN {utc_date("changed_at")} < DATE '2023-12-10' THEN 3 ELSE 4 END AS write_no, id, {PERSON_FIELDS}
+    FROM people_updates
+    QUALIFY id IS NULL OR row_number() OVER (PARTITION BY write_no, id ORDER BY changed_at DESC, update_id DESC) = 1
+), before AS (
+    SELECT new.write_no, old.* EXCLUDE (write_no)
+    FROM writes AS new ASOF JOIN writes AS old ON new.id = old.id AND new.write_no > old.write_no
+), changes AS (
+    SELECT 'update_preimage' AS change_type, * FROM before
+    UNION ALL SELECT 'update_postimage', * FROM writes SEMI JOIN before USING (write_no, id)
+    UNION ALL SELECT 'insert', * FROM writes ANTI JOIN before USING (write_no, id)
+)
+SELECT write_no, dense_rank() OVER (ORDER BY write_no) AS commit_version, change_type, id, {PERSON_FIELDS}
+FROM changes"""
+
 MERGE_SOURCE_CONFLICTS = f"""
 WITH batches AS (
     SELECT {utc_date("changed_at")} AS batch_day, id, count(*) AS n_rows,

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from zoneflow import scratch
 from zoneflow.datasets import read_dataset
+from zoneflow.functions.times import as_utc
+from zoneflow.operators.chain import Step
+from zoneflow.operators.changes import write_number
 from zoneflow.operators.json_fields import field_report
 from zoneflow.operators.metadata import metadata_history, set_metadata, set_metadata_many
-from zoneflow.people import updates
+from zoneflow.people import audit, updates
 from zoneflow.tables.snapshot import SnapshotTable
 from zoneflow.tables.table import Table
 from zoneflow.zones import Zones
@@ -42,6 +45,22 @@ def people_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.changes.read().drop("commit_timestamp")
 
 
+def people_merge_to_silver_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of a table that is filled and then merged into three times, extended after writes 2 and 4."""
+    zones, changed_at = Zones.temporary(spark), F.col("changed_at")
+    write_no = F.when(changed_at < as_utc("2023-12-05"), 2).when(changed_at < as_utc("2023-12-10"), 3).otherwise(4)
+    versions = [audit.store_audited(_people(spark, data_dir), zones)]
+
+    def numbered(changes: DataFrame) -> DataFrame:
+        return changes.withColumn("write_no", write_number("commit_version", versions))
+
+    for numbers in ([2], [3, 4]):
+        for number in numbers:
+            versions.append(audit.merge_audited(_updates(spark, data_dir).where(write_no == number), zones))
+        trail = audit.extend_audit_trail(spark, zones, [Step(numbered)])
+    return trail.read().select("write_no", "commit_version", "change_type", *audit.PERSON)
+
+
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that must be reduced to one update before a day's batch can be merged."""
     return updates.daily_conflicts(_people(spark, data_dir), _updates(spark, data_dir))

@@ -35,6 +35,11 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates.where(F.col("id").isNotNull()), ["id"], UPDATE_ORDER)
 
 
+def merge_source(updates: DataFrame) -> DataFrame:
+    """What a batch of updates offers to a merge: each id's latest, and all those without an id."""
+    return latest_updates(updates).unionByName(updates.where(F.col("id").isNull()))
+
+
 def store_people(people: DataFrame, table: KeyedTable) -> None:
     """Make ``people`` the content of a table that :func:`merge_updates` can then keep current."""
     table.overwrite(people.withColumn("merge_action", F.lit("kept")))
@@ -45,9 +50,8 @@ def merge_updates(updates: DataFrame, table: KeyedTable) -> None:
 
     An update without an id matches nobody, and so adds a row.
     """
-    latest = latest_updates(updates).unionByName(updates.where(F.col("id").isNull()))
     fields = {name: f"source.{name}" for name in PERSON_FIELDS}
-    with scratch.staged(latest, "updates") as source:
+    with scratch.staged(merge_source(updates), "updates") as source:
         table.merge(source, {**fields, "merge_action": "'updated'"}, {**fields, "merge_action": "'inserted'"})
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from zoneflow.functions.times import as_utc
 from zoneflow.operators.chain import Step, apply_steps
 from zoneflow.tables.cursors import Cursor, Position
-from zoneflow.tables.loads import load_id_after
+from zoneflow.tables.feed import ChangeFeed
+from zoneflow.tables.loads import LoadTable, load_id_after
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def load_changes(
 ) -> bool:
     """Transform and write the changes from the cursor to the clock, and tell whether there were new ones.
 
-    ``read`` gives the changes of an interval, like :meth:`~zoneflow.tables.changes.ChangeFeed.between`.
+    ``read`` gives the changes of an interval, like :meth:`~zoneflow.tables.feed.ChangeFeed.between`.
     ``write`` gets the rows and a load id, and must replace an earlier write with that id: it is the same
     when a run that stopped before storing its cursor is started again. A run without changes leaves the
     cursor alone. A full load starts from the cursor's default and always writes.
@@ -60,3 +61,11 @@ def load_changes(
     else:
         log.info("no changes for %s since %s", cursor.key.to_dataset_name, start)
     return has_changes
+
+
+def append_changes(feed: ChangeFeed, steps: Sequence[Step], table: LoadTable, cursor: Cursor) -> bool:
+    """:func:`load_changes` from a feed, as far as it has settled, onto the end of a table."""
+    clock = feed.settled_until(datetime.now(UTC))
+    if not table.exists():
+        table.create_if_absent(apply_steps(feed.between(clock, clock), steps).schema)
+    return load_changes(feed.between, steps, table.write_load, cursor, clock, load_starts=table.load_starts)
