@@ -157,11 +157,45 @@ SELECT batch_day, {RECORD_KEY}, record_id, hour_dk, consumption_mwh, count(*) OV
 FROM industry_records WHERE {COMPLETE_KEY}
 WINDOW of_key AS (PARTITION BY batch_day, {RECORD_KEY}) QUALIFY record_id = max(record_id) OVER of_key"""
 
+_WRITE_NO = "CASE WHEN batch_day < DATE '2023-11-08' THEN 1 WHEN batch_day <= DATE '2023-11-15' THEN 2 ELSE 3 END"
+
 UPSERT_REWRITE = f"""
 WITH {_CURRENT_RECORDS}
-SELECT {RECORD_KEY}, record_id, hour_dk, consumption_mwh,
-    CASE WHEN batch_day < DATE '2023-11-08' THEN 1 WHEN batch_day <= DATE '2023-11-15' THEN 2 ELSE 3 END AS write_no
-FROM current_records"""
+SELECT {RECORD_KEY}, record_id, hour_dk, consumption_mwh, {_WRITE_NO} AS write_no FROM current_records"""
+
+INDUSTRY_BRONZE_TO_SILVER_CHANGES = f"""
+WITH winners AS (
+    SELECT *, {_WRITE_NO} AS write_no FROM industry_records WHERE {COMPLETE_KEY}
+    QUALIFY row_number() OVER (PARTITION BY write_no, {RECORD_KEY} ORDER BY batch_day DESC, record_id DESC) = 1
+), steps AS (
+    SELECT *, lag(write_no) OVER of_key IS NULL AS is_new, lead(write_no) OVER of_key IS NULL AS is_final,
+        lag(consumption_mwh) OVER of_key IS DISTINCT FROM consumption_mwh AS differs
+    FROM winners WINDOW of_key AS (PARTITION BY {RECORD_KEY} ORDER BY write_no)
+)
+SELECT dataset, dk19_code, dk36_code, {danish_date("hour_utc")} AS local_day, count(*) FILTER (is_new) AS n_hours,
+    count(*) FILTER (is_final AND consumption_mwh IS NULL) AS n_missing,
+    sum(consumption_mwh) FILTER (is_final) AS mwh, count(*) FILTER (differs AND NOT is_new) AS n_revisions,
+    max(write_no) FILTER (is_new OR differs) AS last_write_no
+FROM steps GROUP BY ALL"""
+
+INDUSTRY_INTRADAY_LANDING_LOAD = """
+WITH runs(run_no, first, bound, step) AS (
+    VALUES (1, TIMESTAMP '2023-10-15 22:00:00', TIMESTAMP '2023-10-29 10:00:00', INTERVAL 6 HOUR),
+        (2, TIMESTAMP '2023-10-29 10:00:00', TIMESTAMP '2023-11-06 01:00:00', INTERVAL 90 MINUTE)
+), windows AS (
+    SELECT dataset, run_no, step, unnest(generate_series(first, bound - step, step)) AS start
+    FROM runs, (SELECT DISTINCT dataset FROM industry_records)
+), landed AS (
+    SELECT windows.dataset, start AT TIME ZONE 'UTC' AS window_start,
+        (start + step) AT TIME ZONE 'UTC' AS window_end, run_no,
+        windows.dataset || strftime(start, '_%Y%m%dT%H%M%S') || strftime(start + step, '_%Y%m%dT%H%M%S.json')
+            AS file_name,
+        count(record_id) AS n_records, sum(consumption_mwh) AS mwh
+    FROM windows LEFT JOIN industry_records AS records ON records.dataset = windows.dataset
+        AND hour_utc >= start AT TIME ZONE 'UTC' AND hour_utc < (start + step) AT TIME ZONE 'UTC'
+    GROUP BY ALL
+)
+SELECT *, max(window_end) OVER (PARTITION BY dataset) AS cursor_after FROM landed"""
 
 CHANGE_CAPTURE_KEYED = f"""
 WITH numbered AS (

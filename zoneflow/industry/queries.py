@@ -6,16 +6,17 @@ what they read back.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import lake_with_cursors, read_dataset
 from zoneflow.functions.times import as_utc
-from zoneflow.industry import loads, paging, replies, reports
+from zoneflow.industry import daily, intraday, loads, paging, replies, reports
 from zoneflow.operators import keyed
+from zoneflow.operators.changes import write_number
 from zoneflow.sources.recorded import RecordedService
 from zoneflow.tables.catalog import create_schema, register_table
 from zoneflow.tables.changes import upsert_with_changes
@@ -88,6 +89,18 @@ def industry_scheduled_runs_resume(spark: SparkSession, data_dir: str) -> DataFr
     return progress.select("dataset", "run_no", "cursor_before", "cursor_after", "n_rows", "outcome")
 
 
+def industry_intraday_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that two runs land, in steps of six hours and then of 90 minutes, with what each reply holds."""
+    service, zones = intraday.ArchiveService(_records(spark, data_dir)), Zones.temporary(spark)
+    steps = {as_utc("2023-10-29T10:00"): timedelta(hours=6), as_utc("2023-11-06T01:00"): timedelta(minutes=90)}
+    for bound, step in steps.items():
+        intraday.land_windows(service, service.sources(), zones, bound, step, origin=as_utc("2023-10-15T22:00"))
+    cursors = zones.cursors(spark).current().selectExpr("from_dataset_name AS dataset", "delta_state AS cursor_after")
+    windows = intraday.window_totals(intraday.landed_table(spark, zones).read()).join(cursors, "dataset")
+    run_no = F.array_position(F.lit(list(steps)), F.col("loaded_until")).cast("int").alias("run_no")
+    return windows.select(*intraday.WINDOW, "window_end", run_no, "file_name", "n_records", "mwh", "cursor_after")
+
+
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily batch reduced to the record that arrived last for each complete key."""
     key = ["batch_day", *loads.RECORD_KEY]
@@ -97,9 +110,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A keyed table after the records have been upserted in three parts, each row with its ``write_no``."""
-    batch_day = F.col("batch_day")
-    write_no = F.when(batch_day < date(2023, 11, 8), 1).when(batch_day <= date(2023, 11, 15), 2).otherwise(3)
-    records = _records(spark, data_dir).withColumn("write_no", write_no)
+    records = _records(spark, data_dir).withColumn("write_no", _part_no())
     table = loads.upserted_table(spark, Zones.temporary(spark))
     for number in (1, 2, 3):
         table.upsert(records.where(F.col("write_no") == number), reports.ARRIVAL_ORDER, f"write-{number}")
@@ -112,6 +123,17 @@ def change_capture_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_with_changes(table, loads.daily_commits(_records(spark, data_dir))).read()
 
 
+def industry_bronze_to_silver_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption per industry, kept current from the changes of three upserts, after the first and the last."""
+    records, zones, versions = _records(spark, data_dir), Zones.temporary(spark), []
+    for numbers in ([1], [2, 3]):
+        for number in numbers:
+            versions.append(daily.upsert_consumption(records.where(_part_no() == number), zones, f"write-{number}"))
+        silver = daily.follow_consumption(spark, zones)
+    last_write_no = write_number("last_version", versions).alias("last_write_no")
+    return silver.read().select(*daily.DAILY_KEY, "n_hours", "n_missing", "mwh", "n_revisions", last_write_no)
+
+
 def generated_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records by Danish day, and tell for each whether its own Danish hour was right."""
     judged = loads.append_by_danish_day(_records(spark, data_dir), Zones.temporary(spark))
@@ -143,6 +165,12 @@ def industry_daily_sector_share(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.daily_sector_use(_records(spark, data_dir))
 
 
+def _part_no() -> Column:
+    """In which of three upserts a record comes."""
+    batch_day = F.col("batch_day")
+    return F.when(batch_day < date(2023, 11, 8), 1).when(batch_day <= date(2023, 11, 15), 2).otherwise(3)
+
+
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "industry_responses")
 
