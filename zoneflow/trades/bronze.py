@@ -21,6 +21,7 @@ from zoneflow.zones import Zones
 
 DROP_FOLDER = "broker/stock_transactions"
 TABLE_NAME = "stock_transactions"
+BY_HEADER = "stock_transactions_by_header"
 # Loading starts with the day after this one.
 ORIGIN = datetime(2023, 12, 1, tzinfo=UTC)
 
@@ -32,17 +33,17 @@ def drops(spark: SparkSession, zones: Zones, folder: str = DROP_FOLDER) -> CsvDr
     return CsvDrops(spark, zones.landing, folder, string_schema(list(export.COLUMNS)), export.CSV_FORMAT)
 
 
-def bronze_table(spark: SparkSession, zones: Zones) -> TrackedTable:
+def bronze_table(spark: SparkSession, zones: Zones, name: str = TABLE_NAME) -> TrackedTable:
     """The table, partitioned by the year in which a transaction was last updated.
 
     There are few years, so a load goes from CSV to Parquet without a shuffle.
     """
-    return TrackedTable(spark, f"{zones.bronze}/{TABLE_NAME}", [YEAR.name], [YEAR], rebalance=False)
+    return TrackedTable(spark, f"{zones.bronze}/{name}", [YEAR.name], [YEAR], rebalance=False)
 
 
-def bronze_cursor(spark: SparkSession, zones: Zones, origin: datetime = ORIGIN) -> Cursor:
+def bronze_cursor(spark: SparkSession, zones: Zones, origin: datetime = ORIGIN, name: str = TABLE_NAME) -> Cursor:
     """The date up to which drops have been loaded."""
-    return Cursor(zones.cursors(spark), CursorKey(DROP_FOLDER, TABLE_NAME, "bronze"), origin)
+    return Cursor(zones.cursors(spark), CursorKey(DROP_FOLDER, name, "bronze"), origin)
 
 
 def to_bronze(landed: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -65,6 +66,26 @@ def load_bronze(
     return load_folders(drops(spark, zones, folder), steps, table, cursor, clock, step, full_load)
 
 
+def load_bronze_by_header(
+    spark: SparkSession,
+    zones: Zones,
+    clock: datetime,
+    full_load: bool = False,
+    step: str = "day",
+    origin: datetime = ORIGIN,
+    folder: str = DROP_FOLDER,
+) -> FolderLoad:
+    """Like :func:`load_bronze`, for drops whose column order varies: each file is read by its own header.
+
+    The rows go to the table ``BY_HEADER``, which has a cursor of its own, and keep the numbers of their folder as
+    ``folder_year``, ``folder_month`` and ``folder_day``.
+    """
+    named = CsvDrops(spark, zones.landing, folder, None, export.CSV_FORMAT, list(export.COLUMNS.values()))
+    table, cursor = bronze_table(spark, zones, BY_HEADER), bronze_cursor(spark, zones, origin, BY_HEADER)
+    steps = [Step(conform, rename={name: f"folder_{name}" for name in FOLDER_COLUMNS}, clock=clock)]
+    return load_folders(named, steps, table, cursor, clock, step, full_load)
+
+
 def load_late_drops(
     spark: SparkSession, zones: Zones, clock: datetime, origin: datetime = ORIGIN, folder: str = DROP_FOLDER
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.tables.catalog import create_schema, register_table
-from zoneflow.trades.bronze import DROP_FOLDER, bronze_table, load_bronze
-from zoneflow.trades.silver import TRANSACTIONS, follow_bronze
+from zoneflow.trades import silver
+from zoneflow.trades.bronze import DROP_FOLDER, TABLE_NAME, bronze_table, load_bronze
 from zoneflow.zones import Zones
 
 YEARLY_TOTALS = """
@@ -20,6 +20,47 @@ YEARLY_TOTALS = """
     GROUP BY year
 """
 
+# A union in place of joins: each task sums its own rows first, however many one instrument has.
+INSTRUMENT_COUNTS = """
+    SELECT instrument_name,
+           count_if(held_by = 'bronze') AS n_bronze,
+           count_if(held_by = 'silver') AS n_silver,
+           max(last_seen) AS last_seen,
+           CAST(sum(total) AS DECIMAL(28,2)) AS total
+    FROM (
+        SELECT nullif(trim(instrument_navn), ''), 'bronze', NULL, NULL FROM bronze.stock_transactions
+        UNION ALL SELECT instrument_name, 'silver', NULL, total FROM silver.stock_transactions
+        UNION ALL SELECT instrument_name, 'instruments', last_seen, NULL FROM silver.instruments
+    ) AS held(instrument_name, held_by, last_seen, total)
+    GROUP BY instrument_name
+"""
+
+
+def refresh_tables(
+    spark: SparkSession, zones: Zones, clock: datetime, full_load: bool = False, folder: str = DROP_FOLDER
+) -> None:
+    """Load new drops into bronze and carry only those on into silver. Without any, no data is written.
+
+    A full load replaces bronze and all three silver tables by the drops up to ``clock``, and sets the cursor to match.
+    """
+    load_bronze(spark, zones, clock, full_load, folder=folder)
+    silver.follow_bronze(bronze_table(spark, zones), zones, full_load)
+
+
+def register_tables(spark: SparkSession, zones: Zones, provisional: bool = False) -> None:
+    """Name the four tables of :func:`refresh_tables` in SQL. Once is enough: the names show every later run."""
+    create_schema(spark, "bronze", zones.bronze)
+    create_schema(spark, "silver", zones.silver)
+    register_table(bronze_table(spark, zones), "bronze", TABLE_NAME, provisional=provisional)
+    register_table(silver.transactions_table(spark, zones), "silver", silver.TRANSACTIONS, provisional=provisional)
+    for name in (silver.INSTRUMENTS, silver.TRANSACTION_TYPES):
+        register_table(silver.silver_table(spark, zones, name), "silver", name, provisional=provisional)
+
+
+def instrument_counts(spark: SparkSession) -> DataFrame:
+    """Per instrument, null included, what the registered tables hold of it. Bronze and silver should agree."""
+    return spark.sql(INSTRUMENT_COUNTS)
+
 
 def landing_to_yearly_totals(
     spark: SparkSession, zones: Zones, clock: datetime, folder: str = DROP_FOLDER, provisional: bool = False
@@ -28,8 +69,8 @@ def landing_to_yearly_totals(
 
     For a trial lake pass ``provisional``, as to :func:`~zoneflow.tables.catalog.register_files`.
     """
-    load_bronze(spark, zones, clock, folder=folder)
-    transactions = follow_bronze(bronze_table(spark, zones), zones)
+    refresh_tables(spark, zones, clock, folder=folder)
+    transactions = silver.transactions_table(spark, zones)
     create_schema(spark, "silver", zones.silver)
-    name = register_table(transactions, "silver", TRANSACTIONS, provisional=provisional)
+    name = register_table(transactions, "silver", silver.TRANSACTIONS, provisional=provisional)
     return spark.sql(YEARLY_TOTALS, args={"transactions": str(name)})

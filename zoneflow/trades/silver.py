@@ -18,6 +18,7 @@ from zoneflow.operators.columns import LOAD_TIME, GeneratedColumn
 from zoneflow.plans.change_load import ChangeReader, load_changes
 from zoneflow.tables.changes import TrackedTable
 from zoneflow.tables.cursors import Cursor, CursorKey
+from zoneflow.tables.feed import BEFORE_ANY_COMMIT
 from zoneflow.tables.keyed import KeyedTable, RangedTable
 from zoneflow.tables.loads import LOAD_ID, LoadTable
 from zoneflow.tables.snapshot import SnapshotTable
@@ -33,7 +34,6 @@ INSTRUMENT_ACTIVITY = "instrument_activity"
 
 # Loads from the change feed start after this time.
 ORIGIN = datetime(2023, 12, 1, tzinfo=UTC)
-BEFORE_ANY_COMMIT = datetime(1900, 1, 1, tzinfo=UTC)
 
 YEAR = GeneratedColumn("year", "int", "year(updated_on)")
 
@@ -139,10 +139,10 @@ def build_silver(
     return transactions
 
 
-def follow_bronze(bronze: TrackedTable, zones: Zones) -> LoadTable:
+def follow_bronze(bronze: TrackedTable, zones: Zones, full_load: bool = False) -> LoadTable:
     """Apply :func:`build_silver` to the loads that bronze has changed since the last run. If none, write nothing."""
     transactions = transactions_table(bronze.spark, zones)
-    full_load = not transactions.exists() or transactions.has_load(_ONLY_LOAD)
+    full_load = full_load or not transactions.exists() or transactions.has_load(_ONLY_LOAD)
 
     def build(changes: DataFrame, _load_id: str) -> None:
         load_ids = None if full_load else {load_id for (load_id,) in changes.select(LOAD_ID).distinct().collect()}
