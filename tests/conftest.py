@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_data import write_datasets
+from zoneflow.cli import main
 from zoneflow.session import small_frame
 from zoneflow.zones import Zones
 
@@ -67,6 +68,12 @@ def zones(tmp_path: Path) -> Zones:
     return Zones.under(str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def run(spark: SparkSession, zones: Zones) -> Callable[..., int]:
+    """Runs a command on that lake."""
+    return lambda *arguments: main([*arguments, "--lake", str(Path(zones.landing).parent)])
+
+
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes a session setting for one test."""

@@ -1,6 +1,5 @@
 import os
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -15,11 +14,6 @@ from zoneflow.tables.table import Table
 from zoneflow.trades.bronze import bronze_table
 
 
-@pytest.fixture
-def run(spark, zones):
-    return lambda *arguments: main([*arguments, "--lake", str(Path(zones.landing).parent)])
-
-
 def test_trades_go_from_landing_to_sql_with_a_backfill(spark, zones, run, tmp_path, capsys):
     for day, arrival in (("2023-12-05", "2023-12-05"), ("2023-12-03", "2023-12-08")):
         os.utime(drop(zones, day, day), (as_utc(arrival).timestamp(),) * 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,18 @@ from zoneflow.cli.options import (
 )
 from zoneflow.datasets import SCHEMAS
 from zoneflow.functions.times import as_utc
+from zoneflow.industry import daily, intraday
 from zoneflow.industry import loads as industry_loads
 from zoneflow.industry.service import ConsumptionService
 from zoneflow.meters import loads as meter_loads
 from zoneflow.meters.replies import meter_lists
 from zoneflow.meters.rollups import GRAINS
 from zoneflow.meters.service import MeterService, TokenFolder
-from zoneflow.people import updates
+from zoneflow.people import audit, updates
 from zoneflow.people.export import convert_export
 from zoneflow.plans.calendar import STEPS
 from zoneflow.plans.window_load import LoadReport
+from zoneflow.sources.recorded import RecordedService
 from zoneflow.streaming.industry import upsert_replies
 from zoneflow.streaming.meters import append_new_readings, track_hourly_totals, track_landing_cursors
 from zoneflow.streaming.people import follow_updates
@@ -52,7 +55,11 @@ _STREAMS = {
     "landing-cursors": (track_landing_cursors, "meter_responses"),
 }
 
+_recorded_datasets = partial(RecordedService, source_column="dataset")
+_recorded_accounts = partial(RecordedService, source_column="account")
+
 _origin = option("--origin", type=as_utc, default=bronze.ORIGIN, help="loading starts with the day after this one")
+_page_size = option("--page-size", type=int, help="records per request; default: the service's own")
 _tokens = option("--token-folder", default="tokens", help="a folder on every executor with one token file per account")
 _updates = option("updates", help="a folder of Parquet files with updates of persons")
 _people = option("--people", metavar="PARQUET", help="the persons that the table starts with; default: none")
@@ -62,11 +69,13 @@ _people = option("--people", metavar="PARQUET", help="the persons that the table
     lake_options,
     option("--full-load", action="store_true", help="ignore the cursor and replace the table"),
     option("--step", choices=STEPS, default="day", help="load only whole periods of this length"),
+    option("--by-header", action="store_true", help="read each file by its own header, into a table of its own"),
     _origin,
 )
 def trades_bronze(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV drops dated after the cursor into bronze."""
-    bronze.load_bronze(spark, zones_of(options), options.clock, options.full_load, options.step, options.origin)
+    load = bronze.load_bronze_by_header if options.by_header else bronze.load_bronze
+    load(spark, zones_of(options), options.clock, options.full_load, options.step, options.origin)
 
 
 @command(lake_options, option("--files-per-batch", type=int, help="default: all new files at once"))
@@ -91,6 +100,14 @@ def trades_silver(spark: SparkSession, options: Namespace) -> None:
     load(spark, feed.between, zones, feed.settled_until(options.clock))
 
 
+@command(lake_options, output_option, option("--full-load", action="store_true", help="replace all four tables"))
+def trades_refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring bronze and the three silver tables up to date in SQL, and report what they hold of each instrument."""
+    flow.refresh_tables(spark, zones_of(options), options.clock, options.full_load)
+    flow.register_tables(spark, zones_of(options))
+    return flow.instrument_counts(spark)
+
+
 @command(lake_options, output_option)
 def trades_yearly_totals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load bronze, carry its changes into silver, and report the transactions per year."""
@@ -102,20 +119,43 @@ def trades_yearly_totals(spark: SparkSession, options: Namespace) -> DataFrame:
     lake_options,
     service_options,
     output_option,
-    option("--page-size", type=int, help="records per request; default: the service's own"),
+    _page_size,
 )
 def industry(spark: SparkSession, options: Namespace) -> LoadReport:
     """Load the due days of the consumption service's datasets."""
     live = partial(ConsumptionService, options.url, page_size=options.page_size)
-    service, datasets = service_of(spark, options, "dataset", live)
+    service, datasets = service_of(spark, options, _recorded_datasets, live)
     return _INDUSTRY_LOADS[options.mode](service, datasets, zones_of(options), options.clock)
 
 
+@command(
+    lake_options,
+    service_options,
+    output_option,
+    _page_size,
+    option("--step-minutes", type=int, required=True, help="the length of a window"),
+    option("--origin", type=as_utc, required=True, help="where a dataset without a cursor starts"),
+)
+def industry_windows(spark: SparkSession, options: Namespace) -> LoadReport:
+    """Land the consumption service's replies in windows of any length. Here --recorded names a table of records."""
+    live = partial(ConsumptionService, options.url, page_size=options.page_size, time_zone="utc")
+    service, datasets = service_of(spark, options, intraday.ArchiveService, live)
+    step = timedelta(minutes=options.step_minutes)
+    return intraday.land_windows(service, datasets, zones_of(options), options.clock, step, options.origin)
+
+
+@command(option("records", help="a folder of Parquet files with one batch of consumption records"), lake_options)
+def industry_daily(spark: SparkSession, options: Namespace) -> None:
+    """Upsert a batch of hourly records into bronze, and carry what changed into the daily totals in silver."""
+    daily.upsert_consumption(spark.read.schema(SCHEMAS["industry_records"]).parquet(options.records), zones_of(options))
+    daily.follow_consumption(spark, zones_of(options))
+
+
 @command(lake_options, service_options, output_option, _tokens)
 def meters_list(spark: SparkSession, options: Namespace) -> DataFrame:
     """Update the table of each account's meters and their details, and report the replies that listed none."""
     live = partial(MeterService, options.url, TokenFolder(options.token_folder))
-    service, sources = service_of(spark, options, "account", live)
+    service, sources = service_of(spark, options, _recorded_accounts, live)
     accounts = sources.toDF("account")
     if options.recorded:
         replies = service.replies.join(accounts, "account", "left_semi")
@@ -136,7 +176,7 @@ def meters_list(spark: SparkSession, options: Namespace) -> DataFrame:
 def meters_landing(spark: SparkSession, options: Namespace) -> LoadReport:
     """Land the due time series of the meter service's accounts."""
     live = partial(MeterService, options.url, TokenFolder(options.token_folder), grain=options.grain)
-    service, accounts = service_of(spark, options, "account", live)
+    service, accounts = service_of(spark, options, _recorded_accounts, live)
     return meter_loads.land_time_series(service, accounts, zones_of(options), options.clock, options.step_days)
 
 
@@ -165,6 +205,17 @@ def people_merge(spark: SparkSession, options: Namespace) -> None:
     updates.merge_updates(spark.read.schema(SCHEMAS["people_updates"]).parquet(options.updates), table)
 
 
+@command(option("--updates", metavar="PARQUET", help="a batch of updates to merge first"), _people, lake_options)
+def people_audit(spark: SparkSession, options: Namespace) -> None:
+    """Merge updates into a people table that records its changes, and append the new changes to its audit trail."""
+    zones = zones_of(options)
+    if not audit.audited_table(spark, zones).changes.last_version():
+        audit.store_audited(_first_people(spark, options), zones)
+    if options.updates:
+        audit.merge_audited(spark.read.schema(SCHEMAS["people_updates"]).parquet(options.updates), zones)
+    audit.extend_audit_trail(spark, zones)
+
+
 @command(_updates, _people, lake_options)
 def people_stream(spark: SparkSession, options: Namespace) -> None:
     """Apply the updates not seen before to the live people table, where a late one never undoes a newer one."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import as_utc
+from zoneflow.industry.intraday import ArchiveService
 from zoneflow.plans.window_load import LoadReport, WindowService
 from zoneflow.session import small_frame
 from zoneflow.sources.http import HttpClient, RetryPolicy
@@ -97,11 +98,14 @@ def service_options(parser: ArgumentParser) -> None:
 
 
 def service_of(
-    spark: SparkSession, options: Namespace, source_column: str, live: Callable[[HttpClient], WindowService]
+    spark: SparkSession,
+    options: Namespace,
+    recorded: Callable[[DataFrame], RecordedService | ArchiveService],
+    live: Callable[[HttpClient], WindowService],
 ) -> tuple[WindowService, DataFrame]:
     """The service that :func:`service_options` name, and the sources to load from it."""
     if options.recorded:
-        service = RecordedService(spark.read.parquet(options.recorded), source_column)
+        service = recorded(spark.read.parquet(options.recorded))
     else:
         limits = {"max_parallel": options.max_parallel, "requests_per_second": options.requests_per_second}
         service = live(HttpClient(retry=RetryPolicy(options.max_attempts, options.first_wait), **limits))

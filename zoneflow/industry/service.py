@@ -15,18 +15,22 @@ from zoneflow.sources.http import OK, HttpClient, Request, Response
 
 @dataclass
 class ConsumptionService:
-    """A :class:`~zoneflow.plans.window_load.WindowService` whose sources are the service's datasets."""
+    """A :class:`~zoneflow.plans.window_load.WindowService` whose sources are the service's datasets.
+
+    The service reads the bounds of a window in ``time_zone``: ``dk`` for Danish days, or ``utc`` for shorter windows.
+    """
 
     base_url: str
     client: HttpClient = field(default_factory=HttpClient)
     page_size: int | None = None
+    time_zone: str = "dk"
 
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Request all windows from the executors."""
         return FunctionService(self.get_pages, self.client.max_parallel).fetch(windows)
 
     def get_pages(self, start: datetime, end: datetime, source: str) -> list[Page]:
-        """The pages of one dataset between two Danish wall times, up to the total that the first announces.
+        """The pages of one dataset between two wall times, up to the total that the first announces.
 
         If the records run out before that, the last page has no status, so that the window fails.
         """
@@ -43,7 +47,8 @@ class ConsumptionService:
             received += n_records
 
     def _request(self, start: datetime, end: datetime, dataset: str, offset: int) -> Request:
-        query = {"offset": offset, "start": f"{start:%Y-%m-%dT%H:%M}", "end": f"{end:%Y-%m-%dT%H:%M}", "timezone": "dk"}
+        bounds = {"start": f"{start:%Y-%m-%dT%H:%M}", "end": f"{end:%Y-%m-%dT%H:%M}"}
+        query = {"offset": offset, **bounds, "timezone": self.time_zone}
         if self.page_size:
             query["limit"] = self.page_size
         return Request(f"{self.base_url}/dataset/{quote(dataset, safe='')}?{urlencode(query)}")
