@@ -301,6 +301,31 @@ def test_a_failed_compaction_loses_nothing(scattered):
     assert rows_of(scattered.read()) == before
 
 
+def test_compaction_neither_copies_nor_sorts_the_rows_of_partitions(spark, scattered, monkeypatch, setting):
+    setting("spark.sql.parquet.compression.codec", "gzip")
+    offered, replace_partitions = [], Table.replace_partitions
+
+    def recording(table, rows):
+        offered.append(rows)
+        replace_partitions(table, rows)
+
+    monkeypatch.setattr(Table, "replace_partitions", recording)
+    compact(scattered)
+    [rows], open_writers = offered, "spark.sql.maxConcurrentOutputFileWriters"
+    assert any("/data/day=2024-01-01/" in file for file in rows.inputFiles())
+    assert int(rows.sparkSession.conf.get(open_writers)) > 1
+    assert spark.conf.get(open_writers) == "0"
+    assert sum(file.name.endswith(".gz.parquet") for file in data_files(scattered)) == 2
+
+
+def test_a_compaction_whose_tasks_fail_leaves_the_old_files(scattered, monkeypatch):
+    files, before, replace_partitions = data_files(scattered), rows_of(scattered.read()), Table.replace_partitions
+    monkeypatch.setattr(Table, "replace_partitions", lambda it, rows: replace_partitions(it, failing(rows, "value")))
+    with pytest.raises(Exception, match=STOPPED):
+        compact(scattered)
+    assert (data_files(scattered), rows_of(scattered.read())) == (files, before)
+
+
 def test_a_table_without_partitions_can_be_compacted(spark, path, rows):
     table = Table(spark, path)
     for number in range(3):
