@@ -108,6 +108,35 @@ def test_each_task_keeps_to_its_share_of_the_rate_limit(sleeps):
     assert sleeps == [0, 2, 2]
 
 
+def test_waking_up_late_does_not_lower_the_rate_and_a_pause_allows_no_burst(sleeps, monkeypatch):
+    monkeypatch.setattr(time, "sleep", lambda seconds: sleeps.append(seconds and seconds + 0.5))
+    client = HttpClient(Scripted({}), max_parallel=4, requests_per_second=2)
+    for _ in range(11):
+        client.send(Request("x"))
+    assert sum(sleeps) == 20.5
+    time.sleep(100)
+    for _ in range(2):
+        client.send(Request("x"))
+    assert sleeps[-2:] == [0, 2.5]
+
+
+def test_renewing_a_token_does_not_list_the_meters_again(sleeps):
+    transport = Scripted({"result": "first"}, METERS, {"result": "second"}, {"result": "other"}, {"result": []})
+    service = meter_service(transport)
+    assert service.meter_ids("a") == ["01", "02"]
+    time.sleep(23.5 * 3600)
+    assert (service.meter_ids("a"), service.data_token("a"), len(transport.requests)) == (["01", "02"], "second", 3)
+    assert service.meter_ids("b") == []
+
+
+def test_replies_that_all_cores_fetch_are_parsed_without_a_shuffle(spark, zones, frame):
+    client = HttpClient(consumption_transport, NO_WAITS, max_parallel=spark.sparkContext.defaultParallelism)
+    service, datasets = ConsumptionService("https://use.example", client), frame([("fine",)], "source string")
+    with mock.patch("zoneflow.plans.window_load.spread_for_parsing", side_effect=AssertionError):
+        report = industry_loads.stage_replies(service, datasets, zones, as_utc("2023-09-30"))
+    assert_rows(report.sources.select("source", "n_items", "outcome"), [("fine", 6, "caught_up")])
+
+
 def test_the_stored_token_is_traded_for_a_data_token_once():
     transport = Scripted({"result": "data-token"}, METERS)
     service = meter_service(transport)

@@ -25,9 +25,14 @@ class ConsumptionService:
     page_size: int | None = None
     time_zone: str = "dk"
 
+    @property
+    def max_parallel(self) -> int:
+        """The number of tasks that fetch."""
+        return self.client.max_parallel
+
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Request all windows from the executors."""
-        return FunctionService(self.get_pages, self.client.max_parallel).fetch(windows)
+        return FunctionService(self.get_pages, self.max_parallel).fetch(windows)
 
     def get_pages(self, start: datetime, end: datetime, source: str) -> list[Page]:
         """The pages of one dataset between two wall times, up to the total that the first announces.

@@ -72,9 +72,14 @@ class MeterService:
     def __getstate__(self) -> dict[str, object]:
         return {**self.__dict__, "_login": None}
 
+    @property
+    def max_parallel(self) -> int:
+        """The number of tasks that fetch."""
+        return self.client.max_parallel
+
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Request the time series of all windows from the executors."""
-        return FunctionService(self.get_time_series, self.client.max_parallel).fetch(windows)
+        return FunctionService(self.get_time_series, self.max_parallel).fetch(windows)
 
     def fetch_accounts(self, accounts: DataFrame) -> DataFrame:
         """Request each ``account``'s meter list and details, as :mod:`~zoneflow.meters.replies` reads them."""
@@ -137,10 +142,12 @@ class MeterService:
         return response
 
     def _logged_in(self, account: str) -> _Login:
-        if self._login is None or self._login.account != account or time.time() >= self._login.renew_at:
+        known = self._login is not None and self._login.account == account
+        if not known or time.time() >= self._login.renew_at:
             response = self.client.send(self._request(TOKEN_PATH, self.stored_token(account)))
             response.raise_for_status()
-            self._login = _Login(account, json.loads(response.text)["result"], time.time() + self.token_renewal_seconds)
+            token, renew_at = json.loads(response.text)["result"], time.time() + self.token_renewal_seconds
+            self._login = _Login(account, token, renew_at, self._login.meter_ids if known else None)
         return self._login
 
     def _request(self, path: str, token: str, body: str | None = None) -> Request:

@@ -22,7 +22,10 @@ WINDOW_KEY = ["source", "window_day"]
 
 
 class WindowService(Protocol):
-    """A live or recorded service that answers requests for time windows."""
+    """A live or recorded service that answers requests for time windows.
+
+    One that fetches in a fixed number of tasks may give that number as an attribute ``max_parallel``.
+    """
 
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Answer each ``source``, ``window_day`` and ``window_end``.
@@ -89,7 +92,7 @@ class WindowLoad:
         """
         cursors = store.get_or_init(self.cursor_keys(sources)).withColumn("source", F.col("from_dataset_name"))
         due = self._due_windows(cursors, clock).select(*WINDOW_KEY, "window_end")
-        with scratch.staged(self._parse_pages(service.fetch(due)), "pages") as pages:
+        with scratch.staged(self._parse_pages(_fetch_for_parsing(service, due)), "pages") as pages:
             windows = scratch.keep(self._judge_windows(due, pages), "windows")
             loaded = windows.where(F.col("outcome") == "loaded").select(*WINDOW_KEY, "window_end")
             write(pages.drop("n_items", "failure").join(loaded, WINDOW_KEY))
@@ -115,7 +118,6 @@ class WindowLoad:
         return intervals.withColumnRenamed("window_start", "window_day")
 
     def _parse_pages(self, replies: DataFrame) -> DataFrame:
-        replies = spread_for_parsing(replies, *WINDOW_KEY)
         return replies.withColumn("items", once(self.parse(accepted_payload()))).select(
             *WINDOW_KEY,
             "page_offset",
@@ -145,6 +147,14 @@ class WindowLoad:
         return answers.withColumn("outcome", outcome)
 
 
+def _fetch_for_parsing(service: WindowService, due: DataFrame) -> DataFrame:
+    """Where every core fetches, replies stay in their tasks, and are parsed while those wait for the next ones."""
+    replies = service.fetch(due)
+    if getattr(service, "max_parallel", 0) >= due.sparkSession.sparkContext.defaultParallelism:
+        return replies
+    return spread_for_parsing(replies, *WINDOW_KEY)
+
+
 def _progress(cursors: DataFrame, windows: DataFrame) -> DataFrame:
     loaded, stopped = F.col("outcome") == "loaded", F.col("outcome").isin("failed", "empty")
     totals = windows.groupBy("source").agg(

@@ -117,8 +117,11 @@ class HttpClient:
 
     def _send_paced(self, request: Request) -> Response:
         if self.requests_per_second:
-            time.sleep(max(0.0, self._next_request_at - time.time()))
-            self._next_request_at = time.time() + self.max_parallel / self.requests_per_second
+            now = time.time()
+            due = max(self._next_request_at, now)
+            # Counted from when this request is due, so that waking up late does not put off all later ones.
+            self._next_request_at = due + self.max_parallel / self.requests_per_second
+            time.sleep(due - now)
         return self.transport(request)
 
 
