@@ -15,6 +15,7 @@ from zoneflow.functions.times import utc_date
 from zoneflow.industry.loads import RECORD_KEY
 from zoneflow.industry.replies import typed_records, with_items
 from zoneflow.meters.readings import current_readings, hourly_totals
+from zoneflow.operators import task_size
 from zoneflow.operators.changes import live_rows, weight
 from zoneflow.operators.keyed import latest_per_key
 from zoneflow.people.updates import latest_updates
@@ -102,6 +103,23 @@ def test_redelivered_readings(dataset, stream_with_stop):
     assert rows_of(table.read().select(*readings.columns)) == rows_of(readings.distinct())
 
 
+def test_larger_batches_of_readings_take_more_tasks_instead_of_larger_ones(spark, zones, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_size, "ROWS_PER_TASK", 200)
+    inbox, task_sizes, write_load = str(tmp_path / "inbox"), [], LoadTable.write_load
+
+    def measuring(table, rows, load_id):
+        task_sizes.extend(rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts())
+        write_load(table, rows, load_id)
+
+    monkeypatch.setattr(LoadTable, "write_load", measuring)
+    for ids in ("id", "least(id + 2000, 6999)"):
+        readings = spark.range(6000).selectExpr(f"{ids} AS reading_id", "timestamp_seconds(0) AS reading_ts")
+        readings.write.mode("append").parquet(inbox)
+        table = meters.append_new_readings(spark.readStream.schema(readings.schema).parquet(inbox), zones)
+    assert_rows(table.read().select("reading_id"), [(number,) for number in range(7000)])
+    assert max(task_sizes) < 300
+
+
 def test_hourly_totals(dataset, stream_with_stop):
     readings = dataset("meter_readings")
     totals = stream_with_stop(readings, meters.track_hourly_totals, LoadTable, "write_load", 2)

@@ -7,7 +7,7 @@ a shuffle. Where most keys occur once, grouping holds all of a task's rows in me
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from zoneflow.functions.expressions import column
 
 ROWS_PER_TASK = 1_000_000
+# Rows are counted by a hash of their key, in this many slots.
+N_SLOTS = 4096
 
 
 def spread_by_key(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
@@ -26,3 +28,18 @@ def spread_by_key(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame
         return rows
     n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *map(column, key))
+
+
+def thin_hot_keys(
+    rows: DataFrame, key: Sequence[str], thin: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Apply ``thin`` to the rows of keys that would overfill a task of :func:`spread_by_key`, and count all rows.
+
+    ``thin`` is an aggregation that keeps the columns. It may get the rows of some other keys too.
+    """
+    slot = F.pmod(F.xxhash64(*map(column, key)), F.lit(N_SLOTS))
+    counts = dict(rows.groupBy(slot).count().collect())
+    n_rows = sum(counts.values())
+    if hot := [number for number, count in counts.items() if count > ROWS_PER_TASK + n_rows / N_SLOTS]:
+        rows = rows.where(~slot.isin(hot)).unionByName(thin(rows.where(slot.isin(hot))))
+    return rows, n_rows

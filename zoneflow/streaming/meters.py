@@ -16,6 +16,7 @@ from zoneflow.meters.loads import LANDING_LOAD
 from zoneflow.meters.readings import current_readings, hourly_totals
 from zoneflow.meters.replies import parse_result
 from zoneflow.operators.columns import GeneratedColumn
+from zoneflow.operators.task_size import spread_by_key, thin_hot_keys
 from zoneflow.sources.http import accepted_payload
 from zoneflow.streaming.runner import process_available
 from zoneflow.tables.keyed import RangedTable
@@ -34,7 +35,7 @@ def append_new_readings(readings: DataFrame, zones: Zones) -> LoadTable:
 
     def append(batch: DataFrame, load_id: str) -> None:
         seen = table.read_partitions(READING_DAY.name, _days_of(batch)).where(F.col(LOAD_ID) != load_id)
-        table.write_load(batch.distinct().join(seen, "reading_id", "left_anti"), load_id)
+        table.write_load(_first_deliveries(batch, seen), load_id)
 
     process_available(readings, zones.stream_checkpoint("meter_readings"), append)
     return table
@@ -88,6 +89,16 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
     return progress.read().withColumns(counts).select("account", "cursor_date", *counts)
 
 
+def _first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's readings that are not in ``seen``, once each. One shuffle of each side serves both steps."""
+    key = ["reading_id"]
+    batch, n_rows = thin_hot_keys(batch, key, lambda rows: rows.distinct())
+    n_rows += seen.count()
+    # Stored ids take so few bytes that Spark would broadcast millions of them.
+    seen_ids = spread_by_key(seen.select(*key), key, n_rows).hint("shuffle_hash")
+    return spread_by_key(batch, key, n_rows).distinct().join(seen_ids, key, "left_anti")
+
+
 def _days_of(readings: DataFrame) -> set[str]:
     return {str(day) for (day,) in readings.select(READING_DAY.computed()).distinct().collect()}
 
