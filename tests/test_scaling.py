@@ -9,18 +9,22 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_rows
 from tests.drops import drop
 from zoneflow import scratch, storage
 from zoneflow.functions.times import as_utc
 from zoneflow.industry import queries as industry
 from zoneflow.lake import queries as lake
 from zoneflow.meters import queries as meters
+from zoneflow.meters.readings import current_readings
+from zoneflow.operators import task_size
 from zoneflow.operators.changes import repeat_rows
 from zoneflow.operators.graph import depths
 from zoneflow.operators.joins import attach
 from zoneflow.operators.ordered import with_previous, with_running_total
 from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.operators.profile import profile
+from zoneflow.tables.loads import VersionedTable
 from zoneflow.trades import queries as trades
 from zoneflow.trades.bronze import bronze_table, load_bronze
 from zoneflow.zones import Zones
@@ -55,6 +59,30 @@ def test_a_join_to_a_summary_splits_a_hot_key(one_hot_key, setting):
     assert largest_partition(attach(one_hot_key, one_hot_key.groupBy("key").count(), ["key"])) < N_ROWS / 4
 
 
+def test_more_versions_take_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_size, "ROWS_PER_TASK", 200)
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    for write_no, n_rows in enumerate((6000, 1000), start=1):
+        table.upsert(spark.range(n_rows).selectExpr("nullif(id % 5000, 0) AS key", "id"), ["id"], write_no)
+    assert table.read().groupBy("_metadata.file_path").count().where("count >= 300").isEmpty()
+    assert largest_partition(table.snapshot()) < 300
+    expected = [(key or None, key, 1 + (key < 1000), 1 + (key < 1000)) for key in range(5000)]
+    assert_rows(table.snapshot(), expected)
+
+
+def test_more_current_readings_take_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(task_size, "ROWS_PER_TASK", 200)
+    names = ("meter_id", "reading_ts", "received_at", "reading_id", "quantity")
+    assert largest_partition(current_readings(spark.range(5000).selectExpr(*(f"id AS {it}" for it in names)))) < 300
+
+
+def test_a_hot_key_is_thinned_before_rows_are_dealt_out_by_key(one_hot_key, monkeypatch):
+    monkeypatch.setattr(task_size, "ROWS_PER_TASK", 200)
+    thinned, n_rows = task_size.thin_hot_keys(one_hot_key.select("key"), ["key"], lambda rows: rows.distinct())
+    assert n_rows == N_ROWS
+    assert_rows(thinned, [(key,) for key in range(9)])
+
+
 def test_the_copies_of_one_row_are_made_by_all_cores(spark, one_hot_key, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "true")
     copies = repeat_rows(one_hot_key.groupBy("key").count(), "count", chunk=100)

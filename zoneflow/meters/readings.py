@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import HOUR_SECONDS, floor_instant, utc_date
-from zoneflow.operators.keyed import latest_per_key
+from zoneflow.operators.keyed import latest_of_many_keys, latest_per_key
 
 READING_KEY = ["meter_id", "reading_ts"]
 DELIVERY_ORDER = ["received_at", "reading_id"]
@@ -17,7 +17,7 @@ KWH = "decimal(28,3)"
 def current_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """The last delivery for each meter and time, even if its ``quantity`` is null, with further ``columns``."""
     deliveries = readings.select(*READING_KEY, *DELIVERY_ORDER, "quantity", *columns)
-    return latest_per_key(deliveries, READING_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    return latest_of_many_keys(deliveries, READING_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
 def current_readings_by_day(readings: DataFrame, *columns: str) -> DataFrame:
