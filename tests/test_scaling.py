@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tests.drops import drop
 from zoneflow import scratch, storage
+from zoneflow.datasets import read_dataset
 from zoneflow.functions.times import as_utc
+from zoneflow.industry import daily
 from zoneflow.industry import queries as industry
 from zoneflow.lake import queries as lake
 from zoneflow.meters import queries as meters
 from zoneflow.meters.readings import current_readings
 from zoneflow.operators import task_size
-from zoneflow.operators.changes import repeat_rows
+from zoneflow.operators.changes import repeat_rows, row_differences
 from zoneflow.operators.graph import depths
 from zoneflow.operators.joins import attach
+from zoneflow.operators.keyed import upsert
 from zoneflow.operators.ordered import with_previous, with_running_total
 from zoneflow.operators.parallelism import spread_for_parsing
 from zoneflow.operators.profile import profile
+from zoneflow.tables.keyed import RangedTable
 from zoneflow.tables.loads import VersionedTable
 from zoneflow.trades import queries as trades
 from zoneflow.trades.bronze import bronze_table, load_bronze
@@ -130,6 +134,39 @@ def test_all_readings_are_shuffled_once_and_only_the_borders_of_days_again(spark
     assert len(re.findall(r"\bExchange ", plan_of(query(spark, odd_dir)))) == n_shuffles
 
 
+def test_a_published_upsert_compares_only_the_rows_that_it_replaces(spark, tmp_path, monkeypatch):
+    table, n_compared = RangedTable(spark, str(tmp_path), ["id"]), []
+
+    def counting(old, new):
+        n_compared.append(old.count() + new.count())
+        return row_differences(old, new)
+
+    monkeypatch.setattr("zoneflow.tables.feed.row_differences", counting)
+    table.publish_changes()
+    for first in (0, 97):
+        table.upsert(spark.range(first, first + 100).withColumn("value", F.lit(first)), [])
+    assert sum(n_compared) == 6
+    recorded = table.changes.read().groupBy("change_type").count()
+    assert_rows(recorded, [("insert", 197), ("update_preimage", 3), ("update_postimage", 3)])
+
+
+def test_tracing_an_upsert_takes_a_second_shuffle_only_to_thin_a_hot_key(one_hot_key, frame, monkeypatch):
+    monkeypatch.setattr(task_size, "ROWS_PER_TASK", 200)
+    stored = frame([(-1, 0)], "id long, key long")
+    for batch, n_shuffles in ((one_hot_key.where(F.col("id") >= N_ROWS - 9), 1), (one_hot_key, 2)):
+        traced = upsert(stored, batch, ["key"], ["id"], traced=True)
+        assert len(re.findall(r"\bExchange ", plan_of(traced))) == n_shuffles
+        assert_rows(traced.where("_n_stored = 1").selectExpr("id", "_replaced.id AS old_id"), [(N_ROWS - 9, -1)])
+
+
+def test_changed_hours_are_gathered_into_days_in_one_shuffle(spark, odd_dir, zones):
+    daily.upsert_consumption(read_dataset(spark, odd_dir, "industry_records"), zones)
+    with mock.patch.object(scratch, "staged", wraps=scratch.staged) as staged:
+        daily.follow_consumption(spark, zones)
+    [days] = [call.args[0] for call in staged.call_args_list if call.args[1] == "days"]
+    assert len(re.findall(r"\bExchange ", plan_of(days))) == 1
+
+
 def test_a_profile_reads_its_table_once(spark):
     n_read = spark.sparkContext.accumulator(0)
 

@@ -425,6 +425,41 @@ def test_a_publishing_table_records_every_kind_of_write_even_one_that_was_stoppe
     assert_rows(table.changes.read().drop("commit_timestamp"), expected)
 
 
+def last_commit(table):
+    version = table.changes.last_version()
+    return table.changes.versions(version, version).drop("commit_timestamp")
+
+
+@pytest.mark.parametrize("ranged", [False, True])
+def test_a_published_upsert_records_neither_losers_nor_equal_rows_nor_null_keys(spark, path, rows, ranged):
+    table = RangedTable(spark, path, ["id"]) if ranged else KeyedTable(spark, path, ["id"], DECADE)
+    table.publish_changes()
+    table.upsert(rows((1, None), (2, None), (3, "m"), (4, "m")), ["value"])
+    batch = rows((1, None), (2, "a"), (2, "b"), (3, "a"), (5, None), (5, None), (None, "a"))
+    for offered in (batch, batch, rows()):
+        table.upsert(offered, ["value"], keep_newer=True)
+    expected = [(2, "update_preimage", 2, None), (2, "update_postimage", 2, "b"), (2, "insert", 5, None)]
+    assert_rows(last_commit(table), expected)
+    assert_rows(table.read().select("id", "value"), [(1, None), (2, "b"), (3, "m"), (4, "m"), (5, None)])
+
+
+def test_a_published_upsert_records_all_that_goes_of_keys_that_were_stored_twice(spark, path, rows):
+    table = RangedTable(spark, path, ["id"])
+    table.overwrite(rows((1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")))
+    table.publish_changes()
+    table.upsert(rows((1, "c"), (2, "c")), [])
+    expected = [(2, "delete", 1, "a"), (2, "delete", 1, "b"), (2, "insert", 1, "c"), (2, "delete", None, "a")]
+    assert_rows(last_commit(table), [*expected, (2, "update_preimage", 2, "a"), (2, "update_postimage", 2, "c")])
+
+
+def test_a_table_of_nothing_but_keys_publishes_its_upserts(spark, path):
+    table = KeyedTable(spark, path, ["id", "side"], "side")
+    table.publish_changes()
+    for n_keys in (1, 2):
+        table.upsert(spark.range(n_keys).withColumn("side", F.lit("left")), [])
+    assert_rows(last_commit(table), [(2, "insert", 1, "left")])
+
+
 def test_a_rebuilt_snapshot_publishes_only_what_differs(spark, path, rows):
     table = SnapshotTable(spark, path)
     table.publish_changes()

industry_bronze_to_silver_changes: stop regrouping changes

Symptom: Keeping daily consumption current shuffled 598 MB for 9 MB of records.
Evidence: 287 MB went into comparing whole partitions after each upsert and pairing the differences, though the upsert had just grouped those rows by key; the rollup then shuffled the changes by hour and again by day.
Fix: Take what is needed from the shuffle already made: the upsert notes new keys and replaced rows, so only the replaced ones are compared, and the rollup picks each hour's newest value within its shuffle by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1600 -> 1190 s, shuffle 6.33 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 286 -> 235 MB; at 6 GB of input CPU 6883 -> 4252 s, shuffle 38.71 -> 17.88 GB, spill 9.60 -> 0.02 GB, read 11.34 -> 9.93 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 1174 -> 709 MB; with hot keys, at 1 GB of input CPU 1466 -> 1184 s, shuffle 6.33 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 286 -> 235 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -83,21 +83,20 @@ def _uncounted_days(changes: DataFrame, table: KeyedTable) -> DataFrame:
     """Per industry and day, the newest value of each hour that has changed since the stored row was written."""
     additions = changes.where(is_addition()).withColumn("local_day", local_date("hour_utc", DANISH_TIME))
     counted = table.read_touched(additions).select(*DAILY_KEY, "last_version")
+    is_revision = (F.col("change_type") == POSTIMAGE).alias("is_revision")
+    # The join, the window and the grouping share one shuffle. A day has at most one row per hour and commit.
+    next_hour = F.lead("hour_utc").over(Window.partitionBy(*DAILY_KEY).orderBy("hour_utc", VERSION))
     hours = (
-        additions.join(counted, DAILY_KEY, "left")
+        additions.select(*DAILY_KEY, "hour_utc", F.col("consumption_mwh").alias("mwh"), VERSION, is_revision)
+        .join(counted, DAILY_KEY, "left")
         .where(F.col("last_version").isNull() | (F.col(VERSION) > F.col("last_version")))
-        .groupBy(*DAILY_KEY, "hour_utc")
-        .agg(
-            F.max_by("consumption_mwh", VERSION).alias("mwh"),
-            F.count_if(F.col("change_type") == POSTIMAGE).alias("n_revisions"),
-            F.max(VERSION).alias("last_version"),
-        )
+        .withColumn("is_newest", next_hour.isNull() | (next_hour != F.col("hour_utc")))
     )
-    # An industry is down to one row per hour here, so the length of a day bounds each list.
+    # Only one row of each hour is listed, so the length of a day bounds each list.
     return hours.groupBy(*DAILY_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("hour_utc", "mwh"))).alias("hours"),
-        F.sum("n_revisions").alias("n_revisions"),
-        F.max("last_version").alias("last_version"),
+        F.map_from_entries(F.collect_list(F.when(F.col("is_newest"), F.struct("hour_utc", "mwh")))).alias("hours"),
+        F.count_if("is_revision").alias("n_revisions"),
+        F.max(VERSION).alias("last_version"),
     )
 
 

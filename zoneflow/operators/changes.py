@@ -123,8 +123,11 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*map(column, old.columns)).agg(F.sum("_growth").alias("_growth")).where("_growth != 0")
 
 
-def changes_of(differences: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`row_differences` as rows with a ``change_type``. A key that lost one row and gained one was updated."""
+def changes_of(differences: DataFrame, key: Sequence[str], inserted: DataFrame | None = None) -> DataFrame:
+    """:func:`row_differences` as rows with a ``change_type``. A key that lost one row and gained one was updated.
+
+    Rows whose keys are known to be new need no comparing or pairing, and so no shuffle: pass them as ``inserted``.
+    """
     growth, is_update = F.col("_growth"), F.lit(False)
     if key:
         is_pair = (F.sum(F.abs(growth)) == 2) & (F.sum(growth) == 0)
@@ -132,7 +135,10 @@ def changes_of(differences: DataFrame, key: Sequence[str]) -> DataFrame:
         differences, is_update = attach(differences, pairs, key), F.col("_is_pair") & all_present(key)
     added, removed = F.when(is_update, POSTIMAGE).otherwise(INSERT), F.when(is_update, PREIMAGE).otherwise(DELETE)
     typed = {"change_type": F.when(growth > 0, added).otherwise(removed), "_growth": F.abs(growth)}
-    return repeat_rows(differences.withColumns(typed).drop("_is_pair"), "_growth")
+    changes = differences.withColumns(typed).drop("_is_pair")
+    if inserted is not None:
+        changes = changes.unionByName(inserted.withColumns({"change_type": F.lit(INSERT), "_growth": F.lit(1)}))
+    return repeat_rows(changes, "_growth")
 
 
 def commit_summary(changes: DataFrame, file_column: str) -> DataFrame:

@@ -6,12 +6,15 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import column
 from zoneflow.operators.task_size import spread_by_key, thin_hot_keys
 
+N_STORED = "_n_stored"
+REPLACED = "_replaced"
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count_as: str | None = None
@@ -52,17 +55,42 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], keep_newer: bool = False
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    keep_newer: bool = False,
+    traced: bool = False,
 ) -> DataFrame:
     """``stored`` after the batch's latest row of each key has replaced the stored one or been added.
 
     By default the batch always wins. With ``keep_newer`` a stored row with greater ``order_by`` values
     stays, so that batches may come in any order, or twice. Both sides go through one shuffle.
+
+    ``traced`` adds two columns from that same shuffle. ``_n_stored`` counts the key's stored rows. Where the batch's
+    row took the place of one, ``_replaced`` holds that row. The batch's keys are then read at once, to find hot ones.
     """
-    candidates = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
-    return latest_per_key(candidates, key, [*order_by, "_new"] if keep_newer else ["_new", *order_by]).drop("_new")
+    latest = partial(latest_per_key, key=key, order_by=[*order_by, "_new"] if keep_newer else ["_new", *order_by])
+    stored, batch = stored.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))
+    if not traced:
+        return latest(stored.unionByName(batch)).drop("_new")
+    batch, _ = thin_hot_keys(batch, key, latest)
+    return latest(_with_trace(stored.unionByName(batch), key)).drop("_new")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key once. Spark cannot split a hot key on the right of a semi or anti join, so reduce it first."""
     return rows.select(*map(column, key)).distinct()
+
+
+def _with_trace(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Tell each row of an upsert how many rows its key has stored, and each new one which of them it would replace."""
+    stored_first = Window.partitionBy(*map(column, key)).orderBy("_new")
+    of_key = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Column by column, since Spark would build a window function's struct before the shuffle and send it along.
+    first_row = [
+        column(name) if name in key else F.first(column(name)).over(of_key).alias(name)
+        for name in candidates.drop("_new").columns
+    ]
+    counted = candidates.withColumn(N_STORED, F.count_if(~F.col("_new")).over(of_key))
+    return counted.withColumn(REPLACED, F.when(F.col("_new") & (F.col(N_STORED) > 0), F.struct(*first_row)))

@@ -118,7 +118,7 @@ class PublishingTable(Table):
     """A table with one partition column, whose writes are all recorded in ``changes`` once that is turned on.
 
     Each write compares the partitions that it replaces with their successors, so it costs what it touches. A merge
-    knows its changes without that.
+    knows its changes without that, and an upsert compares only the rows that it replaces.
     """
 
     key: Sequence[str] = ()
@@ -176,10 +176,13 @@ class PublishingTable(Table):
             self._catch_up()
             self._publish(self._content(replaced_by(new)), self._content(new), lambda: write(new))
 
-    def _publish(self, old: DataFrame, new: DataFrame, write: Callable[[], None]) -> None:
+    def _publish(
+        self, old: DataFrame, new: DataFrame, write: Callable[[], None], inserted: DataFrame | None = None
+    ) -> None:
+        """Write and commit, if ``new`` differs from ``old`` or rows are ``inserted`` under keys that neither has."""
         with scratch.staged(row_differences(old, new), "differences") as differences:
-            if not differences.isEmpty():
-                self._commit(changes_of(differences, self.key), write)
+            if not differences.isEmpty() or (inserted is not None and not inserted.isEmpty()):
+                self._commit(changes_of(differences, self.key, inserted), write)
 
     def _commit(self, changes: DataFrame, write: Callable[[], None]) -> None:
         self._announce()

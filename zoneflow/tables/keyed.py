@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
-from zoneflow import storage
+from zoneflow import scratch, storage
 from zoneflow.functions.expressions import all_present, bind, column, count_up_to, quote_name
 from zoneflow.operators.columns import GeneratedColumn, with_generated
-from zoneflow.operators.keyed import distinct_keys, replace_by_key, upsert
+from zoneflow.operators.keyed import N_STORED, REPLACED, distinct_keys, replace_by_key, upsert
 from zoneflow.operators.merge import Expression, as_column, prepare_merge
 from zoneflow.tables.feed import PublishingTable
 from zoneflow.tables.loads import LoadTable
-from zoneflow.tables.table import PartitionValue
+from zoneflow.tables.table import PartitionValue, Table
 
 KEY_RANGE = "key_range"
 # A range has about this many keys times the square root of all: 2,500 of 100,000, or 800,000 of ten billion.
@@ -60,7 +60,12 @@ class KeyedTable(PublishingTable):
             self.rejected.write_load(batch.where(~complete), load_id or uuid.uuid4().hex)
 
         batch, stored = batch.where(complete), self.read_partitions(self.partition, touched)
-        self.replace_partitions(self._laid_out(upsert(stored, batch, self.key, order_by, keep_newer), batch))
+        publishes = self.publishes_changes()
+        upserted = self._laid_out(upsert(stored, batch, self.key, order_by, keep_newer, traced=publishes), batch)
+        if publishes:
+            self._publish_upsert(upserted)
+        else:
+            self.replace_partitions(upserted)
         return set(touched)
 
     def replace(self, batch: DataFrame) -> None:
@@ -122,6 +127,24 @@ class KeyedTable(PublishingTable):
         """Whether any rows have been stored yet."""
         return bool(storage.last_match(self.spark, f"{storage.literal(self.data_path)}/*=*"))
 
+    def _publish_upsert(self, traced: DataFrame) -> None:
+        """Store a traced upsert. New keys are inserts, so only the rows that replaced another are compared."""
+        with scratch.staged(traced, "upserted") as staged:
+            rows = staged.drop(N_STORED, REPLACED)
+            if not staged.where(F.col(N_STORED) > 1).isEmpty():
+                # Other kinds of write can store a key twice, and the trace holds only one of its rows.
+                self.replace_partitions(rows)
+                return
+            self._catch_up()
+            content = [column(name) for name in self._content(rows).columns]
+            matched = staged.where(F.col(REPLACED).isNotNull())
+            self._publish(
+                old=matched.select(f"{REPLACED}.*").select(content),
+                new=matched.select(content),
+                write=lambda: Table.replace_partitions(self, rows),
+                inserted=staged.where(F.col(N_STORED) == 0).select(content),
+            )
+
     def _laid_out(self, rows: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Whole partitions of ``rows``, whose new keys are all among those of ``arrivals``, ready to be stored."""
         return rows
