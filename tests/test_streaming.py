@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.drops import drop
 from tests.stops import stopped_at
 from zoneflow.datasets import read_dataset
-from zoneflow.functions.times import utc_date
+from zoneflow.functions.times import as_utc, utc_date
 from zoneflow.industry.loads import RECORD_KEY
 from zoneflow.industry.replies import typed_records, with_items
 from zoneflow.meters.readings import current_readings, hourly_totals
@@ -26,6 +27,8 @@ from zoneflow.tables.table import Table
 from zoneflow.trades.bronze import drops
 from zoneflow.trades.silver import typed_transactions
 
+NOON = as_utc("2023-11-01T12:00")
+
 
 @pytest.fixture
 def dataset(spark, odd_dir):
@@ -120,6 +123,49 @@ def test_larger_batches_of_readings_take_more_tasks_instead_of_larger_ones(spark
     assert max(task_sizes) < 300
 
 
+@pytest.fixture
+def deliver(spark, frame, tmp_path):
+    """Adds readings, each an id and a time, to an inbox, and returns the stream of that inbox."""
+    inbox, schema = str(tmp_path / "inbox"), "reading_id long, reading_ts timestamp"
+
+    def add(*readings):
+        frame(readings, schema).write.mode("append").parquet(inbox)
+        return spark.readStream.schema(schema).parquet(inbox)
+
+    return add
+
+
+def test_a_batch_of_readings_is_read_once_to_plan_and_once_to_append(spark, zones, deliver):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    stream = deliver(*((number, NOON) for number in range(50)))
+    assert meters.append_new_readings(stream.mapInArrow(counted, stream.schema), zones).read().count() == 50
+    assert n_read.value == 100
+
+
+def test_only_stored_ids_within_the_span_of_a_batch_are_looked_up(zones, deliver, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    meters.append_new_readings(deliver((1, NOON), (3, NOON), (5, NOON), (7, NOON)), zones)
+    with mock.patch.object(LoadTable, "write_load", autospec=True, side_effect=LoadTable.write_load) as write_load:
+        table = meters.append_new_readings(deliver((3, NOON), (4, NOON), (5, NOON)), zones)
+    assert_rows(table.read().select("reading_id"), [(1,), (3,), (4,), (5,), (7,)])
+    plan = write_load.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(reading_id,3), LessThanOrEqual(reading_id,5)" in plan
+
+
+def test_empty_batches_and_readings_without_an_id_or_a_time_stop_nothing(zones, deliver):
+    batches = [[(1, NOON), (1, NOON), (None, NOON), (2, None)], [], [(None, NOON)] * 2, [(1, NOON), (None, None)]]
+    for batch in batches:
+        table = meters.append_new_readings(deliver(*batch), zones)
+    expected = [(1, NOON), (2, None), (None, NOON), (None, NOON), (None, None)]
+    assert_rows(table.read().select("reading_id", "reading_ts"), expected)
+
+
 def test_hourly_totals(dataset, stream_with_stop):
     readings = dataset("meter_readings")
     totals = stream_with_stop(readings, meters.track_hourly_totals, LoadTable, "write_load", 2)

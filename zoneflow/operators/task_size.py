@@ -7,9 +7,9 @@ a shuffle. Where most keys occur once, grouping holds all of a task's rows in me
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.expressions import column
@@ -30,15 +30,22 @@ def spread_by_key(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame
     return rows.repartition(n_tasks, *map(column, key))
 
 
+def key_slot(key: Sequence[str]) -> Column:
+    """The slot in which a row is counted. It is never null."""
+    return F.pmod(F.xxhash64(*map(column, key)), F.lit(N_SLOTS))
+
+
 def thin_hot_keys(
-    rows: DataFrame, key: Sequence[str], thin: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, key: Sequence[str], thin: Callable[[DataFrame], DataFrame], counts: Mapping[int, int] | None = None
 ) -> tuple[DataFrame, int]:
     """Apply ``thin`` to the rows of keys that would overfill a task of :func:`spread_by_key`, and count all rows.
 
     ``thin`` is an aggregation that keeps the columns. It may get the rows of some other keys too.
+    A caller that has the ``counts`` of rows by :func:`key_slot` saves a scan by passing them.
     """
-    slot = F.pmod(F.xxhash64(*map(column, key)), F.lit(N_SLOTS))
-    counts = dict(rows.groupBy(slot).count().collect())
+    slot = key_slot(key)
+    if counts is None:
+        counts = dict(rows.groupBy(slot).count().collect())
     n_rows = sum(counts.values())
     if hot := [number for number, count in counts.items() if count > ROWS_PER_TASK + n_rows / N_SLOTS]:
         rows = rows.where(~slot.isin(hot)).unionByName(thin(rows.where(slot.isin(hot))))

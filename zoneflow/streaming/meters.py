@@ -6,7 +6,7 @@ look it up in their own tables instead, and read only the days that a batch touc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,7 +16,7 @@ from zoneflow.meters.loads import LANDING_LOAD
 from zoneflow.meters.readings import current_readings, hourly_totals
 from zoneflow.meters.replies import parse_result
 from zoneflow.operators.columns import GeneratedColumn
-from zoneflow.operators.task_size import spread_by_key, thin_hot_keys
+from zoneflow.operators.task_size import key_slot, spread_by_key, thin_hot_keys
 from zoneflow.sources.http import accepted_payload
 from zoneflow.streaming.runner import process_available
 from zoneflow.tables.keyed import RangedTable
@@ -34,8 +34,9 @@ def append_new_readings(readings: DataFrame, zones: Zones) -> LoadTable:
     table.create_if_absent(readings.schema)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        seen = table.read_partitions(READING_DAY.name, _days_of(batch)).where(F.col(LOAD_ID) != load_id)
-        table.write_load(_first_deliveries(batch, seen), load_id)
+        tally = _tally(batch, slot=key_slot(["reading_id"]))
+        seen = table.read_partitions(READING_DAY.name, _days_of(tally)).where(F.col(LOAD_ID) != load_id)
+        table.write_load(_first_deliveries(batch, seen, tally), load_id)
 
     process_available(readings, zones.stream_checkpoint("meter_readings"), append)
     return table
@@ -57,7 +58,7 @@ def track_hourly_totals(readings: DataFrame, zones: Zones) -> Table:
 
     def update(batch: DataFrame, load_id: str) -> None:
         deliveries.write_load(batch, load_id)
-        totals.replace_partitions(totals_of(_days_of(batch)))
+        totals.replace_partitions(totals_of(_days_of(_tally(batch))))
 
     totals.create_if_absent(totals_of(set()).schema)
     process_available(readings, zones.stream_checkpoint("account_hourly_consumption"), update)
@@ -89,18 +90,33 @@ def track_landing_cursors(replies: DataFrame, zones: Zones) -> DataFrame:
     return progress.read().withColumns(counts).select("account", "cursor_date", *counts)
 
 
-def _first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
+def _first_deliveries(batch: DataFrame, seen: DataFrame, tally: list[Row]) -> DataFrame:
     """The batch's readings that are not in ``seen``, once each. One shuffle of each side serves both steps."""
-    key = ["reading_id"]
-    batch, n_rows = thin_hot_keys(batch, key, lambda rows: rows.distinct())
+    key, counts = ["reading_id"], {group.slot: group.n_rows for group in tally if not group.is_day}
+    batch, n_rows = thin_hot_keys(batch, key, lambda rows: rows.distinct(), counts)
     n_rows += seen.count()
+    # No id outside the batch's span can match, and Parquet skips such ids unread. The count takes only file footers.
+    ends = [end for group in tally for end in (group.lowest_id, group.highest_id) if end is not None]
+    seen = seen.where(F.col("reading_id").between(min(ends, default=None), max(ends, default=None)))
     # Stored ids take so few bytes that Spark would broadcast millions of them.
     seen_ids = spread_by_key(seen.select(*key), key, n_rows).hint("shuffle_hash")
     return spread_by_key(batch, key, n_rows).distinct().join(seen_ids, key, "left_anti")
 
 
-def _days_of(readings: DataFrame) -> set[str]:
-    return {str(day) for (day,) in readings.select(READING_DAY.computed()).distinct().collect()}
+def _tally(readings: DataFrame, **groupings: Column) -> list[Row]:
+    """The number of readings and the span of their ids by day and, from the same scan, by each further grouping."""
+    groupings = {"day": READING_DAY.computed(), **groupings}
+    grouped = readings.withColumns(groupings).groupingSets([[name] for name in groupings], *groupings)
+    return grouped.agg(
+        (F.grouping("day") == 0).alias("is_day"),
+        F.count("*").alias("n_rows"),
+        F.min("reading_id").alias("lowest_id"),
+        F.max("reading_id").alias("highest_id"),
+    ).collect()
+
+
+def _days_of(tally: list[Row]) -> set[str]:
+    return {str(group.day) for group in tally if group.is_day}
 
 
 def _advanced(cursor: Column, done_days: Column) -> dict[str, Column]:
