@@ -1,5 +1,6 @@
 """Each stream gets its rows in random order, is stopped after a write and restarted, and must equal a batch job."""
 
+import json
 import os
 from datetime import date
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.drops import drop
 from tests.stops import stopped_at
-from zoneflow.datasets import read_dataset
+from zoneflow.datasets import SCHEMAS, read_dataset
 from zoneflow.functions.times import as_utc, utc_date
 from zoneflow.industry.loads import RECORD_KEY
 from zoneflow.industry.replies import typed_records, with_items
@@ -22,6 +23,7 @@ from zoneflow.operators.keyed import latest_per_key
 from zoneflow.people.updates import latest_updates
 from zoneflow.streaming import industry, meters, people, trades
 from zoneflow.tables.changes import LoadFeed
+from zoneflow.tables.keyed import KeyedTable
 from zoneflow.tables.loads import LoadTable
 from zoneflow.tables.table import Table
 from zoneflow.trades.bronze import drops
@@ -92,6 +94,48 @@ def test_consumption_upserts(spark, dataset, stream_with_stop):
     assert bad_replies.count() == with_items(replies).where("items IS NULL").count()
 
 
+@pytest.fixture
+def land(spark, frame, tmp_path):
+    """Adds replies, each an id, a status and a payload, to an inbox, and returns the stream of that inbox."""
+    inbox, schema = str(tmp_path / "inbox"), SCHEMAS["industry_responses"]
+
+    def add(*replies):
+        rows = [(number, "use", NOON.date(), 0, NOON, status, payload) for number, status, payload in replies]
+        frame(rows, schema).write.mode("append").parquet(inbox)
+        return spark.readStream.schema(schema).parquet(inbox)
+
+    return add
+
+
+def payload_of(*codes):
+    record = {"HourUTC": "2023-11-01T12:00:00", "DK19Code": "C", "Consumption_MWh": 1.5}
+    return json.dumps({"records": [{**record, "DK36Code": code} for code in codes]})
+
+
+def test_a_batch_of_replies_is_cached_only_once(zones, land, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+
+    def recording(table, records, *arguments, **named):
+        plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+        return upsert(table, records, *arguments, **named)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    assert industry.upsert_replies(land((1, 200, payload_of("CX")), (2, 503, None)), zones).read().count() == 1
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1]
+
+
+def test_empty_replies_are_neither_bad_nor_rejected_and_bad_ones_are_kept_whole(spark, zones, land):
+    # These payloads are made up for the test, and one is cut off on purpose.
+    bad = {(1, 200, '{"records": ['): "malformed", (2, 200, None): "malformed", (3, None, payload_of("CY")): "no_reply"}
+    repeated = [(4, 200, payload_of("CX", None, "CX"))] * 2
+    for batch in ([], bad, [*repeated, (5, 200, payload_of()), (6, 200, '{"records": [null]}')]):
+        table = industry.upsert_replies(land(*batch), zones)
+    assert_rows(table.read().select("dk36_code", "response_id", "record_no"), [("CX", 4, 3)])
+    assert_rows(table.rejected.read().select("response_id", "record_no"), [(4, 2), (4, 2), (6, 1)])
+    expected = [(number, "use", NOON.date(), 0, NOON, *reply, failure) for (number, *reply), failure in bad.items()]
+    assert_rows(LoadTable(spark, f"{table.path}/bad_replies").read().drop("load_id"), expected)
+
+
 def test_person_updates(dataset, stream_with_stop):
     stored, updates = dataset("people"), dataset("people_updates")
     table = stream_with_stop(updates, partial(people.follow_updates, people=stored), Table, "replace_partitions", 2)

stream_industry_upsert: cache each batch once

Symptom: Upserting 24 MB of streamed replies put 416 MB into caches over three batches.
Evidence: Each batch was cached as parsed replies, 370 MB in all, only to set the bad ones aside, and a further stage read that cache to fill a second one with the records.
Fix: A bad reply now stays as one row among the typed records, so one pass fills one cache that serves both tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 875 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.12 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3518 -> 3489 s, shuffle 14.25 -> 14.25 GB, spill 2.74 -> 0.00 GB, read 38.79 -> 19.08 GB, longest task 26 -> 41 s, peak JVM execution memory of a task 470 -> 738 MB; with hot keys, at 1 GB of input CPU 952 -> 885 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.12 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -26,12 +26,14 @@ def parse_records(payload: Column) -> Column:
     return parse_object(payload, f"records ARRAY<{_RECORD}>")["records"]
 
 
-def typed_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+def typed_records(pages: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
     """One row per element of the column ``items``, with its ``record_no`` from 1.
 
-    A value that is missing or ill-formed gives a null in its own column only.
+    A value that is missing or ill-formed gives a null in its own column only. With ``outer``, a page without any
+    items gives a row of nulls.
     """
-    return pages.select(*keep, F.posexplode("items").alias("position", "record")).select(
+    explode = F.posexplode_outer if outer else F.posexplode
+    return pages.select(*keep, explode("items").alias("position", "record")).select(
         *keep,
         (F.col("position") + 1).alias("record_no"),
         parse_utc_time(F.col("record.HourUTC")).alias("hour_utc"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow import scratch
+from zoneflow.functions.expressions import column
 from zoneflow.industry.loads import upserted_table
 from zoneflow.industry.replies import typed_records, with_items
 from zoneflow.sources.http import failure_of
@@ -23,15 +24,17 @@ def upsert_replies(replies: DataFrame, zones: Zones) -> KeyedTable:
     """
     spark, keep = replies.sparkSession, ["dataset", *REPLY_ORDER]
     failure = failure_of(F.col("items").isNotNull())
-    unusable_payload = F.when(failure.isNotNull(), F.col("payload"))
-    parsed = with_items(replies).withColumns({"failure": failure, "payload": unusable_payload})
+    bad_reply = F.when(failure.isNotNull(), F.struct(*map(column, replies.columns)).withField("failure", failure))
+    parsed = with_items(replies).select(*keep, "items", bad_reply.alias("bad_reply"))
     table = upserted_table(spark, zones, "industry_consumption_live")
     table.create_if_absent(typed_records(parsed, keep).schema)
     bad_replies = LoadTable(spark, f"{table.path}/bad_replies")
 
     def upsert(batch: DataFrame, load_id: str) -> None:
-        with scratch.cached(batch), scratch.cached(typed_records(batch, keep)) as records:
-            bad_replies.write_load(batch.where(F.col("failure").isNotNull()).drop("items"), load_id)
+        # A bad reply is one row among the records, so the parsed replies, many times their size, need no cache.
+        with scratch.cached(typed_records(batch, [*keep, "bad_reply"], outer=True)) as rows:
+            bad_replies.write_load(rows.where(F.col("bad_reply").isNotNull()).select("bad_reply.*"), load_id)
+            records = rows.where(F.col("record_no").isNotNull()).drop("bad_reply")
             table.upsert(records, [*REPLY_ORDER, "record_no"], load_id, keep_newer=True)
 
     process_available(parsed, zones.stream_checkpoint("industry_consumption"), upsert)
